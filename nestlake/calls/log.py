@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from nestlake.functions.times import utc_date
 from nestlake.functions.types import struct_type
-from nestlake.operators.json_read import is_json, starts_object, with_json_object, with_json_records
+from nestlake.operators.json_read import Fit, is_json, starts_object, with_json_object, with_json_records
 from nestlake.scratch import materialize
 from nestlake.sources.catalog import Catalog
 
@@ -39,7 +39,7 @@ def read_conversations(catalog: Catalog, lines: DataFrame, schema: StructType |
     """
     reply = StructType().add("data", ArrayType(struct_type(schema)))
     unreadable = F.col("reply").isNull()
-    parsed = with_json_object(lines.select("line_id", "line_text"), "line_text", reply, "reply")
+    parsed = with_json_object(lines.select("line_id", "line_text"), "line_text", reply, "reply", Fit.WHOLE_ARRAYS)
     parsed = materialize(parsed.withColumn("line_text", F.when(unreadable, F.col("line_text"))))
     catalog.replace(UNREADABLE_TABLE, parsed.select("line_id", "line_text").dropna(subset="line_text"))
     elements = parsed.select("line_id", F.posexplode("reply.data").alias("position", "conversation"))

@@ -13,15 +13,14 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from nestlake.functions.times import TIMESTAMP_SHAPE
 
@@ -34,65 +33,109 @@ EMBEDDED_STEP = "[json]"
 PATH_STEP = r"(?s)\.(?:[^.\[\\]++|\\.)*+|\[[^\]]*\]"
 ESCAPED_CHARACTER = r"(?s)\\(.)"
 
+TYPE_NAMES = ("array", "boolean", "double", "long", "string", "struct", "timestamp", "void")
+
 _KEY_ESCAPES = str.maketrans({".": "\\.", "[": "\\[", "\\": "\\\\"})
-_TYPE_NAMES = {dict: "struct", list: "array", bool: "boolean", int: "long", float: "double", type(None): "void"}
+_NAME_OF_CLASS = {dict: "struct", list: "array", bool: "boolean", int: "long", float: "double", type(None): "void"}
+_TYPE_NUMBERS = {name: number for number, name in enumerate(TYPE_NAMES)}
 _TIMESTAMP = re.compile(TIMESTAMP_SHAPE)
 _OPENS_CONTAINER = re.compile(r"[ \t\r\n]*[{\[]")
 _RECURSION_LIMIT = 50_000
 
-_PATH_COUNT = pa.struct({"path": pa.string(), "data_type": pa.string(), "value_count": pa.int64()})
-_LEAF = pa.struct({"path": pa.string(), "kind": pa.string(), "text_value": pa.string(), "number_value": pa.float64()})
+
+class _Path(dict):
+    """A path that remembers the paths below it, so that a batch spells out each of them only once.
+
+    A step is an object's key, or else a tuple that holds the step's text. ``number`` is the path's place in ``texts``.
+    """
+
+    def __init__(self, text: str, texts: list[str]) -> None:
+        self.texts, self.number = texts, len(texts)
+        texts.append(text)
+
+    def __missing__(self, step: str | tuple[str]) -> _Path:
+        text = self.texts[self.number] + (key_step(step) if isinstance(step, str) else step[0])
+        return self.setdefault(step, _Path(text, self.texts))
 
 
 def json_paths(text: Column | str, *, open_embedded: bool = False) -> Column:
     """The distinct ``path`` and ``data_type`` pairs of a document, each with its ``value_count``.
 
-    Types are struct, array, boolean, long, double, timestamp, string and void. The root and all containers are
-    included. With ``open_embedded``, a string that holds a JSON object or array is also walked, below a
-    ``[json]`` step. Text that isn't valid JSON gives null.
+    The root and all containers are included, and the pairs of one path are adjacent. With ``open_embedded``, a string
+    that holds a JSON object or array is also walked, below a ``[json]`` step. Text that isn't valid JSON gives null.
     """
+    type_count = len(TYPE_NAMES)
+
+    def count_paths(texts: pa.Array) -> pa.Array:
+        root, pairs, counts = _Path(ROOT, []), [], []
 
-    def count_paths(document: Any) -> list[tuple]:
-        nodes, found = [(ROOT, document)], []
-        for path, value in nodes:
+        def visit(path: _Path, value: Any, found: dict[int, int]) -> None:
             name = type_name(value)
-            found.append((path, name))
+            pair = path.number * type_count + _TYPE_NUMBERS[name]
+            found[pair] = found[pair] + 1 if pair in found else 1
             if name == "struct":
-                nodes += [(path + key_step(key), member) for key, member in value.items()]
+                for key, member in value.items():
+                    visit(path[key], member, found)
             elif name == "array":
-                nodes += [(path + ELEMENT_STEP, element) for element in value]
+                for element in value:
+                    visit(path[(ELEMENT_STEP,)], element, found)
             elif open_embedded and name == "string" and (content := opened(value)) is not value:
-                nodes.append((path + EMBEDDED_STEP, content))
-        return [(*pair, count) for pair, count in Counter(found).items()]
+                visit(path[(EMBEDDED_STEP,)], content, found)
+
+        def add(document: Any) -> int:
+            visit(root, document, found := {})
+            pairs.extend(ordered := sorted(found))
+            counts.extend(map(found.get, ordered))
+            return len(found)
+
+        sizes = map_documents(texts, add)
+        paths, types = np.divmod(np.array(pairs, np.int64), type_count)
+        return _lists(
+            sizes,
+            path=text_array(root.texts).take(paths),
+            data_type=text_array(TYPE_NAMES).take(types),
+            value_count=pa.array(counts, pa.int64()),
+        )
 
-    return map_json(text, count_paths, pa.list_(_PATH_COUNT))
+    return F.arrow_udf(count_paths, "array<struct<path string, data_type string, value_count bigint>>")(text)
 
 
 def json_leaves(text: Column | str, *, positions: bool = True) -> Column:
-    """Every scalar and null of a document as ``path``, ``kind``, ``text_value`` and ``number_value``.
+    """Every scalar and null of a document as ``path``, ``is_text`` and ``value``.
 
-    Kinds are text, number, boolean and void. With ``positions``, array steps are ``[0]``, ``[1]`` and so on.
-    Text that isn't valid JSON gives null.
+    ``value`` is a string's decoded text, or else a literal such as ``true`` or ``1.5``, or null. With ``positions``,
+    array steps are ``[0]``, ``[1]`` and so on. Text that isn't valid JSON gives null.
     """
 
-    def list_leaves(document: Any) -> list[tuple]:
-        nodes, leaves = [(ROOT, document)], []
-        for path, value in nodes:
-            if isinstance(value, str):
-                leaves.append((path, "text", value, None))
-            elif isinstance(value, dict):
-                nodes += [(path + key_step(key), member) for key, member in value.items()]
-            elif isinstance(value, list):
-                nodes += [(f"{path}[{i if positions else ''}]", element) for i, element in enumerate(value)]
-            elif value is None:
-                leaves.append((path, "void", None, None))
-            elif isinstance(value, bool):
-                leaves.append((path, "boolean", str(value).lower(), None))
+    def list_leaves(texts: pa.Array) -> pa.Array:
+        root, paths, is_text, values = _Path(ROOT, []), [], [], []
+
+        def visit(path: _Path, value: Any) -> None:
+            kind = type(value)
+            if kind is dict:
+                for key, member in value.items():
+                    visit(path[key], member)
+            elif kind is list:
+                for position, element in enumerate(value):
+                    visit(path[(f"[{position}]" if positions else ELEMENT_STEP,)], element)
             else:
-                leaves.append((path, "number", None, float(value if abs(value) < 1e300 else str(value))))
-        return leaves
+                paths.append(path.number)
+                is_text.append(kind is str)
+                values.append(value if kind is str or value is None else str(value).lower())
 
-    return map_json(text, list_leaves, pa.list_(_LEAF))
+        def add(document: Any) -> int:
+            before = len(paths)
+            visit(root, document)
+            return len(paths) - before
+
+        return _lists(
+            map_documents(texts, add),
+            path=text_array(root.texts).take(pa.array(paths, pa.int64())),
+            is_text=pa.array(is_text, pa.bool_()),
+            value=text_array(values),
+        )
+
+    return F.arrow_udf(list_leaves, "array<struct<path string, is_text boolean, value string>>")(text)
 
 
 def path_steps(path: Column | str) -> Column:
@@ -102,12 +145,14 @@ def path_steps(path: Column | str) -> Column:
 
 def key_step(key: str) -> str:
     """The path step that leads to an object's member."""
-    return "." + (key if key.isidentifier() else key.translate(_KEY_ESCAPES))
+    return "." + key.translate(_KEY_ESCAPES)
 
 
 def type_name(value: Any) -> str:
-    """The name of a parsed JSON value's type."""
-    return _TYPE_NAMES.get(type(value)) or ("timestamp" if _TIMESTAMP.match(value) else "string")
+    """Which of :data:`TYPE_NAMES` a parsed JSON value has."""
+    if type(value) is str:
+        return "timestamp" if _TIMESTAMP.match(value) else "string"
+    return _NAME_OF_CLASS[type(value)]
 
 
 def parse(text: str) -> Any:
@@ -120,38 +165,39 @@ def opened(value: Any) -> Any:
     if isinstance(value, str) and _OPENS_CONTAINER.match(value):
         try:
             return parse(value)
-        except ValueError:
+        except (ValueError, RecursionError):
             pass
     return value
 
 
-def map_json(text: Column | str, mapper: Callable[[Any], Any], result: pa.DataType) -> Column:
-    """Apply a function to each parsed document. Text that isn't valid JSON gives null."""
-
-    def map_batch(texts: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
-        results = []
-        for document in texts.fill_null("").to_pylist():
-            try:
-                parsed = parse(document)
-            except (ValueError, RecursionError):
-                results.append(None)
-            else:
-                results.append(mapper(parsed))
+def map_documents(texts: pa.Array, mapper: Callable[[Any], Any]) -> list:
+    """``mapper(document)`` for each text of a batch, and ``None`` for a text that isn't valid JSON."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
+    results = []
+    for text in texts:
         try:
-            return pa.array(results, result)
-        except UnicodeEncodeError:
-            # JSON can escape half a surrogate pair, which UTF-8 can't hold. As in Spark, it becomes '?'.
-            return pa.array(_encodable(results), result)
+            document = parse(text.as_py() or "")
+        except (ValueError, RecursionError):
+            results.append(None)
+        else:
+            results.append(mapper(document))
+    return results
 
-    return F.arrow_udf(map_batch, from_arrow_type(result))(text)
 
+def text_array(texts: Sequence[str | None]) -> pa.Array:
+    """Texts as Arrow strings. JSON can escape half a surrogate pair, which UTF-8 can't hold: it becomes ``?``."""
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
-def _reject_constant(word: str) -> None:
-    raise ValueError(f"{word} is not a JSON value")
+
+def _lists(sizes: list[int | None], **fields: pa.Array) -> pa.Array:
+    """Cut columns into consecutive lists of structs. A size of ``None`` gives a null list."""
+    offsets = np.cumsum([0, *[size or 0 for size in sizes]], dtype=np.int32)
+    entries = pa.StructArray.from_arrays(fields.values(), list(fields))
+    return pa.ListArray.from_arrays(offsets, entries, mask=pa.array([size is None for size in sizes], pa.bool_()))
 
 
-def _encodable(value: Any) -> Any:
-    if isinstance(value, (list, tuple)):
-        return type(value)(_encodable(item) for item in value)
-    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+def _reject_constant(word: str) -> None:
+    raise ValueError(f"{word} is not a JSON value")

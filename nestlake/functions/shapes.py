@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestlake.functions.json_walk import (
@@ -21,8 +22,9 @@ from nestlake.functions.json_walk import (
     ESCAPED_CHARACTER,
     PATH_STEP,
     ROOT,
-    map_json,
+    map_documents,
     opened,
+    text_array,
     type_name,
 )
 
@@ -85,7 +87,11 @@ def spark_type(shape: Shape) -> T.DataType:
 
 def json_type_text(text: Column | str) -> Column:
     """Each document's own type as text, looking inside strings that hold JSON. Null if it isn't valid JSON."""
-    return map_json(text, lambda value: shape_text(shape_of_value(value, open_embedded=True)), pa.string())
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return text_array(map_documents(texts, lambda value: shape_text(shape_of_value(value, open_embedded=True))))
+
+    return F.arrow_udf(describe, T.StringType())(text)
 
 
 def _fields(children: Mapping[str, Shape | None]) -> dict:

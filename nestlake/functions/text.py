@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import string
 
 from pyspark.sql import Column
@@ -13,7 +12,11 @@ CHECK_SEPARATOR = ":"
 
 def piece(text: Column | str, delimiter: str, index: int) -> Column:
     """The piece at ``index`` (from 0) of text split at ``delimiter``; null if there are too few pieces."""
-    return F.get(F.split(text, re.escape(delimiter), index + 2), index)
+    through_piece = F.substring_index(text, delimiter, index + 1)
+    if index == 0:
+        return through_piece
+    exists = F.octet_length(F.substring_index(text, delimiter, index)) < F.octet_length(text)
+    return F.when(exists, F.substring_index(through_piece, delimiter, -1))
 
 
 def ascii_lower(text: Column | str) -> Column:

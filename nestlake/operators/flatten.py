@@ -19,6 +19,9 @@ from nestlake.functions.names import clean_name, quoted, unique_names
 
 _NESTED = (StructType, ArrayType, MapType)
 
+# Up to this many fields Spark compiles a chain of generators into one loop. Beyond, each copies every column.
+_MAX_COMPILED_FIELDS = 100
+
 
 @dataclass(frozen=True, eq=False)
 class _Value:
@@ -77,8 +80,7 @@ def flatten(frame: DataFrame, separator: str = "_", max_depth: int = 50) -> Data
 def expand_structs(frame: DataFrame, separator: str = "_") -> DataFrame:
     """Flatten the structs only. Arrays and maps stay as they are, and so does the number of rows."""
     frame, values = _addressable(frame)
-    members = [member for value in values for member in value.members()]
-    return _named(*_projected(frame, members), separator)
+    return _named(frame, [member for value in values for member in value.members()], separator)
 
 
 def has_nested_columns(frame: DataFrame) -> bool:
@@ -122,20 +124,29 @@ def _addressable(frame: DataFrame) -> tuple[DataFrame, list[_Value]]:
 
 
 def _projected(frame: DataFrame, values: list[_Value]) -> tuple[DataFrame, list[_Value]]:
-    """Make the values the frame's columns, named by position."""
+    """Make the values the frame's columns, named by position. Scalars must come first.
+
+    In a wide table the scalars travel in a single struct, which a generator copies in one piece.
+    """
     names = [f"_{position}" for position in range(len(values))]
     frame = frame.select(*[value.column for value in values]).toDF(*names)
+    scalars = sum(not isinstance(value.data_type, _NESTED) for value in values)
+    if scalars > _MAX_COMPILED_FIELDS:
+        frame = frame.select(F.struct(*names[:scalars]).alias("scalars"), *names[scalars:])
+        names[:scalars] = [f"scalars.{name}" for name in names[:scalars]]
     return frame, [_Value(value.path, value.data_type, F.col(name)) for value, name in zip(values, names)]
 
 
 def _named(frame: DataFrame, values: list[_Value], separator: str) -> DataFrame:
-    return frame.toDF(*unique_names(clean_name(separator.join(value.path)) for value in values))
+    names = unique_names(clean_name(separator.join(value.path)) for value in values)
+    return frame.select(*[value.column for value in values]).toDF(*names)
 
 
 def _unrolled(frame: DataFrame, name: str, data_type: DataType) -> tuple[DataFrame, DataType]:
     """Replace an array or map column by one row per innermost element, and tell the column's new type."""
     if isinstance(data_type, ArrayType):
-        return _unrolled(frame.withColumn(name, F.explode_outer(name)), name, data_type.elementType)
+        elements = frame.select("*", F.explode_outer(name).alias("element")).drop(name)
+        return _unrolled(elements.withColumnRenamed("element", name), name, data_type.elementType)
     if isinstance(data_type, MapType):
         entries = frame.select("*", F.explode_outer(name).alias("key", "value"))
         parts = _entry_text(F.col("key"), data_type.keyType), _entry_text(F.col("value"), data_type.valueType)

@@ -1,6 +1,6 @@
 """Graph algorithms on ``nodes`` (``node``) and distinct ``edges`` (``source``, ``target``) without self-loops.
 
-Every iteration ends in a reliable checkpoint, so a lost executor costs one iteration at most. Paths may have any
+Progress is saved to shared storage as it is made, so a lost executor costs a few steps at most. Paths may have any
 length: the algorithms double their stride along chains instead of walking them edge by edge.
 """
 
@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.operators.joins import lookup
-from nestlake.scratch import checkpoint
+from nestlake.operators.relational import union_all
+from nestlake.scratch import checkpoint, materialize
 
 # Strides double without end on a cycle. No real path is this long, so capping them here changes no result.
 _ENDLESS = 1 << 60
 
+_STEPS_PER_CHECKPOINT = 4
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that it reaches, with the least number of ``hops``.
@@ -71,8 +74,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         ends = F.array("source", "target")
-        lowest = F.least(*[F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("into")) for end in edges.columns])
-        merge = edges.select(F.explode(ends).alias("node"), lowest.alias("lowest")).groupBy("node")
+        hashed = [F.struct(F.xxhash64(F.lit(str(len(merges))), end), F.col(end).alias("into")) for end in edges.columns]
+        merge = edges.select(F.explode(ends).alias("node"), F.least(*hashed).alias("lowest")).groupBy("node")
         merges.append(checkpoint(merge.agg(F.min("lowest").into.alias("into"))))
         merged = _relabelled(_relabelled(edges, "source", merges[-1]), "target", merges[-1])
         merged = merged.where(F.col("source") != F.col("target"))
@@ -90,22 +93,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its PageRank ``score``. A node without edges shares its score among all nodes.
 
-    A score is what flows in along edges plus a base that is the same for all. Only the inflow is kept per node:
-    the scores sum to 1, so the base follows from the total inflow.
+    Each iteration hands every node the same base score, which then flows along the edges. So it is enough to follow
+    one unit per node for 1, 2, ... steps, and to weigh these flows by the bases in the end. The steps need no global
+    total, several of them run in one plan, and they get cheaper as the flow drains out of the graph.
     """
     size = max(nodes.count(), 1)
     fan_outs = edges.groupBy("source").agg(F.count("*").alias("fan_out"))
     edges = checkpoint(lookup(edges, fan_outs, ["source"]).withColumnRenamed("source", "node"))
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-
-    def with_scores(frame: DataFrame) -> DataFrame:
-        base = inflows.agg((1 - F.coalesce(F.sum("inflow"), F.lit(0.0))) / size).scalar()
-        return lookup(frame, inflows, ["node"]).withColumn("score", base + F.coalesce("inflow", F.lit(0.0)))
-
-    for _ in range(iterations):
-        flows = with_scores(edges).groupBy(F.col("target").alias("node"))
-        inflows = checkpoint(flows.agg((damping * F.sum(F.col("score") / F.col("fan_out"))).alias("inflow")))
-    return with_scores(nodes).select("node", "score")
+    flow, stored = nodes.select("node", F.lit(1.0).alias("flow")), []
+    for first in range(1, iterations + 1, _STEPS_PER_CHECKPOINT):
+        pending = []
+        for steps in range(first, min(first + _STEPS_PER_CHECKPOINT, iterations + 1)):
+            arriving = lookup(edges, flow, ["node"], "inner").groupBy(F.col("target").alias("node"))
+            flow = arriving.agg((damping * F.sum(F.col("flow") / F.col("fan_out"))).alias("flow"))
+            pending.append(flow.withColumn("steps", F.lit(steps)))
+        stored.append(materialize(union_all(pending)))
+        flow = stored[-1].where(F.col("steps") == steps).drop("steps")
+    flows = union_all([nodes.select("node", F.lit(1.0).alias("flow"), F.lit(0).alias("steps")), *stored])
+
+    # The scores always sum to 1, so each base is what the flows of the earlier bases leave over. Newest first.
+    totals, bases = dict(flows.groupBy("steps").sum("flow").collect()), []
+    for _ in range(iterations + 1):
+        bases.insert(0, (1 - sum(base * totals.get(age, 0) for age, base in enumerate(bases, 1))) / size)
+    return flows.groupBy("node").agg(F.sum(F.col("flow") * F.lit(bases)[F.col("steps")]).alias("score"))
 
 
 def _relabelled(frame: DataFrame, column: str, merge: DataFrame) -> DataFrame:

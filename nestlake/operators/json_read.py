@@ -7,6 +7,7 @@ type becomes null and leaves its neighbours alone. Keys are case-sensitive, and
 
 from __future__ import annotations
 
+from enum import Enum
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,14 @@ _WHOLE_NUMBER = "= 'BIGINT'"
 _ANY_NUMBER = "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"
 
 
+class Fit(Enum):
+    """What a value must be like to fit its field."""
+
+    LENIENT = "a string field takes any value, as its JSON text"
+    EXACT = "a string field takes only JSON strings"
+    WHOLE_ARRAYS = "like EXACT, and an array of plain scalars fits only if all its elements do"
+
+
 def starts_object(text: Column | str) -> Column:
     """Whether the text, if it is valid JSON, is an object."""
     return F.regexp_like(text, F.lit(r"\A[ \t\r\n]*\{"))
@@ -46,33 +55,29 @@ def is_json_object(text: Column | str) -> Column:
 
 
 def with_json_object(
-    frame: DataFrame, text: Column | str, schema: T.StructType | str, into: str, *, lenient: bool = False
+    frame: DataFrame, text: Column | str, schema: T.StructType | str, into: str, fit: Fit = Fit.EXACT
 ) -> DataFrame:
-    """Add the struct column ``into``: the text read under ``schema``, or null if it isn't a valid JSON object.
-
-    A string field takes only JSON strings, and an array of plain scalars fits only as a whole. With ``lenient``, a
-    string field takes any value as its JSON text, and such an array loses just the elements that don't fit.
-    """
+    """Add the struct column ``into``: the text read under ``schema``, or null if it isn't a valid JSON object."""
     schema = struct_type(schema)
     frame = _with_once(frame, into, _enclosed(text))
-    raw = F.when(_is_whole(F.col(into)), F.try_variant_get(into, _VALUE, _raw_type(schema, lenient).json()))
-    return _with_typed(frame, into, raw, schema, lenient)
+    raw = F.when(_is_whole(F.col(into)), F.try_variant_get(into, _VALUE, _raw_type(schema, fit).json()))
+    return _with_typed(frame, into, raw, schema, fit)
 
 
 def with_json_records(
-    frame: DataFrame, text: Column | str, schema: T.StructType | str, into: str, *, lenient: bool = False
+    frame: DataFrame, text: Column | str, schema: T.StructType | str, into: str, fit: Fit = Fit.EXACT
 ) -> DataFrame:
     """Add the array column ``into``: the text's top-level object, or the objects in its top-level array.
 
     Other valid JSON gives an empty array, and text that isn't valid JSON gives null.
     """
     schema = struct_type(schema)
-    raw_type = _raw_type(schema, lenient)
+    raw_type = _raw_type(schema, fit)
     frame = _with_once(frame, into, _enclosed(text))
     several = F.try_variant_get(into, _VALUE, T.ArrayType(raw_type).json())
     single = F.array(F.try_variant_get(into, _VALUE, raw_type.json()))
     raw = F.when(_is_whole(F.col(into)), F.array_compact(F.coalesce(several, single)))
-    return _with_typed(frame, into, raw, T.ArrayType(schema), lenient)
+    return _with_typed(frame, into, raw, T.ArrayType(schema), fit)
 
 
 def split_arrays(frame: DataFrame, text: str) -> DataFrame:
@@ -100,43 +105,43 @@ def _with_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(costly)))
 
 
-def _with_typed(frame: DataFrame, name: str, raw: Column, data_type: T.DataType, lenient: bool) -> DataFrame:
+def _with_typed(frame: DataFrame, name: str, raw: Column, data_type: T.DataType, fit: Fit) -> DataFrame:
     """Convert a value of ``_raw_type``. The conversion is generated as SQL, which is quick for wide schemas."""
-    raw_type = _raw_type(data_type, lenient)
+    raw_type = _raw_type(data_type, fit)
     if raw_type == data_type:
         return _with_once(frame, name, raw)
     frame = _with_once(frame, name, raw.cast(positional(raw_type)))
-    return _with_once(frame, name, F.expr(_conversion(name, data_type, lenient, 0)).cast(data_type))
+    return _with_once(frame, name, F.expr(_conversion(name, data_type, fit, 0)).cast(data_type))
 
 
-def _raw_type(data_type: T.DataType, lenient: bool) -> T.DataType:
+def _raw_type(data_type: T.DataType, fit: Fit) -> T.DataType:
     """The type that a variant is first cast to. Scalars stay variants where their JSON type must be checked."""
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(f.name, _raw_type(f.dataType, lenient)) for f in data_type])
+        return T.StructType([T.StructField(f.name, _raw_type(f.dataType, fit)) for f in data_type])
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_raw_type(data_type.elementType, lenient))
+        return T.ArrayType(_raw_type(data_type.elementType, fit))
     if isinstance(data_type, T.MapType):
-        return T.MapType(T.StringType(), _raw_type(data_type.valueType, lenient))
-    takes_text = isinstance(data_type, T.TimestampType) or lenient and isinstance(data_type, T.StringType)
+        return T.MapType(T.StringType(), _raw_type(data_type.valueType, fit))
+    takes_text = isinstance(data_type, T.TimestampType) or (fit is Fit.LENIENT and data_type == T.StringType())
     return T.StringType() if takes_text else T.VariantType()
 
 
-def _conversion(raw: str, data_type: T.DataType, lenient: bool, depth: int) -> str:
-    if _raw_type(data_type, lenient) == data_type:
+def _conversion(raw: str, data_type: T.DataType, fit: Fit, depth: int) -> str:
+    if _raw_type(data_type, fit) == data_type:
         return raw
     item = f"_item{depth}"
     if isinstance(data_type, T.StructType):
-        fields = [_conversion(f"{raw}._{i}", f.dataType, lenient, depth) for i, f in enumerate(data_type)]
+        fields = [_conversion(f"{raw}._{i}", f.dataType, fit, depth) for i, f in enumerate(data_type)]
         return f"CASE WHEN {raw} IS NOT NULL THEN struct({', '.join(fields)}) END"
     if isinstance(data_type, T.ArrayType):
-        element = _conversion(item, data_type.elementType, lenient, depth + 1)
+        element = _conversion(item, data_type.elementType, fit, depth + 1)
         converted = f"transform({raw}, {item} -> {element})"
-        if lenient or _raw_type(data_type.elementType, lenient) != T.VariantType():
+        if fit is not Fit.WHOLE_ARRAYS or _raw_type(data_type.elementType, fit) != T.VariantType():
             return converted
         all_fit = f"forall({raw}, {item} -> is_variant_null({item}) OR {element} IS NOT NULL)"
         return f"CASE WHEN {all_fit} THEN {converted} END"
     if isinstance(data_type, T.MapType):
-        value = _conversion(item, data_type.valueType, lenient, depth + 1)
+        value = _conversion(item, data_type.valueType, fit, depth + 1)
         return f"transform_values({raw}, (_key{depth}, {item}) -> {value})"
     if isinstance(data_type, T.TimestampType):
         return instant_sql(raw)

@@ -16,13 +16,11 @@ from nestlake.sources.catalog import Catalog
 def split_batches(backlog: DataFrame, period: Column) -> dict[str, DataFrame]:
     """Split a backlog by a non-null day or month, oldest first.
 
-    The backlog is read once and written by period, so that each batch afterwards reads only its own files.
+    The backlog is read once and written by period, without a shuffle. Each batch then reads only its own files.
     """
     spark = backlog.sparkSession
     folder = scratch_folder(spark, "batches")
-    backlog.withColumn("batch_period", period).hint("rebalance", "batch_period").write.parquet(
-        folder, partitionBy="batch_period"
-    )
+    backlog.withColumn("batch_period", period).write.parquet(folder, partitionBy="batch_period")
     return {
         name.partition("=")[2]: spark.read.schema(backlog.schema).parquet(f"{folder}/{name}")
         for name in storage.subfolders(spark, folder)

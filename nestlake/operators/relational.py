@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nestlake.functions.names import quoted
@@ -43,6 +43,14 @@ def highest_id(frame: DataFrame, column: str) -> int:
     return frame.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 
+def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
+    """The rows of a frame that describes data rather than holds it. More than ``most`` are an error, not a cut."""
+    rows = frame.take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"found more than {most} {what}")
+    return rows
+
+
 def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: the one that is greatest in the ``version`` columns.
 

@@ -20,7 +20,8 @@ def names_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     from each, so they meet in an equi-join on those shortened forms and no others need to be compared.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    candidates = _with_deletions(left, left_name).join(_with_deletions(right, right_name), "_shortened")
+    # Spark sizes a side by its rows before they multiply. Without the hint it could broadcast far too much.
+    candidates = _with_deletions(left, left_name).join(_with_deletions(right, right_name).hint("merge"), "_shortened")
     distance = F.levenshtein(ascii_lower(left_name), ascii_lower(right_name), threshold=1)
     pairs = candidates.select(left_name, right_name, distance.alias("distance"))
     return pairs.where(F.col("distance") >= 0).distinct()
@@ -86,13 +87,15 @@ def frequent_pairs(sets: DataFrame, min_share: float, min_sets: int = 2) -> Data
 
 def _with_deletions(names: DataFrame, name: str) -> DataFrame:
     """One row per hash of the lower-cased name with one character deleted, or none."""
-    folded = F.col("_folded")
-
-    def without(place: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(folded, place), F.substr(folded, place + 2)))
-
-    shortened = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(folded)), without))
-    return names.withColumn("_folded", ascii_lower(name)).select(name, F.explode(shortened).alias("_shortened"))
+    folded, place = F.col("_folded"), F.col("_place")
+    # Deleting any character of a run of equal ones gives the same text, so only the run's last is deleted.
+    ends_run = F.substr(folded, place + 1, F.lit(1)) != F.substr(folded, place + 2, F.lit(1))
+    return (
+        names.withColumn("_folded", ascii_lower(name))
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(folded))))
+        .where(ends_run | (place == F.length(folded)))
+        .select(name, F.xxhash64(F.concat(F.left(folded, place), F.substr(folded, place + 2))).alias("_shortened"))
+    )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
-    whole = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
+    # Spark can't combine zero sketches. With a constant key, a task without rows doesn't try to.
     return (
-        whole.where("rows > 0")
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows"))
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
         .where(F.col("count") >= F.col("rows") * (min_share - tolerance))
         .select(F.col("item").alias(column), F.col("count").alias("estimate"))

@@ -100,10 +100,13 @@ FROM topics
 """
 
 CODEC_QUALITY = f"""
-WITH endpoints AS (SELECT *, unnest(session.media_endpoint_stats) AS endpoint FROM {LATEST_SESSIONS}),
+WITH endpoints AS (
+    SELECT *, media_stats_min_conversation_mos AS mos, unnest(session.media_endpoint_stats) AS endpoint
+    FROM {LATEST_SESSIONS}
+),
 uses AS (
     SELECT DISTINCT conversation_id, originating_direction, unnest(endpoint.codecs) AS codec,
-           if(media_stats_min_conversation_mos BETWEEN 1 AND 5, media_stats_min_conversation_mos, NULL) AS score
+           if(mos BETWEEN 1 AND 5 AND NOT isnan(mos), mos, NULL) AS score
     FROM endpoints
 )
 SELECT codec, originating_direction, count(*) AS conversations, count(score) AS scored, avg(score) AS mean_mos,

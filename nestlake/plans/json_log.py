@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from nestlake.calls.log import metric_rows, read_conversations
 from nestlake.operators.flatten import flatten
-from nestlake.operators.merge import split_batches
 from nestlake.operators.relational import sample_rows
 from nestlake.schemas import drift, evolving, inference, profiling, reading
 from nestlake.sources.files import read_lines
@@ -39,9 +38,7 @@ def first_record_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
 def dynamic_read_flatten(spark: SparkSession, snapshot: str) -> DataFrame:
     """The log read under its inferred schema, flattened completely, and read back from the catalog."""
     folder = unpack_lines(read_table(spark, snapshot, "call_lines"))
-    catalog = empty_catalog(spark)
-    catalog.append("flat_calls", flatten(reading.read_json_lines(spark, folder, sample_fraction=1.0)))
-    return catalog.read("flat_calls")
+    return empty_catalog(spark).store("flat_calls", flatten(reading.read_json_lines(spark, folder, sample_fraction=1)))
 
 
 def imposed_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -59,8 +56,8 @@ def json_lines_metric_table(spark: SparkSession, snapshot: str) -> DataFrame:
 def evolving_table_append(spark: SparkSession, snapshot: str) -> DataFrame:
     """Append the log day by day to a table that gains columns, and tell when each came and how full it is."""
     catalog = empty_catalog(spark)
-    rows = evolving.scalar_fields(_log(spark, snapshot), "received_at")
-    evolving.append_days(catalog, "conversations", split_batches(rows, F.to_date("received_at")))
+    rows = evolving.scalar_fields(_log(spark, snapshot).withColumn("day", F.to_date("received_at")), "day")
+    evolving.append_days(catalog, "conversations", rows, "day")
     return evolving.column_history(catalog, "conversations")
 
 
@@ -76,9 +73,8 @@ def json_merged_types(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def feed_schema_trees(spark: SparkSession, snapshot: str) -> DataFrame:
     """One merged schema per feed, saved in the catalog for later reads."""
-    catalog = empty_catalog(spark)
-    catalog.append("feed_schemas", inference.feed_schemas(_log(spark, snapshot)))
-    return catalog.read("feed_schemas").drop("schema_json")
+    schemas = inference.feed_schemas(_log(spark, snapshot))
+    return empty_catalog(spark).store("feed_schemas", schemas).drop("schema_json")
 
 
 def json_path_profile(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -80,9 +80,8 @@ def star_load_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     catalog = copied_catalog(spark, snapshot, PARTITION_KEYS)
     before = checkpoint(table_sizes(catalog)).select("table_name", F.col("rows").alias("rows_before"))
     exports = read_table(spark, snapshot, "sbom_documents", "export_id", *USAGE_FIELDS)
-    usages = flat_usages(exports.dropDuplicates(["export_id"]))
-    star.load_dimensions(catalog, usages, [star.REPOSITORY, star.MANAGER])
-    star.load_star_once(catalog, usages, RUN_DAY)
+    star.load_dimensions(catalog, flat_usages(exports, fields=()), [star.REPOSITORY, star.MANAGER])
+    star.load_star_once(catalog, flat_usages(exports.dropDuplicates(["export_id"])), RUN_DAY)
     return before.join(table_sizes(catalog).withColumnRenamed("rows", "rows_after"), "table_name")
 
 
@@ -97,10 +96,10 @@ def library_monthly_backfill(spark: SparkSession, snapshot: str) -> DataFrame:
     """The libraries appended by one load per month of arrival, each with the month of its load."""
     catalog = copied_catalog(spark, snapshot, {LIBRARY.table: None})
     last_id = highest_id(catalog.read(LIBRARY.table), LIBRARY.id_column)
-    exports = read_table(spark, snapshot, "sbom_documents").withColumn("anomes", month_stamp("landed_at"))
-    debuts = star.backfill_dimension(catalog, LIBRARY, flat_usages(exports, "anomes", fields=()), "anomes")
+    exports = read_table(spark, snapshot, "sbom_documents").withColumn("month", F.last_day(F.to_date("landed_at")))
+    debuts = star.backfill_dimension(catalog, LIBRARY, flat_usages(exports, "month", fields=()), "month")
     appended = catalog.read(LIBRARY.table).where(F.col(LIBRARY.id_column) > last_id)
-    return lookup(appended, debuts, [LIBRARY.name_column])
+    return lookup(appended, debuts, [LIBRARY.name_column]).withColumn("anomes", month_stamp("month")).drop("month")
 
 
 def usage_partitioned_append(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -20,7 +20,7 @@ def stream_library_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The libraries that the dimension gains as SBOM files land, with their new ids."""
     catalog = copied_catalog(spark, snapshot, {LIBRARY.table: None})
     last_id = highest_id(catalog.read(LIBRARY.table), LIBRARY.id_column)
-    replay_files(read_table(spark, snapshot, "sbom_files"), partial(sbom.load_libraries, catalog))
+    replay_files(read_table(spark, snapshot, "sbom_files"), "landed_at", partial(sbom.load_libraries, catalog))
     appended = catalog.read(LIBRARY.table).where(F.col(LIBRARY.id_column) > last_id)
     return appended.select(LIBRARY.name_column, LIBRARY.id_column)
 
@@ -28,15 +28,15 @@ def stream_library_load(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_sbom_usage(spark: SparkSession, snapshot: str) -> DataFrame:
     """The month-partitioned table of usages after every SBOM file was streamed into it once."""
     catalog = empty_catalog(spark)
-    replay_rows(read_table(spark, snapshot, "sbom_files"), partial(sbom.store_usages, catalog))
+    replay_rows(read_table(spark, snapshot, "sbom_files"), "landed_at", partial(sbom.store_usages, catalog))
     return catalog.read(sbom.USAGE_TABLE)
 
 
 def stream_repository_state(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each document's number of exports and its newest export, despite late and repeated deliveries."""
     catalog = empty_catalog(spark)
-    exports = read_table(spark, snapshot, "sbom_documents", "name", *EXPORT_ORDER, "packages.name")
-    replay_rows(exports, partial(sbom.track_repositories, catalog))
+    exports = read_table(spark, snapshot, "sbom_documents", "name", *EXPORT_ORDER, "landed_at", "packages.name")
+    replay_rows(exports, "landed_at", partial(sbom.track_repositories, catalog))
     return catalog.read(sbom.STATE_TABLE).drop(BATCH_ID)
 
 
@@ -44,26 +44,26 @@ def stream_call_flatten(spark: SparkSession, snapshot: str) -> DataFrame:
     """The table of segments after all fetches were streamed into it, repeated deliveries dropped."""
     catalog = empty_catalog(spark)
     fetches = read_table(spark, snapshot, "call_details", *calls.SEGMENT_FIELDS)
-    replay_rows(fetches, partial(calls.store_segments, catalog))
+    replay_rows(fetches, "fetched_at", partial(calls.store_segments, catalog))
     return catalog.read(calls.SEGMENT_TABLE)
 
 
 def stream_hourly_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each metric's totals per hour of emission, from the streamed log without its redelivered lines."""
     catalog = empty_catalog(spark)
-    replay_rows(read_table(spark, snapshot, "call_lines"), partial(calls.total_hourly_metrics, catalog))
+    replay_rows(read_table(spark, snapshot, "call_lines"), "received_at", partial(calls.total_hourly_metrics, catalog))
     return catalog.read(calls.HOURLY_TABLE).select("hour_start", "metric_name", "readings", "total", "highest")
 
 
 def stream_schema_registry(spark: SparkSession, snapshot: str) -> DataFrame:
     """The registry of each feed's paths and merged types after the whole log was streamed."""
     catalog = empty_catalog(spark)
-    replay_rows(read_table(spark, snapshot, "call_lines"), partial(calls.keep_schema_registry, catalog))
+    replay_rows(read_table(spark, snapshot, "call_lines"), "received_at", partial(calls.keep_schema_registry, catalog))
     return catalog.read(calls.REGISTRY_TABLE).drop(BATCH_ID)
 
 
 def stream_feed_health(spark: SparkSession, snapshot: str) -> DataFrame:
     """How many of each feed's lines per day were JSON objects, other JSON, blank or malformed."""
     catalog = empty_catalog(spark)
-    replay_rows(read_table(spark, snapshot, "call_lines"), partial(calls.watch_feeds, catalog))
+    replay_rows(read_table(spark, snapshot, "call_lines"), "received_at", partial(calls.watch_feeds, catalog))
     return calls.feed_health(catalog)

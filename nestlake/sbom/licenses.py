@@ -57,20 +57,22 @@ def coverage_rollup(documents: DataFrame) -> DataFrame:
 
 def conflicts(documents: DataFrame) -> DataFrame:
     """The packages reported under several licenses, and how many of their versions have several."""
-    stated = usages(documents, fields=[VERSION, LICENSE]).drop("document_name").distinct()
-    normal_form = ascii_lower(F.trim("licenca_biblioteca"))
-    per_version = stated.groupBy("package_name", "versao_biblioteca").agg(
-        F.array_except(F.collect_set(normal_form), F.lit(["", NO_ASSERTION.lower()])).alias("licenses")
+    package, version = "package_name", "versao_biblioteca"
+    stated = (
+        usages(documents, fields=[VERSION, LICENSE])
+        .select(package, version, ascii_lower(F.trim("licenca_biblioteca")).alias("license"))
+        .where(~F.col("license").isin("", NO_ASSERTION.lower()))
+        .distinct()
     )
-    licenses = F.sort_array(F.collect_set("license"))
-    second_license_of_a_version = (F.col("place") == 1) & F.col("versao_biblioteca").isNotNull()
+    # One row per package and license, and one per package and version with its number of licenses.
+    counted = stated.groupingSets([[package, "license"], [package, version]], package, version, "license").count()
     return (
-        per_version.select("package_name", "versao_biblioteca", F.posexplode("licenses").alias("place", "license"))
-        .groupBy("package_name")
+        counted.where(F.col("license").isNotNull() | (F.col("count") > 1))
+        .groupBy(package)
         .agg(
-            F.size(licenses).cast("bigint").alias("license_count"),
-            F.array_join(licenses, "|").alias("licenses"),
-            F.count_if(second_license_of_a_version).alias("disputed_versions"),
+            F.count("license").alias("license_count"),
+            F.array_join(F.sort_array(F.collect_list("license")), "|").alias("licenses"),
+            F.count(version).alias("disputed_versions"),
         )
         .where(F.col("license_count") > 1)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import flat_map, length
 from nestlake.functions.times import month_stamp
-from nestlake.operators.json_read import with_json_records
+from nestlake.operators.json_read import Fit, with_json_records
 from nestlake.operators.relational import union_distinct
 from nestlake.sbom.usages import flat_usages, split_names, usages
 from nestlake.scratch import materialize
@@ -82,4 +82,4 @@ def validate_stage(catalog: Catalog, stage_folder: str) -> DataFrame:
 
 
 def _with_documents(files: DataFrame) -> DataFrame:
-    return with_json_records(files, "file_text", DOCUMENT_SCHEMA, "documents", lenient=True)
+    return with_json_records(files, "file_text", DOCUMENT_SCHEMA, "documents", Fit.LENIENT)

@@ -100,8 +100,7 @@ def backfill_dimension(catalog: Catalog, dimension: Dimension, flat_usages: Data
 
     The backlog is read once. Periods that were loaded before find nothing new, so a stopped backfill resumes.
     """
-    sightings = flat_usages.select(dimension.usage_column, period).distinct()
-    debuts = checkpoint(sightings.groupBy(dimension.usage_column).agg(F.min(period).alias(period)))
+    debuts = checkpoint(flat_usages.groupBy(dimension.usage_column).agg(F.min(period).alias(period)))
     for value in sorted(debuts.agg(F.collect_set(period)).first()[0]):
         load_dimension(catalog, dimension, debuts.where(F.col(period) == value))
     return debuts

@@ -55,7 +55,7 @@ def baseline_verdicts(lines: DataFrame, baseline_end: date) -> DataFrame:
         .select("path", _kind().alias("kind"))
         .distinct()
         .groupBy("path")
-        .agg(F.collect_set("kind").alias("known_kinds"))
+        .agg(F.collect_list("kind").alias("known_kinds"))
     )
     objects = F.when(starts_object("line_text"), F.col("line_text"))
     paths = lookup(lines.where(~in_baseline).select("line_id", F.inline_outer(json_paths(objects))), baseline, ["path"])

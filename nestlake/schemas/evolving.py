@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from nestlake.functions.arrays import with_sorted
 from nestlake.functions.names import quoted
 from nestlake.functions.text import ascii_lower
 from nestlake.operators.json_read import with_json_object
+from nestlake.operators.relational import collect_bounded, domain
+from nestlake.schemas.inference import MAX_SCHEMA_PATHS
+from nestlake.scratch import materialize
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.literals import literal_rows
@@ -36,7 +38,7 @@ def scalar_fields(lines: DataFrame, *carry: str) -> DataFrame:
         .select(F.col("line_id").alias(SOURCE_LINE), *carry, F.explode("reply.data").alias("fields"))
         .where(F.col("fields").isNotNull())
     )
-    scalars = F.map_filter("fields", lambda _, value: ~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|VOID)"))
+    scalars = F.map_filter("fields", lambda _, value: _is_scalar(value))
     entries = F.transform(
         F.map_entries(scalars), lambda entry: F.struct(ascii_lower(entry.key).alias("key"), entry.value.cast("string"))
     )
@@ -46,25 +48,33 @@ def scalar_fields(lines: DataFrame, *carry: str) -> DataFrame:
     return objects.withColumn("fields", F.map_from_entries(one_per_key))
 
 
-def append_days(catalog: Catalog, table: str, batches: Mapping[str, DataFrame]) -> None:
-    """Append batches of :func:`scalar_fields`, given by ISO date, as one partition per day.
+def append_days(catalog: Catalog, table: str, rows: DataFrame, day: str) -> None:
+    """Append :func:`scalar_fields` in one batch, and one partition, per value of the date column ``day``.
 
     A batch's files hold only the columns that it fills and are never rewritten; later columns read as null in
     them. So the files of a backlog are written side by side, and the catalog then takes the days in, oldest first.
     Appending a day again replaces it.
     """
-
-    def write(day: str) -> tuple[list[str], str]:
-        keys = sorted(batches[day].select(F.explode(F.map_keys("fields"))).agg(F.collect_set("col")).first()[0])
-        columns = [F.try_element_at("fields", F.lit(key)).alias(_column_name(key)) for key in keys]
-        return keys, catalog.write_version(table, batches[day].select(SOURCE_LINE, *columns))
-
-    days = sorted(batches)
+    batch_day = F.col(day).cast("string").alias(BATCH_DAY)
+    backlog = materialize(rows.select(SOURCE_LINE, "fields", batch_day).hint("rebalance", BATCH_DAY), BATCH_DAY)
+    filled = backlog.select(F.explode(F.map_keys("fields")).alias("key"), BATCH_DAY).distinct()
+    days_by_key = collect_bounded(filled.groupBy("key").agg(F.collect_list(BATCH_DAY)), MAX_SCHEMA_PATHS, "fields")
+    keys_by_day = {row[BATCH_DAY]: [] for row in domain(backlog, BATCH_DAY).collect()}
+    for key, filled_on in sorted(days_by_key):
+        for value in filled_on:
+            keys_by_day[value].append(key)
+
+    def write(value: str) -> str:
+        columns = [F.col("fields")[key].alias(_column_name(key)) for key in keys_by_day[value]]
+        return catalog.write_version(table, backlog.where(F.col(BATCH_DAY) == value).select(SOURCE_LINE, *columns))
+
+    days = sorted(keys_by_day)
     catalog.declare(table, StructType().add(SOURCE_LINE, LongType()).add(BATCH_DAY, StringType()), BATCH_DAY)
-    for day, (keys, folder) in zip(days, concurrently(catalog.spark, write, days)):
-        note = {"comment": _ADDED_ON + day}
-        catalog.declare(table, StructType([StructField(_column_name(key), StringType(), True, note) for key in keys]))
-        catalog.publish_partitions(table, BATCH_DAY, {day: folder})
+    for value, folder in zip(days, concurrently(catalog.spark, write, days)):
+        note = {"comment": _ADDED_ON + value}
+        fields = [StructField(_column_name(key), StringType(), True, note) for key in keys_by_day[value]]
+        catalog.declare(table, StructType(fields))
+        catalog.publish_partitions(table, BATCH_DAY, {value: folder})
 
 
 def column_history(catalog: Catalog, table: str) -> DataFrame:
@@ -83,6 +93,12 @@ def column_history(catalog: Catalog, table: str) -> DataFrame:
     )
 
 
+def _is_scalar(value: Column) -> Column:
+    """Whether a variant is text, a number or a boolean. Unlike ``schema_of_variant``, this doesn't look inside."""
+    as_object, as_array = (value.try_cast(container) for container in (StructType(), ArrayType(StructType())))
+    return ~F.is_variant_null(value) & as_object.isNull() & as_array.isNull()
+
+
 def _column_name(key: str) -> str:
     """The key itself, unless the catalog would reject it or take it for another column. Then it is escaped."""
     is_plain = key == key.lower() and "${" not in key and not key.startswith(_ESCAPED)

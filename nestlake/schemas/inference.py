@@ -5,7 +5,7 @@ Spark reduces the log to one row per path. Only those rows, which are the schema
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
 from typing import Any
 
 import pyarrow as pa
@@ -13,32 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from nestlake.functions.json_walk import ROOT, json_paths, parse, path_steps
+from nestlake.functions.json_walk import ROOT, TYPE_NAMES, json_paths, parse, path_steps
 from nestlake.functions.shapes import json_type_text, shape_of_paths, shape_of_value, shape_text, spark_type
 from nestlake.operators.joins import lookup
 from nestlake.operators.json_read import split_arrays, starts_object
-from nestlake.operators.relational import sample_rows
+from nestlake.operators.relational import collect_bounded, sample_rows
 from nestlake.scratch import checkpoint
 from nestlake.sources.catalog import Catalog
 
 PLAIN_TEXT_SHAPE = {"value": "string"}
 
+# A log with more paths than this uses data as keys, and no table could hold it. Its profile shows where.
+MAX_SCHEMA_PATHS = 100_000
+
 
 def object_paths(lines: DataFrame, *carry: Column | str) -> DataFrame:
     """One row per line that is a JSON object, ``path`` and ``data_type``, with ``value_count`` and ``carry``."""
     return lines.where(starts_object("line_text")).select(*carry, F.inline(json_paths("line_text")))
 
 
-def schema_type(data_type: str = "data_type") -> Column:
-    """The type that a value asks of a schema. A null asks for string."""
-    return F.when(F.col(data_type) == "void", "string").otherwise(F.col(data_type))
+def seen_types() -> Column:
+    """Aggregate ``data_type`` into the types that a group asks of a schema, alphabetically. A null asks for string.
+
+    The state is one flag per type. Unlike a set, that fits Spark's fast hash aggregate.
+    """
+    asked = {name: F.col("data_type") == name for name in TYPE_NAMES}
+    asked["string"] |= asked.pop("void")
+    return F.array_compact(F.array(*[F.when(F.bool_or(is_asked), name) for name, is_asked in asked.items()]))
 
 
 def merged_type(types: Column, widen_numbers: bool = False) -> Column:
-    """The only type of a set of types, or else string. With ``widen_numbers``, long and double give double."""
+    """The only one of the :func:`seen_types`, or else string. With ``widen_numbers``, long and double give double."""
     merged = F.when(F.size(types) == 1, types[0])
     if widen_numbers:
-        merged = merged.when(F.sort_array(types) == F.lit(["double", "long"]), "double")
+        merged = merged.when(types == F.lit(["double", "long"]), "double")
     return merged.otherwise("string")
 
 
@@ -47,11 +55,12 @@ def merged_types(lines: DataFrame) -> DataFrame:
 
     A path drops out of the schema when a conflict has turned something above it into a string.
     """
-    types = F.sort_array(F.collect_set(schema_type()))
     paths = checkpoint(
-        _distinct_types(object_paths(lines).where(F.col("path") != ROOT))
+        object_paths(lines)
+        .where(F.col("path") != ROOT)
         .groupBy("path")
-        .agg(F.array_join(types, ",").alias("seen_types"), merged_type(types).alias("merged_type"))
+        .agg(seen_types().alias("seen"))
+        .select("path", F.array_join("seen", ",").alias("seen_types"), merged_type(F.col("seen")).alias("merged_type"))
     )
     above = F.transform("steps", lambda _, i: F.concat(F.lit(ROOT), F.array_join(F.slice("steps", 1, i), "")))
     ancestors = paths.withColumn("steps", path_steps("path")).select("path", F.explode(above).alias("ancestor"))
@@ -70,14 +79,16 @@ def infer_path_types(
     sample = lines.select("line_text")
     if sample_fraction != 1:
         sample = sample_rows(split_arrays(sample, "line_text"), sample_fraction, seed)
+    path, in_array = F.col("path"), f"{ROOT}[]."
+    path_in_record = F.when(path.startswith(in_array), F.overlay(path, F.lit(f"{ROOT}."), 1, len(in_array)))
     found = (
-        _distinct_types(sample.select(F.inline(json_paths("line_text"))))
-        .withColumn("path", F.regexp_replace("path", r"(?<=\A\$)\[\](?=\.)", ""))
-        .where(F.col("path").startswith(f"{ROOT}."))
-        .groupBy("path")
-        .agg(merged_type(F.collect_set(schema_type()), widen_numbers))
+        sample.select(F.inline(json_paths("line_text")))
+        .groupBy(path_in_record.otherwise(path).alias("path"))
+        .agg(seen_types().alias("seen"))
+        .where(path.startswith(f"{ROOT}."))
+        .select("path", merged_type(F.col("seen"), widen_numbers))
     )
-    types = dict(found.collect())
+    types = dict(collect_bounded(found, MAX_SCHEMA_PATHS, "paths for one schema"))
     return types if types or sample_fraction == 1 else infer_path_types(lines, widen_numbers=widen_numbers)
 
 
@@ -93,10 +104,15 @@ def infer_schema(
     return schema_of_paths(infer_path_types(lines, sample_fraction, seed, widen_numbers))
 
 
+def parse_document(document: str | Any) -> Any:
+    """JSON text parsed, or Python values with whatever JSON has no type for, such as dates, turned into text."""
+    return parse(document) if isinstance(document, str) else json.loads(json.dumps(document, default=str))
+
+
 def type_of_document(document: str | Any, open_embedded: bool = False) -> DataType:
-    """The type of one document, given as JSON text or already parsed. Text that isn't JSON is a string."""
+    """The type of one document, given as JSON text or as Python values. Text that isn't JSON is a string."""
     try:
-        value = parse(document) if isinstance(document, str) else document
+        value = parse_document(document)
     except ValueError:
         return StringType()
     return spark_type(shape_of_value(value, open_embedded))
@@ -128,10 +144,8 @@ def feed_schemas(lines: DataFrame) -> DataFrame:
 
     return (
         object_paths(lines, "feed")
-        .groupBy("feed", "path", "data_type")
-        .agg(F.sum("value_count").alias("values"))
         .groupBy("feed", "path")
-        .agg(merged_type(F.collect_set(schema_type())).alias("merged_type"), F.sum("values").alias("values"))
+        .agg(merged_type(seen_types()).alias("merged_type"), F.sum("value_count").alias("values"))
         .groupBy("feed")
         .applyInArrow(assemble, "feed string, lines bigint, schema_text string, schema_json string")
     )
@@ -143,8 +157,3 @@ def saved_feed_schema(catalog: Catalog, table: str, feed: str) -> StructType:
     if saved is None:
         raise KeyError(f"{table} has no schema for the feed {feed!r}")
     return StructType.fromJson(parse(saved.schema_json))
-
-
-def _distinct_types(paths: DataFrame, keys: Sequence[str] = ("path", "data_type")) -> DataFrame:
-    """A plain ``distinct`` first keeps the bulk of the rows in Spark's fast hash aggregate."""
-    return paths.select(*keys).distinct()

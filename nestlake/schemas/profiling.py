@@ -35,8 +35,20 @@ def embedded_profile(lines: DataFrame) -> DataFrame:
 
 
 def leaf_values(lines: DataFrame) -> DataFrame:
-    """One row per scalar or null in the log, under its ``line_id`` and its path with array positions."""
-    return lines.select("line_id", F.inline(json_leaves("line_text")))
+    """One row per scalar or null in the log, under its ``line_id`` and its path with array positions.
+
+    Its ``kind`` is text or boolean, which fill ``text_value``, number, which fills ``number_value``, or void.
+    """
+    value, is_number = F.col("value"), F.col("kind") == "number"
+    kind = F.when(F.col("is_text"), "text").when(value.isNull(), "void").when(value.isin("true", "false"), "boolean")
+    leaves = lines.select("line_id", F.inline(json_leaves("line_text"))).withColumn("kind", kind.otherwise("number"))
+    return leaves.select(
+        "line_id",
+        "path",
+        "kind",
+        F.when(~is_number, value).alias("text_value"),
+        F.when(is_number, value).cast("double").alias("number_value"),
+    )
 
 
 def document_shapes(lines: DataFrame) -> DataFrame:
@@ -74,11 +86,11 @@ def timestamp_audit(lines: DataFrame) -> DataFrame:
     """For each path with timestamp-like text: how many strings it has, look like a timestamp, and really are."""
     return (
         _strings(lines)
-        .withColumn("moment", instant("text_value", _MICROSECOND_DIGITS))
+        .withColumn("moment", instant("value", _MICROSECOND_DIGITS))
         .groupBy("path")
         .agg(
             F.count("*").alias("texts"),
-            F.count_if(looks_like_timestamp("text_value")).alias("shaped"),
+            F.count_if(looks_like_timestamp("value")).alias("shaped"),
             F.count("moment").alias("valid"),
             F.min("moment").alias("earliest"),
             F.max("moment").alias("latest"),
@@ -90,7 +102,7 @@ def timestamp_audit(lines: DataFrame) -> DataFrame:
 def field_cardinality(lines: DataFrame) -> DataFrame:
     """Each path's number of strings, and an estimate of how many of them differ."""
     # The sketch would skip empty text, so it is given a hash of each string.
-    sketch = F.hll_sketch_agg(F.xxhash64("text_value"), _SKETCH_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS)
     return (
         _strings(lines)
         .groupBy("path")
@@ -99,4 +111,4 @@ def field_cardinality(lines: DataFrame) -> DataFrame:
 
 
 def _strings(lines: DataFrame) -> DataFrame:
-    return lines.select(F.inline(json_leaves("line_text", positions=False))).where(F.col("kind") == "text")
+    return lines.select(F.inline(json_leaves("line_text", positions=False))).where("is_text")

@@ -7,15 +7,22 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestlake.functions.json_walk import ELEMENT_STEP, ROOT, json_paths, key_step, opened, parse
+from nestlake.functions.json_walk import ELEMENT_STEP, ROOT, key_step, opened
 from nestlake.functions.names import unique_names
 from nestlake.functions.types import positional, renamed
-from nestlake.operators.json_read import is_json_object, starts_object, with_json_object, with_json_records
-from nestlake.schemas.inference import infer_path_types, infer_schema, schema_of_paths, type_of_document
+from nestlake.operators.json_read import Fit, is_json_object, starts_object, with_json_object, with_json_records
+from nestlake.schemas.inference import (
+    infer_path_types,
+    infer_schema,
+    object_paths,
+    parse_document,
+    schema_of_paths,
+    type_of_document,
+)
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import read_lines
 from nestlake.sources.literals import literal_rows
@@ -30,13 +37,13 @@ def read_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Values that don't fit are null, and a string column takes any value. Of two keys that differ only in case,
     the second is named with ``_2``, because Spark couldn't tell them apart.
     """
-    parsed = with_json_records(lines.select("line_text"), "line_text", schema, "record", lenient=True)
+    parsed = with_json_records(lines.select("line_text"), "line_text", schema, "record", Fit.LENIENT)
     return _as_columns(parsed.select(F.explode("record").alias("record")), schema)
 
 
 def read_objects(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Like :func:`read_records`, but only for lines that are JSON objects."""
-    parsed = with_json_object(lines.select("line_text"), "line_text", schema, "record", lenient=True)
+    parsed = with_json_object(lines.select("line_text"), "line_text", schema, "record", Fit.LENIENT)
     return _as_columns(parsed.where(F.col("record").isNotNull()), schema)
 
 
@@ -57,10 +64,7 @@ def load_typed_table(
     """
     types = infer_path_types(lines, sample_fraction, seed)
     schema = schema_of_paths(types)
-    records = read_records(lines, schema)
-    if schema.fields:
-        catalog.replace(table, records)
-        records = catalog.read(table).to(records.schema)
+    records = catalog.store(table, read_records(lines, schema))
     unseen = [path for path, _ in leaf_types(schema) if path not in types]
     return leaf_statistics(records, schema).where(~F.col("path").isin(unseen))
 
@@ -78,7 +82,7 @@ def read_document(spark: SparkSession, document: str | dict, open_embedded: bool
     With ``open_embedded``, strings that hold JSON objects or arrays become nested columns.
     """
     try:
-        value = parse(document if isinstance(document, str) else json.dumps(document, default=str))
+        value = parse_document(document)
     except ValueError:
         return literal_rows(spark, [(str(document),)], "value string")
     value = _fully_opened(value) if open_embedded else value
@@ -105,20 +109,15 @@ def values_kept(lines: DataFrame, schema: T.StructType) -> DataFrame:
     fitting = [f"{name} {path}" for path, name in places.items()]
     fitting += [f"long {path}" for path, name in places.items() if name == "double"]
     strings = "|".join(re.escape(path) for path, name in places.items() if name == "string")
+    path, data_type = F.col("path"), F.col("data_type")
+    fits = F.concat_ws(" ", data_type, path).isin(fitting) | path.rlike(rf"\A(?:{strings})(?:[.\[]|\z)")
+    is_kept = F.when(~data_type.isin("struct", "array", "void"), fits)
 
-    def total(wanted):
-        scalars = F.filter("paths", lambda p: ~p.data_type.isin("struct", "array", "void") & wanted(p))
-        return F.aggregate(scalars.value_count, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+    def total(wanted: Column) -> Column:
+        return F.sum(F.when(wanted, F.col("value_count")).otherwise(0))
 
-    def fits(found):
-        own_type = F.concat_ws(" ", found.data_type, found.path).isin(fitting)
-        return own_type | found.path.rlike(rf"\A(?:{strings})(?:[.\[]|\z)")
-
-    walked = lines.where(starts_object("line_text")).select(
-        "line_id", F.explode(F.array(json_paths("line_text"))).alias("paths")
-    )
-    counted = walked.where(F.col("paths").isNotNull()).withColumn("kept", total(fits))
-    return counted.select("line_id", "kept", (total(lambda _: F.lit(True)) - F.col("kept")).alias("lost"))
+    judged = object_paths(lines, "line_id").withColumn("is_kept", is_kept)
+    return judged.groupBy("line_id").agg(total(F.col("is_kept")).alias("kept"), total(~F.col("is_kept")).alias("lost"))
 
 
 def leaf_types(data_type: T.DataType, path: str = ROOT) -> Iterator[tuple[str, str]]:

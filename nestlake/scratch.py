@@ -34,7 +34,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet files and read it back.
 
     This costs a little more than :func:`checkpoint`, but later reads prune columns, and Spark plans joins
@@ -42,5 +42,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "rows")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)

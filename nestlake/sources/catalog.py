@@ -49,6 +49,10 @@ class Catalog:
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def schemas(self) -> dict[str, list[tuple[str, str]]]:
+        """Every table with the names and types of its columns."""
+        return {table: self.read(table).dtypes for table in self.tables()}
+
     def has(self, table: str) -> bool:
         """Whether the table exists."""
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -100,6 +104,13 @@ class Catalog:
         folder = self.write_version(table, self._aligned(table, rows))
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_literal(folder)}")
 
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """:meth:`replace` the table and read it back. Rows without any column can't be stored and pass through."""
+        if not rows.columns:
+            return rows
+        self.replace(table, rows)
+        return self.read(table).to(nullable(rows.schema))
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in. Those in ``values`` are emptied if they get no rows."""
         self.declare(table, rows.schema, partition_by)
@@ -118,13 +129,16 @@ class Catalog:
     def publish_partitions(self, table: str, partition_by: str, folders: Mapping[str, str]) -> None:
         """Point each partition at its folder.
 
-        The highest value goes first: a row that moves to a later partition is added before it is removed.
+        New partitions go first, then the others from the highest value down. So a row that moves to a later
+        partition is added before it is removed.
         """
         name, existing = self.qualified(table), set(self.partitions(table))
-        for value in sorted(folders, reverse=True):
-            partition = f"PARTITION ({quoted(partition_by)} = {_literal(value)})"
-            action = f"{partition} SET" if value in existing else f"ADD {partition}"
-            self.spark.sql(f"ALTER TABLE {name} {action} LOCATION {_literal(folders[value])}")
+        specs = {value: f"PARTITION ({quoted(partition_by)} = {_literal(value)})" for value in folders}
+        added = [f"{specs[value]} LOCATION {_literal(folders[value])}" for value in folders.keys() - existing]
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        for value in sorted(folders.keys() & existing, reverse=True):
+            self.spark.sql(f"ALTER TABLE {name} {specs[value]} SET LOCATION {_literal(folders[value])}")
 
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, order and types. Columns that they lack are null."""

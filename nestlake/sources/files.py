@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -13,10 +14,14 @@ from pyspark.sql.types import StructType
 
 from nestlake.operators.relational import union_all
 from nestlake.scratch import checkpoint
+from nestlake.session import overridden
 from nestlake.sources import storage
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default Spark reckons 4 MB for opening a file, and so starts a task for every 32 files of a few kilobytes.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def read_json(
     spark: SparkSession,
@@ -29,8 +34,11 @@ def read_json(
 
     Without a ``schema``, one is inferred and merged over all files. Records that can't be parsed are skipped.
     """
-    reader = spark.read.options(multiLine=multi_line, recursiveFileLookup=True, mode="DROPMALFORMED")
-    return reader.json(_as_list(paths), schema)
+    reader = spark.read.options(recursiveFileLookup=True, mode="DROPMALFORMED")
+    if multi_line and schema is None:
+        # Left to itself, Spark infers from multi-line files in one task per 128 MB, however many files that is.
+        schema = reader.json(read_files(spark, paths).select("file_text").rdd.map(itemgetter(0))).schema
+    return packed(reader.json(_as_list(paths), schema, multiLine=multi_line))
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -43,7 +51,7 @@ def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     As everywhere in Spark, empty files and names that start with a dot or an underscore are skipped.
     """
-    return _decoded(spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True))
+    return _decoded(packed(spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,7 +75,7 @@ def read_folder(
         # A condition on the file's metadata is applied to the listing, so other files aren't opened.
         listed_path = percent_decoded(F.col("_metadata.file_path"))
         files = files.where(_matches(F.substr(listed_path, F.lit(len(root) + 2)), pattern))
-    files = _decoded(files).withColumn("file_path", F.substr("file_path", F.lit(len(root) + 2)))
+    files = _decoded(packed(files)).withColumn("file_path", F.substr("file_path", F.lit(len(root) + 2)))
     if not include_empty:
         return files
     empty = _empty_files(spark, root).withColumn("file_text", F.lit(""))
@@ -98,6 +106,12 @@ def write_files(files: DataFrame, folder: str) -> None:
     files.select("file_path", "file_text").mapInArrow(write, "files bigint").write.save(format="noop", mode="append")
 
 
+def packed(scan: DataFrame) -> DataFrame:
+    """Give each task of a file scan up to a few thousand small files. A scan of large files stays as it is."""
+    with overridden(scan.sparkSession, SMALL_FILE_SETTINGS):
+        return scan.coalesce(max(scan.rdd.getNumPartitions(), 1))
+
+
 def percent_decoded(text: Column) -> Column:
     """Undo ``%XX`` escapes. In a path, unlike in a web form, a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.calls.fetches import FETCH_KEY
 from nestlake.calls.log import LINE_CLASSES, line_class, metric_rows
-from nestlake.functions.arrays import with_sorted
 from nestlake.functions.json_walk import ROOT, json_paths
 from nestlake.functions.times import day_stamp, utc_date, utc_hour
 from nestlake.functions.types import pruned
 from nestlake.operators.flatten import flatten
 from nestlake.operators.json_read import starts_object
-from nestlake.schemas.inference import schema_type
+from nestlake.schemas.inference import merged_type, seen_types
 from nestlake.scratch import checkpoint
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
@@ -56,20 +55,19 @@ def total_hourly_metrics(catalog: Catalog, lines: DataFrame, interval: str | Non
 
 def keep_schema_registry(catalog: Catalog, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each feed's paths with their merged type, when they were first seen and in how many lines."""
-
-    def marked(found: Column) -> Column:
-        return F.transform(found, lambda f, i: f.withField("is_first", ~f.path.eqNullSafe(F.get(found, i - 1).path)))
-
-    lowest, highest = F.min(schema_type()), F.max(schema_type())
+    # A line that has a path with several types lists them one after the other, and counts only for the first.
+    is_first_type = ~F.col("path").eqNullSafe(F.get("found", F.col("place") - 1).path)
     registry = (
         lines.where(starts_object("line_text"))
-        .select("feed", "received_at", F.inline(with_sorted(json_paths("line_text"), marked)))
+        .select("feed", "received_at", F.explode(F.array(json_paths("line_text"))).alias("found"))
+        .select("*", F.posexplode("found").alias("place", "pair"))
+        .select("*", "pair.*")
         .where(F.col("path") != ROOT)
         .groupBy("feed", "path")
         .agg(
-            F.when(lowest == highest, lowest).otherwise("string").alias("merged_type"),
+            merged_type(seen_types()).alias("merged_type"),
             F.min("received_at").alias("first_seen"),
-            F.count_if("is_first").alias("line_count"),
+            F.count_if(is_first_type).alias("line_count"),
         )
     )
     return upsert_rows(catalog, REGISTRY_TABLE, registry, ["feed", "path"], interval=interval)

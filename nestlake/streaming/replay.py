@@ -1,6 +1,6 @@
 """Feeding a stored table to a streaming job, to build its tables from history.
 
-The rows arrive in a few deliveries, in no particular order. After each one the job is started, catches up and stops,
+The rows come in a few deliveries, by their time of arrival. After each one the job is started, catches up and stops,
 just as it would under a scheduler, so every delivery after the first resumes from the job's saved progress.
 """
 
@@ -8,39 +8,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.scratch import scratch_folder
 from nestlake.session import overridden
 from nestlake.sources import storage
-from nestlake.sources.files import stream_files
+from nestlake.sources.files import SMALL_FILE_SETTINGS, stream_files
 from nestlake.sources.snapshot import unpack_files
 
 StreamingJob = Callable[[DataFrame], StreamingQuery]
 
 _MIN_BYTES_PER_TASK = 4 << 20
 
+# A large delivery is taken in several batches, which bounds what one key can send to one task at a time.
+_BATCH_BYTES_PER_CORE = 128 << 20
 
-def replay_rows(rows: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
-    """Run ``job`` over a stream of all the rows."""
+
+def replay_rows(rows: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 3) -> None:
+    """Run ``job`` over a stream of all the rows, delivered by the time in the column ``arrival``."""
     spark = rows.sparkSession
     pending = scratch_folder(spark, "deliveries")
-    rows.withColumn("delivery", _delivery(deliveries)).write.parquet(pending, partitionBy="delivery")
+    _with_delivery(rows, arrival, deliveries).write.parquet(pending, partitionBy="delivery")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     _deliver(spark, pending, lambda inbox: job(reader.parquet(inbox)))
 
 
-def replay_files(archive: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
+def replay_files(archive: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 3) -> None:
     """Run ``job`` over a stream of real files, restored from a table of ``file_path`` and ``file_text``."""
     spark = archive.sparkSession
-    pending = unpack_files(archive.withColumn("file_path", F.concat_ws("/", _delivery(deliveries), "file_path")))
-    _deliver(spark, pending, lambda inbox: job(stream_files(spark, inbox)))
-
-
-def _delivery(deliveries: int) -> Column:
-    return F.floor(F.rand(seed=0) * deliveries).cast("string")
+    delivered = _with_delivery(archive, arrival, deliveries)
+    pending = unpack_files(delivered.withColumn("file_path", F.concat_ws("/", "delivery", "file_path")))
+    with overridden(spark, SMALL_FILE_SETTINGS):
+        _deliver(spark, pending, lambda inbox: job(stream_files(spark, inbox)))
+
+
+def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Cut the days from the first arrival to the last into equal spans, and name each row's span."""
+    day = F.unix_date(F.to_date(arrival))
+    first, last = rows.agg(F.min(day), F.max(day)).fillna(0).first()
+    span = F.floor((F.coalesce(day, F.lit(last)) - first) * deliveries / (last - first + 1))
+    return rows.withColumn("delivery", F.lpad(span.cast("string"), len(str(deliveries)), "0"))
 
 
 def _deliver(spark: SparkSession, pending: str, start: Callable[[str], StreamingQuery]) -> None:
