@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestlake.operators.joins import lookup
 from nestlake.operators.relational import latest
 from nestlake.scratch import scratch_folder
 from nestlake.sources import storage
@@ -50,7 +51,7 @@ def merge_latest(
         return
     affected = batch.select(partition_by)
     if partition_by not in keys:
-        affected = affected.union(stored.join(batch.select(*keys), list(keys), "left_semi").select(partition_by))
+        affected = affected.union(lookup(stored, batch.select(*keys), keys, "left_semi").select(partition_by))
     touched = affected.agg(F.collect_set(partition_by)).first()[0]
     merged = latest(stored.where(F.col(partition_by).isin(touched)).unionByName(batch), keys, version)
     catalog.replace_partitions(table, merged, partition_by, touched)

@@ -1,4 +1,4 @@
-"""Rows that sit on the edges of the jobs' rules. All of them, the corrupted text included, are made up for the tests."""
+"""Rows on the edges of the jobs' rules. All of them, the corrupted text included, are made up for the tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -149,7 +149,7 @@ def call_details():
     readings = [(10, "tEdge", 2**53 + 1), (0, "tEdge", -5), (45, "tEdge", None), (None, "tEdge", 1), (65, None, 1)]
     session = {
         "segments": [None, *[{"segment_start": at(start), "segment_end": at(end)} for start, end in spans]],
-        "metrics": [None, *[{"emit_date": at(second), "name": name, "value": value} for second, name, value in readings]],
+        "metrics": [None, *[{"emit_date": at(time), "name": name, "value": value} for time, name, value in readings]],
         "media_endpoint_stats": [None, {"codecs": [None, "audio/edge", "audio/edge"], "invalid_packets": -3}],
     }
     full = {
@@ -203,7 +203,8 @@ def call_lines():
         "0001-01-02 00:00:00",
     ]
     metrics = [{"name": "tEdge", "value": 1, "emit_date": time} for time in times]
-    metrics += [None, 3, {}, {"name": 1, "value": "1", "unit": []}, {"name": "tEdge", "value": 1.0, "emit_date": times[0]}]
+    metrics += [None, 3, {}, {"name": 1, "value": "1", "unit": []}]
+    metrics += [{"name": "tEdge", "value": 1.0, "emit_date": times[0]}]
     sessions = [None, "text", {"metrics": {"name": "no array"}}, {"metrics": metrics}]
     deep = {"leaf": 1}
     for _ in range(40):
@@ -222,9 +223,11 @@ def call_lines():
         '{"whole_line": true}',
     ]
     texts = [json.dumps(document) for document in documents]
-    texts += ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": NaN}', "[1,]", "1 2", "\t", ' {"a": null} ', "\f"]
+    texts += ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": NaN}', "[1,]", "1 2"]
+    texts += ["\t", ' {"a": null} ', "\f"]
+    arrivals = [NOON, NOON + timedelta(days=28)]
     return [
-        {"line_id": FIRST_ID + i, "feed": f"edge-{i % 2}", "received_at": NOON + timedelta(days=28 * (i % 2)), "line_text": text}
+        {"line_id": FIRST_ID + i, "feed": f"edge-{i % 2}", "received_at": arrivals[i % 2], "line_text": text}
         for i, text in enumerate(texts)
     ]
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from nestlake.session import build_session
+from nestlake.session import build_session, overridden
 from nestlake.sources.snapshot import empty_catalog
 from tests.awkward_rows import write_snapshot
 
@@ -40,6 +40,14 @@ def catalog(spark):
     return empty_catalog(spark)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Plan tiny tables like large ones: nothing is broadcast by size, and shuffles keep all their partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def snapshot(request, tmp_path_factory):
     """The sf0.01 tables with hand-made awkward rows added."""

@@ -1,5 +1,6 @@
-"""Comparing results whatever their order."""
+"""Building small inputs, and comparing results whatever their order."""
 
+import json
 import math
 from collections import Counter
 from datetime import datetime, timezone
@@ -12,6 +13,27 @@ def frame(spark, schema, rows):
     return literal_rows(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
 
+def log_of(spark, *lines):
+    """A log with one line per value. Text is taken as it is, and anything else is written as JSON."""
+    texts = [line if isinstance(line, str) else json.dumps(line) for line in lines]
+    return frame(spark, "line_id bigint, line_text string", list(enumerate(texts)))
+
+
+def write_folder(folder, files):
+    """Write files, given by relative path as text or as JSON values, and return the folder's path."""
+    folder.mkdir(exist_ok=True)
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(content if isinstance(content, str) else json.dumps(content, indent=2), "utf-8")
+    return str(folder)
+
+
+def sbom(name, *packages, version="1.0", license_text="Opal-1.0"):
+    """An SBOM document that lists itself and the given packages."""
+    entries = [{"name": package, "versionInfo": version, "licenseConcluded": license_text} for package in packages]
+    return {"name": name, "packages": [{"name": name}, *entries]}
+
+
 def bag(rows):
     """The rows of a DataFrame, or a list of tuples, as a multiset."""
     return Counter(_plain(tuple(row)) for row in (rows.collect() if hasattr(rows, "collect") else rows))
