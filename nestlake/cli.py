@@ -21,6 +21,9 @@ from nestlake.sources.files import read_json, read_lines
 
 _SHOWN_ROWS = 1000
 
+# Tables must outlive a command, which they don't in Spark's default in-memory catalog.
+_METASTORE = {"spark.sql.catalogImplementation": "hive"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nestlake").setLevel(logging.INFO)
     options.job_name = options.job_name or f"nestlake {options.command}"
-    options.run(SparkSession.getActiveSession() or build_session(options.job_name), options)
+    options.run(SparkSession.getActiveSession() or build_session(options.job_name, settings=_METASTORE), options)
 
 
 def _load_libraries(spark: SparkSession, options: argparse.Namespace) -> None:

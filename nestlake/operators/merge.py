@@ -49,9 +49,25 @@ def merge_latest(
     if partition_by is None:
         catalog.replace(table, latest(stored.unionByName(batch), keys, version))
         return
-    affected = batch.select(partition_by)
+    partition = F.col(partition_by)
+    changes = _partitions_met(stored, batch, keys, version, partition_by)
+    rewritten = [value for value in changes if changes[value]]
+    rows = stored.where(partition.isin(rewritten)).unionByName(batch)
+    if unchanged := changes.keys() - rewritten:
+        # Their rows only outrank incoming ones, and for that their keys and versions are enough.
+        rivals = stored.where(partition.isin(unchanged)).select(*dict.fromkeys([*keys, *version, partition_by]))
+        rows = rows.unionByName(rivals, allowMissingColumns=True)
+    merged = latest(rows, keys, version).where(partition.isin(rewritten))
+    catalog.replace_partitions(table, merged, partition_by, rewritten)
+
+
+def _partitions_met(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str], partition_by: str
+) -> dict[str, bool]:
+    """The partitions that the batch falls in or shares a key with, and whether each may gain or lose a row."""
+    met = batch.select(partition_by, F.lit(True).alias("changes"))
     if partition_by not in keys:
-        affected = affected.union(lookup(stored, batch.select(*keys), keys, "left_semi").select(partition_by))
-    touched = affected.agg(F.collect_set(partition_by)).first()[0]
-    merged = latest(stored.where(F.col(partition_by).isin(touched)).unionByName(batch), keys, version)
-    catalog.replace_partitions(table, merged, partition_by, touched)
+        incoming = batch.select(*keys, F.struct(*version).alias("_incoming"))
+        shared = lookup(stored, incoming, keys, "inner")
+        met = met.union(shared.select(partition_by, F.struct(*version) < F.col("_incoming")))
+    return dict(met.groupBy(partition_by).agg(F.bool_or("changes")).collect())

@@ -62,11 +62,18 @@ def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Dat
     return winners.select(*keys, "_winner.*")
 
 
-def sample_rows(frame: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Keep each row independently with probability ``fraction``. The same seed draws the same rows."""
+def sample_rows(frame: DataFrame, fraction: float = 0.1, seed: int = 0, key: str | None = None) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    The same seed draws the same rows from the same files. Given a unique ``key`` column, it does so however the rows
+    are ordered and partitioned.
+    """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the sample fraction must lie between 0 and 1, not {fraction}")
-    return frame.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+    if key is None:
+        return frame.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
+    return frame.where(draw < fraction)
 
 
 def preview(frame: DataFrame, rows: int = 5) -> DataFrame:

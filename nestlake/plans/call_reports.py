@@ -27,7 +27,8 @@ def call_latest_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each conversation's latest state, after merging the fetches into a stored table day by day."""
     catalog = empty_catalog(spark)
     calls = read_table(spark, snapshot, "call_details")
-    for day in split_batches(calls, F.to_date("fetched_at")).values() or [calls]:
+    # Any order gives the same table. Newest first, no stored row is ever outranked, so each is written only once.
+    for day in reversed(split_batches(calls, F.to_date("fetched_at")).values() or [calls]):
         merge_fetches(catalog, day)
     return catalog.read(LATEST_TABLE).select(
         *FETCH_KEY, "conversation_start", "conversation_end", length("participants").alias("participant_count")

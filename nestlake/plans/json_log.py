@@ -124,7 +124,7 @@ def schema_baseline_check(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def call_lines_sample(spark: SparkSession, snapshot: str) -> DataFrame:
     """A repeatable random tenth of the log."""
-    return sample_rows(read_table(spark, snapshot, "call_lines"), fraction=0.1, seed=0)
+    return sample_rows(read_table(spark, snapshot, "call_lines"), fraction=0.1, seed=0, key="line_id")
 
 
 def _log(spark: SparkSession, snapshot: str) -> DataFrame:

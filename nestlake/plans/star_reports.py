@@ -14,7 +14,7 @@ from nestlake.sbom.stacks import cluster_stacks
 from nestlake.sbom.star import FACT_DIMENSIONS, FACT_TABLE, LIBRARY, LOAD_DAY, PARTITION_KEYS
 from nestlake.sbom.usages import VERSION, flat_usages
 from nestlake.scratch import checkpoint
-from nestlake.sources.catalog import Catalog
+from nestlake.sources.catalog import Catalog, partition_value
 from nestlake.sources.snapshot import copied_catalog, empty_catalog, linked_catalog, read_table
 
 log = logging.getLogger(__name__)
@@ -60,9 +60,7 @@ def fact_compaction(spark: SparkSession, snapshot: str) -> DataFrame:
     catalog = copied_catalog(spark, snapshot, {FACT_TABLE: LOAD_DAY})
 
     def daily_rows(name: str) -> DataFrame:
-        # An empty partition value reads back as null.
-        day = F.coalesce(LOAD_DAY, F.lit("")).alias(LOAD_DAY)
-        return catalog.read(FACT_TABLE).groupBy(day).agg(F.count("*").alias(name))
+        return catalog.read(FACT_TABLE).groupBy(partition_value(LOAD_DAY)).agg(F.count("*").alias(name))
 
     before = checkpoint(daily_rows("rows_before"))
     upkeep.compact_facts(catalog)

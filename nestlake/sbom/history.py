@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestlake.operators.joins import lookup
 from nestlake.sbom.star import LOAD_DAY
+from nestlake.sources.catalog import partition_value
 
 # A theta sketch of 2^13 entries is exact up to that many repositories, with a standard error of 1.1% beyond.
 _SKETCH_BITS = 13
@@ -84,7 +85,7 @@ def reach_summaries(facts: DataFrame) -> DataFrame:
 def monthly_reach(summaries: DataFrame) -> DataFrame:
     """The estimated number of repositories of each library in each month."""
     estimate = F.theta_sketch_estimate("sketch").alias("repositories")
-    return summaries.select("biblioteca_id", "anomes", "fact_rows", estimate)
+    return summaries.select("biblioteca_id", partition_value("anomes"), "fact_rows", estimate)
 
 
 def reach_between(summaries: DataFrame, first_month: str | None = None, last_month: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ def recommend(facts: DataFrame, places: int = 10) -> tuple[DataFrame, DataFrame]
     owned = checkpoint(facts.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.min("gerenciador_id").alias("manager")))
     pools = F.array_compact(F.array(F.col("manager").cast("string"), F.lit(_EVERYTHING)))
     pooled = owned.select(*_PAIR, F.explode(pools).alias("pool"))
-    ranking = _ranked_libraries(pooled)
+    # Without the hint Spark could broadcast the other side, which it sizes before the ranks multiply its rows.
+    ranking = _ranked_libraries(pooled).hint("merge")
 
     holdings = pooled.groupBy("repositorio_id", "pool").agg(F.count("*").alias("held"))
     share = F.col("held") / F.max("held").over(Window.partitionBy("repositorio_id"))

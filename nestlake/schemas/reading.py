@@ -34,8 +34,8 @@ _LEADING_LINES = 100
 def read_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One typed row per record: a line's JSON object, or each object of its top-level array.
 
-    Values that don't fit are null, and a string column takes any value. Of two keys that differ only in case,
-    the second is named with ``_2``, because Spark couldn't tell them apart.
+    Values that don't fit are null, and a string column takes any value. Keys are changed only where Spark would
+    misread them: the second of two that differ only in case gets ``_2``, and ``${`` becomes ``$_{``.
     """
     parsed = with_json_records(lines.select("line_text"), "line_text", schema, "record", Fit.LENIENT)
     return _as_columns(parsed.select(F.explode("record").alias("record")), schema)
@@ -178,7 +178,8 @@ def _leaf_values(value: str, data_type: T.DataType, leaf_numbers: Iterator[int],
 
 
 def _as_columns(parsed: DataFrame, schema: T.StructType) -> DataFrame:
-    return parsed.select(F.col("record").cast(renamed(schema, unique_names))).select("record.*")
+    storable = renamed(schema, lambda keys: unique_names(key.replace("${", "$_{") for key in keys))
+    return parsed.select(F.col("record").cast(storable)).select("record.*")
 
 
 def _fully_opened(value: Any) -> Any:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -65,7 +65,7 @@ class Catalog:
     def partitions(self, table: str) -> list[str]:
         """The values of the table's partition key, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return [_partition_value(row.partition) for row in listed]
+        return [_value_of_folder(row.partition) for row in listed]
 
     def sql(self, query: str) -> DataFrame:
         """Answer SQL text in which every table is known as a view named ``vw_`` plus the table's name."""
@@ -81,6 +81,8 @@ class Catalog:
         """Create the table if it is missing, or add to it the columns of ``schema`` that it lacks."""
         name = self.qualified(table)
         if not self.has(table):
+            if storage.exists(self.spark, self._versions(table)):
+                raise RuntimeError(f"{self.folder} holds {table}, but only the catalog that wrote it knows its rows")
             folder = storage.make_folder(self.spark, f"{self.folder}/{table}")
             partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
             self.spark.sql(
@@ -115,14 +117,14 @@ class Catalog:
         """Replace the partitions that ``rows`` fall in. Those in ``values`` are emptied if they get no rows."""
         self.declare(table, rows.schema, partition_by)
         version = self.write_version(table, self._aligned(table, rows), partition_by)
-        folders = {_partition_value(name): f"{version}/{name}" for name in storage.subfolders(self.spark, version)}
+        folders = {_value_of_folder(name): f"{version}/{name}" for name in storage.subfolders(self.spark, version)}
         for value in set(values) - folders.keys():
             folders[value] = storage.make_folder(self.spark, f"{version}/empty-{len(folders)}")
         self.publish_partitions(table, partition_by, folders)
 
     def write_version(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder beside the table, where no reader sees them yet, and return its path."""
-        folder = f"{self.folder}/{table}.versions/{uuid4().hex}"
+        folder = f"{self._versions(table)}/{uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by, compression=COMPRESSION)
         return folder
 
@@ -140,6 +142,9 @@ class Catalog:
         for value in sorted(folders.keys() & existing, reverse=True):
             self.spark.sql(f"ALTER TABLE {name} {specs[value]} SET LOCATION {_literal(folders[value])}")
 
+    def _versions(self, table: str) -> str:
+        return f"{self.folder}/{table}.versions"
+
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, order and types. Columns that they lack are null."""
         schema = self.spark.table(self.qualified(table)).schema
@@ -148,7 +153,12 @@ class Catalog:
         return (rows.withColumns(absent) if absent else rows).to(schema)
 
 
-def _partition_value(folder_name: str) -> str:
+def partition_value(key: str) -> Column:
+    """A non-null text partition key as it was written. Spark reads empty text back as null."""
+    return F.coalesce(key, F.lit("")).alias(key)
+
+
+def _value_of_folder(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])
 
 

@@ -34,9 +34,13 @@ def read_table(spark: SparkSession, snapshot: str, table: str, *fields: str) ->
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan between all cores if it has too few splits for them. A large scan isn't shuffled."""
+    """Share a scan of a few small files, which may be one row group each, between all cores.
+
+    A large scan isn't shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def empty_catalog(spark: SparkSession) -> Catalog:
@@ -54,12 +58,7 @@ def linked_catalog(spark: SparkSession, snapshot: str, tables: Iterable[str]) ->
 def copied_catalog(spark: SparkSession, snapshot: str, tables: Mapping[str, str | None]) -> Catalog:
     """A new database with copies of the tables, each given with its partition key or ``None``."""
     catalog = empty_catalog(spark)
-
-    def copy(table: str) -> None:
-        rows, partition_by = read_table(spark, snapshot, table), tables[table]
-        catalog.append(table, rows.hint("rebalance", partition_by) if partition_by else rows, partition_by)
-
-    concurrently(spark, copy, tables)
+    concurrently(spark, lambda table: catalog.append(table, read_table(spark, snapshot, table), tables[table]), tables)
     return catalog
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from nestlake.schemas.inference import merged_type, seen_types
 from nestlake.scratch import checkpoint
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
-from nestlake.streaming.sinks import BATCH_ID, append_rows, for_each_batch, upsert_rows
+from nestlake.streaming.sinks import BATCH_ID, append_rows, first_copies, for_each_batch, upsert_rows
 
 SEGMENT_TABLE = "call_segments"
 HOURLY_TABLE = "hourly_metrics"
@@ -30,19 +30,16 @@ SEGMENT_FIELDS = (*FETCH_KEY, "participants.participant_id", "participants.user_
 
 def store_segments(catalog: Catalog, calls: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append one row per segment of each fetch, however often and however far apart the fetch is delivered."""
-    fetches = calls.to(pruned(calls.schema, SEGMENT_FIELDS)).dropDuplicates(list(FETCH_KEY))
+    fetches = first_copies(calls.to(pruned(calls.schema, SEGMENT_FIELDS)), FETCH_KEY)
     return append_rows(catalog, SEGMENT_TABLE, flatten(fetches), interval=interval)
 
 
 def total_hourly_metrics(catalog: Catalog, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each metric's totals per UTC hour. A redelivered line counts once; a late one updates its hours."""
-    fresh = (
-        lines.where(starts_object("line_text"))
-        .select("line_text", F.unhex(F.sha2("line_text", 256)).alias("digest"))
-        .dropDuplicates(["digest"])
-    )
+    digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
+    objects = lines.where(starts_object("line_text")).select("line_text", digest)
     totals = (
-        metric_rows(fresh)
+        metric_rows(first_copies(objects, ["digest"]))
         .dropna(subset=["metric_name", "metric_value", "emitted_at"])
         .groupBy(utc_hour("emitted_at").alias("hour_start"), "metric_name")
         .agg(

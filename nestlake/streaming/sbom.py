@@ -11,7 +11,7 @@ from nestlake.sbom.stage import parse_documents
 from nestlake.sbom.star import LIBRARY, load_dimension
 from nestlake.sbom.usages import EXPORT_ORDER, flat_usages, used_entries
 from nestlake.sources.catalog import Catalog
-from nestlake.streaming.sinks import append_rows, for_each_batch, upsert_rows
+from nestlake.streaming.sinks import append_rows, first_copies, for_each_batch, upsert_rows
 
 USAGE_TABLE = "sbom_usage"
 STATE_TABLE = "repository_state"
@@ -41,7 +41,7 @@ def track_repositories(catalog: Catalog, exports: DataFrame, interval: str | Non
     states = (
         exports.where(F.col("name").isNotNull())
         .select(F.col("name").alias("document_name"), *EXPORT_ORDER, packages.alias("packages"))
-        .dropDuplicates(["export_id"])
+        .transform(first_copies, ["export_id"])
         .groupBy("document_name")
         .agg(F.count("*").alias("exports"), F.max(F.struct(*EXPORT_ORDER, "packages")).alias("newest"))
         .select("document_name", "exports", "newest.export_id", "newest.created_at", "newest.packages")

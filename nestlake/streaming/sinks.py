@@ -15,6 +15,8 @@ from nestlake.sources.catalog import Catalog
 
 BATCH_ID = "batch_id"
 
+_SALTS = 1024
+
 # Without a watermark, state only grows. RocksDB keeps it on disk instead of the heap and uploads just the changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +35,16 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 
 
+def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key, however far apart its copies arrive.
+
+    Spark doesn't thin out a stream before it shuffles it to its state, so a flood of copies would land on one task.
+    Here the copies are dealt to several tasks first, and at most one from each goes on to the key's own.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _SALTS))
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
 def append_rows(
     catalog: Catalog, table: str, rows: DataFrame, partition_by: str | None = None, interval: str | None = None
 ) -> StreamingQuery:

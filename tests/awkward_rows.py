@@ -136,6 +136,7 @@ def facts():
         (FIRST_ID, None, None, "x:y", "20240230"),
         (None, 1, FIRST_ID + 1, "1", "2024/07 'x'=%41"),
         (None, None, None, None, "2024/07 'x'=%41"),
+        *[(FIRST_ID, 1, FIRST_ID + 1, "1", "")] * 2,
     ]
     columns = ("repositorio_id", "gerenciador_id", "biblioteca_id", "versao_biblioteca", "anomesdia")
     return [dict(zip(columns, row)) for row in rows]

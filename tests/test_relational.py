@@ -69,12 +69,18 @@ def test_the_highest_id_of_nothing_is_zero(spark):
     assert [relational.highest_id(table, "id") for table in tables] == [7, 0, 0]
 
 
-def test_a_sample_is_repeatable_and_of_the_right_size(spark):
-    first, again, other = (bag(relational.sample_rows(spark.range(10_000), 0.1, seed)) for seed in (1, 1, 2))
+@pytest.mark.parametrize("key", [None, "id"])
+def test_a_sample_is_repeatable_and_of_the_right_size(spark, key):
+    first, again, other = (bag(relational.sample_rows(spark.range(10_000), 0.1, seed, key)) for seed in (1, 1, 2))
     assert first == again != other
     assert abs(len(first) - 1000) < 150
 
 
+def test_a_sample_by_key_does_not_depend_on_partitioning(spark):
+    rows = spark.range(1000)
+    assert bag(relational.sample_rows(rows, key="id")) == bag(relational.sample_rows(rows.repartition(3), key="id"))
+
+
 def test_the_log_sample_holds_about_a_tenth_of_the_real_lines(spark, snapshot, sql):
     lines, sample = bag(sql.sql("FROM call_lines").fetchall()), bag(call_lines_sample(spark, snapshot))
     assert sample <= lines
@@ -141,4 +147,5 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, catalog):
     before, after = merge((None, "1"), (2, "2")), merge((None, "3"))
 
     assert ["day=2" in path for path in before & after] == [True]
-    assert bag(catalog.read("t")) == bag([(2, "2"), (None, "3")])
+    assert after < merge((2, "0"), (3, "0"))
+    assert bag(catalog.read("t")) == bag([(2, "2"), (None, "3"), (3, "0")])

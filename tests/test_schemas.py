@@ -142,10 +142,10 @@ def test_an_unknown_log_becomes_a_flat_table(spark, tmp_path):
     assert bag(flat) == bag([(1, 5, 1), (1, 5, 2), (1, None, None), (2, None, None)])
 
 
-def test_keys_that_differ_only_in_case_get_their_own_columns(spark, catalog):
-    lines = log_of(spark, {"ID": 1, "id": "x", "s": {"K": 2, "k": 3}})
+def test_keys_that_spark_would_misread_get_columns_of_their_own(spark, catalog):
+    lines = log_of(spark, {"ID": 1, "id": "x", "s": {"K": 2, "k": 3}, "${x}": 4})
     stored = catalog.store("records", reading.read_records(lines, inference.infer_schema(lines)))
-    assert flatten(stored).first().asDict() == {"ID": 1, "id_2": "x", "s_K": 2, "s_k_2": 3}
+    assert flatten(stored).first().asDict() == {"ID": 1, "id_2": "x", "s_K": 2, "s_k_2": 3, "$_{x}": 4}
 
 
 def test_one_document_is_read_as_a_typed_row(spark):

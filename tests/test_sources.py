@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from nestlake.plans.flattening import metrics_files_flatten
+from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import read_files, read_folder, read_json, write_files
 from nestlake.sources.snapshot import archived_path, unpack_files
 from tests import brute_force
@@ -120,3 +121,10 @@ def test_a_table_can_be_rewritten_from_itself_and_a_failed_rewrite_loses_nothing
         catalog.replace("t", catalog.read("t").where(F.assert_true(F.col("id") < 20).isNull()))
 
     assert bag(catalog.read("t")) == bag([(0,), (10,), (20,)])
+
+
+def test_another_catalog_does_not_bring_superseded_rows_back(spark, catalog):
+    catalog.append("t", spark.range(3))
+    catalog.replace("t", spark.range(1))
+    with pytest.raises(RuntimeError, match="catalog that wrote it"):
+        Catalog.open(spark, f"{catalog.database}_other", catalog.folder).append("t", spark.range(1))
