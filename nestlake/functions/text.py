@@ -44,6 +44,11 @@ def check_hash(*columns: Column | str) -> Column:
     return F.md5(check_text(*columns))
 
 
+def digest(text: Column | str) -> Column:
+    """The 32 bytes of a text's SHA-256, to compare and shuffle in its place."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def fingerprint(*columns: Column | str) -> Column:
-    """A 32-byte SHA-256 of the values that, unlike :func:`check_hash`, tells nulls and boundaries apart."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.array(column) for column in columns])), 256))
+    """A :func:`digest` of the values that, unlike :func:`check_hash`, tells nulls and boundaries apart."""
+    return digest(F.to_json(F.struct(*[F.array(column) for column in columns])))

@@ -6,7 +6,7 @@ Everything here is projections and generators: no shuffle, no action, and valid
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import mul
 
@@ -25,11 +25,12 @@ _MAX_COMPILED_FIELDS = 100
 
 @dataclass(frozen=True, eq=False)
 class _Value:
-    """A future column: the field names that lead to it, its type, and the expression that computes it."""
+    """A future column: the field names that lead to it, its type, its expression, and the struct it rides in."""
 
     path: tuple[str, ...]
     data_type: DataType
     column: Column
+    pack: str | None = None
 
     def members(self) -> Iterator[_Value]:
         """The value itself or, for a struct, whatever lies below it that isn't a struct."""
@@ -124,17 +125,20 @@ def _addressable(frame: DataFrame) -> tuple[DataFrame, list[_Value]]:
 
 
 def _projected(frame: DataFrame, values: list[_Value]) -> tuple[DataFrame, list[_Value]]:
-    """Make the values the frame's columns, named by position. Scalars must come first.
+    """Make the values the frame's columns, named by position.
 
-    In a wide table the scalars travel in a single struct, which a generator copies in one piece.
+    When there are very many scalars, they travel on in one struct, which a generator copies in one piece.
     """
-    names = [f"_{position}" for position in range(len(values))]
-    frame = frame.select(*[value.column for value in values]).toDF(*names)
-    scalars = sum(not isinstance(value.data_type, _NESTED) for value in values)
-    if scalars > _MAX_COMPILED_FIELDS:
-        frame = frame.select(F.struct(*names[:scalars]).alias("scalars"), *names[scalars:])
-        names[:scalars] = [f"scalars.{name}" for name in names[:scalars]]
-    return frame, [_Value(value.path, value.data_type, F.col(name)) for value, name in zip(values, names)]
+    packs = sorted({value.pack for value in values if value.pack})
+    loose = {f"_{position}": value for position, value in enumerate(values) if not value.pack}
+    frame = frame.select(*packs, *[value.column for value in loose.values()]).toDF(*packs, *loose)
+    moved = {value: replace(value, column=F.col(name)) for name, value in loose.items()}
+    scalars = [name for name, value in loose.items() if not isinstance(value.data_type, _NESTED)]
+    if len(scalars) > _MAX_COMPILED_FIELDS:
+        pack = f"pack{len(packs)}"
+        frame = frame.withColumn(pack, F.struct(*scalars)).drop(*scalars)
+        moved |= {loose[name]: replace(loose[name], column=F.col(f"{pack}.{name}"), pack=pack) for name in scalars}
+    return frame, [moved.get(value, value) for value in values]
 
 
 def _named(frame: DataFrame, values: list[_Value], separator: str) -> DataFrame:

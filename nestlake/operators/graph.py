@@ -1,7 +1,7 @@
 """Graph algorithms on ``nodes`` (``node``) and distinct ``edges`` (``source``, ``target``) without self-loops.
 
-Progress is saved to shared storage as it is made, so a lost executor costs a few steps at most. Paths may have any
-length: the algorithms double their stride along chains instead of walking them edge by edge.
+Nodes are non-null text. Progress is saved to shared storage as it is made, so a lost executor costs a few steps at
+most. Paths may have any length: the algorithms double their stride along chains instead of walking them edge by edge.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.operators.joins import lookup
-from nestlake.operators.relational import union_all
 from nestlake.scratch import checkpoint, materialize
+from nestlake.sources.literals import literal_rows
 
 # Strides double without end on a cycle. No real path is this long, so capping them here changes no result.
 _ENDLESS = 1 << 60
 
-_STEPS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_SAVE = 5
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """Each ``node`` that is or reaches one of the ``goals``, with the least ``hops`` and the smallest such ``goal``."""
     labels = goals.select("node", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("goal")))
-    state = _initial_state(edges, labels.toDF("source", "label"))
+    state = checkpoint(_initial_state(edges, labels.toDF("source", "label")))
     while True:
         known = state.where(F.col("target").isNull())
         state = _advance(state, F.min)
@@ -93,29 +93,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its PageRank ``score``. A node without edges shares its score among all nodes.
 
-    Each iteration hands every node the same base score, which then flows along the edges. So it is enough to follow
-    one unit per node for 1, 2, ... steps, and to weigh these flows by the bases in the end. The steps need no global
-    total, several of them run in one plan, and they get cheaper as the flow drains out of the graph.
+    A score is what flows in along edges plus a base that is the same for all nodes. The base travels as the value of
+    an extra node, null, which stands for everyone at either end of an edge. So an iteration is one join and one
+    aggregate, and needs no separate pass for a global total.
     """
     size = max(nodes.count(), 1)
-    fan_outs = edges.groupBy("source").agg(F.count("*").alias("fan_out"))
-    edges = checkpoint(lookup(edges, fan_outs, ["source"]).withColumnRenamed("source", "node"))
-    flow, stored = nodes.select("node", F.lit(1.0).alias("flow")), []
-    for first in range(1, iterations + 1, _STEPS_PER_CHECKPOINT):
-        pending = []
-        for steps in range(first, min(first + _STEPS_PER_CHECKPOINT, iterations + 1)):
-            arriving = lookup(edges, flow, ["node"], "inner").groupBy(F.col("target").alias("node"))
-            flow = arriving.agg((damping * F.sum(F.col("flow") / F.col("fan_out"))).alias("flow"))
-            pending.append(flow.withColumn("steps", F.lit(steps)))
-        stored.append(materialize(union_all(pending)))
-        flow = stored[-1].where(F.col("steps") == steps).drop("steps")
-    flows = union_all([nodes.select("node", F.lit(1.0).alias("flow"), F.lit(0).alias("steps")), *stored])
-
-    # The scores always sum to 1, so each base is what the flows of the earlier bases leave over. Newest first.
-    totals, bases = dict(flows.groupBy("steps").sum("flow").collect()), []
-    for _ in range(iterations + 1):
-        bases.insert(0, (1 - sum(base * totals.get(age, 0) for age, base in enumerate(bases, 1))) / size)
-    return flows.groupBy("node").agg(F.sum(F.col("flow") * F.lit(bases)[F.col("steps")]).alias("score"))
+    shares = lookup(edges, edges.groupBy("source").count(), ["source"]).withColumnRenamed("source", "node")
+    weights = materialize(shares.cube("node", "target").agg(F.sum(damping / F.col("count")).alias("weight")))
+    values = literal_rows(nodes.sparkSession, [(None, 1 / size)], "node string, value double")
+    is_everyone, inflow = F.col("node").isNull(), F.sum(F.col("weight") * F.col("value"))
+    # The scores sum to 1, so the base is each node's share of what doesn't flow along edges.
+    value = F.when(F.col("target").isNull(), (1 - inflow) / size).otherwise(inflow)
+    for iteration in range(1, iterations + 1):
+        values = lookup(weights, values, ["node"], "inner").groupBy("target").agg(value).toDF("node", "value")
+        if iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations:
+            values = materialize(values)
+    base = F.coalesce(values.where(is_everyone).select("value").scalar(), F.lit(1 / size))
+    return lookup(nodes, values, ["node"]).select("node", (base + F.coalesce("value", F.lit(0.0))).alias("score"))
 
 
 def _relabelled(frame: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nestlake.functions.names import quoted
+from nestlake.session import shuffle_partitions
 
 
 def conform_columns(frame: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -62,6 +63,16 @@ def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Dat
     return winners.select(*keys, "_winner.*")
 
 
+def repeat_rows(frame: DataFrame, times: Column, name: str, block_rows: int = 256) -> DataFrame:
+    """Repeat each row a positive number of ``times``, counting from 0 in ``name``.
+
+    The copies are dealt to the tasks in blocks, so a row with very many doesn't keep a single task busy.
+    """
+    blocks = frame.withColumn(name, F.explode(F.sequence(F.lit(0), times - 1, F.lit(block_rows))))
+    dealt = blocks.repartition(shuffle_partitions(frame.sparkSession), *blocks.columns)
+    return dealt.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + block_rows, times) - 1)))
+
+
 def sample_rows(frame: DataFrame, fraction: float = 0.1, seed: int = 0, key: str | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.text import ascii_lower, fingerprint
 from nestlake.operators.joins import lookup, tiled_join
+from nestlake.operators.relational import repeat_rows
 from nestlake.scratch import checkpoint, materialize
 
 
@@ -57,7 +58,8 @@ def frequent_pairs(sets: DataFrame, min_share: float, min_sets: int = 2) -> Data
 
     ``sets`` has a unique ``id`` and an array of distinct ``items``. Only frequent items can form a frequent pair,
     and there are at most (mean set size / ``min_share``) of them at any scale. So sets are first cut down to those
-    and equal remainders are merged. Pairs are then counted within each task; only the counts are shuffled.
+    and equal remainders are merged. Pairs are then counted within the tasks, which share the work on a large set,
+    and only the counts are shuffled.
     """
     sets = checkpoint(sets)
     total = sets.count()
@@ -73,8 +75,8 @@ def frequent_pairs(sets: DataFrame, min_share: float, min_sets: int = 2) -> Data
     )
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     pairs = (
-        baskets.select("*", F.posexplode("items").alias("place", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"), "copies")
+        repeat_rows(baskets, F.size("items"), "place")
+        .select(F.get("items", F.col("place")).alias("item_a"), F.explode(later_items).alias("item_b"), "copies")
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("together"))
         .where(F.col("together") >= needed)

@@ -1,4 +1,4 @@
-"""Inferring, profiling and reading the JSON Lines log."""
+"""Inferring, profiling and reading the JSON Lines log and the JSON export files."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from nestlake.calls.log import metric_rows, read_conversations
 from nestlake.operators.flatten import flatten
 from nestlake.operators.relational import sample_rows
 from nestlake.schemas import drift, evolving, inference, profiling, reading
-from nestlake.sources.files import read_lines
+from nestlake.scratch import checkpoint
+from nestlake.session import overridden
+from nestlake.sources.files import read_json, read_lines
 from nestlake.sources.snapshot import empty_catalog, read_table, spread, unpack_lines
 
 
@@ -27,6 +29,13 @@ def sampled_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
     return figures.drop("total", "latest")
 
 
+def json_lines_native_read(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The figures of each leaf when Spark's own reader infers the schema, which widens numbers and ignores nulls."""
+    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
+        records = read_json(spark, unpack_lines(read_table(spark, snapshot, "call_lines")))
+        return checkpoint(reading.leaf_statistics(records, records.schema))
+
+
 def first_record_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the log under the schema of its first record, and count what each line keeps and loses that way."""
     lines = _log(spark, snapshot)
@@ -82,6 +91,11 @@ def json_path_profile(spark: SparkSession, snapshot: str) -> DataFrame:
     return profiling.path_profile(_log(spark, snapshot))
 
 
+def metrics_field_coverage(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How many of the multi-line export files fill each field, and from when to when."""
+    return profiling.field_coverage(spread(read_table(spark, snapshot, "metrics_files")))
+
+
 def json_leaf_values(spark: SparkSession, snapshot: str) -> DataFrame:
     """The log as one row per path and value, which needs no schema."""
     return profiling.leaf_values(_log(spark, snapshot))

@@ -13,6 +13,7 @@ from nestlake.plans.common_sql import (
     long_of,
     metrics_of,
     nodes_of,
+    parsed,
     text_of,
 )
 
@@ -184,3 +185,13 @@ SELECT line_id,
 FROM call_lines LEFT JOIN counted USING (line_id)
 WHERE received_at >= '2025-06-08'
 """
+
+_EXPORT_FILES = f"""(
+    SELECT file_path AS line_id, '' AS feed, landed_at AS received_at, {parsed("file_text")} AS content
+    FROM metrics_files
+)"""
+
+METRICS_FIELD_COVERAGE = f"""
+SELECT path, count(DISTINCT line_id) AS files, min(received_at) AS first_landed, max(received_at) AS last_landed
+FROM {nodes_of(_EXPORT_FILES)} WHERE data_type NOT IN ('struct', 'array', 'void') GROUP BY path
+"""

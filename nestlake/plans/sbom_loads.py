@@ -17,7 +17,15 @@ from nestlake.sbom.usages import USAGE_FIELDS, flat_usages
 from nestlake.scratch import checkpoint
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import read_folder
-from nestlake.sources.snapshot import archived_path, copied_catalog, empty_catalog, read_table, unpack_files
+from nestlake.sources.snapshot import (
+    archived_path,
+    copied_catalog,
+    empty_catalog,
+    linked_catalog,
+    read_table,
+    spread,
+    unpack_files,
+)
 
 RUN_MONTH = "202507"
 RUN_DAY = "20250701"
@@ -36,7 +44,7 @@ def sbom_folder_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sbom_combined_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
     """The distinct usages over both ways in which SBOMs arrive: as files and as typed exports."""
-    from_files = stage.parse_documents(read_table(spark, snapshot, "sbom_files"))
+    from_files = stage.parse_documents(spread(read_table(spark, snapshot, "sbom_files")))
     return stage.inventory([from_files, read_table(spark, snapshot, "sbom_documents")])
 
 
@@ -46,6 +54,17 @@ def sbom_file_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     return report.withColumn("file_path", archived_path("file_path"))
 
 
+def sbom_repeated_files(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The staged files that repeat the text of an earlier one, and so would be loaded twice."""
+    return stage.repeated_files(read_table(spark, snapshot, "sbom_files"))
+
+
+def sbom_dimension_domains(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The distinct repositories, managers, libraries and licenses of the exports, and which a load would add."""
+    catalog = linked_catalog(spark, snapshot, [dimension.table for dimension in DIMENSIONS])
+    return star.pending_domains(catalog, flat_usages(read_table(spark, snapshot, "sbom_documents")))
+
+
 def sbom_library_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The library dimension after the staged files' unseen libraries were appended under continuing ids."""
     catalog = copied_catalog(spark, snapshot, {LIBRARY.table: None})

@@ -70,6 +70,22 @@ SELECT file_path,
 FROM sbom_files LEFT JOIN counted USING (file_path)
 """
 
+SBOM_REPEATED_FILES = """
+SELECT file_path, landed_at, first(file_path) OVER (same_text ORDER BY landed_at, file_path) AS first_path,
+       count(*) OVER same_text AS copies
+FROM sbom_files WINDOW same_text AS (PARTITION BY file_text)
+QUALIFY file_path <> first_path
+"""
+
+SBOM_DIMENSION_DOMAINS = f"WITH usages AS {USAGES} " + " UNION ALL ".join(
+    f"""
+SELECT '{d.table}' AS table_name, {d.usage_column} AS member_name, count(*) AS usages,
+       coalesce({d.usage_column}, '') NOT IN (SELECT coalesce({d.name_column}, '') FROM {d.table}) AS is_new
+FROM usages GROUP BY member_name
+"""
+    for d in DIMENSIONS
+)
+
 SBOM_LIBRARY_LOAD = f"""
 WITH usages AS {STAGED_USAGES}
 SELECT member_id AS biblioteca_id, member_name AS nome_biblioteca FROM {_members(LIBRARY)}

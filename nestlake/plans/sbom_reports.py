@@ -9,7 +9,7 @@ from nestlake.operators.joins import check_join
 from nestlake.operators.relational import domain, preview, union_all
 from nestlake.operators.sketches import frequent_values
 from nestlake.sbom import anomalies, dependencies, licenses, naming
-from nestlake.sbom.inhouse import RepositoryGraph
+from nestlake.sbom.inhouse import RepositoryGraph, inherited_risk
 from nestlake.sbom.star import LIBRARY
 from nestlake.sbom.usages import flat_usages, usages
 from nestlake.scratch import checkpoint, materialize
@@ -102,7 +102,7 @@ def inhouse_dependency_closure(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def inherited_license_risk(spark: SparkSession, snapshot: str) -> DataFrame:
     """The repositories that a denied license reaches through in-house packages, and where it comes from."""
-    return _graph(spark, snapshot).license_risk()
+    return inherited_risk(_exports(spark, snapshot))
 
 
 def repository_components(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -50,6 +50,11 @@ def fact_orphan_ids(spark: SparkSession, snapshot: str) -> DataFrame:
     return upkeep.orphan_ids(_facts_with_dimensions(spark, snapshot))
 
 
+def unused_dimension_members(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The repositories, managers and libraries that no fact refers to."""
+    return upkeep.unused_members(_facts_with_dimensions(spark, snapshot))
+
+
 def catalog_column_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """The catalog's tables and columns with their types, sizes, nulls and highest ids."""
     return upkeep.audit_columns(linked_catalog(spark, snapshot, PARTITION_KEYS))

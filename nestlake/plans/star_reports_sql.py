@@ -63,6 +63,17 @@ CATALOG_COLUMN_AUDIT = " UNION ALL ".join(
     for is_id in [column.endswith("_id")]
 )
 
+UNUSED_DIMENSION_MEMBERS = """
+SELECT 'tbl_repositorio' AS table_name, repositorio_id AS member_id, nome_repositorio AS member_name
+FROM tbl_repositorio ANTI JOIN tbl_conformidade_open_source USING (repositorio_id)
+UNION ALL
+SELECT 'tbl_gerenciador_biblioteca', gerenciador_id, nome_gerenciador_biblioteca
+FROM tbl_gerenciador_biblioteca ANTI JOIN tbl_conformidade_open_source USING (gerenciador_id)
+UNION ALL
+SELECT 'tbl_biblioteca', biblioteca_id, nome_biblioteca
+FROM tbl_biblioteca ANTI JOIN tbl_conformidade_open_source USING (biblioteca_id)
+"""
+
 FACT_COMPACTION = """
 SELECT anomesdia, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after
 FROM (SELECT *, count(*) AS copies FROM tbl_conformidade_open_source GROUP BY ALL)

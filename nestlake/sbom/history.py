@@ -62,14 +62,16 @@ def usage_periods(facts: DataFrame) -> DataFrame:
 
 def adoption_trend(facts: DataFrame) -> DataFrame:
     """Per library and month: the repositories that use it, those new to it, and all that took it up so far."""
-    histories = _monthly_uses(facts).groupBy("biblioteca_id", "repositorio_id")
+    # Both windows hold one row per month.
+    months_of_use = Window.partitionBy("biblioteca_id", "repositorio_id").orderBy("anomes")
+    months_so_far = Window.partitionBy("biblioteca_id").orderBy("anomes")
     monthly = (
-        histories.agg(F.sort_array(F.collect_set("anomes")).alias("months"))
-        .select("biblioteca_id", F.posexplode("months").alias("place", "anomes"))
+        _monthly_uses(facts)
+        .distinct()
+        .withColumn("is_first", F.row_number().over(months_of_use) == 1)
         .groupBy("biblioteca_id", "anomes")
-        .agg(F.count("*").alias("repositories"), F.count_if(F.col("place") == 0).alias("adopters"))
+        .agg(F.count("*").alias("repositories"), F.count_if("is_first").alias("adopters"))
     )
-    months_so_far = Window.partitionBy("biblioteca_id").orderBy("anomes")
     return monthly.withColumn("adopters_to_date", F.sum("adopters").over(months_so_far))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.operators import graph
@@ -28,17 +28,20 @@ class RepositoryGraph:
     edges: DataFrame
 
     @classmethod
-    def from_documents(cls, documents: DataFrame) -> RepositoryGraph:
-        """Build the graph from each document's newest export. Documents of one repository pool their packages."""
+    def from_documents(cls, documents: DataFrame, *carry: Column) -> RepositoryGraph:
+        """Build the graph from each document's newest export. Documents of one repository pool their packages.
+
+        ``exports`` keeps the ``carry`` columns of those exports under their ``node``.
+        """
         inhouse = F.filter("packages.name", lambda name: name.startswith(INHOUSE_PREFIX))
         summaries = documents.where(F.col("name").contains("/")).select(
             "name",
             *EXPORT_ORDER,
             F.transform(inhouse, lambda name: F.substr(name, F.lit(len(INHOUSE_PREFIX) + 1))).alias("uses"),
-            F.array_distinct(F.col("packages")[LICENSE]).alias("licenses"),
+            *carry,
         )
         newest = latest(summaries, ["name"], EXPORT_ORDER)
-        exports = materialize(newest.select(repository_of("name").alias("node"), "uses", "licenses"))
+        exports = materialize(newest.withColumn("node", repository_of("name")).drop("name", *EXPORT_ORDER))
         nodes = exports.select("node").distinct()
         listed = exports.select(F.col("node").alias("source"), F.explode("uses").alias("target"))
         edges = lookup(listed.where("source != target"), nodes.toDF("target"), ["target"], "left_semi")
@@ -63,8 +66,11 @@ class RepositoryGraph:
         scored = graph.page_rank(self.nodes, self.edges, iterations).join(dependents, "node", "left")
         return scored.select(F.col("node").alias("repository"), "dependents", "score").fillna({"dependents": 0})
 
-    def license_risk(self, deny_list: Iterable[str] = DEFAULT_DENY_LIST) -> DataFrame:
-        """The repositories that list or inherit a denied license, with the nearest repository that lists one."""
-        licenses = self.exports.select("node", F.explode("licenses").alias("license"))
-        sources = with_denied_licenses(licenses, "license", deny_list).select("node").distinct()
-        return graph.nearest_goal(self.edges, sources).toDF("repository", "hops", "nearest_source")
+
+def inherited_risk(documents: DataFrame, deny_list: Iterable[str] = DEFAULT_DENY_LIST) -> DataFrame:
+    """The repositories that list or inherit a denied license, with the nearest repository that lists one."""
+    listed = F.array_distinct(F.col("packages")[LICENSE]).alias("licenses")
+    repositories = RepositoryGraph.from_documents(documents, listed)
+    licenses = repositories.exports.select("node", F.explode("licenses").alias("license"))
+    sources = with_denied_licenses(licenses, "license", deny_list).select("node").distinct()
+    return graph.nearest_goal(repositories.edges, sources).toDF("repository", "hops", "nearest_source")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nestlake.operators.joins import lookup
 from nestlake.operators.ordered import total_before
+from nestlake.operators.relational import repeat_rows
 from nestlake.scratch import checkpoint
 
 _PAIR = ["repositorio_id", "biblioteca_id"]
@@ -19,8 +20,6 @@ _PAIR = ["repositorio_id", "biblioteca_id"]
 _EVERYTHING = "*"
 _EVERYTHING_WEIGHT = 1e-3
 
-_RANKS_PER_BLOCK = 1000
-
 
 def recommend(facts: DataFrame, places: int = 10) -> tuple[DataFrame, DataFrame]:
     """For each repository, the best libraries that it lacks: by the model, and by popularity alone as a baseline.
@@ -39,7 +38,7 @@ def recommend(facts: DataFrame, places: int = 10) -> tuple[DataFrame, DataFrame]
     share = F.col("held") / F.max("held").over(Window.partitionBy("repositorio_id"))
     weighted = holdings.withColumn("weight", F.when(F.col("pool") == _EVERYTHING, _EVERYTHING_WEIGHT).otherwise(share))
     candidates = checkpoint(
-        lookup(_with_ranks(weighted, F.col("held") + places - 1), ranking, ["pool", "rank"], "inner")
+        lookup(repeat_rows(weighted, F.col("held") + places, "rank"), ranking, ["pool", "rank"], "inner")
         .join(owned, _PAIR, "left_anti")
         .select(*_PAIR, "pool", (F.col("weight") * F.col("popularity")).alias("score"))
     )
@@ -60,14 +59,6 @@ def _ranked_libraries(pooled: DataFrame) -> DataFrame:
     return sized.select("pool", "rank", "biblioteca_id", (-F.col("minus_uses") / F.col("count")).alias("popularity"))
 
 
-def _with_ranks(holdings: DataFrame, last_rank: Column) -> DataFrame:
-    """One row per ``rank`` from 0 to ``last_rank``. They are dealt out in blocks, so a huge repository is shared."""
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = holdings.withColumn("rank", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_BLOCK))))
-    ranks = F.sequence("rank", F.least(F.col("rank") + _RANKS_PER_BLOCK - 1, last_rank))
-    return blocks.repartition(tasks, "repositorio_id", "rank").withColumn("rank", F.explode(ranks))
-
-
 def _best(scored: DataFrame, places: int) -> DataFrame:
     ranking = Window.partitionBy("repositorio_id").orderBy(F.desc("score"), "biblioteca_id")
     placed = scored.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import flat_map, length
+from nestlake.functions.text import digest
 from nestlake.functions.times import month_stamp
+from nestlake.operators.joins import lookup
 from nestlake.operators.json_read import Fit, with_json_records
 from nestlake.operators.relational import union_distinct
 from nestlake.sbom.usages import flat_usages, split_names, usages
-from nestlake.scratch import materialize
+from nestlake.scratch import checkpoint, materialize
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import read_folder
 
@@ -81,5 +83,17 @@ def validate_stage(catalog: Catalog, stage_folder: str) -> DataFrame:
     return report.drop("file_text")
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The files whose text had landed before, under ``first_path``. Loading them would count their usages again.
+
+    ``copies`` counts all files with that text. Only a hash of each text is shuffled.
+    """
+    hashed = checkpoint(files.select("file_path", "landed_at", digest("file_text").alias("digest")))
+    first = F.min(F.struct("landed_at", "file_path")).file_path
+    texts = hashed.groupBy("digest").agg(first.alias("first_path"), F.count("*").alias("copies"))
+    repeats = lookup(hashed, texts.where(F.col("copies") > 1), ["digest"], "inner")
+    return repeats.where(F.col("file_path") != F.col("first_path")).drop("digest")
+
+
 def _with_documents(files: DataFrame) -> DataFrame:
     return with_json_records(files, "file_text", DOCUMENT_SCHEMA, "documents", Fit.LENIENT)

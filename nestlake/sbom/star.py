@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from nestlake.functions.text import check_text
 from nestlake.operators.joins import check_join, lookup
 from nestlake.operators.ordered import number_rows
-from nestlake.operators.relational import domain, highest_id
+from nestlake.operators.relational import domain, highest_id, union_all
 from nestlake.scratch import checkpoint, materialize
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
@@ -65,6 +65,20 @@ LEFT JOIN vw_tbl_biblioteca USING (biblioteca_id)
 """
 
 
+def pending_domains(catalog: Catalog, flat_usages: DataFrame) -> DataFrame:
+    """A dry run of the load: each dimension's distinct names in the usages, how often they occur and if they're new."""
+    key = ["table_name", "member_name"]
+    names = flat_usages.select(*[F.col(d.usage_column).alias(d.table) for d in DIMENSIONS])
+    domains = names.unpivot([], names.columns, *key).groupBy(*key).agg(F.count("*").alias("usages"))
+    stored = union_all(
+        catalog.read(d.table).select(F.lit(d.table).alias("table_name"), check_text(d.name_column).alias("_name"))
+        for d in DIMENSIONS
+    )
+    known = stored.distinct().withColumn("is_new", F.lit(False))
+    matched = lookup(domains.withColumn("_name", check_text("member_name")), known, stored.columns)
+    return matched.drop("_name").fillna({"is_new": True})
+
+
 def load_dimension(catalog: Catalog, dimension: Dimension, flat_usages: DataFrame) -> int:
     """Append the names that the dimension lacks, and return its highest id before that.
 

@@ -13,7 +13,8 @@ from nestlake.operators.joins import lookup
 from nestlake.operators.relational import union_all
 from nestlake.sbom.star import DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, LOAD_DAY, Dimension
 from nestlake.scratch import checkpoint, materialize
-from nestlake.sources.catalog import Catalog
+from nestlake.session import concurrently
+from nestlake.sources.catalog import Catalog, in_partition
 
 
 def audit_columns(catalog: Catalog) -> DataFrame:
@@ -63,6 +64,17 @@ def orphan_ids(catalog: Catalog) -> DataFrame:
     )
 
 
+def unused_members(catalog: Catalog) -> DataFrame:
+    """The repositories, managers and libraries that no fact refers to."""
+    key = ["table_name", "member_id"]
+    ids = catalog.read(FACT_TABLE).select(*[F.col(d.id_column).alias(d.table) for d in FACT_DIMENSIONS])
+    members = union_all(
+        catalog.read(d.table).select(F.lit(d.table), d.id_column, d.name_column).toDF(*key, "member_name")
+        for d in FACT_DIMENSIONS
+    )
+    return members.join(ids.unpivot([], ids.columns, *key).distinct(), key, "left_anti")
+
+
 def load_calendar(facts: DataFrame) -> DataFrame:
     """Every day from the first load to the last, with its rows and repositories; zeros where no load ran."""
     loads = checkpoint(
@@ -78,9 +90,17 @@ def load_calendar(facts: DataFrame) -> DataFrame:
 
 
 def compact_facts(catalog: Catalog) -> None:
-    """Rewrite every partition of the fact table without its repeated rows."""
-    distinct = catalog.read(FACT_TABLE).distinct()
-    catalog.replace_partitions(FACT_TABLE, distinct.hint("rebalance", LOAD_DAY), LOAD_DAY)
+    """Rewrite every partition of the fact table without its repeated rows.
+
+    Each day is a job of its own, so one shuffle both removes the repeats and leaves the day in few files.
+    """
+    facts = catalog.read(FACT_TABLE)
+
+    def rewrite(day: str) -> str:
+        return catalog.write_version(FACT_TABLE, facts.where(in_partition(LOAD_DAY, day)).drop(LOAD_DAY).distinct())
+
+    days = catalog.partitions(FACT_TABLE)
+    catalog.publish_partitions(FACT_TABLE, LOAD_DAY, dict(zip(days, concurrently(catalog.spark, rewrite, days))))
 
 
 def merge_duplicates(catalog: Catalog, dimension: Dimension) -> DataFrame:

@@ -27,6 +27,18 @@ def path_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def field_coverage(files: DataFrame) -> DataFrame:
+    """Every field that JSON ``files`` fill with a scalar: in how many files, and when the first and the last landed.
+
+    This shows what a schema taken from a single file would miss.
+    """
+    scalars = F.filter(json_paths("file_text"), lambda found: ~found.data_type.isin("struct", "array", "void"))
+    filled = files.select("landed_at", F.explode(F.array_distinct(scalars.path)).alias("path"))
+    return filled.groupBy("path").agg(
+        F.count("*").alias("files"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
+    )
+
+
 def embedded_profile(lines: DataFrame) -> DataFrame:
     """Every path and type inside strings that hold JSON, however deeply such strings are nested."""
     paths = lines.select(F.inline(json_paths("line_text", open_embedded=True)))

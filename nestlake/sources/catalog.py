@@ -23,6 +23,9 @@ from nestlake.sources import storage
 COMPRESSION = "snappy"
 VIEW_PREFIX = "vw_"
 
+# What the catalog calls the partition of null and empty keys.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -153,6 +156,11 @@ class Catalog:
         return (rows.withColumns(absent) if absent else rows).to(schema)
 
 
+def in_partition(key: str, value: str) -> Column:
+    """Whether a row lies in one of :meth:`Catalog.partitions`."""
+    return F.col(key).isNull() if value == _NULL_PARTITION else F.col(key) == value
+
+
 def partition_value(key: str) -> Column:
     """A non-null text partition key as it was written. Spark reads empty text back as null."""
     return F.coalesce(key, F.lit("")).alias(key)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nestlake.calls.fetches import FETCH_KEY
 from nestlake.calls.log import LINE_CLASSES, line_class, metric_rows
 from nestlake.functions.json_walk import ROOT, json_paths
+from nestlake.functions.text import digest
 from nestlake.functions.times import day_stamp, utc_date, utc_hour
 from nestlake.functions.types import pruned
 from nestlake.operators.flatten import flatten
@@ -36,8 +37,7 @@ def store_segments(catalog: Catalog, calls: DataFrame, interval: str | None = No
 
 def total_hourly_metrics(catalog: Catalog, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each metric's totals per UTC hour. A redelivered line counts once; a late one updates its hours."""
-    digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
-    objects = lines.where(starts_object("line_text")).select("line_text", digest)
+    objects = lines.where(starts_object("line_text")).select("line_text", digest("line_text").alias("digest"))
     totals = (
         metric_rows(first_copies(objects, ["digest"]))
         .dropna(subset=["metric_name", "metric_value", "emitted_at"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.scratch import scratch_folder
-from nestlake.session import overridden
+from nestlake.session import overridden, shuffle_partitions
 from nestlake.sources import storage
 from nestlake.sources.files import SMALL_FILE_SETTINGS, stream_files
 from nestlake.sources.snapshot import unpack_files
@@ -67,8 +67,7 @@ def _deliver(spark: SparkSession, pending: str, start: Callable[[str], Streaming
 
 def _task_counts(spark: SparkSession, size: int) -> dict[str, str]:
     """Spark doesn't adapt a stream's numbers of tasks to its data, but here the amount is known beforehand."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {
-        "spark.sql.shuffle.partitions": str(min(most, size // _MIN_BYTES_PER_TASK + 1)),
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), size // _MIN_BYTES_PER_TASK + 1)),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

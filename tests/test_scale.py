@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nestlake import scratch
 from nestlake.operators.joins import lookup, tiled_join
 from nestlake.operators.ordered import number_rows, total_before
-from nestlake.operators.relational import latest
+from nestlake.operators.relational import latest, repeat_rows
 from nestlake.plans import call_reports, flattening, sbom_loads, sbom_reports, star_reports
 from nestlake.session import overridden
 from tests.helpers import executed_plan
@@ -45,6 +45,12 @@ def test_a_key_that_is_hot_on_both_sides_of_a_join_is_spread(hot):
     assert largest_task_share(tiled_join(side, side.withColumnRenamed("id", "other"), "key", tile_rows=50)) < 0.3
 
 
+def test_the_copies_of_one_row_are_spread(spark):
+    copies = repeat_rows(spark.range(1), F.lit(20_001), "n")
+    assert sorted(row.n for row in copies.collect()) == list(range(20_001))
+    assert largest_task_share(copies) < 0.3
+
+
 def test_row_numbers_and_running_totals_spread_a_hot_key(spark, hot):
     with overridden(spark, TINY_PARTITIONS):
         assert largest_task_share(number_rows(hot, ["key", "id"], "n")) < 0.1

@@ -142,6 +142,15 @@ def test_an_unknown_log_becomes_a_flat_table(spark, tmp_path):
     assert bag(flat) == bag([(1, 5, 1), (1, 5, 2), (1, None, None), (2, None, None)])
 
 
+def test_sparks_own_reader_keeps_every_value_of_a_log_without_conflicts(spark, tmp_path):
+    records = [{"n": 1, "N": "x", "legs": [{"a.b": 2}, None]}, {"n": 2.5, "legs": None}, {"n": None, "legs": [{}]}]
+    log_of(spark, records[0], records[1:], "", "prose", '{"n": 7').write.parquet(str(tmp_path / "call_lines.parquet"))
+
+    assert bag(json_log.json_lines_native_read(spark, str(tmp_path))) == bag(
+        [("$.n", "double", 2, 3.5, None), ("$.N", "string", 1, None, None), ("$.legs[].a\\.b", "long", 1, 2, None)]
+    )
+
+
 def test_keys_that_spark_would_misread_get_columns_of_their_own(spark, catalog):
     lines = log_of(spark, {"ID": 1, "id": "x", "s": {"K": 2, "k": 3}, "${x}": 4})
     stored = catalog.store("records", reading.read_records(lines, inference.infer_schema(lines)))
