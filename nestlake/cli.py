@@ -77,13 +77,14 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the merged schema of JSON Lines files."""
-    print(infer_schema(read_lines(spark, options.paths), options.sample_fraction).treeString())
+    print(infer_schema(read_lines(spark, options.paths), options.sample_fraction, widen=options.widen).treeString())
 
 
 def _load_json_lines(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store JSON Lines files as a typed table under an inferred schema."""
     lines = read_lines(spark, options.paths)
-    figures = load_typed_table(_catalog(spark, options), options.table, lines, options.sample_fraction)
+    catalog = _catalog(spark, options)
+    figures = load_typed_table(catalog, options.table, lines, options.sample_fraction, widen=options.widen)
     figures.orderBy("path").show(_SHOWN_ROWS, truncate=False)
 
 
@@ -110,6 +111,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "table to write"},
     "--partition-by": {"help": "column to partition a new table by"},
     "--sample-fraction": {"type": float, "default": 0.1, "help": "share of the records to infer the schema from"},
+    "--widen": {"action": "store_true", "help": "ignore nulls, and merge whole and fractional numbers into double"},
     "--separator": {"default": "_", "help": "text between the parts of a flat column's name"},
     "--max-depth": {"type": int, "default": 50, "help": "number of levels to flatten"},
     "paths": {"nargs": "+", "help": "files, folders or glob patterns"},
@@ -127,8 +129,8 @@ _COMMANDS = {
     "merge-duplicates": (_merge_duplicates, *_CATALOG),
     "audit": (_audit, *_CATALOG),
     "sql": (_sql, *_CATALOG, "query"),
-    "infer-schema": (_infer_schema, "--sample-fraction", "paths"),
-    "load-json-lines": (_load_json_lines, *_CATALOG, "--table", "--sample-fraction", "paths"),
+    "infer-schema": (_infer_schema, "--sample-fraction", "--widen", "paths"),
+    "load-json-lines": (_load_json_lines, *_CATALOG, "--table", "--sample-fraction", "--widen", "paths"),
     "flatten-json": (_flatten_json, *_CATALOG, "--table", "--partition-by", "--separator", "--max-depth", "paths"),
 }
 

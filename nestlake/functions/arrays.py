@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """Python values as an array literal. ``lit`` would make a call to the JVM for each; this sends them in one."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def length(array: Column | str) -> Column:
     """The number of elements, 0 for a null array."""
     return F.coalesce(F.array_size(array), F.lit(0))

@@ -1,21 +1,25 @@
 """Graph algorithms on ``nodes`` (``node``) and distinct ``edges`` (``source``, ``target``) without self-loops.
 
-Nodes are non-null text. Progress is saved to shared storage as it is made, so a lost executor costs a few steps at
-most. Paths may have any length: the algorithms double their stride along chains instead of walking them edge by edge.
+Nodes are non-null text. Paths may have any length: the algorithms double their stride along chains instead of walking
+them edge by edge.
+
+Progress is written to shared storage as it is made, so a lost executor costs a few steps at most. It is written as
+tables because a checkpoint keeps Spark's size estimate, which every join squares until planning stalls on its digits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.operators.joins import lookup
-from nestlake.scratch import checkpoint, materialize
+from nestlake.scratch import materialize
 from nestlake.sources.literals import literal_rows
 
+Aggregate = Callable[[Column | str], Column]
+
 # Strides double without end on a cycle. No real path is this long, so capping them here changes no result.
 _ENDLESS = 1 << 60
 
@@ -28,41 +32,31 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all paths of up to *k* hops are known, a longer one of up to 2 *k* hops is one of exactly *k* hops followed
     by a known one.
     """
-    paths = checkpoint(edges.select("source", "target", F.lit(1).alias("hops")))
-    for doubling in count():
-        longest = paths.where(F.col("hops") == 2**doubling).select("source", F.col("target").alias("via"))
-        if longest.isEmpty():
-            return paths
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + 2**doubling).alias("hops"))
-        longer = longest.join(onward, "via").where(F.col("source") != F.col("target")).drop("via")
-        paths = checkpoint(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
+    paths, stride = edges.select("source", "target", F.lit(1).alias("hops")), 1
+    while not (longest := paths.where(F.col("hops") == stride)).isEmpty():
+        onward = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + stride).alias("hops"))
+        longer = longest.select("source", F.col("target").alias("via")).join(onward, "via").drop("via")
+        candidates = paths.unionByName(longer.where(F.col("source") != F.col("target")))
+        paths = materialize(candidates.groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        stride *= 2
+    return paths
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """Each ``node`` that is or reaches one of the ``goals``, with the least ``hops`` and the smallest such ``goal``."""
-    labels = goals.select("node", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("goal")))
-    state = checkpoint(_initial_state(edges, labels.toDF("source", "label")))
-    while True:
-        known = state.where(F.col("target").isNull())
-        state = _advance(state, F.min)
-        if state.where(F.col("target").isNull()).join(known, ["source", "label"], "left_anti").isEmpty():
-            return known.select(F.col("source").alias("node"), F.col("label.hops").cast("int"), "label.goal")
+    labels = goals.select(F.col("node").alias("source"), _label(0, F.col("node").alias("goal")))
+    known = _settle(edges, labels, F.min, goes_on="improved").where(F.col("target").isNull())
+    return known.select(F.col("source").alias("node"), F.col("label.hops").cast("int"), "label.goal")
 
 
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``hops`` of the longest path that leaves it; null if it is on or reaches a cycle."""
-    zero = F.struct(F.lit(0).cast("bigint").alias("hops"))
-    labels = edges.select(F.col("target").alias("source"), zero.alias("label"))
-    state, previously_waiting = _initial_state(edges, labels), None
-    while True:
-        state = _advance(state, F.max)
-        waiting = state.where(F.col("target").isNotNull()).select("source").distinct().count()
-        if waiting in (0, previously_waiting):
-            break
-        previously_waiting = waiting
-    everyone = state.unionByName(nodes.select(F.col("node").alias("source"), zero.alias("label")), True)
+    """Each ``node`` with the ``hops`` of the longest path that leaves it; null if it is on or reaches a cycle.
+
+    Once no edge closes any more, every edge that is still open leads to a cycle.
+    """
+    state = _settle(edges, nodes.select(F.col("node").alias("source"), _label(0)), F.max, goes_on="closed")
     hops = F.when(F.count("target") == 0, F.max("label.hops")).cast("int")
-    return everyone.groupBy(F.col("source").alias("node")).agg(hops.alias("hops"))
+    return state.groupBy(F.col("source").alias("node")).agg(hops.alias("hops"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -73,19 +67,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not edges.isEmpty():
-        ends = F.array("source", "target")
-        hashed = [F.struct(F.xxhash64(F.lit(str(len(merges))), end), F.col(end).alias("into")) for end in edges.columns]
-        merge = edges.select(F.explode(ends).alias("node"), F.least(*hashed).alias("lowest")).groupBy("node")
-        merges.append(checkpoint(merge.agg(F.min("lowest").into.alias("into"))))
-        merged = _relabelled(_relabelled(edges, "source", merges[-1]), "target", merges[-1])
-        merged = merged.where(F.col("source") != F.col("target"))
-        edges = checkpoint(merged.select(F.array_min(ends), F.array_max(ends)).toDF("source", "target").distinct())
+        merges.append(merge := materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merged = _relabelled(_relabelled(edges, "source", merge), "target", merge).where("source != target")
+        undirected = merged.select(F.least("source", "target"), F.greatest("source", "target"))
+        edges = materialize(undirected.toDF("source", "target").distinct())
     groups = nodes.select("node", F.col("node").alias("into"))
     if merges:
         final = merges.pop()
         for merge in reversed(merges):
             final = _relabelled(merge, "into", final)
-        groups = checkpoint(_relabelled(groups, "into", final))
+        groups = materialize(_relabelled(groups, "into", final))
     components = groups.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(groups, components, ["into"]).drop("into")
 
@@ -101,41 +92,56 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     shares = lookup(edges, edges.groupBy("source").count(), ["source"]).withColumnRenamed("source", "node")
     weights = materialize(shares.cube("node", "target").agg(F.sum(damping / F.col("count")).alias("weight")))
     values = literal_rows(nodes.sparkSession, [(None, 1 / size)], "node string, value double")
-    is_everyone, inflow = F.col("node").isNull(), F.sum(F.col("weight") * F.col("value"))
+    inflow = F.sum(F.col("weight") * F.col("value"))
     # The scores sum to 1, so the base is each node's share of what doesn't flow along edges.
     value = F.when(F.col("target").isNull(), (1 - inflow) / size).otherwise(inflow)
     for iteration in range(1, iterations + 1):
         values = lookup(weights, values, ["node"], "inner").groupBy("target").agg(value).toDF("node", "value")
         if iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations:
             values = materialize(values)
-    base = F.coalesce(values.where(is_everyone).select("value").scalar(), F.lit(1 / size))
+    base = F.coalesce(values.where(F.col("node").isNull()).select("value").scalar(), F.lit(1 / size))
     return lookup(nodes, values, ["node"]).select("node", (base + F.coalesce("value", F.lit(0.0))).alias("score"))
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one among it and its neighbours that hashes lowest, as ``into``."""
+    hashed = [F.struct(F.xxhash64(F.lit(str(seed)), end), F.col(end).alias("into")) for end in ("source", "target")]
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*hashed).alias("lowest"))
+    return ends.groupBy("node").agg(F.min("lowest").into.alias("into"))
+
+
 def _relabelled(frame: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merge into, if any."""
     merged = lookup(frame, merge.toDF(column, "_into"), [column])
     return merged.withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
-def _initial_state(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that :func:`_advance` works on.
+def _label(hops: int, *details: Column) -> Column:
+    return F.struct(F.lit(hops).cast("bigint").alias("hops"), *details).alias("label")
+
 
-    A row with a ``target`` is an open edge of ``label.hops`` steps. A row without one is the best path known so
-    far from its ``source``.
+def _settle(edges: DataFrame, labels: DataFrame, best: Aggregate, goes_on: str) -> DataFrame:
+    """Repeat :func:`_advance` for as long as it sets the flag ``goes_on`` anywhere.
+
+    In the state, a row with a ``target`` is an open edge of ``label.hops`` steps. A row without one is the best
+    path known so far from its ``source``.
     """
-    one_hop = F.struct(F.lit(1).cast("bigint").alias("hops")).alias("label")
-    return edges.select("source", "target", one_hop).unionByName(labels, allowMissingColumns=True)
+    state = edges.select("source", "target", _label(1)).unionByName(labels, allowMissingColumns=True)
+    while True:
+        advanced = materialize(_advance(state, best))
+        state = advanced.select("source", "target", "label")
+        if advanced.where(goes_on).isEmpty():
+            return state
 
 
-def _advance(state: DataFrame, best: Callable[[Column | str], Column]) -> DataFrame:
-    """Pass labels back along the open edges, and shorten the edges.
+def _advance(state: DataFrame, best: Aggregate) -> DataFrame:
+    """Pass labels back along the open edges and shorten the edges. Flags tell what ``improved`` or ``closed``.
 
     An edge closes when its target has no open edge left, and skips a target that has exactly one. So chains
     halve in each iteration, and the number of edges never grows.
     """
-    is_open = F.col("target").isNotNull()
-    summaries = state.groupBy("source").agg(
+    is_open, exits = F.col("target").isNotNull(), F.col("exits")
+    targets = state.groupBy("source").agg(
         F.count("target").alias("exits"),
         F.max("target").alias("exit"),
         F.max(F.when(is_open, F.col("label"))).alias("exit_label"),
@@ -146,11 +152,15 @@ def _advance(state: DataFrame, best: Callable[[Column | str], Column]) -> DataFr
         hops = F.least(F.col("label.hops") + F.col(f"{label}.hops"), F.lit(_ENDLESS))
         return F.col(label).withField("hops", hops).alias("label")
 
-    unchanged = F.struct("target", "label")
     skipping = F.struct(F.col("exit").alias("target"), extended("exit_label"))
+    still_open = F.when(exits > 1, F.struct("target", "label")).when(exits == 1, skipping)
     inherited = F.struct(F.lit(None).alias("target"), extended("target_label"))
-    kept = F.when(~is_open | (F.col("exits") > 1), unchanged).when(F.col("exits") == 1, skipping)
-    edges = lookup(state.where(is_open), summaries.withColumnRenamed("source", "target"), ["target"])
-    rows = edges.select("source", F.inline(F.array(kept, inherited))).unionByName(state.where(~is_open))
-    rows = rows.where(F.col("label").isNotNull())
-    return checkpoint(rows.groupBy("source", "target").agg(best("label").alias("label")))
+    edges = lookup(state.where(is_open), targets.withColumnRenamed("source", "target"), ["target"])
+    passed = edges.select("source", F.inline(F.array(still_open, inherited)), (exits == 0).alias("closed"))
+    known = state.where(~is_open).withColumn("known_label", F.col("label"))
+    rows = passed.where(F.col("label").isNotNull()).unionByName(known, allowMissingColumns=True)
+    return rows.groupBy("source", "target").agg(
+        best("label").alias("label"),
+        (~is_open & ~best("label").eqNullSafe(best("known_label"))).alias("improved"),
+        F.bool_or("closed").alias("closed"),
+    )

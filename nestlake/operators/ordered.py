@@ -8,13 +8,13 @@ shared storage first: both readers, and any retried task, then see the same ones
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestlake.functions.arrays import constant_array
 from nestlake.operators.joins import lookup
 from nestlake.scratch import checkpoint
 
@@ -31,7 +31,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, offs
     sliced = checkpoint(frame.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: place}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     first_numbers = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=offset + 1)
-    first_number = F.from_json(F.lit(json.dumps(list(first_numbers))), "array<bigint>")[F.col("_slice")]
+    first_number = constant_array(first_numbers, "bigint")[F.col("_slice")]
     return sliced.withColumn(name, first_number + F.col(name)).drop("_slice")
 
 

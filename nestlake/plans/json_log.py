@@ -45,9 +45,13 @@ def first_record_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def dynamic_read_flatten(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The log read under its inferred schema, flattened completely, and read back from the catalog."""
+    """The log read under its inferred schema, flattened completely, and read back from the catalog.
+
+    Types are widened, so that a single null doesn't turn a whole branch into one text column.
+    """
     folder = unpack_lines(read_table(spark, snapshot, "call_lines"))
-    return empty_catalog(spark).store("flat_calls", flatten(reading.read_json_lines(spark, folder, sample_fraction=1)))
+    records = reading.read_json_lines(spark, folder, sample_fraction=1, widen=True)
+    return empty_catalog(spark).store("flat_calls", flatten(records))
 
 
 def imposed_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:

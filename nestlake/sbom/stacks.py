@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestlake.functions.arrays import constant_array
 from nestlake.operators.relational import collect_bounded
 from nestlake.scratch import checkpoint
 from nestlake.sources.literals import literal_rows
@@ -71,9 +71,7 @@ def _nearest(centres: Centres) -> Column:
         {"cluster": cluster, "means": centre, "squared_length": sum(share**2 for share in centre.values())}
         for cluster, centre in centres.items()
     ]
-    model = F.from_json(
-        F.lit(json.dumps(described)), "array<struct<cluster int, means map<string, double>, squared_length double>>"
-    )
+    model = constant_array(described, "struct<cluster int, means map<string, double>, squared_length double>")
 
     def distance(centre: Column) -> Column:
         def less_overlap(rest: Column, manager: Column) -> Column:

@@ -114,7 +114,7 @@ def merge_duplicates(catalog: Catalog, dimension: Dimension) -> DataFrame:
     named = members.withColumn("_name", check_text(dimension.name_column))
     kept = named.groupBy("_name").agg(F.min(id_column).alias("kept_id"))
     dropped = materialize(lookup(named, kept, ["_name"]).where(F.col(id_column) != F.col("kept_id")))
-    moves = checkpoint(facts.join(dropped, id_column, "left_semi").groupBy(id_column, LOAD_DAY).count())
+    moves = checkpoint(facts.groupBy(id_column, LOAD_DAY).count().join(dropped, id_column, "left_semi"))
     days = [row[LOAD_DAY] for row in moves.select(LOAD_DAY).distinct().collect()]
     if days:
         touched = F.coalesce(F.col(LOAD_DAY).isin(days), F.col(LOAD_DAY).isNull())

@@ -32,20 +32,26 @@ def object_paths(lines: DataFrame, *carry: Column | str) -> DataFrame:
     return lines.where(starts_object("line_text")).select(*carry, F.inline(json_paths("line_text")))
 
 
-def seen_types() -> Column:
-    """Aggregate ``data_type`` into the types that a group asks of a schema, alphabetically. A null asks for string.
+def seen_types(null_is_string: bool = True) -> Column:
+    """Aggregate ``data_type`` into a group's distinct types, alphabetically. A null counts as string, or not at all.
 
     The state is one flag per type. Unlike a set, that fits Spark's fast hash aggregate.
     """
-    asked = {name: F.col("data_type") == name for name in TYPE_NAMES}
-    asked["string"] |= asked.pop("void")
-    return F.array_compact(F.array(*[F.when(F.bool_or(is_asked), name) for name, is_asked in asked.items()]))
+    has_type = {name: F.col("data_type") == name for name in TYPE_NAMES}
+    is_null = has_type.pop("void")
+    if null_is_string:
+        has_type["string"] |= is_null
+    return F.array_compact(F.array(*[F.when(F.bool_or(found), name) for name, found in has_type.items()]))
 
 
-def merged_type(types: Column, widen_numbers: bool = False) -> Column:
-    """The only one of the :func:`seen_types`, or else string. With ``widen_numbers``, long and double give double."""
-    merged = F.when(F.size(types) == 1, types[0])
-    if widen_numbers:
+def merged_type(widen: bool = False) -> Column:
+    """Aggregate ``data_type`` into a group's only type, or else string.
+
+    With ``widen``, nulls don't count and long with double gives double.
+    """
+    types = seen_types(null_is_string=not widen)
+    merged = F.when(F.size(types) == 1, F.get(types, 0))
+    if widen:
         merged = merged.when(types == F.lit(["double", "long"]), "double")
     return merged.otherwise("string")
 
@@ -59,8 +65,7 @@ def merged_types(lines: DataFrame) -> DataFrame:
         object_paths(lines)
         .where(F.col("path") != ROOT)
         .groupBy("path")
-        .agg(seen_types().alias("seen"))
-        .select("path", F.array_join("seen", ",").alias("seen_types"), merged_type(F.col("seen")).alias("merged_type"))
+        .agg(F.array_join(seen_types(), ",").alias("seen_types"), merged_type().alias("merged_type"))
     )
     above = F.transform("steps", lambda _, i: F.concat(F.lit(ROOT), F.array_join(F.slice("steps", 1, i), "")))
     ancestors = paths.withColumn("steps", path_steps("path")).select("path", F.explode(above).alias("ancestor"))
@@ -70,7 +75,7 @@ def merged_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_path_types(
-    lines: DataFrame, sample_fraction: float = 1.0, seed: int = 0, widen_numbers: bool = False
+    lines: DataFrame, sample_fraction: float = 1.0, seed: int = 0, widen: bool = False
 ) -> dict[str, str]:
     """The merged type of every path in the log's records: its JSON objects, and the objects in its arrays.
 
@@ -84,12 +89,11 @@ def infer_path_types(
     found = (
         sample.select(F.inline(json_paths("line_text")))
         .groupBy(path_in_record.otherwise(path).alias("path"))
-        .agg(seen_types().alias("seen"))
+        .agg(merged_type(widen))
         .where(path.startswith(f"{ROOT}."))
-        .select("path", merged_type(F.col("seen"), widen_numbers))
     )
     types = dict(collect_bounded(found, MAX_SCHEMA_PATHS, "paths for one schema"))
-    return types if types or sample_fraction == 1 else infer_path_types(lines, widen_numbers=widen_numbers)
+    return types if types or sample_fraction == 1 else infer_path_types(lines, widen=widen)
 
 
 def schema_of_paths(types: dict[str, str]) -> StructType:
@@ -97,11 +101,9 @@ def schema_of_paths(types: dict[str, str]) -> StructType:
     return spark_type(shape_of_paths(types))
 
 
-def infer_schema(
-    lines: DataFrame, sample_fraction: float = 1.0, seed: int = 0, widen_numbers: bool = False
-) -> StructType:
-    """One schema for all records of a log, merged over all records and all array elements."""
-    return schema_of_paths(infer_path_types(lines, sample_fraction, seed, widen_numbers))
+def infer_schema(lines: DataFrame, sample_fraction: float = 1.0, seed: int = 0, widen: bool = False) -> StructType:
+    """One schema for a log, merged over its records and all their array elements by :func:`merged_type`."""
+    return schema_of_paths(infer_path_types(lines, sample_fraction, seed, widen))
 
 
 def parse_document(document: str | Any) -> Any:
@@ -145,7 +147,7 @@ def feed_schemas(lines: DataFrame) -> DataFrame:
     return (
         object_paths(lines, "feed")
         .groupBy("feed", "path")
-        .agg(merged_type(seen_types()).alias("merged_type"), F.sum("value_count").alias("values"))
+        .agg(merged_type().alias("merged_type"), F.sum("value_count").alias("values"))
         .groupBy("feed")
         .applyInArrow(assemble, "feed string, lines bigint, schema_text string, schema_json string")
     )

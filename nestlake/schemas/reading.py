@@ -48,21 +48,21 @@ def read_objects(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_json_lines(
-    spark: SparkSession, paths: str | Sequence[str], sample_fraction: float = 0.1, seed: int = 0
+    spark: SparkSession, paths: str | Sequence[str], sample_fraction: float = 0.1, seed: int = 0, widen: bool = False
 ) -> DataFrame:
     """Infer a schema from a sample of JSON Lines files and read all their records under it."""
     lines = read_lines(spark, paths)
-    return read_records(lines, infer_schema(lines, sample_fraction, seed))
+    return read_records(lines, infer_schema(lines, sample_fraction, seed, widen))
 
 
 def load_typed_table(
-    catalog: Catalog, table: str, lines: DataFrame, sample_fraction: float = 1.0, seed: int = 0
+    catalog: Catalog, table: str, lines: DataFrame, sample_fraction: float = 1.0, seed: int = 0, widen: bool = False
 ) -> DataFrame:
     """Store all records of a log under an inferred schema, and return the :func:`leaf_statistics` of the table.
 
     The elements of arrays that were always empty have a type only by default, so they get no figures.
     """
-    types = infer_path_types(lines, sample_fraction, seed)
+    types = infer_path_types(lines, sample_fraction, seed, widen)
     schema = schema_of_paths(types)
     records = catalog.store(table, read_records(lines, schema))
     unseen = [path for path, _ in leaf_types(schema) if path not in types]

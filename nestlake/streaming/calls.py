@@ -14,7 +14,7 @@ from nestlake.functions.times import day_stamp, utc_date, utc_hour
 from nestlake.functions.types import pruned
 from nestlake.operators.flatten import flatten
 from nestlake.operators.json_read import starts_object
-from nestlake.schemas.inference import merged_type, seen_types
+from nestlake.schemas.inference import merged_type
 from nestlake.scratch import checkpoint
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
@@ -62,7 +62,7 @@ def keep_schema_registry(catalog: Catalog, lines: DataFrame, interval: str | Non
         .where(F.col("path") != ROOT)
         .groupBy("feed", "path")
         .agg(
-            merged_type(seen_types()).alias("merged_type"),
+            merged_type().alias("merged_type"),
             F.min("received_at").alias("first_seen"),
             F.count_if(is_first_type).alias("line_count"),
         )

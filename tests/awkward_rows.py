@@ -180,8 +180,8 @@ def call_details():
         full,
         {"conversation_id": "edge", "fetched_at": datetime(2025, 5, 1), "menu_paths": [None, [], [None, "1"]]},
         *[
-            {"conversation_id": f"edge-{i}", "fetched_at": NOON, "attributes": [("custom_data", text), ("campaign", "")]}
-            for i, text in enumerate(custom_data)
+            {"conversation_id": f"edge-{i}", "fetched_at": NOON, "attributes": [("custom_data", raw), ("campaign", "")]}
+            for i, raw in enumerate(custom_data)
         ],
     ]
 

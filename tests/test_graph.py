@@ -59,6 +59,14 @@ def test_longest_paths(nodes, edges):
     assert bag(graph.longest_paths(nodes, edges)) == bag(expected)
 
 
+def test_a_deep_graph_without_any_chain_to_skip_along(spark):
+    rungs = 32
+    ladder = [(f"{a}{i}", f"{b}{i - 1}") for i in range(1, rungs) for a in "lr" for b in "lr"]
+    expected = [(f"{side}{i}", i) for i in range(rungs) for side in "lr"]
+    nodes = frame(spark, "node string", [node for node, _ in expected])
+    assert bag(graph.longest_paths(nodes, frame(spark, "source string, target string", ladder))) == bag(expected)
+
+
 def test_connected_components(nodes, edges):
     both_ways = EDGES + [edge[::-1] for edge in EDGES]
     groups = {node: distances(both_ways, node) for node in NODES}

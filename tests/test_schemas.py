@@ -64,9 +64,10 @@ def test_merging_rules(spark, lines, expected):
     assert inference.infer_schema(log_of(spark, *lines)) == struct_type(expected)
 
 
-def test_whole_and_fractional_numbers_can_be_widened(spark):
-    lines = log_of(spark, {"n": 1, "m": 1}, {"n": 1.5, "m": "x"})
-    assert inference.infer_schema(lines, widen_numbers=True) == struct_type("m string, n double")
+def test_widening_ignores_nulls_and_merges_numbers(spark):
+    lines = log_of(spark, {"n": 1, "m": 1, "s": None, "z": None}, {"n": 1.5, "m": "x", "s": {"a": [None, 2]}})
+    expected = "m string, n double, s struct<a array<bigint>>, z string"
+    assert inference.infer_schema(lines, widen=True) == struct_type(expected)
 
 
 def test_an_empty_sample_falls_back_to_all_records(spark):

@@ -70,7 +70,8 @@ def test_unusable_files_are_quarantined(catalog, job):
     report = job.validate()
 
     faults = [("cut.json", "malformed"), ("error.json", "no_name"), ("empty.json", "blank")]
-    assert bag(report.where("status = 'ok'")) == bag([("app.json", "ok", 1, 4, 3), ("deep/er/tools.txt", "ok", 2, 4, 2)])
+    usable = [("app.json", "ok", 1, 4, 3), ("deep/er/tools.txt", "ok", 2, 4, 2)]
+    assert bag(report.where("status = 'ok'")) == bag(usable)
     assert bag(catalog.read(stage.QUARANTINE_TABLE).drop("file_text")) == bag(faults)
 
 
