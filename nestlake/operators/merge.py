@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from nestlake.operators.joins import lookup
 from nestlake.operators.relational import latest
-from nestlake.scratch import scratch_folder
-from nestlake.sources import storage
+from nestlake.scratch import write_parts
 from nestlake.sources.catalog import Catalog
 
 
@@ -19,13 +18,8 @@ def split_batches(backlog: DataFrame, period: Column) -> dict[str, DataFrame]:
 
     The backlog is read once and written by period, without a shuffle. Each batch then reads only its own files.
     """
-    spark = backlog.sparkSession
-    folder = scratch_folder(spark, "batches")
-    backlog.withColumn("batch_period", period).write.parquet(folder, partitionBy="batch_period")
-    return {
-        name.partition("=")[2]: spark.read.schema(backlog.schema).parquet(f"{folder}/{name}")
-        for name in storage.subfolders(spark, folder)
-    }
+    reader = backlog.sparkSession.read.schema(backlog.schema)
+    return {value: reader.parquet(folder) for value, folder in write_parts(backlog, period).items()}
 
 
 def merge_latest(

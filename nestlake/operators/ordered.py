@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import constant_array
 from nestlake.operators.joins import lookup
-from nestlake.scratch import checkpoint
+from nestlake.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -28,7 +28,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, offs
     Rows that tie land in one slice. Where very many may tie, end ``order`` with a column that spreads them.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    sliced = checkpoint(frame.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: place}))
+    sliced = materialize(frame.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: place}))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     first_numbers = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=offset + 1)
     first_number = constant_array(first_numbers, "bigint")[F.col("_slice")]

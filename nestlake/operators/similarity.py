@@ -94,7 +94,7 @@ def _with_deletions(names: DataFrame, name: str) -> DataFrame:
     ends_run = F.substr(folded, place + 1, F.lit(1)) != F.substr(folded, place + 2, F.lit(1))
     return (
         names.withColumn("_folded", ascii_lower(name))
-        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(folded))))
+        .transform(repeat_rows, F.length(folded) + 1, "_place")
         .where(ends_run | (place == F.length(folded)))
         .select(name, F.xxhash64(F.concat(F.left(folded, place), F.substr(folded, place + 2))).alias("_shortened"))
     )

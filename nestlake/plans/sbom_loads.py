@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from nestlake.sbom.star import DIMENSIONS, FACT_TABLE, LIBRARY, LOAD_DAY, PARTIT
 from nestlake.sbom.upkeep import table_sizes
 from nestlake.sbom.usages import USAGE_FIELDS, flat_usages
 from nestlake.scratch import checkpoint
-from nestlake.sources.catalog import Catalog
+from nestlake.session import side_by_side
 from nestlake.sources.files import read_folder
 from nestlake.sources.snapshot import (
     archived_path,
@@ -50,7 +52,7 @@ def sbom_combined_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sbom_file_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each staged file's status and counts. Files that can't be used go to a quarantine."""
-    report = _job("sbom_file_validation", empty_catalog(spark), snapshot).validate()
+    report = _job("sbom_file_validation", spark, snapshot, tables=[]).validate()
     return report.withColumn("file_path", archived_path("file_path"))
 
 
@@ -67,17 +69,17 @@ def sbom_dimension_domains(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sbom_library_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The library dimension after the staged files' unseen libraries were appended under continuing ids."""
-    catalog = copied_catalog(spark, snapshot, {LIBRARY.table: None})
-    _job("sbom_library_load", catalog, snapshot).load_libraries()
-    return catalog.read(LIBRARY.table)
+    job = _job("sbom_library_load", spark, snapshot, [LIBRARY.table])
+    job.load_libraries()
+    return job.catalog.read(LIBRARY.table)
 
 
 def sbom_dimensions_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """The members of all four dimensions after one load of the staged files, with the new ones marked."""
-    catalog = copied_catalog(spark, snapshot, {dimension.table: None for dimension in DIMENSIONS})
-    last_ids = _job("sbom_dimensions_load", catalog, snapshot).load_dimensions()
+    job = _job("sbom_dimensions_load", spark, snapshot, [dimension.table for dimension in DIMENSIONS])
+    last_ids = job.load_dimensions()
     return union_all(
-        catalog.read(dimension.table).select(
+        job.catalog.read(dimension.table).select(
             F.lit(dimension.table).alias("table_name"),
             F.col(dimension.id_column).alias("member_id"),
             F.col(dimension.name_column).alias("member_name"),
@@ -89,9 +91,9 @@ def sbom_dimensions_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sbom_star_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load dimensions and facts from the staged files, and return the run day's partition of the fact table."""
-    catalog = copied_catalog(spark, snapshot, PARTITION_KEYS)
-    _job("sbom_star_load", catalog, snapshot).load_star(RUN_DAY)
-    return catalog.read(FACT_TABLE).where(F.col(LOAD_DAY) == RUN_DAY)
+    job = _job("sbom_star_load", spark, snapshot, PARTITION_KEYS)
+    job.load_star(RUN_DAY)
+    return job.catalog.read(FACT_TABLE).where(F.col(LOAD_DAY) == RUN_DAY)
 
 
 def star_load_restart(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -153,5 +155,11 @@ def _stage_folder(spark: SparkSession, snapshot: str) -> str:
     return unpack_files(read_table(spark, snapshot, "sbom_files"))
 
 
-def _job(name: str, catalog: Catalog, snapshot: str) -> StageJob:
-    return StageJob(catalog.spark, name, _stage_folder(catalog.spark, snapshot), catalog.folder, catalog.database)
+def _job(name: str, spark: SparkSession, snapshot: str, tables: Iterable[str]) -> StageJob:
+    """A job from the snapshot's files into a copy of some of its tables."""
+    stage_folder, catalog = side_by_side(
+        spark,
+        lambda: _stage_folder(spark, snapshot),
+        lambda: copied_catalog(spark, snapshot, {table: PARTITION_KEYS[table] for table in tables}),
+    )
+    return StageJob(spark, name, stage_folder, catalog.folder, catalog.database)

@@ -14,6 +14,7 @@ from nestlake.sbom.stacks import cluster_stacks
 from nestlake.sbom.star import FACT_DIMENSIONS, FACT_TABLE, LIBRARY, LOAD_DAY, PARTITION_KEYS
 from nestlake.sbom.usages import VERSION, flat_usages
 from nestlake.scratch import checkpoint
+from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog, partition_value
 from nestlake.sources.snapshot import copied_catalog, empty_catalog, linked_catalog, read_table
 
@@ -110,7 +111,7 @@ def library_recommendations(spark: SparkSession, snapshot: str) -> DataFrame:
     facts, is_early = _facts(spark, snapshot), F.col(LOAD_DAY) < "20241001"
     model, baseline = recommend(facts.where(is_early), places=10)
     model = checkpoint(model)
-    hits = [count_hits(recommendations, facts.where(~is_early)) for recommendations in (model, baseline)]
+    hits = concurrently(spark, lambda listed: count_hits(listed, facts.where(~is_early)), [model, baseline])
     log.info("recommendations taken up later: %d of the model's, %d of the baseline's", *hits)
     return model
 

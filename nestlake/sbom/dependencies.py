@@ -21,6 +21,7 @@ from nestlake.sbom.usages import (
     usages,
     used_entries,
 )
+from nestlake.scratch import checkpoint
 from nestlake.sources.catalog import Catalog
 
 INVENTORY_TABLE = "current_inventory"
@@ -81,7 +82,7 @@ def outdated(documents: DataFrame) -> DataFrame:
     Only plain versions of up to three numbers are compared. Ranges and pre-releases are left out.
     """
     groups = F.split(F.concat(F.ltrim("versao_biblioteca", F.lit("v")), F.lit(".0.0")), r"\.")
-    comparable = (
+    comparable = checkpoint(
         current_usages(documents, [VERSION])
         .where(F.col("versao_biblioteca").rlike(_COMPARABLE_VERSION))
         .distinct()

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestlake.sbom import star
 from nestlake.sbom.stage import read_stage, validate_stage
-from nestlake.sbom.usages import flat_usages
+from nestlake.sbom.usages import LICENSE, VERSION, flat_usages
 from nestlake.sources.catalog import Catalog
 
 log = logging.getLogger(__name__)
@@ -27,31 +28,36 @@ class StageJob:
     target_folder: str | None
     database: str
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        """The database that the job writes to."""
+        return Catalog.open(self.spark, self.database, self.target_folder)
+
     def load_libraries(self) -> None:
         """Append the libraries that the library dimension lacks."""
-        with self._running() as catalog:
-            star.load_dimension(catalog, star.LIBRARY, self._usages())
+        with self._logged():
+            star.load_dimension(self.catalog, star.LIBRARY, self._usages())
 
     def load_dimensions(self) -> dict[star.Dimension, int]:
         """Extend all four dimensions, and return the highest id that each had before."""
-        with self._running() as catalog:
-            return star.load_dimensions(catalog, self._usages())
+        with self._logged():
+            return star.load_dimensions(self.catalog, self._usages(LICENSE))
 
     def load_star(self, run_day: str) -> None:
         """Extend the dimensions and replace the facts of ``run_day`` (``yyyyMMdd``)."""
-        with self._running() as catalog:
-            star.load_star(catalog, self._usages(), run_day)
+        with self._logged():
+            star.load_star(self.catalog, self._usages(VERSION, LICENSE), run_day)
 
     def validate(self) -> DataFrame:
         """Report on every staged file and quarantine those that can't be used."""
-        with self._running() as catalog:
-            return validate_stage(catalog, self.stage_folder)
+        with self._logged():
+            return validate_stage(self.catalog, self.stage_folder)
 
-    def _usages(self) -> DataFrame:
-        return flat_usages(read_stage(self.spark, self.stage_folder))
+    def _usages(self, *fields: str) -> DataFrame:
+        return flat_usages(read_stage(self.spark, self.stage_folder, fields), fields=fields)
 
     @contextmanager
-    def _running(self) -> Iterator[Catalog]:
+    def _logged(self) -> Iterator[None]:
         log.info("%s: reading %s into the database %s", self.job_name, self.stage_folder, self.database)
-        yield Catalog.open(self.spark, self.database, self.target_folder)
+        yield
         log.info("%s: finished", self.job_name)

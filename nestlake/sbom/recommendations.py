@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nestlake.operators.joins import lookup
 from nestlake.operators.ordered import total_before
 from nestlake.operators.relational import repeat_rows
-from nestlake.scratch import checkpoint
+from nestlake.scratch import materialize
 
 _PAIR = ["repositorio_id", "biblioteca_id"]
 
@@ -28,7 +28,7 @@ def recommend(facts: DataFrame, places: int = 10) -> tuple[DataFrame, DataFrame]
     libraries of a pool finds its best missing ones among the pool's first *n* + ``places``. Looking only there gives
     the same answer as scoring every library, with work in proportion to the facts.
     """
-    owned = checkpoint(facts.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.min("gerenciador_id").alias("manager")))
+    owned = materialize(facts.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.min("gerenciador_id").alias("manager")))
     pools = F.array_compact(F.array(F.col("manager").cast("string"), F.lit(_EVERYTHING)))
     pooled = owned.select(*_PAIR, F.explode(pools).alias("pool"))
     # Without the hint Spark could broadcast the other side, which it sizes before the ranks multiply its rows.
@@ -37,7 +37,7 @@ def recommend(facts: DataFrame, places: int = 10) -> tuple[DataFrame, DataFrame]
     holdings = pooled.groupBy("repositorio_id", "pool").agg(F.count("*").alias("held"))
     share = F.col("held") / F.max("held").over(Window.partitionBy("repositorio_id"))
     weighted = holdings.withColumn("weight", F.when(F.col("pool") == _EVERYTHING, _EVERYTHING_WEIGHT).otherwise(share))
-    candidates = checkpoint(
+    candidates = materialize(
         lookup(repeat_rows(weighted, F.col("held") + places, "rank"), ranking, ["pool", "rank"], "inner")
         .join(owned, _PAIR, "left_anti")
         .select(*_PAIR, "pool", (F.col("weight") * F.col("popularity")).alias("score"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from nestlake.functions.arrays import flat_map, length
 from nestlake.functions.text import digest
 from nestlake.functions.times import month_stamp
+from nestlake.functions.types import pruned, struct_type
 from nestlake.operators.joins import lookup
 from nestlake.operators.json_read import Fit, with_json_records
 from nestlake.operators.relational import union_distinct
-from nestlake.sbom.usages import flat_usages, split_names, usages
+from nestlake.sbom.usages import DETAILS, flat_usages, split_names, usages
 from nestlake.scratch import checkpoint, materialize
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import read_folder
@@ -27,14 +28,17 @@ DOCUMENT_SCHEMA = "name string, packages array<struct<name string, versionInfo s
 QUARANTINE_TABLE = "sbom_file_quarantine"
 
 
-def parse_documents(files: DataFrame, *carry: Column | str) -> DataFrame:
-    """One row per document in ``file_text``. A file that is broken, or holds no JSON object, gives none."""
-    return _with_documents(files).select(*carry, F.inline("documents"))
+def parse_documents(files: DataFrame, *carry: Column | str, fields: Sequence[str] = DETAILS) -> DataFrame:
+    """One row per document in ``file_text``. A file that is broken, or holds no JSON object, gives none.
+
+    Of a package entry, only the name and ``fields`` are read.
+    """
+    return _with_documents(files, fields).select(*carry, F.inline("documents"))
 
 
-def read_stage(spark: SparkSession, stage_folder: str) -> DataFrame:
+def read_stage(spark: SparkSession, stage_folder: str, fields: Sequence[str] = DETAILS) -> DataFrame:
     """The documents of all files in the stage folder and its subfolders, whatever their suffix."""
-    return parse_documents(read_folder(spark, stage_folder))
+    return parse_documents(read_folder(spark, stage_folder), fields=fields)
 
 
 def flatten_stage(spark: SparkSession, stage_folder: str, run_month: str | None = None) -> DataFrame:
@@ -95,5 +99,6 @@ def repeated_files(files: DataFrame) -> DataFrame:
     return repeats.where(F.col("file_path") != F.col("first_path")).drop("digest")
 
 
-def _with_documents(files: DataFrame) -> DataFrame:
-    return with_json_records(files, "file_text", DOCUMENT_SCHEMA, "documents", Fit.LENIENT)
+def _with_documents(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    schema = pruned(struct_type(DOCUMENT_SCHEMA), ["name", *[f"packages.{field}" for field in ("name", *fields)]])
+    return with_json_records(files, "file_text", schema, "documents", Fit.LENIENT)

@@ -19,7 +19,7 @@ from nestlake.operators.joins import check_join, lookup
 from nestlake.operators.ordered import number_rows
 from nestlake.operators.relational import domain, highest_id, union_all
 from nestlake.scratch import checkpoint, materialize
-from nestlake.session import concurrently
+from nestlake.session import concurrently, side_by_side
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.literals import literal_rows
 
@@ -86,12 +86,15 @@ def load_dimension(catalog: Catalog, dimension: Dimension, flat_usages: DataFram
     """
     catalog.declare(dimension.table, dimension.schema)
     stored = catalog.read(dimension.table)
-    last_id = highest_id(stored, dimension.id_column)
     names = domain(flat_usages, dimension.usage_column).toDF(dimension.name_column)
     unseen = check_join(names, stored, [dimension.name_column])
-    members = number_rows(unseen, [dimension.name_column], dimension.id_column, last_id)
-    if not members.isEmpty():
-        catalog.append(dimension.table, members)
+    last_id, numbered = side_by_side(
+        catalog.spark,
+        lambda: highest_id(stored, dimension.id_column),
+        lambda: number_rows(unseen, [dimension.name_column], dimension.id_column),
+    )
+    if not numbered.isEmpty():
+        catalog.append(dimension.table, numbered.withColumn(dimension.id_column, F.col(dimension.id_column) + last_id))
     return last_id
 
 

@@ -10,7 +10,7 @@ from nestlake.functions.names import quoted
 from nestlake.functions.text import check_text
 from nestlake.functions.times import stamped_day
 from nestlake.operators.joins import lookup
-from nestlake.operators.relational import union_all
+from nestlake.operators.relational import domain, union_all
 from nestlake.sbom.star import DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, LOAD_DAY, Dimension
 from nestlake.scratch import checkpoint, materialize
 from nestlake.session import concurrently
@@ -66,13 +66,15 @@ def orphan_ids(catalog: Catalog) -> DataFrame:
 
 def unused_members(catalog: Catalog) -> DataFrame:
     """The repositories, managers and libraries that no fact refers to."""
-    key = ["table_name", "member_id"]
-    ids = catalog.read(FACT_TABLE).select(*[F.col(d.id_column).alias(d.table) for d in FACT_DIMENSIONS])
-    members = union_all(
-        catalog.read(d.table).select(F.lit(d.table), d.id_column, d.name_column).toDF(*key, "member_name")
-        for d in FACT_DIMENSIONS
-    )
-    return members.join(ids.unpivot([], ids.columns, *key).distinct(), key, "left_anti")
+    facts = catalog.read(FACT_TABLE)
+    unused = [
+        catalog.read(dimension.table)
+        .join(domain(facts, dimension.id_column), dimension.id_column, "left_anti")
+        .select(F.lit(dimension.table), dimension.id_column, dimension.name_column)
+        .toDF("table_name", "member_id", "member_name")
+        for dimension in FACT_DIMENSIONS
+    ]
+    return union_all(unused)
 
 
 def load_calendar(facts: DataFrame) -> DataFrame:

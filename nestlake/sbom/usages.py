@@ -17,6 +17,7 @@ from nestlake.operators.relational import conform_columns, latest
 
 VERSION = "versionInfo"
 LICENSE = "licenseConcluded"
+DETAILS = (VERSION, LICENSE)
 
 # The fields of a package entry, and what the flat rows call them.
 ENTRY_COLUMNS = {"name": "package_name", VERSION: "versao_biblioteca", LICENSE: "licenca_biblioteca"}
@@ -48,7 +49,7 @@ def package_entries(documents: DataFrame, *carry: str) -> DataFrame:
     return documents.select(*carry, F.col("name").alias("new_name"), F.inline("packages"))
 
 
-def usages(documents: DataFrame, *carry: Column | str, fields: Sequence[str] = (VERSION, LICENSE)) -> DataFrame:
+def usages(documents: DataFrame, *carry: Column | str, fields: Sequence[str] = DETAILS) -> DataFrame:
     """One row per usage: ``carry``, ``document_name``, ``package_name`` and the entry's ``fields``.
 
     A field that the documents' schema lacks is null text. Fields that aren't asked for aren't read.
@@ -69,7 +70,7 @@ def split_names(usage_rows: DataFrame) -> DataFrame:
     ).drop("document_name", "package_name")
 
 
-def flat_usages(documents: DataFrame, *carry: Column | str, fields: Sequence[str] = (VERSION, LICENSE)) -> DataFrame:
+def flat_usages(documents: DataFrame, *carry: Column | str, fields: Sequence[str] = DETAILS) -> DataFrame:
     """One row per usage with version, license, repository, manager and library: what the star schema is made of."""
     return split_names(usages(documents, *carry, fields=fields))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from urllib.parse import unquote
 
@@ -13,9 +14,9 @@ from nestlake.functions.arrays import with_sorted
 from nestlake.functions.names import quoted
 from nestlake.functions.text import ascii_lower
 from nestlake.operators.json_read import with_json_object
-from nestlake.operators.relational import collect_bounded, domain
+from nestlake.operators.relational import collect_bounded
 from nestlake.schemas.inference import MAX_SCHEMA_PATHS
-from nestlake.scratch import materialize
+from nestlake.scratch import write_parts
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.literals import literal_rows
@@ -55,26 +56,23 @@ def append_days(catalog: Catalog, table: str, rows: DataFrame, day: str) -> None
     them. So the files of a backlog are written side by side, and the catalog then takes the days in, oldest first.
     Appending a day again replaces it.
     """
-    batch_day = F.col(day).cast("string").alias(BATCH_DAY)
-    backlog = materialize(rows.select(SOURCE_LINE, "fields", batch_day).hint("rebalance", BATCH_DAY), BATCH_DAY)
-    filled = backlog.select(F.explode(F.map_keys("fields")).alias("key"), BATCH_DAY).distinct()
-    days_by_key = collect_bounded(filled.groupBy("key").agg(F.collect_list(BATCH_DAY)), MAX_SCHEMA_PATHS, "fields")
-    keys_by_day = {row[BATCH_DAY]: [] for row in domain(backlog, BATCH_DAY).collect()}
-    for key, filled_on in sorted(days_by_key):
-        for value in filled_on:
-            keys_by_day[value].append(key)
-
-    def write(value: str) -> str:
-        columns = [F.col("fields")[key].alias(_column_name(key)) for key in keys_by_day[value]]
-        return catalog.write_version(table, backlog.where(F.col(BATCH_DAY) == value).select(SOURCE_LINE, *columns))
-
-    days = sorted(keys_by_day)
+    batches = write_parts(rows.hint("rebalance", day), F.col(day))
+
+    def read(*folders: str) -> DataFrame:
+        return catalog.spark.read.schema(rows.schema).parquet(*folders)
+
+    keys = _filled_keys(read(*batches.values()), day)
+
+    def write(batch_day: str) -> str:
+        columns = [F.col("fields")[key].alias(_column_name(key)) for key in keys[batch_day]]
+        return catalog.write_version(table, read(batches[batch_day]).select(SOURCE_LINE, *columns))
+
     catalog.declare(table, StructType().add(SOURCE_LINE, LongType()).add(BATCH_DAY, StringType()), BATCH_DAY)
-    for value, folder in zip(days, concurrently(catalog.spark, write, days)):
-        note = {"comment": _ADDED_ON + value}
-        fields = [StructField(_column_name(key), StringType(), True, note) for key in keys_by_day[value]]
+    for batch_day, folder in zip(batches, concurrently(catalog.spark, write, batches)):
+        note = {"comment": _ADDED_ON + batch_day}
+        fields = [StructField(_column_name(key), StringType(), True, note) for key in keys[batch_day]]
         catalog.declare(table, StructType(fields))
-        catalog.publish_partitions(table, BATCH_DAY, {value: folder})
+        catalog.publish_partitions(table, BATCH_DAY, {batch_day: folder})
 
 
 def column_history(catalog: Catalog, table: str) -> DataFrame:
@@ -93,6 +91,17 @@ def column_history(catalog: Catalog, table: str) -> DataFrame:
     )
 
 
+def _filled_keys(rows: DataFrame, day: str) -> dict[str, list[str]]:
+    """The keys that the rows of each day fill, in order, by ISO date."""
+    filled = rows.select(F.explode(F.map_keys("fields")).alias("key"), day).distinct()
+    days_by_key = filled.groupBy("key").agg(F.collect_list(F.col(day).cast("string")))
+    keys = defaultdict(list)
+    for key, days in sorted(collect_bounded(days_by_key, MAX_SCHEMA_PATHS, "fields for one table")):
+        for filled_on in days:
+            keys[filled_on].append(key)
+    return keys
+
+
 def _is_scalar(value: Column) -> Column:
     """Whether a variant is text, a number or a boolean. Unlike ``schema_of_variant``, this doesn't look inside."""
     as_object, as_array = (value.try_cast(container) for container in (StructType(), ArrayType(StructType())))

@@ -5,10 +5,15 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from nestlake.session import UNSORTED_WRITES, overridden
+from nestlake.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PART = "scratch_part"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,7 +39,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet files and read it back.
 
     This costs a little more than :func:`checkpoint`, but later reads prune columns, and Spark plans joins
@@ -42,5 +47,14 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "rows")
-    frame.write.parquet(folder, partitionBy=partition_by)
+    frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def write_parts(frame: DataFrame, part: Column) -> dict[str, str]:
+    """Write the rows to one folder per value of ``part``, such as a day, and return the folders by value, ascending."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "parts")
+    with overridden(spark, UNSORTED_WRITES):
+        frame.withColumn(_PART, part).write.parquet(folder, partitionBy=_PART)
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in storage.subfolders(spark, folder)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A task that writes up to this many partitions keeps a file open for each, instead of sorting all its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 RECOMMENDED_SETTINGS = {
+    **UNSORTED_WRITES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -59,11 +64,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for every item side by side, so that small jobs don't leave the cluster idle.
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at the same time, so that small ones don't leave the cluster idle.
 
-    Results keep the order of ``items``. The jobs inherit the caller's job group and scheduler pool.
+    Results keep the order of ``jobs``. The jobs inherit the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``job`` for every item, :func:`side_by_side`."""
+    return side_by_side(spark, *[partial(job, item) for item in items])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.types import pruned
 from nestlake.scratch import scratch_folder
-from nestlake.session import concurrently
+from nestlake.session import UNSORTED_WRITES, concurrently, overridden
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import percent_decoded, write_files
 
@@ -58,7 +58,8 @@ def linked_catalog(spark: SparkSession, snapshot: str, tables: Iterable[str]) ->
 def copied_catalog(spark: SparkSession, snapshot: str, tables: Mapping[str, str | None]) -> Catalog:
     """A new database with copies of the tables, each given with its partition key or ``None``."""
     catalog = empty_catalog(spark)
-    concurrently(spark, lambda table: catalog.append(table, read_table(spark, snapshot, table), tables[table]), tables)
+    with overridden(spark, UNSORTED_WRITES):
+        concurrently(spark, lambda name: catalog.append(name, read_table(spark, snapshot, name), tables[name]), tables)
     return catalog
 
 

@@ -6,16 +6,16 @@ just as it would under a scheduler, so every delivery after the first resumes fr
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nestlake.scratch import scratch_folder
+from nestlake.scratch import scratch_folder, write_parts
 from nestlake.session import overridden, shuffle_partitions
 from nestlake.sources import storage
-from nestlake.sources.files import SMALL_FILE_SETTINGS, stream_files
+from nestlake.sources.files import stream_files
 from nestlake.sources.snapshot import unpack_files
 
 StreamingJob = Callable[[DataFrame], StreamingQuery]
@@ -29,38 +29,36 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 def replay_rows(rows: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 3) -> None:
     """Run ``job`` over a stream of all the rows, delivered by the time in the column ``arrival``."""
     spark = rows.sparkSession
-    pending = scratch_folder(spark, "deliveries")
-    _with_delivery(rows, arrival, deliveries).write.parquet(pending, partitionBy="delivery")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-    _deliver(spark, pending, lambda inbox: job(reader.parquet(inbox)))
+    folders = write_parts(rows, _delivery(rows, arrival, deliveries)).values()
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    _deliver(spark, folders, lambda inbox: job(reader.parquet(inbox)))
 
 
 def replay_files(archive: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 3) -> None:
     """Run ``job`` over a stream of real files, restored from a table of ``file_path`` and ``file_text``."""
     spark = archive.sparkSession
-    delivered = _with_delivery(archive, arrival, deliveries)
-    pending = unpack_files(delivered.withColumn("file_path", F.concat_ws("/", "delivery", "file_path")))
-    with overridden(spark, SMALL_FILE_SETTINGS):
-        _deliver(spark, pending, lambda inbox: job(stream_files(spark, inbox)))
+    path = F.concat_ws("/", _delivery(archive, arrival, deliveries), "file_path")
+    unpacked = unpack_files(archive.withColumn("file_path", path))
+    folders = [f"{unpacked}/{name}" for name in storage.subfolders(spark, unpacked)]
+    _deliver(spark, folders, lambda inbox: job(stream_files(spark, inbox)))
 
 
-def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
     """Cut the days from the first arrival to the last into equal spans, and name each row's span."""
     day = F.unix_date(F.to_date(arrival))
     first, last = rows.agg(F.min(day), F.max(day)).fillna(0).first()
     span = F.floor((F.coalesce(day, F.lit(last)) - first) * deliveries / (last - first + 1))
-    return rows.withColumn("delivery", F.lpad(span.cast("string"), len(str(deliveries)), "0"))
+    return F.lpad(span.cast("string"), len(str(deliveries)), "0")
 
 
-def _deliver(spark: SparkSession, pending: str, start: Callable[[str], StreamingQuery]) -> None:
+def _deliver(spark: SparkSession, folders: Collection[str], start: Callable[[str], StreamingQuery]) -> None:
     inbox = storage.make_folder(spark, scratch_folder(spark, "inbox"))
-    deliveries = storage.subfolders(spark, pending)
-    with overridden(spark, _task_counts(spark, storage.size_in_bytes(spark, pending))):
-        for delivery in deliveries:
-            storage.move(spark, f"{pending}/{delivery}", f"{inbox}/{delivery}")
+    with overridden(spark, _task_counts(spark, sum(storage.size_in_bytes(spark, folder) for folder in folders))):
+        for number, folder in enumerate(folders):
+            storage.move(spark, folder, f"{inbox}/{number}")
             start(inbox).awaitTermination()
-        if not deliveries:
+        if not folders:
             # Even with nothing to read, the job creates its tables.
             start(inbox).awaitTermination()
 

@@ -10,7 +10,9 @@ from nestlake.functions.times import month_stamp
 from nestlake.sbom.stage import parse_documents
 from nestlake.sbom.star import LIBRARY, load_dimension
 from nestlake.sbom.usages import EXPORT_ORDER, flat_usages, used_entries
+from nestlake.session import overridden
 from nestlake.sources.catalog import Catalog
+from nestlake.sources.files import SMALL_FILE_SETTINGS
 from nestlake.streaming.sinks import append_rows, first_copies, for_each_batch, upsert_rows
 
 USAGE_TABLE = "sbom_usage"
@@ -25,8 +27,9 @@ def load_libraries(catalog: Catalog, files: DataFrame, interval: str | None = No
 
     # An empty name is stored as null, so that the result doesn't depend on which of the two arrives first.
     library = F.nullif(LIBRARY.usage_column, F.lit("")).alias(LIBRARY.usage_column)
-    libraries = flat_usages(parse_documents(files), fields=()).select(library)
-    return for_each_batch(catalog, LIBRARY.table, libraries, load, interval)
+    libraries = flat_usages(parse_documents(files, fields=())).select(library)
+    with overridden(catalog.spark, SMALL_FILE_SETTINGS):
+        return for_each_batch(catalog, LIBRARY.table, libraries, load, interval)
 
 
 def store_usages(catalog: Catalog, files: DataFrame, interval: str | None = None) -> StreamingQuery:
