@@ -30,6 +30,21 @@ def hot(spark):
     return spark.range(100_000, numPartitions=8).withColumn("key", F.col("id") % 2 * (F.col("id") % 1000))
 
 
+@pytest.fixture
+def plans_of(spark, snapshot, monkeypatch):
+    """Runs a query and returns the plans of its result and of everything that it checkpoints on the way."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording(rows):
+        plans.append(executed_plan(rows.select("*")))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield lambda query: "\n".join([executed_plan(query(spark, snapshot)), *plans])
+
+
 def largest_task_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -65,6 +80,7 @@ def test_the_latest_row_of_a_hot_key_is_chosen_before_the_shuffle(hot):
     "query, unread",
     [
         (flattening.flatten_structs, "participants"),
+        (sbom_loads.library_first_load, "versionInfo"),
         (sbom_reports.name_split_collisions, "versionInfo"),
         (sbom_reports.license_policy_findings, "versionInfo"),
         (sbom_reports.outdated_dependencies, "externalRefs"),
@@ -74,9 +90,8 @@ def test_the_latest_row_of_a_hot_key_is_chosen_before_the_shuffle(hot):
         (star_reports.library_adoption_trend, "versao_biblioteca"),
     ],
 )
-def test_scans_skip_unused_nested_fields(spark, snapshot, query, unread):
-    with overridden(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        schemas = re.findall(r"ReadSchema: (.*)", executed_plan(query(spark, snapshot)))
+def test_scans_skip_unused_nested_fields(plans_of, query, unread):
+    schemas = re.findall(r"ReadSchema: (.*)", plans_of(query))
     assert schemas and not any(unread in schema for schema in schemas)
 
 
@@ -94,9 +109,8 @@ def test_scans_skip_unused_nested_fields(spark, snapshot, query, unread):
         call_reports.employees_without_department,
     ],
 )
-def test_plans_stay_in_the_jvm_without_cross_joins_single_tasks_or_forced_broadcasts(spark, snapshot, query):
-    plan = executed_plan(query(spark, snapshot))
-    assert not re.findall("Cartesian|NestedLoop|SinglePartition|BroadcastExchange|EvalPython", plan)
+def test_plans_stay_in_the_jvm_without_cross_joins_single_tasks_or_forced_broadcasts(plans_of, query):
+    assert not re.findall("Cartesian|NestedLoop|SinglePartition|BroadcastExchange|EvalPython", plans_of(query))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
