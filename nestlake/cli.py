@@ -10,14 +10,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from nestlake.operators.flatten import flatten
-from nestlake.sbom import upkeep
+from nestlake.sbom import stage, upkeep
 from nestlake.sbom.jobs import StageJob
 from nestlake.sbom.star import FACT_DIMENSIONS
 from nestlake.schemas.inference import infer_schema
 from nestlake.schemas.reading import load_typed_table
 from nestlake.session import build_session
 from nestlake.sources.catalog import Catalog
-from nestlake.sources.files import read_json, read_lines
+from nestlake.sources.files import read_files, read_json, read_lines
 
 _SHOWN_ROWS = 1000
 
@@ -54,6 +54,11 @@ def _validate_stage(spark: SparkSession, options: argparse.Namespace) -> None:
     _stage_job(spark, options).validate().groupBy("status").count().show()
 
 
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the distinct library usages in SBOM files and show the first of them."""
+    stage.inventory([stage.parse_documents(read_files(spark, options.paths))]).show(_SHOWN_ROWS, truncate=False)
+
+
 def _compact_facts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Remove repeated rows from the fact table."""
     upkeep.compact_facts(_catalog(spark, options))
@@ -125,6 +130,7 @@ _COMMANDS = {
     "load-dimensions": (_load_dimensions, "--stage", *_CATALOG),
     "load-star": (_load_star, "--stage", *_CATALOG, "--run-day"),
     "validate-stage": (_validate_stage, "--stage", *_CATALOG),
+    "inventory": (_inventory, "paths"),
     "compact-facts": (_compact_facts, *_CATALOG),
     "merge-duplicates": (_merge_duplicates, *_CATALOG),
     "audit": (_audit, *_CATALOG),

@@ -62,12 +62,14 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the ``component_size``, ignoring direction.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
-    neighbourhood that hashes lowest, which shrinks any graph by a constant factor per iteration.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node steps twice to the neighbour that
+    hashes lowest and merges into the node that it ends on. That shrinks any graph by a constant factor per iteration.
     """
     merges = []
     while not edges.isEmpty():
-        merges.append(merge := materialize(_lowest_neighbours(edges, seed=len(merges))))
+        lowest = _lowest_neighbours(edges, seed=len(merges))
+        merge = materialize(_relabelled(lowest, "into", lowest))
+        merges.append(merge)
         merged = _relabelled(_relabelled(edges, "source", merge), "target", merge).where("source != target")
         undirected = merged.select(F.least("source", "target"), F.greatest("source", "target"))
         edges = materialize(undirected.toDF("source", "target").distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.functions.text import check_text, whole_number
-from nestlake.session import shuffle_partitions
+from nestlake.session import task_count
 
 _FILTERING_JOINS = {"semi", "leftsemi", "anti", "leftanti"}
 _FULL_JOINS = {"full", "outer", "fullouter"}
@@ -71,7 +71,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 100
         return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
     grid = stripes(left, "_rows").join(stripes(right, "_columns"), key)
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks = task_count(left.sparkSession)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nestlake.functions.names import quoted
-from nestlake.session import shuffle_partitions
+from nestlake.session import task_count
 
 
 def conform_columns(frame: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -69,7 +69,7 @@ def repeat_rows(frame: DataFrame, times: Column, name: str, block_rows: int = 25
     The copies are dealt to the tasks in blocks, so a row with very many doesn't keep a single task busy.
     """
     blocks = frame.withColumn(name, F.explode(F.sequence(F.lit(0), times - 1, F.lit(block_rows))))
-    dealt = blocks.repartition(shuffle_partitions(frame.sparkSession), *blocks.columns)
+    dealt = blocks.repartition(task_count(frame.sparkSession), *blocks.columns)
     return dealt.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + block_rows, times) - 1)))
 
 

@@ -38,8 +38,8 @@ def json_lines_native_read(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def first_record_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the log under the schema of its first record, and count what each line keeps and loses that way."""
+    schema = reading.first_record_schema(read_table(spark, snapshot, "call_lines"))
     lines = _log(spark, snapshot)
-    schema = reading.first_record_schema(lines)
     reading.store_objects(empty_catalog(spark), "call_records", lines, schema)
     return reading.values_kept(lines, schema)
 

@@ -6,10 +6,11 @@ Spark reduces the log to one row per path. Only those rows, which are the schema
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
@@ -20,6 +21,7 @@ from nestlake.operators.json_read import split_arrays, starts_object
 from nestlake.operators.relational import collect_bounded, sample_rows
 from nestlake.scratch import checkpoint
 from nestlake.sources.catalog import Catalog
+from nestlake.sources.literals import literal_rows
 
 PLAIN_TEXT_SHAPE = {"value": "string"}
 
@@ -120,6 +122,12 @@ def type_of_document(document: str | Any, open_embedded: bool = False) -> DataTy
     return spark_type(shape_of_value(value, open_embedded))
 
 
+def schema_of_documents(spark: SparkSession, documents: Iterable[str | dict], widen: bool = False) -> StructType:
+    """:func:`infer_schema` for example documents at hand, given as JSON text or as Python values."""
+    texts = [(json.dumps(parse_document(document)),) for document in documents]
+    return infer_schema(literal_rows(spark, texts, "line_text string"), widen=widen)
+
+
 def line_schemas(lines: DataFrame) -> DataFrame:
     """Every line's own ``schema_text``. A line that isn't JSON has the one field ``value``, which holds it."""
     typed = lines.select("line_id", "line_text", json_type_text("line_text").alias("schema_text"))

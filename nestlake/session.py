@@ -32,6 +32,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_TASKS_PER_CORE = 3
+
 
 def build_session(
     name: str, local_cores: int | str | None = None, settings: Mapping[str, str] | None = None
@@ -43,9 +45,10 @@ def build_session(
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions. Asking for it by number keeps Spark from merging small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, for steps whose work Spark can't tell from the size of their input."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.scratch import scratch_folder, write_parts
-from nestlake.session import overridden, shuffle_partitions
+from nestlake.session import overridden, task_count
 from nestlake.sources import storage
 from nestlake.sources.files import stream_files
 from nestlake.sources.snapshot import unpack_files
@@ -66,6 +66,6 @@ def _deliver(spark: SparkSession, folders: Collection[str], start: Callable[[str
 def _task_counts(spark: SparkSession, size: int) -> dict[str, str]:
     """Spark doesn't adapt a stream's numbers of tasks to its data, but here the amount is known beforehand."""
     return {
-        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), size // _MIN_BYTES_PER_TASK + 1)),
+        "spark.sql.shuffle.partitions": str(min(task_count(spark), size // _MIN_BYTES_PER_TASK + 1)),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -19,6 +19,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*, 2]",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
@@ -29,7 +31,7 @@ def spark(tmp_path_factory):
         # The tables are tiny, so the JVM's optimising compiler would cost more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("nestlake tests", "*", settings)
+    session = build_session("nestlake tests", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -42,6 +42,16 @@ def test_json_files_become_typed_and_flat_tables(command, catalog, tmp_path, cap
     assert bag(catalog.read("flat").select("call_legs", "day")) == bag([(1, "1"), (2, "1")])
 
 
+def test_an_inventory_of_chosen_files_reports_its_size(spark, tmp_path, capsys, caplog):
+    app = sbom("org/app", "web:chosen")
+    folder = write_folder(tmp_path, {"a.json": app, "b.json": app, "c.txt": sbom("org/app", "web:skipped")})
+
+    main(["inventory", f"{folder}/*.json"])
+
+    assert "chosen" in capsys.readouterr().out
+    assert "the inventory has 1 rows" in caplog.messages
+
+
 def test_a_missing_argument_is_reported(capsys):
     with pytest.raises(SystemExit):
         main(["load-star", "--database", "compliance"])

@@ -1,23 +1,54 @@
 """Every query that has a statement in SQL returns the same rows as that statement."""
 
 from importlib import import_module
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from nestlake.plans import call_reports, flattening, json_log, sbom_loads, sbom_reports, star_reports, streams
 from tests.helpers import assert_same_table
 
-MODULES = ["flattening", "json_log", "sbom_loads", "sbom_reports", "star_reports", "call_reports", "streams"]
+MODULES = [flattening, json_log, sbom_loads, sbom_reports, star_reports, call_reports, streams]
 
 
 def queries_with_sql():
     for module in MODULES:
-        queries, statements = (import_module(f"nestlake.plans.{module}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_"):
-                if hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+        statements = import_module(f"{module.__name__}_sql")
+        for name, query in vars(module).items():
+            is_query = getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
+            if is_query and hasattr(statements, name.upper()):
+                yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize("query, statement", list(queries_with_sql()))
 def test_query_matches_sql(spark, snapshot, sql, query, statement):
     assert_same_table(query(spark, snapshot).toArrow(), sql.sql(statement).to_arrow_table())
+
+
+@pytest.fixture(scope="module")
+def empty_snapshot(snapshot, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(snapshot).glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        call_reports.call_latest_upsert,
+        call_reports.call_quality_model,
+        flattening.metrics_files_flatten,
+        json_log.dynamic_read_flatten,
+        json_log.evolving_table_append,
+        json_log.sampled_schema_read,
+        sbom_loads.sbom_star_load,
+        sbom_reports.approx_frequent_packages,
+        sbom_reports.repository_components,
+        star_reports.repository_stack_clusters,
+        streams.stream_call_flatten,
+    ],
+)
+def test_jobs_that_learn_from_or_loop_over_their_input_accept_none(spark, empty_snapshot, query):
+    assert query(spark, empty_snapshot).count() == 0

@@ -70,6 +70,15 @@ def test_widening_ignores_nulls_and_merges_numbers(spark):
     assert inference.infer_schema(lines, widen=True) == struct_type(expected)
 
 
+def test_the_schema_of_drifted_documents_has_the_fields_of_both(spark):
+    earlier = {"data": [{"start": datetime(2025, 6, 1, 9), "legs": [{"wait": 3}]}]}
+    later = '{"data": [{"note": "x", "legs": [{"wait": 4, "unit": "ms"}]}]}'
+    legs = "legs array<struct<unit string, wait bigint>>"
+    expected = struct_type(f"data array<struct<{legs}, note string, start timestamp>>")
+    assert inference.schema_of_documents(spark, [earlier, later]) == expected
+    assert inference.schema_of_documents(spark, [later, earlier]) == expected
+
+
 def test_an_empty_sample_falls_back_to_all_records(spark):
     assert inference.infer_schema(log_of(spark, {"n": 1}), sample_fraction=0) == struct_type("n bigint")
 

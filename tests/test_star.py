@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from nestlake.sbom import dependencies, stage, star, upkeep
 from nestlake.sbom.jobs import StageJob
@@ -142,6 +143,22 @@ def test_a_stopped_load_is_finished_with_the_ids_it_had_given(spark, catalog, jo
     assert finished[FACT_TABLE].total() == 5 and contents(catalog) == finished
 
 
+def test_a_load_whose_tasks_fail_halfway_gives_the_same_ids_and_facts(spark, catalog, as_if_large):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planted failure")
+
+    names = [f"lib-{i:03}" for i in range(200)]
+    documents = exports(spark, *[(month, sbom("o/app", *[f"m:{name}" for name in names])) for month in (1, 2, 3)])
+    usages = flat_usages(documents)
+
+    star.load_star(catalog, usages.mapInArrow(failing_once, usages.schema), "20250701")
+
+    assert bag(catalog.read(LIBRARY.table)) == bag(enumerate(names, 1))
+    assert bag(catalog.read(FACT_TABLE).select("biblioteca_id")) == {(i,): 3 for i in range(1, 201)}
+
+
 def test_a_stopped_compaction_loses_nothing(spark, catalog):
     rows = [(1, 1, 1, None, "20240101"), (1, 1, 1, "", "20240101"), (None, None, None, None, "20240108")]
     catalog.append(FACT_TABLE, frame(spark, FACTS, rows * 3), LOAD_DAY)

@@ -12,10 +12,11 @@ from nestlake.plans.common_sql import STAGED_USAGES
 from nestlake.plans.streams import stream_library_load
 from nestlake.sbom.stage import DOCUMENT_SCHEMA
 from nestlake.sbom.star import LIBRARY
+from nestlake.sources.files import stream_files
 from nestlake.streaming import calls as call_streams
 from nestlake.streaming import sbom as sbom_streams
 from nestlake.streaming.sinks import BATCH_ID
-from tests.helpers import bag, frame, sbom
+from tests.helpers import bag, frame, sbom, write_folder
 
 EARLY, LATE = datetime(2025, 1, 1, 10), datetime(2025, 6, 1, 10)
 FILES = "file_path string, landed_at timestamp_ntz, file_text string"
@@ -49,6 +50,21 @@ def test_libraries_get_one_id_each(catalog, run):
     assert bag(catalog.read(LIBRARY.table)) == bag([(1, None), (2, "z"), (3, "a")])
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, catalog, tmp_path):
+    inbox = write_folder(tmp_path / "inbox", {"first.json": sbom("o/a", "m:z")})
+    write_folder(tmp_path / "later", {"second.json": sbom("o/b", "m:a", "m:z")})
+    query = sbom_streams.load_libraries(catalog, stream_files(spark, inbox), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "later").rename(tmp_path / "inbox" / "later")
+        # The first call may be answered by a poll that began before the files landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(catalog.read(LIBRARY.table)) == bag([(1, "z"), (2, "a")])
+
+
 def test_streamed_files_add_exactly_the_unseen_libraries_under_consecutive_ids(spark, snapshot, sql):
     unseen = sql.sql(f"""
         SELECT nullif(nome_biblioteca, '') FROM {STAGED_USAGES}
