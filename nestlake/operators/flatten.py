@@ -74,7 +74,7 @@ def flatten(frame: DataFrame, separator: str = "_", max_depth: int = 50) -> Data
         values = []
         for position, member in enumerate(members):
             frame, data_type = _unrolled(frame, f"_{position}", member.data_type)
-            values.append(_Value(member.path, data_type, member.column))
+            values.append(replace(member, data_type=data_type))
     return _named(frame, values, separator)
 
 
