@@ -24,9 +24,30 @@ def flat_map(array: Column | str, inner: Callable[[Column], Column]) -> Column:
     return F.flatten(F.array_compact(F.transform(array, inner)))
 
 
+def bound(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` written and computed once however often ``use`` looks at it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(array: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by an associative ``combine`` that keeps their type.
+
+    Appending to an array copies it, so a fold would take quadratic time. Doubling the stride takes n log n.
+    """
+
+    def widened(values: Column, stride: Column) -> Column:
+        return F.transform(values, lambda own, i: F.when(i < stride, own).otherwise(combine(values[i - stride], own)))
+
+    def scanned(values: Column) -> Column:
+        strides = F.filter(constant_array([1 << power for power in range(31)], "int"), lambda s: s < F.size(values))
+        return F.when(F.size(values) < 2, values).otherwise(F.aggregate(strides, values, widened))
+
+    return bound(array, scanned)
+
+
 def with_sorted(array: Column | str, use: Callable[[Column], Column]) -> Column:
     """``use(sorted array)``, sorting once per row however often a lambda inside ``use`` looks at it."""
-    return F.transform(F.array(F.sort_array(array)), use)[0]
+    return bound(F.sort_array(array), use)
 
 
 def sorted_distinct(array: Column | str) -> Column:
