@@ -32,8 +32,6 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
-_TASKS_PER_CORE = 3
-
 
 def build_session(
     name: str, local_cores: int | str | None = None, settings: Mapping[str, str] | None = None
@@ -46,9 +44,8 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy, for steps whose work Spark can't tell from the size of their input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(shuffle_partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    """The session's shuffle partitions. Naming them keeps Spark from merging small inputs that hold much work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
