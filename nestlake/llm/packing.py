@@ -15,29 +15,33 @@ from pyspark.sql import functions as F
 from nestlake.llm.texts import cut_bytes, portions, text_bytes, valid_text
 from nestlake.llm.tokenizing import ID_TYPE, Encoded, batch_encoder
 
-# The sum of some sizes and their places in the list of all sizes.
-Subset = tuple[int, list[int]]
+# A stretch of one of the sizes to pack: its length, the place of that size in their list, and where in it it starts.
+Part = tuple[int, int, int]
+# Parts after the sum of their lengths.
+Subset = tuple[int, list[Part]]
 
 POOL_DOCUMENTS = 1024
 
-# A window that lacks at most this share of its capacity is kept as it is while the others are balanced again.
-_SLACK = 1 / 128
-# One more attempt with the same count is worth it while this share of the windows comes out that full.
-_PROGRESS = 1 / 16
 _PORTION_BYTES = 16 << 20
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, pool_documents: int = POOL_DOCUMENTS
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int = 2048,
+    trim: bool = True,
+    pool_documents: int = POOL_DOCUMENTS,
 ) -> DataFrame:
     """Encode the documents, end each with ``end_id``, and place all ids in sequences of at most ``capacity``.
 
     The result has one row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``token_ids``
-    (little-endian 32-bit integers), ``sequence_id`` and ``offset`` in the sequence. Only a document that is longer
-    than a sequence is cut, at multiples of ``capacity``. A null or empty text is just its end id, rows with null or
-    repeated ids are packed like any other, and an empty table gives no pieces. Sequence ids have gaps.
+    (little-endian 32-bit integers), ``sequence_id`` and ``offset`` in the sequence. Documents are cut at multiples
+    of ``capacity``. With ``trim`` a few are cut once more, which saves most of the padding. A null or empty text is
+    just its end id, rows with null or repeated ids are packed like any other, and an empty table gives no pieces.
+    Sequence ids have gaps.
 
     Pieces are dealt by hash into one pool per ``pool_documents`` documents and each pool is packed on its own. So very
     long texts and groups of copies spread over all tasks, and the result doesn't depend on how the input is split.
@@ -53,7 +57,7 @@ def pack_documents(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = 0
         for pool, pieces in _pool_loads(portions(batches, "token_ids", _PORTION_BYTES), 4 * pool_documents):
-            windows = fill_windows(pieces["length"].to_numpy().tolist(), capacity)
+            windows = fill_windows(pieces["length"].to_numpy().tolist(), capacity, trim)
             next_id = max(next_id, pool << 32)
             yield _placed(pieces, windows, next_id)
             next_id += len(windows)
@@ -78,37 +82,39 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("token_ids"))
 
 
-def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Group the places of positive ``sizes``, none above ``capacity``, into few windows that stay within it.
+def fill_windows(sizes: Sequence[int], capacity: int, trim: bool = True) -> list[list[Part]]:
+    """Place positive ``sizes``, none above ``capacity``, in few windows that stay within it.
 
-    The sizes are balanced over the fewest windows that could hold them. If some window exceeds the capacity, those
-    that came out just full are kept and the rest is balanced again, over more windows once that stops paying.
+    The sizes are balanced over the fewest windows that could hold them, and over more whenever one exceeds the
+    capacity. A few large sizes can't be balanced closely, so with ``trim`` what sticks out is first cut off and
+    balanced in as well.
     """
-    windows = [[place] for place, size in enumerate(sizes) if size == capacity]
-    pending, spare = [place for place, size in enumerate(sizes) if size != capacity], 0
-    while pending:
-        left = [sizes[place] for place in pending]
-        fewest = max(ceil(sum(left) / capacity), sum(2 * size > capacity for size in left))
-        balanced = [(load, [pending[i] for i in members]) for load, members in difference(left, fewest + spare)]
+    parts = [(size, place, 0) for place, size in enumerate(sizes) if size < capacity]
+    ways = ceil(sum(size for size, _, _ in parts) / capacity)
+    while True:
+        balanced = difference([[(part[0], [part])] for part in parts], ways)
+        if trim:
+            balanced = difference(_trimmed(balanced, capacity), ways)
         excess = sum(load - capacity for load, _ in balanced if load > capacity)
-        least = capacity * (1 - _SLACK) if excess else 0
-        kept = [members for load, members in balanced if least <= load <= capacity]
-        pending = [place for load, members in balanced if not least <= load <= capacity for place in members]
-        windows += kept
-        if len(kept) < _PROGRESS * len(balanced):
-            spare += ceil(excess / capacity)
-    return windows
+        if not excess:
+            full = [[(size, place, 0)] for place, size in enumerate(sizes) if size == capacity]
+            return full + [members for _, members in balanced]
+        ways += ceil(excess / capacity)
 
 
-def difference(sizes: Sequence[int], ways: int) -> list[Subset]:
-    """Split ``sizes`` into at most ``ways`` subsets of near-equal sums, by the largest differencing method.
+def difference(partitions: Iterable[list[Subset]], ways: int) -> list[Subset]:
+    """Merge partial partitions into one of at most ``ways`` near-equal subsets, by the largest differencing method.
 
-    Every size starts as a partition of its own. The two partitions whose sums lie furthest apart are merged, the
-    heaviest subset of one with the lightest of the other and so on, until one is left. A partition is a heap of its
-    non-empty subsets, so a merge costs no more than its smaller side.
+    The two partitions whose sums lie furthest apart are merged, the heaviest subset of one with the lightest of the
+    other and so on, until one is left. A partition is a heap of its non-empty subsets, so a merge costs no more than
+    its smaller side.
     """
-    queue = [(-size, place, size, [(size, [place])]) for place, size in enumerate(sizes)]
-    heapq.heapify(queue)
+
+    def entry(subsets: list[Subset], heaviest: int, tie: int) -> tuple:
+        lightest = subsets[0][0] if len(subsets) == ways else 0
+        return lightest - heaviest, tie, heaviest, subsets
+
+    queue = sorted(entry(sorted(subsets), max(subsets)[0], tie) for tie, subsets in enumerate(partitions) if subsets)
     while len(queue) > 1:
         (_, tie, heaviest, large), (_, _, other_heaviest, small) = heapq.heappop(queue), heapq.heappop(queue)
         if len(large) < len(small):
@@ -122,11 +128,22 @@ def difference(sizes: Sequence[int], ways: int) -> list[Subset]:
                 load, members = load + more, others
             heapq.heappush(large, (load, members))
             heaviest = max(heaviest, other_heaviest, load)
-        lightest = large[0][0] if len(large) == ways else 0
-        heapq.heappush(queue, (lightest - heaviest, tie, heaviest, large))
+        heapq.heappush(queue, entry(large, heaviest, tie))
     return queue[0][-1] if queue else []
 
 
+def _trimmed(subsets: Iterable[Subset], capacity: int) -> Iterator[list[Subset]]:
+    """Cut each subset's excess off its longest part. Every cut end is a partition, and so is all that is left."""
+    left = []
+    for load, members in subsets:
+        *shorter, (length, place, start) = sorted(members)
+        if 0 < (excess := load - capacity) < length:
+            yield [(excess, [(excess, place, start + length - excess)])]
+            load, members = capacity, [*shorter, (length - excess, place, start)]
+        left.append((load, members))
+    yield left
+
+
 def _pieces(encoded: Encoded, capacity: int) -> pa.RecordBatch:
     batch, ids, bounds = encoded
     doc_tokens = np.diff(bounds)
@@ -162,16 +179,22 @@ def _pool_loads(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[
         yield current, pa.concat_batches(held)
 
 
-def _placed(pieces: pa.RecordBatch, windows: Sequence[Sequence[int]], first_id: int) -> pa.RecordBatch:
-    """The pieces window by window, with their ids widened to 32 bits."""
-    ordered = pieces.take(np.concatenate(windows))
-    sizes = np.array([len(window) for window in windows])
-    bounds = np.cumsum(np.append(0, ordered["length"].to_numpy()))
-    narrow, _ = text_bytes(ordered["token_ids"])
-    ids = narrow.view(f"<u{len(narrow) // bounds[-1]}").astype(ID_TYPE)
-    return (
-        ordered.drop_columns("token_ids")
-        .append_column("token_ids", cut_bytes(ids, bounds))
-        .append_column("sequence_id", pa.array(np.repeat(first_id + np.arange(len(windows)), sizes)))
-        .append_column("offset", pa.array(bounds[:-1] - np.repeat(bounds[np.cumsum(sizes) - sizes], sizes)))
+def _placed(pieces: pa.RecordBatch, windows: Sequence[Sequence[Part]], first_id: int) -> pa.RecordBatch:
+    """The parts of the pieces window by window, with their ids widened to 32 bits."""
+    lengths, places, starts = np.array([part for window in windows for part in window]).T
+    narrow, byte_bounds = text_bytes(pieces["token_ids"])
+    id_bytes = byte_bounds[1] // pieces["length"][0].as_py()
+    held, firsts = narrow.view(f"<u{id_bytes}"), byte_bounds[places] // id_bytes + starts
+    ids = np.concatenate([held[first : first + length] for first, length in zip(firsts, lengths)], dtype=ID_TYPE)
+    counts, bounds = np.array([len(window) for window in windows]), np.cumsum(np.append(0, lengths))
+    return pa.record_batch(
+        {
+            "doc_id": pieces["doc_id"].take(places),
+            "start": pieces["start"].to_numpy()[places] + starts,
+            "length": lengths,
+            "doc_tokens": pieces["doc_tokens"].take(places),
+            "token_ids": cut_bytes(ids, bounds),
+            "sequence_id": np.repeat(first_id + np.arange(len(windows)), counts),
+            "offset": bounds[:-1] - np.repeat(bounds[np.cumsum(counts) - counts], counts),
+        }
     )
