@@ -36,7 +36,9 @@ IDENTIFIER_WORDS = """
     timeout type update upload url user util validate value version view web window with work write zone
 """.split()
 
-_SMOOTHING = 100
+# The classes weigh as much as so many counted pairs, and keep this share however many are counted, since the samples
+# can't cover every language.
+_CLASS_PAIRS, _CLASS_SHARE = 100, 0.1
 _PHRASES_PER_DOCUMENT = 40
 _PHRASE = r"(?<![\pL\pN])[a-z]{1,24}(?: [a-z]{1,24}){2}(?![\pL\pN])"
 _CODES = 128
@@ -136,5 +138,6 @@ def _chain(counts: Mapping[str, int]) -> dict[str, float]:
         seen_in_class = sum(by_class[class_of[first], members] for members in CLASSES)
         for second in ALPHABET:
             prior = by_class[class_of[first], class_of[second]] / seen_in_class / len(class_of[second])
-            chain[first + second] = (counts.get(first + second, 0) + _SMOOTHING * prior) / (seen + _SMOOTHING)
+            counted = (counts.get(first + second, 0) + _CLASS_PAIRS * prior) / (seen + _CLASS_PAIRS)
+            chain[first + second] = (1 - _CLASS_SHARE) * counted + _CLASS_SHARE * prior
     return chain
