@@ -138,7 +138,7 @@ def _fingerprints(docs: DataFrame, method: SimHash) -> DataFrame:
 
 
 def _members(fingerprints: DataFrame, method: SimHash) -> DataFrame:
-    """Each distinct ``fingerprint`` with its smallest ``key`` and its ``component``. Copies collapse before the search."""
+    """Each distinct ``fingerprint`` with its smallest ``key`` and its ``component``. Copies are searched once."""
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("key").alias("key")))
     links = materialize(near_links(distinct, method))
     components = connected_components(distinct.select(F.col("fingerprint").alias("node")), links)
@@ -153,7 +153,9 @@ def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
     for batch in batches:
         links = [np.empty((2, 0), np.int64)]
         for ones, others in zip(batch["ones"], batch["others"]):
-            links.append(_spanning_links(ones.values.to_numpy(), others.values.to_numpy(), max_distance))
+            # Rooted in the larger tile, the forests of all the pairs that it is in share most of their edges.
+            small, large = sorted([ones.values.to_numpy(), others.values.to_numpy()], key=len)
+            links.append(_spanning_links(large, small, max_distance))
         sources, targets = np.sort(np.concatenate(links, axis=1), axis=0)
         yield pa.record_batch({"source": sources, "target": targets}).filter(pa.array(sources != targets))
 
