@@ -49,7 +49,7 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per document with its counts, ``base_failed``, ``kept``, the ``reason`` if not, and its compression ratio.
+    """One row per document: its counts, ``base_failed``, ``kept``, the ``reason`` if not, and ``compression_ratio``.
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
