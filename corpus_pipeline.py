@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the snapshot's documents. Each result is written to the shared folder as Parquet and reread."""
+    """Apply the stages to the snapshot's documents, passing each result on as Parquet in the shared folder."""
     docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
