@@ -1,8 +1,8 @@
 """Walking JSON text of unknown shape and depth.
 
 Spark has no recursive expression, so one document at a time is walked in Python, on Arrow batches. Each function
-returns an array per row; all grouping and merging is left to Spark. JSON whose shape is known never comes
-here: :mod:`nestlake.operators.json_read` reads it in the JVM.
+returns an array per row; all grouping and merging is left to Spark. JSON whose shape is known is read by
+:mod:`nestlake.operators.json_read`.
 
 A path is ``$``, then ``.key`` per object step and ``[]`` per array step. In keys, a backslash precedes each dot,
 ``[`` and backslash, so a dotted key can't be mistaken for nesting.
@@ -10,7 +10,6 @@ A path is ``$``, then ``.key`` per object step and ``[]`` per array step. In key
 
 from __future__ import annotations
 
-import json
 import re
 import sys
 from collections.abc import Callable, Sequence
@@ -22,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nestlake.functions.json_parse import lift_limits, parse
 from nestlake.functions.times import TIMESTAMP_SHAPE
 
 # The code travels with the tasks, so executors don't need the package installed.
@@ -40,7 +40,6 @@ _NAME_OF_CLASS = {dict: "struct", list: "array", bool: "boolean", int: "long", f
 _TYPE_NUMBERS = {name: number for number, name in enumerate(TYPE_NAMES)}
 _TIMESTAMP = re.compile(TIMESTAMP_SHAPE)
 _OPENS_CONTAINER = re.compile(r"[ \t\r\n]*[{\[]")
-_RECURSION_LIMIT = 50_000
 
 
 class _Path(dict):
@@ -155,32 +154,28 @@ def type_name(value: Any) -> str:
     return _NAME_OF_CLASS[type(value)]
 
 
-def parse(text: str) -> Any:
-    """Parse text in the strict JSON grammar, or raise ``ValueError``."""
-    return json.loads(text, parse_constant=_reject_constant)
-
-
-def opened(value: Any) -> Any:
+def opened(value: Any, parse_float: Callable[[str], Any] | None = None) -> Any:
     """The JSON object or array that a string holds, or else the value itself."""
     if isinstance(value, str) and _OPENS_CONTAINER.match(value):
         try:
-            return parse(value)
-        except (ValueError, RecursionError):
+            return parse(value, parse_float)
+        except ValueError:
             pass
     return value
 
 
-def map_documents(texts: pa.Array, mapper: Callable[[Any], Any]) -> list:
-    """``mapper(document)`` for each text of a batch, and ``None`` for a text that isn't valid JSON."""
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
-    results = []
-    for text in texts:
+def map_documents(
+    texts: pa.Array, mapper: Callable[[Any], Any], parse_float: Callable[[str], Any] | None = None
+) -> list:
+    """``mapper(document)`` for each text of a batch, and ``None`` for a text that is null or isn't valid JSON."""
+    lift_limits()
+    results = [None] * len(texts)
+    for place in np.flatnonzero(texts.is_valid()):
         try:
-            document = parse(text.as_py() or "")
-        except (ValueError, RecursionError):
-            results.append(None)
-        else:
-            results.append(mapper(document))
+            document = parse(texts[place].as_py(), parse_float)
+        except ValueError:
+            continue
+        results[place] = mapper(document)
     return results
 
 
@@ -197,7 +192,3 @@ def _lists(sizes: list[int | None], **fields: pa.Array) -> pa.Array:
     offsets = np.cumsum([0, *[size or 0 for size in sizes]], dtype=np.int32)
     entries = pa.StructArray.from_arrays(fields.values(), list(fields))
     return pa.ListArray.from_arrays(offsets, entries, mask=pa.array([size is None for size in sizes], pa.bool_()))
-
-
-def _reject_constant(word: str) -> None:
-    raise ValueError(f"{word} is not a JSON value")

@@ -1,7 +1,7 @@
 """Shapes: JSON schemas in plain Python form, on their way to a Spark type or to text.
 
-A shape is a type name, a list of one shape (an array) or a dict of shapes (a struct). It describes a schema, so
-its size doesn't depend on how many rows have that schema.
+A shape is a type name, a list of one shape (an array), a dict of shapes (a struct) or a tuple of one shape (a string
+beside the JSON that it holds). It describes a schema, so its size doesn't depend on how many rows have that schema.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from nestlake.functions.json_walk import (
     ELEMENT_STEP,
+    EMBEDDED_STEP,
     ESCAPED_CHARACTER,
     PATH_STEP,
     ROOT,
@@ -27,11 +28,12 @@ from nestlake.functions.json_walk import (
     text_array,
     type_name,
 )
+from nestlake.functions.types import opened_text
 
 # The code travels with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Shape = str | list | dict
+Shape = str | list | dict | tuple
 
 _SCALAR_TYPES = {
     "boolean": T.BooleanType(),
@@ -56,7 +58,8 @@ def shape_of_value(value: Any, open_embedded: bool = False) -> Shape:
 def shape_of_paths(types: Mapping[str, str]) -> Shape:
     """Assemble a record's shape from the merged type of each path, with keys in code point order.
 
-    Paths below a scalar are ignored. A struct without fields is left out, and so is an array of such structs.
+    Paths below a scalar are ignored, but for those into the JSON that a string holds. A struct without fields is left
+    out, and so is an array of such structs.
     """
     below: dict[str, dict] = {}
     for path in sorted(types, key=len, reverse=True):
@@ -66,6 +69,8 @@ def shape_of_paths(types: Mapping[str, str]) -> Shape:
         elif shape == "array":
             element = children.get(ELEMENT_STEP, "string")
             shape = element and [element]
+        elif content := children.get(EMBEDDED_STEP):
+            shape = (content,)
         last_step = re.findall(PATH_STEP, path)[-1]
         below.setdefault(path.removesuffix(last_step), {})[last_step] = shape
     return _fields(below.get(ROOT, {}))
@@ -82,6 +87,8 @@ def spark_type(shape: Shape) -> T.DataType:
     """The Spark type of a shape. Everything in it is nullable."""
     if isinstance(shape, dict):
         return T.StructType([T.StructField(key, spark_type(member)) for key, member in shape.items()])
+    if isinstance(shape, tuple):
+        return opened_text(spark_type(shape[0]))
     return T.ArrayType(spark_type(shape[0])) if isinstance(shape, list) else _SCALAR_TYPES[shape]
 
 

@@ -39,6 +39,11 @@ def instant(text: str, fraction_digits: int | None = None) -> Column:
     return F.expr(instant_sql(text, fraction_digits))
 
 
+def utc_wall_time_sql(moment: str) -> str:
+    """SQL for what a clock in UTC shows at an instant, as a timestamp without time zone."""
+    return f"timestampadd(MICROSECOND, unix_micros({moment}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def utc_date(moment: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

@@ -2,9 +2,52 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable
 
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark import cloudpickle
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+# The code travels with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OPENED = {"comment": "the JSON that the text holds"}
+
+# Planning an expression for every field takes time that grows much faster than a type, from about these sizes on.
+_COMPACT_LEVELS, _COMPACT_FIELDS = 24, 400
+
+
+def opened_text(content: DataType) -> StructType:
+    """The type of a string that may hold JSON: its ``text`` as it is, and the typed ``json`` in it."""
+    return StructType([StructField("text", StringType()), StructField("json", content, metadata=_OPENED)])
+
+
+def is_opened_text(data_type: DataType) -> bool:
+    """Whether the type was made by :func:`opened_text`."""
+    is_pair = isinstance(data_type, StructType) and data_type.names == ["text", "json"]
+    return is_pair and data_type["json"].metadata == _OPENED
+
+
+def inner_types(data_type: DataType) -> list[list[DataType]]:
+    """The type and all types inside it, level by level."""
+
+    def members(outer: DataType) -> list[DataType]:
+        if isinstance(outer, StructType):
+            return [field.dataType for field in outer]
+        if isinstance(outer, MapType):
+            return [outer.valueType]
+        return [outer.elementType] if isinstance(outer, ArrayType) else []
+
+    levels = [[data_type]]
+    while below := [member for outer in levels[-1] for member in members(outer)]:
+        levels.append(below)
+    return levels
+
+
+def is_compact(data_type: DataType) -> bool:
+    """Whether a type is small enough to be handled field by field. This decides plans only, never results."""
+    levels = inner_types(data_type)
+    return len(levels) <= _COMPACT_LEVELS and sum(map(len, levels)) <= _COMPACT_FIELDS
 
 
 def renamed(data_type: DataType, rename: Callable[[list[str]], list[str]]) -> DataType:

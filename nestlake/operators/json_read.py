@@ -1,37 +1,36 @@
-"""Reading a column of JSON text under a known type, in the JVM.
+"""Reading a column of JSON text under a known type.
 
 ``from_json`` gives up a whole array when one element doesn't fit, and accepts text after the value. Reading
 through ``VARIANT`` instead lets every value fit or fail on its own: one that is absent, null or of another JSON
 type becomes null and leaves its neighbours alone. Keys are case-sensitive, and undeclared ones are dropped.
+
+Spark's parser also rejects valid JSON that is very deep or has a very long key, string or number. So each text that it
+rejects gets a second, exact parse in Python. A declared value that Spark can't hold even then raises an error.
 """
 
 from __future__ import annotations
 
-from enum import Enum
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestlake.functions.times import instant_sql
-from nestlake.functions.types import positional, struct_type
+from nestlake.functions.json_conform import Fit, conformed_json, written_keys
+from nestlake.functions.times import instant_sql, utc_wall_time_sql
+from nestlake.functions.types import inner_types, is_compact, is_opened_text, positional, renamed, struct_type
 
 # Spark's parser stops after the first value. So the text is parsed as the array [<text>, <end mark>]: it is one
 # whole JSON value exactly if the mark comes out second. The mark is random, so that no text can imitate it.
 _END_MARK = uuid4().hex
 _VALUE, _AFTER_VALUE = "$[0]", "$[1]"
 
+_TIMES = (T.TimestampType, T.TimestampNTZType)
 _WHOLE_NUMBER = "= 'BIGINT'"
 _ANY_NUMBER = "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'"
 
-
-class Fit(Enum):
-    """What a value must be like to fit its field."""
-
-    LENIENT = "a string field takes any value, as its JSON text"
-    EXACT = "a string field takes only JSON strings"
-    WHOLE_ARRAYS = "like EXACT, and an array of plain scalars fits only if all its elements do"
+_WITHOUT_LIMITS = {"mode": "FAILFAST", **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), 2**31 - 1)}
 
 
 def starts_object(text: Column | str) -> Column:
@@ -46,7 +45,9 @@ def starts_array(text: Column | str) -> Column:
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is one value in the strict JSON grammar, with nothing but white space around it."""
-    return _is_whole(_enclosed(text))
+    # Python is handed a stand-in for every text that the JVM accepts.
+    doubtful = F.coalesce(F.when(_is_whole(_enclosed(text)), "0"), text)
+    return conformed_json(doubtful, T.ArrayType(T.StructType()), Fit.EXACT).isNotNull()
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -59,9 +60,7 @@ def with_json_object(
 ) -> DataFrame:
     """Add the struct column ``into``: the text read under ``schema``, or null if it isn't a valid JSON object."""
     schema = struct_type(schema)
-    frame = _with_once(frame, into, _enclosed(text))
-    raw = F.when(_is_whole(F.col(into)), F.try_variant_get(into, _VALUE, _raw_type(schema, fit).json()))
-    return _with_typed(frame, into, raw, schema, fit)
+    return _with_value(frame, text, schema, into, fit, lambda raw_type: _cast(into, raw_type))
 
 
 def with_json_records(
@@ -71,25 +70,48 @@ def with_json_records(
 
     Other valid JSON gives an empty array, and text that isn't valid JSON gives null.
     """
-    schema = struct_type(schema)
-    raw_type = _raw_type(schema, fit)
-    frame = _with_once(frame, into, _enclosed(text))
-    several = F.try_variant_get(into, _VALUE, T.ArrayType(raw_type).json())
-    single = F.array(F.try_variant_get(into, _VALUE, raw_type.json()))
-    raw = F.when(_is_whole(F.col(into)), F.array_compact(F.coalesce(several, single)))
-    return _with_typed(frame, into, raw, T.ArrayType(schema), fit)
+
+    def records(raw_type: T.ArrayType) -> Column:
+        return F.array_compact(F.coalesce(_cast(into, raw_type), F.array(_cast(into, raw_type.elementType))))
+
+    return _with_value(frame, text, T.ArrayType(struct_type(schema)), into, fit, records)
 
 
 def split_arrays(frame: DataFrame, text: str) -> DataFrame:
-    """Replace each row whose text is a JSON array by one row per object in it. Other rows pass unparsed."""
-    arrays = F.when(starts_array(text), F.col(text))
-    frame = _with_once(frame, "_objects", _enclosed(arrays))
-    objects = F.when(_is_whole(F.col("_objects")), F.try_variant_get("_objects", _VALUE, "array<struct<>>"))
+    """Replace each row whose text Spark parses as a JSON array by one row per object in it. Other rows pass whole."""
+    frame = _with_once(frame, "_objects", _enclosed(F.when(starts_array(text), F.col(text))))
+    objects = F.when(_is_whole(F.col("_objects")), _cast("_objects", T.ArrayType(T.StructType())))
     frame = _with_once(frame, "_objects", objects)
     texts = F.filter(F.from_json(text, "array<string>"), lambda _, i: F.get("_objects", i).isNotNull())
-    return frame.withColumn(text, F.explode(F.when(starts_array(text), texts).otherwise(F.array(text)))).drop(
-        "_objects"
-    )
+    split = F.when(F.col("_objects").isNotNull(), texts).otherwise(F.array(text))
+    return frame.withColumn(text, F.explode(split)).drop("_objects")
+
+
+def _with_value(
+    frame: DataFrame,
+    text: Column | str,
+    data_type: T.DataType,
+    into: str,
+    fit: Fit,
+    from_variant: Callable[[T.DataType], Column],
+) -> DataFrame:
+    """Add the typed value of a text. ``from_variant`` takes it from the parsed column ``into`` as a given raw type."""
+
+    def typed(conformed: Column) -> Column:
+        return F.from_json(conformed, renamed(data_type, written_keys), _WITHOUT_LIMITS).cast(data_type)
+
+    text = F.col(text) if isinstance(text, str) else text
+    if not is_compact(data_type) or any(is_opened_text(inner) for level in inner_types(data_type) for inner in level):
+        return _with_once(frame, into, typed(conformed_json(text, data_type, fit)))
+    accepted = _is_whole(F.col(into))
+    frame = _with_once(frame, into, _enclosed(text)).withColumn("_rejected", F.when(~accepted, text))
+    frame = _with_typed(frame, into, F.when(accepted, from_variant(_raw_type(data_type, fit))), data_type, fit)
+    second_reading = typed(conformed_json(F.col("_rejected"), data_type, fit))
+    return _with_once(frame, into, F.coalesce(into, second_reading)).drop("_rejected")
+
+
+def _cast(enclosed: str, raw_type: T.DataType) -> Column:
+    return F.try_variant_get(enclosed, _VALUE, raw_type.json())
 
 
 def _enclosed(text: Column | str) -> Column:
@@ -122,7 +144,7 @@ def _raw_type(data_type: T.DataType, fit: Fit) -> T.DataType:
         return T.ArrayType(_raw_type(data_type.elementType, fit))
     if isinstance(data_type, T.MapType):
         return T.MapType(T.StringType(), _raw_type(data_type.valueType, fit))
-    takes_text = isinstance(data_type, T.TimestampType) or (fit is Fit.LENIENT and data_type == T.StringType())
+    takes_text = isinstance(data_type, _TIMES) or (fit is Fit.LENIENT and data_type == T.StringType())
     return T.StringType() if takes_text else T.VariantType()
 
 
@@ -145,6 +167,8 @@ def _conversion(raw: str, data_type: T.DataType, fit: Fit, depth: int) -> str:
         return f"transform_values({raw}, (_key{depth}, {item}) -> {value})"
     if isinstance(data_type, T.TimestampType):
         return instant_sql(raw)
+    if isinstance(data_type, T.TimestampNTZType):
+        return utc_wall_time_sql(instant_sql(raw))
     fits = f"schema_of_variant({raw}) {_fitting_variants(data_type)}"
     return f"CASE WHEN {fits} THEN try_cast({raw} AS {data_type.simpleString()}) END"
 

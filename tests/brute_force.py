@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import datetime, timezone
 from itertools import product
 
 TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d", re.ASCII)
@@ -28,6 +29,16 @@ def type_of(value):
     return {dict: "struct", list: "array", bool: "boolean", int: "long", float: "double"}.get(type(value), "string")
 
 
+def instant_of(value):
+    """The instant that a JSON value names, taking UTC unless it says otherwise; ``None`` if it names none."""
+    pattern = TIMESTAMP.pattern + r"(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?"
+    try:
+        moment = datetime.fromisoformat(re.fullmatch(pattern, value, re.ASCII)[0])
+    except (TypeError, ValueError):
+        return None
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def own_type_text(value):
     """One value's type, with arrays typed by their first element and JSON in strings opened."""
     if isinstance(value, str) and isinstance(parsed(value), (dict, list)):

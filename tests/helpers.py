@@ -7,6 +7,15 @@ from datetime import datetime, timezone
 
 from nestlake.sources.literals import literal_rows
 
+# Valid members of a JSON object that are beyond the limits of Spark's parser, and for the deepest of Python's too.
+EXTREME_MEMBERS = {
+    "nesting": '"extra": ' + "[" * 1000 + "]" * 1000,
+    "deep nesting": '"extra": ' + '{"a": [' * 30_000 + "]}" * 30_000,
+    "key": f'"{"k" * 50_001}": 1',
+    "fraction": '"extra": 0.' + "5" * 1100,
+    "string": f'"extra": "{"s" * 20_000_001}"',
+}
+
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples, or from bare values if it has one column."""
@@ -34,6 +43,11 @@ def sbom(name, *packages, version="1.0", license_text="Opal-1.0"):
     return {"name": name, "packages": [{"name": name}, *entries]}
 
 
+def with_extra(document, member):
+    """A JSON object as text, with one more member that is given as text."""
+    return f"{json.dumps(document)[:-1]}, {member}}}"
+
+
 def bag(rows):
     """The rows of a DataFrame, or a list of tuples, as a multiset."""
     return Counter(_plain(tuple(row)) for row in (rows.collect() if hasattr(rows, "collect") else rows))

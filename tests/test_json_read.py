@@ -1,12 +1,20 @@
 """Reading JSON under a known schema. The broken texts are made up for the tests."""
 
+import json
+import random
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nestlake.calls.log import UNREADABLE_TABLE, read_conversations
+from nestlake.functions import json_parse
 from nestlake.functions.json_walk import json_paths
+from nestlake.operators import json_read
 from nestlake.operators.json_read import Fit, is_json, split_arrays, with_json_object, with_json_records
 from tests.brute_force import INVALID, parsed
-from tests.helpers import bag, executed_plan, log_of
+from tests.helpers import EXTREME_MEMBERS, bag, log_of, with_extra
 
 TEXTS = [
     *["{}", " [1] ", "null", '"text"', "-1.5e3", '{"a": {"b": [null]}}', "\t\r\n true"],
@@ -54,13 +62,68 @@ def test_records_are_top_level_objects_or_those_in_a_top_level_array(spark):
     lines = log_of(spark, {"n": 1}, [{"n": 2}, 5, None, [{"n": 9}], {"n": 3}], "7", '{"n": 1')
     result = with_json_records(lines, "line_text", "n int", "records").select("line_id", "records.n")
     assert bag(result) == bag([(0, [1]), (1, [2, 3]), (2, []), (3, None)])
-    assert "Python" not in executed_plan(result)
+
+
+def test_python_is_handed_only_the_texts_that_the_jvm_rejects(spark, monkeypatch):
+    def echo(text, *_):
+        return F.when(text.isNotNull(), F.to_json(F.struct(text.alias("seen"))))
+
+    monkeypatch.setattr(json_read, "conformed_json", echo)
+    records = with_json_object(log_of(spark, {"other": 1}, "7", "{broken"), "line_text", "seen string", "record")
+    assert bag(records.select("record.seen")) == {(None,): 2, ("{broken",): 1}
+
+
+def test_json_beyond_the_limits_of_sparks_parser_is_still_read(spark):
+    texts = [with_extra({"n": 1}, member) for member in EXTREME_MEMBERS.values()]
+    lines = log_of(spark, *texts, *[text[:-1] for text in texts])
+    records = with_json_object(lines, "line_text", "n bigint", "record")
+    assert bag(records.select("record.n", is_json("line_text"))) == {(1, True): len(texts), (None, False): len(texts)}
+
+
+@settings(max_examples=3000, derandomize=True, deadline=None)
+@given(st.lists(st.sampled_from([*"[[]]{},: 1", '"k"', '{"k":', "[]", "{}", "null", "NaN"]), max_size=9).map("".join))
+def test_the_parser_for_deep_documents_knows_the_same_grammar(text):
+    try:
+        value = json_parse._parse_deep(text, json.JSONDecoder(parse_constant=int))
+    except ValueError:
+        value = INVALID
+    assert value == parsed(text)
+
+
+@pytest.mark.parametrize("fit", Fit)
+def test_both_parsers_give_the_same_values(spark, monkeypatch, fit):
+    rng = random.Random(0)
+    times = ["2025-06-03 15:59:44", "2025-06-03T15:59:44.1234567-03:00", "2025-02-30 10:00:00", "1500-01-01 00:00:00Z"]
+    times += ["2025-06-03 24:00:00", "2025-06-03 15:59:44+19:00", "2025-06-03 15:59:44 later", "2025-06-03"]
+    scalars = "null true 7 -0 3000000000 1.50 100.0 -0.0 0.00001 1e2 1E-7 2.5e10 1.0e7".split()
+    scalars += [json.dumps(text) for text in ["7", "é\n\"", "", *times]]
+
+    def value(depth):
+        kind = rng.random() if depth else 1
+        if kind < 0.25:
+            return f"[{', '.join(value(depth - 1) for _ in range(rng.randrange(3)))}]"
+        return members(["z", "n", "s"][: rng.randrange(4)], depth - 1) if kind < 0.5 else rng.choice(scalars)
+
+    def members(keys, depth):
+        return "{" + ", ".join(f'"{key}": {value(depth)}' for key in keys) + "}"
+
+    schema = """s string, b boolean, i int, n bigint, x double, t timestamp_ltz, w timestamp_ntz, a array<bigint>,
+        l array<string>, r array<struct<n double, s string>>, m map<string, string>"""
+    lines = log_of(spark, *[members("sbinxtwalrm", 2) for _ in range(500)], *TEXTS, f"[1, {members('sn', 1)}]")
+
+    def records():
+        typed = with_json_records(lines, "line_text", schema, "records", fit)
+        return bag(typed.select("line_id", F.col("records").cast("string")))
+
+    by_jvm = records()
+    monkeypatch.setattr(json_read, "is_compact", lambda _: False)
+    assert records() == by_jvm
 
 
 def test_arrays_are_split_into_their_objects(spark):
     lines = log_of(spark, [{"n": 1}, '{"n": 2}', 3, {"n": 4}], {"n": 5}, "[broken")
-    texts = [row.line_text for row in split_arrays(lines, "line_text").collect()]
-    assert sorted(parsed(text)["n"] for text in texts) == [1, 4, 5]
+    texts = [row.line_text.replace(" ", "") for row in split_arrays(lines, "line_text").collect()]
+    assert sorted(texts) == ["[broken", '{"n":1}', '{"n":4}', '{"n":5}']
 
 
 def test_an_imposed_schema_sets_unreadable_lines_aside(spark, catalog):
