@@ -58,5 +58,5 @@ def sbom_package_entries(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def metrics_files_flatten(spark: SparkSession, snapshot: str) -> DataFrame:
     """A folder of multi-line JSON exports, read under the schema that Spark infers and flattened completely."""
-    folder = unpack_files(read_table(spark, snapshot, "metrics_files"))
+    folder = unpack_files(read_table(spark, snapshot, "metrics_files"), for_spark_scans=True)
     return flatten(read_json(spark, folder, multi_line=True))

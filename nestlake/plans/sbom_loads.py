@@ -19,15 +19,7 @@ from nestlake.sbom.usages import USAGE_FIELDS, flat_usages
 from nestlake.scratch import checkpoint
 from nestlake.session import side_by_side
 from nestlake.sources.files import read_folder
-from nestlake.sources.snapshot import (
-    archived_path,
-    copied_catalog,
-    empty_catalog,
-    linked_catalog,
-    read_table,
-    spread,
-    unpack_files,
-)
+from nestlake.sources.snapshot import copied_catalog, empty_catalog, linked_catalog, read_table, spread, unpack_files
 
 RUN_MONTH = "202507"
 RUN_DAY = "20250701"
@@ -52,8 +44,7 @@ def sbom_combined_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sbom_file_validation(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each staged file's status and counts. Files that can't be used go to a quarantine."""
-    report = _job("sbom_file_validation", spark, snapshot, tables=[]).validate()
-    return report.withColumn("file_path", archived_path("file_path"))
+    return _job("sbom_file_validation", spark, snapshot, tables=[]).validate()
 
 
 def sbom_repeated_files(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -37,7 +37,7 @@ def parse_documents(files: DataFrame, *carry: Column | str, fields: Sequence[str
 
 
 def read_stage(spark: SparkSession, stage_folder: str, fields: Sequence[str] = DETAILS) -> DataFrame:
-    """The documents of all files in the stage folder and its subfolders, whatever their suffix."""
+    """The documents of all files in the stage folder and its subfolders, whatever their names."""
     return parse_documents(read_folder(spark, stage_folder), fields=fields)
 
 
@@ -81,7 +81,7 @@ def check_files(files: DataFrame) -> DataFrame:
 def validate_stage(catalog: Catalog, stage_folder: str) -> DataFrame:
     """Report on every staged file, empty ones included, and make the unusable ones the quarantine table."""
     unusable = F.col("status") != "ok"
-    checked = check_files(read_folder(catalog.spark, stage_folder, include_empty=True))
+    checked = check_files(read_folder(catalog.spark, stage_folder).drop("landed_at"))
     report = materialize(checked.withColumn("file_text", F.when(unusable, F.col("file_text"))))
     catalog.replace(QUARANTINE_TABLE, report.where(unusable).select("file_path", "status", "file_text"))
     return report.drop("file_text")

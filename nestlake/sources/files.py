@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
+from datetime import timezone
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -12,12 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nestlake.functions.times import utc_wall_time_sql
 from nestlake.operators.relational import union_all
 from nestlake.scratch import checkpoint
-from nestlake.session import overridden
+from nestlake.session import overridden, task_count
 from nestlake.sources import storage
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "file_path string, landed_at timestamp_ntz, is_folder boolean"
+
+# A listing task goes on into the subfolders that it finds until it has opened this many; the rest are dealt out anew.
+_FOLDERS_PER_TASK = 256
+_BATCH_BYTES = 8 << 20
+_HADOOP_CHECKSUM = re.compile(r"\..+\.crc")
 
 # By default Spark reckons 4 MB for opening a file, and so starts a task for every 32 files of a few kilobytes.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
@@ -37,19 +44,32 @@ def read_json(
     reader = spark.read.options(recursiveFileLookup=True, mode="DROPMALFORMED")
     if multi_line and schema is None:
         # Left to itself, Spark infers from multi-line files in one task per 128 MB, however many files that is.
-        schema = reader.json(read_files(spark, paths).select("file_text").rdd.map(itemgetter(0))).schema
+        # Only the JVM's reader infers from a column of texts.
+        texts = read_files(spark, paths).select("file_text")._jdf
+        strings = getattr(texts, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        schema = DataFrame(reader._jreader.json(strings), spark).schema
     return packed(reader.json(_as_list(paths), schema, multiLine=multi_line))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read JSON Lines files as they are, one ``line_text`` per line. Large files are split between tasks."""
-    return spark.read.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True).toDF("line_text")
+def read_lines(spark: SparkSession, paths: str | Sequence[str], *, with_places: bool = False) -> DataFrame:
+    """Read JSON Lines files as they are, one ``line_text`` per line. Large files are split between tasks.
+
+    ``with_places`` adds a ``line_id`` that orders the lines by file name and then by their place in the file.
+    """
+    lines = spark.read.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True)
+    text = F.col("value").alias("line_text")
+    if not with_places:
+        return lines.select(text)
+    name = _percent_decoded(F.col("_metadata.file_path"))
+    place = F.struct(name, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return lines.select(place.alias("line_id"), text)
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read files, folders (with subfolders) or glob patterns whole, as ``file_path`` and ``file_text``.
+    """Read files, folders (with subfolders) or glob patterns whole: ``file_path``, ``landed_at`` and ``file_text``.
 
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are skipped.
+    ``landed_at`` is the modification time in UTC. As everywhere in Spark, empty files and names that start with a dot
+    or an underscore are skipped; :func:`read_folder` reads those too.
     """
     return _decoded(packed(spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)))
 
@@ -62,24 +82,29 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     )
 
 
-def read_folder(
-    spark: SparkSession, folder: str, pattern: str | None = None, *, include_empty: bool = False
-) -> DataFrame:
-    """Read the files under a folder, whatever their suffix, with ``file_path`` relative to it.
+def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """Read every file under a folder, with the columns of :func:`read_files` and ``file_path`` relative to the folder.
 
-    ``pattern`` selects by that relative path. Its ``*`` and ``?`` stay within one folder, and case matters.
+    Empty files and any name count, but for Hadoop's own ``.<name>.crc``. ``pattern`` selects by the relative path: its
+    ``*`` and ``?`` stay within one folder, and case matters. Tasks both list and read, so no machine holds the whole
+    listing, and folders that the pattern rules out are never opened.
     """
-    root = storage.absolute_path(spark, folder)
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    if pattern:
-        # A condition on the file's metadata is applied to the listing, so other files aren't opened.
-        listed_path = percent_decoded(F.col("_metadata.file_path"))
-        files = files.where(_matches(F.substr(listed_path, F.lit(len(root) + 2)), pattern))
-    files = _decoded(packed(files)).withColumn("file_path", F.substr("file_path", F.lit(len(root) + 2)))
-    if not include_empty:
-        return files
-    empty = _empty_files(spark, root).withColumn("file_text", F.lit(""))
-    return files.unionByName(empty.where(_matches(F.col("file_path"), pattern)) if pattern else empty)
+    uri = storage.arrow_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            texts, size = [], 0
+            for count, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with filesystem.open_input_file(f"{root}/{path}") as file:
+                    texts.append(file.read().decode(errors="replace"))
+                size += len(texts[-1])
+                if size >= _BATCH_BYTES or count == batch.num_rows:
+                    yield batch.slice(count - len(texts), len(texts)).append_column("file_text", pa.array(texts))
+                    texts, size = [], 0
+
+    files = _listing(spark, uri, pattern).repartition(task_count(spark), "file_path")
+    return files.mapInArrow(read, "file_path string, landed_at timestamp_ntz, file_text string")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -112,40 +137,52 @@ def packed(scan: DataFrame) -> DataFrame:
         return scan.coalesce(max(scan.rdd.getNumPartitions(), 1))
 
 
-def percent_decoded(text: Column) -> Column:
+def _percent_decoded(text: Column) -> Column:
     """Undo ``%XX`` escapes. In a path, unlike in a web form, a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative paths of the empty files, which no Spark scan reports. Tasks list one level at a time."""
-    uri = storage.arrow_uri(spark, folder)
-    schema = "file_path string, is_folder boolean"
+def _listing(spark: SparkSession, uri: str, pattern: str | None) -> DataFrame:
+    """The relative ``file_path`` and the ``landed_at`` of the files under a folder that match the pattern."""
+    globs = [re.escape(name).replace(r"\*", ".*").replace(r"\?", ".") for name in pattern.split("/")] if pattern else []
+
+    def is_wanted(entry: arrow_fs.FileInfo, depth: int) -> bool:
+        if entry.is_file and _HADOOP_CHECKSUM.fullmatch(entry.base_name):
+            return False
+        is_last = depth == len(globs) - 1
+        return not globs or entry.is_file == is_last and bool(re.fullmatch(globs[depth], entry.base_name, re.DOTALL))
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = arrow_fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for prefix in batch["file_path"].to_pylist():
-                entries = filesystem.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}"))
-                found = [e for e in entries if e.base_name[0] not in "._" and not (e.is_file and e.size)]
-                paths = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in found]
-                yield pa.record_batch([paths, [not entry.is_file for entry in found]], batch.schema)
-
-    levels = []
-    folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-    while not folders.isEmpty():
-        levels.append(checkpoint(folders.mapInArrow(list_folders, schema)))
-        folders = levels[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return union_all(levels).where("NOT is_folder").select("file_path")
+            folders = batch["file_path"].to_pylist()
+            for prefix in folders:
+                entries, found = filesystem.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}")), []
+                for entry in (entry for entry in entries if is_wanted(entry, prefix.count("/"))):
+                    path = prefix + entry.base_name
+                    if entry.is_file:
+                        landed_at = entry.mtime.astimezone(timezone.utc).replace(tzinfo=None)
+                        found.append({"file_path": path, "landed_at": landed_at, "is_folder": False})
+                    elif len(folders) < _FOLDERS_PER_TASK:
+                        folders.append(f"{path}/")
+                    else:
+                        found.append({"file_path": f"{path}/", "is_folder": True})
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    rounds = []
+    start = ("'' AS file_path", "NULL::timestamp_ntz AS landed_at", "true AS is_folder")
+    folders = spark.range(1, numPartitions=1).selectExpr(*start)
+    while True:
+        rounds.append(checkpoint(folders.mapInArrow(list_folders, _LISTING)))
+        if rounds[-1].where("is_folder").isEmpty():
+            return union_all(rounds).where("NOT is_folder").drop("is_folder")
+        folders = rounds[-1].where("is_folder").repartition(task_count(spark), "file_path")
 
 
 def _decoded(binary_files: DataFrame) -> DataFrame:
+    landed_at = F.expr(utc_wall_time_sql("modificationTime"))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return binary_files.select(F.col("path").alias("file_path"), text.alias("file_text"))
-
-
-def _matches(path: Column, pattern: str) -> Column:
-    return path.rlike(r"\A" + re.escape(pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]") + r"\z")
+    return binary_files.select("path", landed_at, text).toDF("file_path", "landed_at", "file_text")
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions.types import pruned
 from nestlake.scratch import scratch_folder
-from nestlake.session import UNSORTED_WRITES, concurrently, overridden
+from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
-from nestlake.sources.files import percent_decoded, write_files
+from nestlake.sources.files import write_files
 
 # What Spark's file scans would hide or reject in a path, and the escape that stands for it on storage.
 _PATH_ESCAPES = {"%": "%25", ":": "%3A", r"(?<![^/])\.": "%2E", "(?<![^/.])_": "%5F"}
@@ -58,32 +58,45 @@ def linked_catalog(spark: SparkSession, snapshot: str, tables: Iterable[str]) ->
 def copied_catalog(spark: SparkSession, snapshot: str, tables: Mapping[str, str | None]) -> Catalog:
     """A new database with copies of the tables, each given with its partition key or ``None``."""
     catalog = empty_catalog(spark)
-    with overridden(spark, UNSORTED_WRITES):
-        concurrently(spark, lambda name: catalog.append(name, read_table(spark, snapshot, name), tables[name]), tables)
+
+    def copy(table: str) -> None:
+        rows, key = read_table(spark, snapshot, table), tables[table]
+        catalog.append(table, rows.hint("rebalance", key) if key else rows, key)
+
+    concurrently(spark, copy, tables)
     return catalog
 
 
-def unpack_files(archive: DataFrame) -> str:
-    """Restore a table of ``file_path`` and ``file_text`` as a folder of files, and return the folder."""
+def unpack_files(archive: DataFrame, *, for_spark_scans: bool = False) -> str:
+    """Restore a table of ``file_path`` and ``file_text`` as a folder of files, and return the folder.
+
+    With ``for_spark_scans``, names that Spark's own file sources would skip or reject are escaped.
+    """
     folder = scratch_folder(archive.sparkSession, "files")
     path = F.col("file_path")
-    for pattern, escape in _PATH_ESCAPES.items():
+    for pattern, escape in _PATH_ESCAPES.items() if for_spark_scans else ():
         path = F.regexp_replace(path, pattern, escape)
     write_files(spread(archive).withColumn("file_path", path), folder)
     return folder
 
 
-def archived_path(unpacked_path: str) -> Column:
-    """The path that a file restored by :func:`unpack_files` has in its table."""
-    return percent_decoded(F.col(unpacked_path))
+def unpack_lines(log: DataFrame, *order: str) -> str:
+    """Restore a table of ``line_text`` as a folder of JSON Lines files, and return the folder.
 
-
-def unpack_lines(log: DataFrame) -> str:
-    """Restore a table of ``line_text`` as a folder of JSON Lines files, and return the folder."""
+    Read by file name and then from the top, the lines follow the ``order`` columns if any are given.
+    """
     folder = scratch_folder(log.sparkSession, "lines")
-    spread(log.select("line_text")).write.text(folder)
+    (log.orderBy(*order) if order else spread(log)).select("line_text").write.text(folder)
     return folder
 
 
+def through_json_lines(rows: DataFrame) -> DataFrame:
+    """Restore a table as JSON Lines files with one object of all columns per row, and read it from those."""
+    spark, exact_times = rows.sparkSession, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    folder = scratch_folder(spark, "lines")
+    spread(rows).write.options(**exact_times).json(folder)
+    return spark.read.options(mode="FAILFAST", **exact_times).json(folder, rows.schema)
+
+
 def _table_path(snapshot: str, table: str) -> str:
     return f"{str(snapshot).rstrip('/')}/{table}.parquet"

@@ -98,7 +98,6 @@ def test_scans_skip_unused_nested_fields(plans_of, query, unread):
 @pytest.mark.parametrize(
     "query",
     [
-        sbom_loads.sbom_stage_flatten,
         sbom_reports.library_join_modes,
         sbom_reports.lookalike_libraries,
         sbom_reports.similar_repositories,
@@ -113,6 +112,12 @@ def test_plans_stay_in_the_jvm_without_cross_joins_single_tasks_or_forced_broadc
     assert not re.findall("Cartesian|NestedLoop|SinglePartition|BroadcastExchange|EvalPython", plans_of(query))
 
 
+def test_the_stage_is_flattened_without_shuffling_any_text(plans_of):
+    plan = plans_of(sbom_loads.sbom_stage_flatten)
+    assert set(re.findall(r"Exchange (\w+\(\w+)", plan)) == {"hashpartitioning(file_path"}
+    assert not re.findall("Cartesian|NestedLoop|SinglePartition|BroadcastExchange|BatchEvalPython", plan)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(5)).inputFiles())
