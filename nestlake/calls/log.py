@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from nestlake.functions.arrays import flat_map
 from nestlake.functions.times import utc_date
-from nestlake.functions.types import struct_type
+from nestlake.functions.types import pruned, struct_type
 from nestlake.operators.json_read import Fit, is_json, starts_object, with_json_object, with_json_records
 from nestlake.scratch import materialize
 from nestlake.sources.catalog import Catalog
@@ -68,6 +69,19 @@ def metric_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_readings(lines: DataFrame) -> DataFrame:
+    """Add the array ``readings``: the metrics of a line's JSON object that have ``name``, ``value`` and ``emit_date``."""
+    fields = ("name", "value", "emit_date")
+    schema = pruned(struct_type(METRICS_SCHEMA), [f"data.participants.sessions.metrics.{field}" for field in fields])
+    participants = flat_map("readings.data", lambda conversation: conversation.participants)
+    sessions = flat_map(participants, lambda participant: participant.sessions)
+    complete = F.filter(
+        flat_map(sessions, lambda session: session.metrics),
+        lambda metric: metric["name"].isNotNull() & metric.value.isNotNull() & metric.emit_date.isNotNull(),
+    )
+    return with_json_object(lines, "line_text", schema, "readings").withColumn("readings", complete)
+
+
 def line_class(text: str = "line_text") -> Column:
     """Which of :data:`LINE_CLASSES` a line falls in."""
     objects, other_json, blank, malformed = LINE_CLASSES

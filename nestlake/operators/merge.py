@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.joins import lookup
 from nestlake.operators.relational import latest
 from nestlake.scratch import write_parts
+from nestlake.session import side_by_side
 from nestlake.sources.catalog import Catalog
 
+INDEX_SUFFIX = "_keys"
+BATCH_ID = "batch_id"
+
+# So many batches of changes are folded into one, so many of those again, and so on.
+_FOLDED_BATCHES = 8
+
 
 def split_batches(backlog: DataFrame, period: Column) -> dict[str, DataFrame]:
     """Split a backlog by a non-null day or month, oldest first.
@@ -34,8 +40,9 @@ def merge_latest(
 
     The order of batches doesn't matter, and a replayed batch changes nothing.
 
-    With ``partition_by``, only the partitions that gain or lose a row are rewritten. It names a non-null text
-    column that is one of the ``keys`` or that never falls as ``version`` rises, such as the version's day.
+    With ``partition_by``, only the partitions that share a key with the batch are read, and only those that gain or
+    lose a row are rewritten. They are found in ``<table>_keys``, an index of key hashes, so all writes must come
+    through here. ``partition_by`` names a non-null text column that never falls as ``version`` rises, such as its day.
     If a merge stops between two partitions, a key may have two rows until the batch is replayed, but never none.
     """
     catalog.declare(table, batch.schema, partition_by)
@@ -43,25 +50,61 @@ def merge_latest(
     if partition_by is None:
         catalog.replace(table, latest(stored.unionByName(batch), keys, version))
         return
-    partition = F.col(partition_by)
-    changes = _partitions_met(stored, batch, keys, version, partition_by)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(*keys), F.struct(*version), partition_by).toDF("key", "version", "part")
+
+    index, partition = table + INDEX_SUFFIX, F.col(partition_by)
+    if not catalog.has(index):
+        catalog.create(index, entries(stored))
+    changes = _partitions_met(catalog.read(index), entries(batch))
     rewritten = [value for value in changes if changes[value]]
     rows = stored.where(partition.isin(rewritten)).unionByName(batch)
     if unchanged := changes.keys() - rewritten:
         # Their rows only outrank incoming ones, and for that their keys and versions are enough.
         rivals = stored.where(partition.isin(unchanged)).select(*dict.fromkeys([*keys, *version, partition_by]))
         rows = rows.unionByName(rivals, allowMissingColumns=True)
-    merged = latest(rows, keys, version).where(partition.isin(rewritten))
-    catalog.replace_partitions(table, merged, partition_by, rewritten)
-
-
-def _partitions_met(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str], partition_by: str
-) -> dict[str, bool]:
-    """The partitions that the batch falls in or shares a key with, and whether each may gain or lose a row."""
-    met = batch.select(partition_by, F.lit(True).alias("changes"))
-    if partition_by not in keys:
-        incoming = batch.select(*keys, F.struct(*version).alias("_incoming"))
-        shared = lookup(stored, incoming, keys, "inner")
-        met = met.union(shared.select(partition_by, F.struct(*version) < F.col("_incoming")))
-    return dict(met.groupBy(partition_by).agg(F.bool_or("changes")).collect())
+    merged = latest(rows, keys, version).where(partition.isin(rewritten)).select(*stored.columns)
+    # The index is complete before the rows show. An entry that is early or outdated only costs a look at a partition.
+    folders, _ = side_by_side(
+        catalog.spark,
+        lambda: catalog.write_partitions(table, merged, partition_by, rewritten),
+        lambda: catalog.append(index, entries(batch)),
+    )
+    catalog.publish_partitions(table, partition_by, folders)
+
+
+def append_changes(catalog: Catalog, table: str, changed: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Store one batch's new rows per key as a partition of their own, which a replay of that batch replaces.
+
+    Batches count from 0. Every eighth is folded together with the seven before it, every 64th with the 63 before it,
+    and so on. So a row is rewritten a logarithmic number of times, and :func:`read_changes` meets few partitions.
+    """
+    span = 1
+    while (batch_id + 1) % (span * _FOLDED_BATCHES) == 0:
+        span *= _FOLDED_BATCHES
+    name = str(batch_id)
+    rows = changed.withColumn(BATCH_ID, F.lit(name))
+    folded = [value for value in catalog.partitions(table) if int(value) > batch_id - span] if span > 1 else []
+    if folded:
+        both = catalog.read(table).where(F.col(BATCH_ID).isin(folded)).unionByName(rows)
+        rows = _last_changes(both, keys).withColumn(BATCH_ID, F.lit(name))
+    catalog.replace_partitions(table, rows, BATCH_ID)
+    catalog.drop_partitions(table, BATCH_ID, set(folded) - {name})
+
+
+def read_changes(catalog: Catalog, table: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key in a table that :func:`append_changes` writes."""
+    return _last_changes(catalog.read(table), keys)
+
+
+def _last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return latest(changes.withColumn(BATCH_ID, F.col(BATCH_ID).cast("bigint")), keys, [BATCH_ID]).drop(BATCH_ID)
+
+
+def _partitions_met(index: DataFrame, incoming: DataFrame) -> dict[str, bool]:
+    """The partitions that a batch falls in or shares a key with, and whether each may gain or lose a row."""
+    shared = index.join(incoming.select("key", F.col("version").alias("incoming")), "key")
+    met = incoming.select("part", F.lit(True).alias("changes"))
+    met = met.union(shared.select("part", F.col("version") < F.col("incoming")))
+    return dict(met.groupBy("part").agg(F.bool_or("changes")).collect())

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from nestlake.operators.relational import highest_id
 from nestlake.sbom.star import LIBRARY
 from nestlake.sbom.usages import EXPORT_ORDER
-from nestlake.sources.snapshot import copied_catalog, empty_catalog, read_table, spread
+from nestlake.sources.snapshot import copied_catalog, empty_catalog, read_table
 from nestlake.streaming import calls, sbom
 from nestlake.streaming.replay import replay_files, replay_rows
-from nestlake.streaming.sinks import BATCH_ID
 
 
 def stream_library_load(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -28,7 +27,7 @@ def stream_library_load(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_sbom_usage(spark: SparkSession, snapshot: str) -> DataFrame:
     """The month-partitioned table of usages after every SBOM file was streamed into it once."""
     catalog = empty_catalog(spark)
-    replay_rows(_texts(spark, snapshot, "sbom_files"), "landed_at", partial(sbom.store_usages, catalog))
+    replay_rows(read_table(spark, snapshot, "sbom_files"), "landed_at", partial(sbom.store_usages, catalog))
     return catalog.read(sbom.USAGE_TABLE)
 
 
@@ -37,7 +36,7 @@ def stream_repository_state(spark: SparkSession, snapshot: str) -> DataFrame:
     catalog = empty_catalog(spark)
     exports = read_table(spark, snapshot, "sbom_documents", "name", *EXPORT_ORDER, "landed_at", "packages.name")
     replay_rows(exports, "landed_at", partial(sbom.track_repositories, catalog))
-    return catalog.read(sbom.STATE_TABLE).drop(BATCH_ID)
+    return sbom.repository_states(catalog)
 
 
 def stream_call_flatten(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -51,25 +50,19 @@ def stream_call_flatten(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_hourly_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each metric's totals per hour of emission, from the streamed log without its redelivered lines."""
     catalog = empty_catalog(spark)
-    replay_rows(_texts(spark, snapshot, "call_lines"), "received_at", partial(calls.total_hourly_metrics, catalog))
-    return catalog.read(calls.HOURLY_TABLE).select("hour_start", "metric_name", "readings", "total", "highest")
+    replay_rows(read_table(spark, snapshot, "call_lines"), "received_at", partial(calls.total_hourly_metrics, catalog))
+    return calls.hourly_metrics(catalog)
 
 
 def stream_schema_registry(spark: SparkSession, snapshot: str) -> DataFrame:
     """The registry of each feed's paths and merged types after the whole log was streamed."""
     catalog = empty_catalog(spark)
-    replay_rows(_texts(spark, snapshot, "call_lines"), "received_at", partial(calls.keep_schema_registry, catalog))
-    return catalog.read(calls.REGISTRY_TABLE).drop(BATCH_ID)
+    replay_rows(read_table(spark, snapshot, "call_lines"), "received_at", partial(calls.keep_schema_registry, catalog))
+    return calls.schema_registry(catalog)
 
 
 def stream_feed_health(spark: SparkSession, snapshot: str) -> DataFrame:
     """How many of each feed's lines per day were JSON objects, other JSON, blank or malformed."""
     catalog = empty_catalog(spark)
-    replay_rows(_texts(spark, snapshot, "call_lines"), "received_at", partial(calls.watch_feeds, catalog))
+    replay_rows(read_table(spark, snapshot, "call_lines"), "received_at", partial(calls.watch_feeds, catalog))
     return calls.feed_health(catalog)
-
-
-def _texts(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
-    """A table of JSON texts, which are costly to parse. Unless it is tiny, each delivery gets a file per core."""
-    rows = read_table(spark, snapshot, table)
-    return spread(rows) if rows.rdd.getNumPartitions() > 1 else rows

@@ -109,21 +109,37 @@ class Catalog:
         folder = self.write_version(table, self._aligned(table, rows))
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_literal(folder)}")
 
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` a new table, which doesn't exist until it has them all."""
+        self.register(table, self.write_version(table, rows))
+
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """:meth:`replace` the table and read it back. Rows without any column can't be stored and pass through."""
         if not rows.columns:
             return rows
         self.replace(table, rows)
-        return self.read(table).to(nullable(rows.schema))
+        return _conformed(self.read(table), nullable(rows.schema))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in. Those in ``values`` are emptied if they get no rows."""
         self.declare(table, rows.schema, partition_by)
-        version = self.write_version(table, self._aligned(table, rows), partition_by)
+        folders = self.write_partitions(table, self._aligned(table, rows), partition_by, values)
+        self.publish_partitions(table, partition_by, folders)
+
+    def drop_partitions(self, table: str, partition_by: str, values: Iterable[str]) -> None:
+        """Take partitions out of the table. Their folders stay on storage."""
+        if specs := ", ".join(_partition(partition_by, value) for value in values):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {specs}")
+
+    def write_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, values: Iterable[str] = ()
+    ) -> dict[str, str]:
+        """:meth:`write_version` with each partition's folder by value. All ``values`` get one, rows or not."""
+        version = self.write_version(table, rows, partition_by)
         folders = {_value_of_folder(name): f"{version}/{name}" for name in storage.subfolders(self.spark, version)}
         for value in set(values) - folders.keys():
             folders[value] = storage.make_folder(self.spark, f"{version}/empty-{len(folders)}")
-        self.publish_partitions(table, partition_by, folders)
+        return folders
 
     def write_version(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder beside the table, where no reader sees them yet, and return its path."""
@@ -138,7 +154,7 @@ class Catalog:
         partition is added before it is removed.
         """
         name, existing = self.qualified(table), set(self.partitions(table))
-        specs = {value: f"PARTITION ({quoted(partition_by)} = {_literal(value)})" for value in folders}
+        specs = {value: _partition(partition_by, value) for value in folders}
         added = [f"{specs[value]} LOCATION {_literal(folders[value])}" for value in folders.keys() - existing]
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
@@ -153,7 +169,7 @@ class Catalog:
         schema = self.spark.table(self.qualified(table)).schema
         present = {column.lower() for column in rows.columns}
         absent = {field.name: F.lit(None) for field in schema if field.name.lower() not in present}
-        return (rows.withColumns(absent) if absent else rows).to(schema)
+        return _conformed(rows.withColumns(absent) if absent else rows, schema)
 
 
 def in_partition(key: str, value: str) -> Column:
@@ -166,6 +182,15 @@ def partition_value(key: str) -> Column:
     return F.coalesce(key, F.lit("")).alias(key)
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows.to(schema)``. Spark would rebuild every nested struct for it, even where nothing changes."""
+    return rows if nullable(rows.schema).json() == schema.json() else rows.to(schema)
+
+
+def _partition(key: str, value: str) -> str:
+    return f"PARTITION ({quoted(key)} = {_literal(value)})"
+
+
 def _value_of_folder(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])
 

@@ -39,12 +39,6 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location) if status.isDirectory())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under a path."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, which must be free."""
     filesystem, location = _resolve(spark, source)

@@ -2,4 +2,5 @@
 
 Each takes a streaming DataFrame and a catalog and returns the running query. Its progress is kept beside its table,
 so starting it again resumes it. No job has a watermark, because no row may be dropped for being late.
+State is split into as many partitions as ``spark.sql.shuffle.partitions`` says when a job first starts.
 """

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.calls.fetches import FETCH_KEY
-from nestlake.calls.log import LINE_CLASSES, line_class, metric_rows
+from nestlake.calls.log import LINE_CLASSES, line_class, with_readings
 from nestlake.functions.json_walk import ROOT, json_paths
 from nestlake.functions.text import digest
-from nestlake.functions.times import day_stamp, utc_date, utc_hour
+from nestlake.functions.times import utc_hour
 from nestlake.functions.types import pruned
 from nestlake.operators.flatten import flatten
 from nestlake.operators.json_read import starts_object
+from nestlake.operators.merge import BATCH_ID, read_changes
 from nestlake.schemas.inference import merged_type
 from nestlake.scratch import checkpoint
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog
-from nestlake.streaming.sinks import BATCH_ID, append_rows, first_copies, for_each_batch, upsert_rows
+from nestlake.streaming.sinks import append_rows, first_copies, for_each_batch, upsert_rows
 
 SEGMENT_TABLE = "call_segments"
 HOURLY_TABLE = "hourly_metrics"
@@ -26,6 +27,9 @@ REGISTRY_TABLE = "schema_registry"
 HEALTH_TABLE = "feed_health"
 MALFORMED_TABLE = "malformed_lines"
 
+_HOURLY_KEY = ("hour_start", "metric_name")
+_REGISTRY_KEY = ("feed", "path")
+
 SEGMENT_FIELDS = (*FETCH_KEY, "participants.participant_id", "participants.user_id", "participants.sessions.segments")
 
 
@@ -36,18 +40,26 @@ def store_segments(catalog: Catalog, calls: DataFrame, interval: str | None = No
 
 
 def total_hourly_metrics(catalog: Catalog, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each metric's totals per UTC hour. A redelivered line counts once; a late one updates its hours."""
+    """Keep each metric's totals per UTC hour. A redelivered line counts once; a late one updates its hours.
+
+    Lines are parsed where they are read. Only the digest and the readings of those that have any are shuffled.
+    """
     objects = lines.where(starts_object("line_text")).select("line_text", digest("line_text").alias("digest"))
     totals = (
-        metric_rows(first_copies(objects, ["digest"]))
-        .dropna(subset=["metric_name", "metric_value", "emitted_at"])
-        .groupBy(utc_hour("emitted_at").alias("hour_start"), "metric_name")
-        .agg(
-            F.count("*").alias("readings"), F.sum("metric_value").alias("total"), F.max("metric_value").alias("highest")
-        )
-        .withColumn("day", day_stamp(utc_date("hour_start")))
+        with_readings(objects)
+        .select("digest", "readings")
+        .where(F.size("readings") > 0)
+        .transform(first_copies, ["digest"])
+        .select(F.inline("readings"))
+        .groupBy(utc_hour("emit_date").alias("hour_start"), F.col("name").alias("metric_name"))
+        .agg(F.count("*").alias("readings"), F.sum("value").alias("total"), F.max("value").alias("highest"))
     )
-    return upsert_rows(catalog, HOURLY_TABLE, totals, ["hour_start", "metric_name", "day"], "day", interval)
+    return upsert_rows(catalog, HOURLY_TABLE, totals, _HOURLY_KEY, interval)
+
+
+def hourly_metrics(catalog: Catalog) -> DataFrame:
+    """One row per hour and metric, as far as :func:`total_hourly_metrics` has come."""
+    return read_changes(catalog, HOURLY_TABLE, _HOURLY_KEY)
 
 
 def keep_schema_registry(catalog: Catalog, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -67,7 +79,12 @@ def keep_schema_registry(catalog: Catalog, lines: DataFrame, interval: str | Non
             F.count_if(is_first_type).alias("line_count"),
         )
     )
-    return upsert_rows(catalog, REGISTRY_TABLE, registry, ["feed", "path"], interval=interval)
+    return upsert_rows(catalog, REGISTRY_TABLE, registry, _REGISTRY_KEY, interval)
+
+
+def schema_registry(catalog: Catalog) -> DataFrame:
+    """One row per feed and path, as far as :func:`keep_schema_registry` has come."""
+    return read_changes(catalog, REGISTRY_TABLE, _REGISTRY_KEY)
 
 
 def watch_feeds(catalog: Catalog, lines: DataFrame, interval: str | None = None) -> StreamingQuery:

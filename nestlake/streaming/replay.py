@@ -20,8 +20,6 @@ from nestlake.sources.snapshot import unpack_files
 
 StreamingJob = Callable[[DataFrame], StreamingQuery]
 
-_MIN_BYTES_PER_TASK = 4 << 20
-
 # A large delivery is taken in several batches, which bounds what one key can send to one task at a time.
 _BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -54,18 +52,12 @@ def _delivery(rows: DataFrame, arrival: str, deliveries: int) -> Column:
 
 def _deliver(spark: SparkSession, folders: Collection[str], start: Callable[[str], StreamingQuery]) -> None:
     inbox = storage.make_folder(spark, scratch_folder(spark, "inbox"))
-    with overridden(spark, _task_counts(spark, sum(storage.size_in_bytes(spark, folder) for folder in folders))):
+    # Left to itself, Spark would start a task for every single file of a batch just to list it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    with overridden(spark, listing):
         for number, folder in enumerate(folders):
             storage.move(spark, folder, f"{inbox}/{number}")
             start(inbox).awaitTermination()
         if not folders:
             # Even with nothing to read, the job creates its tables.
             start(inbox).awaitTermination()
-
-
-def _task_counts(spark: SparkSession, size: int) -> dict[str, str]:
-    """Spark doesn't adapt a stream's numbers of tasks to its data, but here the amount is known beforehand."""
-    return {
-        "spark.sql.shuffle.partitions": str(min(task_count(spark), size // _MIN_BYTES_PER_TASK + 1)),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.functions.times import month_stamp
+from nestlake.operators.merge import read_changes
 from nestlake.sbom.stage import parse_documents
 from nestlake.sbom.star import LIBRARY, load_dimension
 from nestlake.sbom.usages import EXPORT_ORDER, flat_usages, used_entries
@@ -49,4 +50,9 @@ def track_repositories(catalog: Catalog, exports: DataFrame, interval: str | Non
         .agg(F.count("*").alias("exports"), F.max(F.struct(*EXPORT_ORDER, "packages")).alias("newest"))
         .select("document_name", "exports", "newest.export_id", "newest.created_at", "newest.packages")
     )
-    return upsert_rows(catalog, STATE_TABLE, states, ["document_name"], interval=interval)
+    return upsert_rows(catalog, STATE_TABLE, states, ["document_name"], interval)
+
+
+def repository_states(catalog: Catalog) -> DataFrame:
+    """One row per document, as far as :func:`track_repositories` has come."""
+    return read_changes(catalog, STATE_TABLE, ["document_name"])

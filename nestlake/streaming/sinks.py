@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nestlake.operators.merge import merge_latest
-from nestlake.scratch import checkpoint
+from nestlake.operators.merge import BATCH_ID, append_changes
 from nestlake.session import overridden
 from nestlake.sources.catalog import Catalog
 
-BATCH_ID = "batch_id"
-
-_SALTS = 1024
-
 # Without a watermark, state only grows. RocksDB keeps it on disk instead of the heap and uploads just the changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,10 +36,17 @@ def first_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key, however far apart its copies arrive.
 
     Spark doesn't thin out a stream before it shuffles it to its state, so a flood of copies would land on one task.
-    Here the copies are dealt to several tasks first, and at most one from each goes on to the key's own.
+    Here each Arrow batch sends only one of its copies.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _SALTS))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(batch.num_rows)))
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])["_place_min"]
+            yield batch.take(firsts.combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
 
 
 def append_rows(
@@ -59,23 +63,18 @@ def append_rows(
 
 
 def upsert_rows(
-    catalog: Catalog,
-    table: str,
-    totals: DataFrame,
-    keys: Sequence[str],
-    partition_by: str | None = None,
-    interval: str | None = None,
+    catalog: Catalog, table: str, totals: DataFrame, keys: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate. A batch carries whole new totals, so replaying it is harmless."""
+    """Store a streaming aggregate for :func:`~nestlake.operators.merge.read_changes`.
 
-    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    A batch writes the new totals of the keys that it changed and leaves all other keys' files alone.
+    """
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        merge_latest(catalog, table, checkpoint(stamped(changed, batch_id)), keys, [BATCH_ID], partition_by)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        append_changes(catalog, table, changed, keys, batch_id)
 
-    catalog.declare(table, stamped(totals, 0).schema, partition_by)
-    return for_each_batch(catalog, table, totals, merge, interval)
+    catalog.declare(table, totals.withColumn(BATCH_ID, F.lit("")).schema, BATCH_ID)
+    return for_each_batch(catalog, table, totals, store, interval)
 
 
 def for_each_batch(

@@ -1,6 +1,7 @@
 """Streaming jobs that are stopped, crash and resume. The conversations and broken lines are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from nestlake.sbom.star import LIBRARY
 from nestlake.sources.files import stream_files
 from nestlake.streaming import calls as call_streams
 from nestlake.streaming import sbom as sbom_streams
-from nestlake.streaming.sinks import BATCH_ID
+from nestlake.streaming.replay import replay_rows
 from tests.helpers import bag, frame, sbom, write_folder
 
 EARLY, LATE = datetime(2025, 1, 1, 10), datetime(2025, 6, 1, 10)
@@ -86,11 +87,34 @@ def test_each_file_is_flattened_once(catalog, run):
     assert bag(stored.where("anomes = '202501'")) == bag([("2.json", "202501")])
 
 
+def test_usages_of_real_files_are_stored_by_the_month_in_which_they_landed(spark, catalog, tmp_path):
+    inbox = write_folder(tmp_path, {"first.json": sbom("o/a", "m:z")})
+    os.utime(tmp_path / "first.json", (40 * 86400, 40 * 86400))
+    sbom_streams.store_usages(catalog, stream_files(spark, inbox)).awaitTermination()
+    assert bag(catalog.read(sbom_streams.USAGE_TABLE).select("nome_biblioteca", "anomes")) == bag([("z", "197002")])
+
+
+def test_a_replay_keeps_one_state_row_per_line_in_as_many_partitions_as_the_session_says(spark, catalog):
+    metric = {"name": "talk", "value": 1, "emit_date": "1970-01-01 00:10:00"}
+    text = json.dumps({"data": [{"participants": [{"sessions": [{"metrics": [metric]}]}]}]})
+    queries = []
+
+    def job(lines):
+        queries.append(call_streams.total_hourly_metrics(catalog, lines))
+        return queries[-1]
+
+    replay_rows(frame(spark, LINES, [(i, "web", LATE, text) for i in range(500)]), "received_at", job, deliveries=1)
+
+    operators = {operator.operatorName: operator for operator in queries[0].lastProgress.stateOperators}
+    assert {operator.numShufflePartitions for operator in operators.values()} == {8}
+    assert operators["dedupe"].numRowsTotal == 1 and operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_late_and_repeated_exports_leave_the_newest_in_place(catalog, run):
     newest = (2, LATE, "o/a", sbom("o/a", "m:x", "m:x", "m:y")["packages"])
     schema = f"export_id bigint, created_at timestamp_ntz, {DOCUMENT_SCHEMA}"
     run(sbom_streams.track_repositories, schema, [newest], [newest, (3, EARLY, "o/a", None), (4, LATE, None, [])])
-    assert bag(catalog.read(sbom_streams.STATE_TABLE).drop(BATCH_ID)) == bag([("o/a", 2, 2, LATE, 2)])
+    assert bag(sbom_streams.repository_states(catalog)) == bag([("o/a", 2, 2, LATE, 2)])
 
 
 def test_a_fetch_is_flattened_once_however_often_it_is_delivered(catalog, run):
@@ -112,7 +136,7 @@ def test_a_late_line_updates_its_hour_and_a_redelivered_one_does_not(catalog, ru
     second = [line(3, 5, "1970-01-01 00:10:00"), line(4, 9, "1970-01-01T01:59:59+01:00")]
     run(call_streams.total_hourly_metrics, LINES, first, second)
 
-    hours = catalog.read(call_streams.HOURLY_TABLE).select(F.unix_seconds("hour_start"), "readings", "total", "highest")
+    hours = call_streams.hourly_metrics(catalog).select(F.unix_seconds("hour_start"), "readings", "total", "highest")
     assert bag(hours) == bag([(0, 2, 14, 9), (59 * 86400, 1, 1, 1)])
 
 
@@ -120,7 +144,7 @@ def test_the_registry_merges_types_across_batches(catalog, run):
     first = [(1, "web", LATE, '{"n": 1, "a": [1, "x", 2]}')]
     second = [(2, "web", EARLY, '{"n": 1.5}'), (3, "app", LATE, '{"n": 2}'), (4, "app", EARLY, "{cut")]
     run(call_streams.keep_schema_registry, LINES, first, second)
-    assert sorted(catalog.read(call_streams.REGISTRY_TABLE).drop(BATCH_ID).collect()) == [
+    assert sorted(call_streams.schema_registry(catalog).collect()) == [
         ("app", "$.n", "long", LATE, 1),
         ("web", "$.a", "array", LATE, 1),
         ("web", "$.a[]", "string", LATE, 1),
