@@ -11,8 +11,7 @@ from nestlake.calls.log import metric_rows, read_conversations
 from nestlake.operators.flatten import flatten
 from nestlake.operators.relational import sample_rows
 from nestlake.schemas import drift, evolving, inference, profiling, reading
-from nestlake.scratch import checkpoint
-from nestlake.session import overridden
+from nestlake.session import separate_session
 from nestlake.sources.files import read_json, read_lines
 from nestlake.sources.snapshot import empty_catalog, read_table, spread, unpack_lines
 
@@ -31,9 +30,20 @@ def sampled_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def json_lines_native_read(spark: SparkSession, snapshot: str) -> DataFrame:
     """The figures of each leaf when Spark's own reader infers the schema, which widens numbers and ignores nulls."""
-    with overridden(spark, {"spark.sql.caseSensitive": "true"}):
-        records = read_json(spark, unpack_lines(read_table(spark, snapshot, "call_lines")))
-        return checkpoint(reading.leaf_statistics(records, records.schema))
+    folder = unpack_lines(read_table(spark, snapshot, "call_lines"))
+    records = read_json(separate_session(spark, {"spark.sql.caseSensitive": "true"}), folder)
+    return reading.leaf_statistics(records, records.schema)
+
+
+def embedded_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store the log under an inferred schema that also types the JSON held in strings, and sum up each leaf."""
+    return reading.load_embedded_table(empty_catalog(spark), "call_records", _log_files(spark, snapshot))
+
+
+def first_record_file_read(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store the log's files typed by their first record, with its missing fields as text, and count each leaf."""
+    folder = unpack_lines(read_table(spark, snapshot, "call_lines"), "feed", "line_id")
+    return reading.load_by_first_record(empty_catalog(spark), "call_records", folder).drop("total", "latest")
 
 
 def first_record_schema_read(spark: SparkSession, snapshot: str) -> DataFrame:

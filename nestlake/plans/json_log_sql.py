@@ -20,33 +20,83 @@ from nestlake.plans.common_sql import (
 _ALL_NODES = nodes_of(PARSED_LINES)
 _OBJECT_NODES = nodes_of(OBJECT_LINES)
 
-DYNAMIC_SCHEMA_READ = f"""
-WITH nodes AS (SELECT *, {instant_of("text")} AS moment FROM {nodes_of(RECORD_LINES)}),
-merged AS (SELECT path, any_value(above) AS above, {MERGED_TYPE} AS merged_type FROM nodes GROUP BY path),
-leaves AS (
-    SELECT path, merged_type FROM merged leaf
-    WHERE merged_type NOT IN ('struct', 'array')
-      AND NOT EXISTS (FROM merged WHERE merged.merged_type = 'string' AND list_contains(leaf.above, merged.path))
-)
+_LEAF_FIGURES = f"""
 SELECT path, merged_type AS data_type,
        count(*) FILTER (if(merged_type = 'timestamp', moment IS NOT NULL, nodes.data_type <> 'void')) AS value_count,
        sum({double_of("value")}) FILTER (merged_type IN ('long', 'double')) AS total,
        max(moment) FILTER (merged_type = 'timestamp') AS latest
-FROM leaves JOIN nodes USING (path)
+FROM leaves JOIN (SELECT *, {instant_of("text")} AS moment FROM nodes) nodes USING (path)
 GROUP BY path, merged_type
 """
 
-FIRST_RECORD_SCHEMA_READ = f"""
-WITH nodes AS {_OBJECT_NODES},
+_FIRST_RECORD_PLACES = """
 first_nodes AS (
     SELECT * FROM nodes
-    WHERE line_id = (SELECT min(line_id) FROM nodes) AND replace(place, '[0]', '[]') = replace(path, '[0]', '[]')
+    WHERE line_id = (FROM first_line) AND replace(place, '[0]', '[]') = replace(path, '[0]', '[]')
 ),
 places AS (
     SELECT path, schema_type FROM first_nodes
     UNION ALL
     SELECT path || '[]', 'string' FROM first_nodes WHERE data_type = 'array' AND json_array_length(value) = 0
+)"""
+
+DYNAMIC_SCHEMA_READ = f"""
+WITH nodes AS {nodes_of(RECORD_LINES)},
+merged AS (SELECT path, any_value(above) AS above, {MERGED_TYPE} AS merged_type FROM nodes GROUP BY path),
+leaves AS (
+    SELECT path, merged_type FROM merged leaf
+    WHERE merged_type NOT IN ('struct', 'array')
+      AND NOT EXISTS (FROM merged WHERE merged.merged_type = 'string' AND list_contains(leaf.above, merged.path))
+)
+{_LEAF_FIGURES}
+"""
+
+EMBEDDED_SCHEMA_READ = f"""
+WITH nodes AS {nodes_of(OBJECT_LINES, open_embedded=True)},
+merged AS (
+    SELECT path, any_value(above) AS ancestors, path = ancestors[-1] || '[json]' AS is_opened,
+           if(is_opened AND bool_or(data_type = 'struct'), 'struct', {MERGED_TYPE}) AS merged_type
+    FROM nodes GROUP BY path
 ),
+cut_off AS (
+    SELECT child.path FROM merged child JOIN merged parent ON child.ancestors[-1] = parent.path
+    WHERE parent.merged_type = 'struct' AND child.path = parent.path || '[]'
+       OR parent.merged_type = 'string' AND NOT child.is_opened
+),
+leaves AS (
+    SELECT path, merged_type FROM merged leaf
+    WHERE merged_type NOT IN ('struct', 'array')
+      AND NOT EXISTS (FROM cut_off WHERE list_contains(list_append(leaf.ancestors, leaf.path), cut_off.path))
+)
+{_LEAF_FIGURES}
+"""
+
+FIRST_RECORD_FILE_READ = f"""
+WITH nodes AS {_OBJECT_NODES},
+first_line AS (SELECT line_id FROM nodes ORDER BY feed, line_id LIMIT 1),
+{_FIRST_RECORD_PLACES},
+leaves AS (
+    SELECT * FROM places WHERE schema_type NOT IN ('struct', 'array')
+    UNION
+    SELECT nodes.path, 'string' FROM nodes JOIN places ON nodes.above[-1] = places.path
+    WHERE places.schema_type = 'struct' AND nodes.path <> places.path || '[]'
+      AND nodes.path NOT IN (SELECT path FROM places)
+)
+SELECT path, leaves.schema_type AS data_type,
+       count(*) FILTER (CASE leaves.schema_type
+           WHEN 'string' THEN nodes.data_type <> 'void'
+           WHEN 'double' THEN nodes.data_type IN ('double', 'long')
+           WHEN 'timestamp' THEN {instant_of("text")} IS NOT NULL
+           ELSE nodes.data_type = leaves.schema_type
+       END) AS value_count
+FROM leaves LEFT JOIN nodes USING (path)
+GROUP BY path, leaves.schema_type
+"""
+
+FIRST_RECORD_SCHEMA_READ = f"""
+WITH nodes AS {_OBJECT_NODES},
+first_line AS (SELECT min(line_id) FROM nodes),
+{_FIRST_RECORD_PLACES},
 judged AS (
     SELECT line_id, data_type NOT IN ('struct', 'array', 'void') AS is_scalar,
            coalesce(places.schema_type IN (data_type, 'string', replace(data_type, 'long', 'double')), false)

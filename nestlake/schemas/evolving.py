@@ -17,13 +17,13 @@ from nestlake.operators.json_read import with_json_object
 from nestlake.operators.relational import collect_bounded
 from nestlake.schemas.inference import MAX_SCHEMA_PATHS
 from nestlake.scratch import write_parts
-from nestlake.session import concurrently
+from nestlake.session import concurrently, side_by_side
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.literals import literal_rows
 
 # The table's own columns: the line that a row came from, and the partition key.
 SOURCE_LINE = "_line_id"
-BATCH_DAY = "_batch_day"
+BATCH = "_batch"
 
 _ADDED_ON = "added on "
 _ESCAPED = "%%"
@@ -54,30 +54,32 @@ def append_days(catalog: Catalog, table: str, rows: DataFrame, day: str) -> None
 
     A batch's files hold only the columns that it fills and are never rewritten; later columns read as null in
     them. So the files of a backlog are written side by side, and the catalog then takes the days in, oldest first.
-    Appending a day again replaces it.
+    A partition is named by its day and a hash of its rows: the same batch again replaces itself, and other rows of
+    that day are added.
     """
     batches = write_parts(rows.hint("rebalance", day), F.col(day))
 
     def read(*folders: str) -> DataFrame:
         return catalog.spark.read.schema(rows.schema).parquet(*folders)
 
-    keys = _filled_keys(read(*batches.values()), day)
+    backlog = read(*batches.values())
+    keys, names = side_by_side(catalog.spark, lambda: _filled_keys(backlog, day), lambda: _batch_names(backlog, day))
 
     def write(batch_day: str) -> str:
         columns = [F.col("fields")[key].alias(_column_name(key)) for key in keys[batch_day]]
         return catalog.write_version(table, read(batches[batch_day]).select(SOURCE_LINE, *columns))
 
-    catalog.declare(table, StructType().add(SOURCE_LINE, LongType()).add(BATCH_DAY, StringType()), BATCH_DAY)
+    catalog.declare(table, StructType().add(SOURCE_LINE, LongType()).add(BATCH, StringType()), BATCH)
     for batch_day, folder in zip(batches, concurrently(catalog.spark, write, batches)):
         note = {"comment": _ADDED_ON + batch_day}
         fields = [StructField(_column_name(key), StringType(), True, note) for key in keys[batch_day]]
         catalog.declare(table, StructType(fields))
-        catalog.publish_partitions(table, BATCH_DAY, {batch_day: folder})
+        catalog.publish_partitions(table, BATCH, {names[batch_day]: folder})
 
 
 def column_history(catalog: Catalog, table: str) -> DataFrame:
     """Each field's column with the day that added it, and its numbers of filled and null rows."""
-    rows = catalog.read(table).drop(SOURCE_LINE, BATCH_DAY)
+    rows = catalog.read(table).drop(SOURCE_LINE, BATCH)
     described = [
         (place, _key(field.name), date.fromisoformat(field.metadata["comment"].removeprefix(_ADDED_ON)))
         for place, field in enumerate(rows.schema)
@@ -102,6 +104,13 @@ def _filled_keys(rows: DataFrame, day: str) -> dict[str, list[str]]:
     return keys
 
 
+def _batch_names(rows: DataFrame, day: str) -> dict[str, str]:
+    """A name for the rows of each ISO date that doesn't depend on their order."""
+    content = F.sum(F.xxhash64(SOURCE_LINE, F.map_entries("fields")).cast("decimal(20)"))
+    sums = rows.groupBy(F.col(day).cast("string")).agg(content).collect()
+    return {batch_day: f"{batch_day}-{int(total) % 2**64:016x}" for batch_day, total in sums}
+
+
 def _is_scalar(value: Column) -> Column:
     """Whether a variant is text, a number or a boolean. Unlike ``schema_of_variant``, this doesn't look inside."""
     as_object, as_array = (value.try_cast(container) for container in (StructType(), ArrayType(StructType())))
@@ -111,7 +120,7 @@ def _is_scalar(value: Column) -> Column:
 def _column_name(key: str) -> str:
     """The key itself, unless the catalog would reject it or take it for another column. Then it is escaped."""
     is_plain = key == key.lower() and "${" not in key and not key.startswith(_ESCAPED)
-    if is_plain and key not in ("", SOURCE_LINE, BATCH_DAY):
+    if is_plain and key not in ("", SOURCE_LINE, BATCH):
         return key
     return _ESCAPED + "".join(f"%{byte:02x}" for byte in key.encode())
 

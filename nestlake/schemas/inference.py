@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from nestlake.functions.json_walk import ROOT, TYPE_NAMES, json_paths, parse, path_steps
+from nestlake.functions.json_parse import parse
+from nestlake.functions.json_walk import ELEMENT_STEP, EMBEDDED_STEP, ROOT, TYPE_NAMES, json_paths, path_steps
 from nestlake.functions.shapes import json_type_text, shape_of_paths, shape_of_value, shape_text, spark_type
 from nestlake.operators.joins import lookup
 from nestlake.operators.json_read import split_arrays, starts_object
@@ -25,7 +26,8 @@ from nestlake.sources.literals import literal_rows
 
 PLAIN_TEXT_SHAPE = {"value": "string"}
 
-# A log with more paths than this uses data as keys, and no table could hold it. Its profile shows where.
+# A log whose merged schema has more paths than this uses data as keys, and no table could hold it. Paths that vanish in
+# the merge don't count.
 MAX_SCHEMA_PATHS = 100_000
 
 
@@ -69,11 +71,8 @@ def merged_types(lines: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.array_join(seen_types(), ",").alias("seen_types"), merged_type().alias("merged_type"))
     )
-    above = F.transform("steps", lambda _, i: F.concat(F.lit(ROOT), F.array_join(F.slice("steps", 1, i), "")))
-    ancestors = paths.withColumn("steps", path_steps("path")).select("path", F.explode(above).alias("ancestor"))
-    strings = paths.where(F.col("merged_type") == "string").select(F.col("path").alias("ancestor"))
-    hidden = lookup(ancestors, strings, ["ancestor"], "left_semi").select("path", F.lit(False).alias("in_schema"))
-    return paths.join(hidden.distinct(), "path", "left").fillna({"in_schema": True})
+    hidden = _vanished(paths).withColumn("in_schema", F.lit(False))
+    return paths.join(hidden, "path", "left").fillna({"in_schema": True})
 
 
 def infer_path_types(
@@ -91,13 +90,24 @@ def infer_path_types(
     found = (
         sample.select(F.inline(json_paths("line_text")))
         .groupBy(path_in_record.otherwise(path).alias("path"))
-        .agg(merged_type(widen))
+        .agg(merged_type(widen).alias("merged_type"))
         .where(path.startswith(f"{ROOT}."))
     )
-    types = dict(collect_bounded(found, MAX_SCHEMA_PATHS, "paths for one schema"))
+    types = _schema_paths(found)
     return types if types or sample_fraction == 1 else infer_path_types(lines, widen=widen)
 
 
+def infer_embedded_types(lines: DataFrame) -> dict[str, str]:
+    """The merged type of every path in the log's JSON objects and, below ``[json]`` steps, in JSON held by strings.
+
+    Where the strings of one place hold both objects and arrays, only the objects are opened.
+    """
+    holds_objects = F.col("path").endswith(EMBEDDED_STEP) & (F.element_at(path_steps("path"), -1) == EMBEDDED_STEP)
+    merged = F.when(holds_objects & F.bool_or(F.col("data_type") == "struct"), "struct").otherwise(merged_type())
+    found = lines.where(starts_object("line_text")).select(F.inline(json_paths("line_text", open_embedded=True)))
+    return _schema_paths(found.where(F.col("path") != ROOT).groupBy("path").agg(merged.alias("merged_type")))
+
+
 def schema_of_paths(types: dict[str, str]) -> StructType:
     """The nested schema that the result of :func:`infer_path_types` describes. Every field is nullable."""
     return spark_type(shape_of_paths(types))
@@ -141,7 +151,7 @@ def line_schemas(lines: DataFrame) -> DataFrame:
 def feed_schemas(lines: DataFrame) -> DataFrame:
     """One merged schema per ``feed``, as ``schema_text`` for people and ``schema_json`` for Spark.
 
-    A feed's tree is assembled from one row per distinct path, so its task holds no more than the schema itself.
+    A feed's tree is assembled from one row per path that survives the merge, so its task holds only the schema itself.
     """
 
     def assemble(paths: pa.Table) -> pa.Table:
@@ -152,10 +162,13 @@ def feed_schemas(lines: DataFrame) -> DataFrame:
         schema = {"schema_text": [shape_text(shape)], "schema_json": [spark_type(shape).json()]}
         return pa.table({"feed": paths["feed"].slice(root, 1), "lines": paths["values"].slice(root, 1), **schema})
 
-    return (
+    paths = checkpoint(
         object_paths(lines, "feed")
         .groupBy("feed", "path")
         .agg(merged_type().alias("merged_type"), F.sum("value_count").alias("values"))
+    )
+    return (
+        lookup(paths, _vanished(paths, "feed"), ["feed", "path"], "left_anti")
         .groupBy("feed")
         .applyInArrow(assemble, "feed string, lines bigint, schema_text string, schema_json string")
     )
@@ -167,3 +180,26 @@ def saved_feed_schema(catalog: Catalog, table: str, feed: str) -> StructType:
     if saved is None:
         raise KeyError(f"{table} has no schema for the feed {feed!r}")
     return StructType.fromJson(parse(saved.schema_json))
+
+
+def _schema_paths(paths: DataFrame) -> dict[str, str]:
+    """Collect merged types by path. A few vanished paths may come along; many are removed in Spark first."""
+    paths = checkpoint(paths)
+    if len(rows := paths.take(MAX_SCHEMA_PATHS + 1)) > MAX_SCHEMA_PATHS:
+        surviving = paths.join(_vanished(paths), "path", "left_anti")
+        rows = collect_bounded(surviving, MAX_SCHEMA_PATHS, "paths for one schema")
+    return dict(rows)
+
+
+def _vanished(paths: DataFrame, *keys: str) -> DataFrame:
+    """The paths that take a key from a place whose ``merged_type`` is no struct, or an element from no array."""
+
+    def needs(step: Column, depth: Column) -> Column:
+        place = F.concat(F.lit(ROOT), F.array_join(F.slice("steps", 1, depth), ""))
+        container = F.when(step == ELEMENT_STEP, "array").when(step == EMBEDDED_STEP, "string").otherwise("struct")
+        return F.struct(place.alias("place"), container.alias("needed"))
+
+    steps = paths.withColumn("steps", path_steps("path")).select(*keys, "path", F.inline(F.transform("steps", needs)))
+    places = paths.select(*keys, F.col("path").alias("place"), "merged_type")
+    misfits = lookup(steps, places, [*keys, "place"], "inner").where(F.col("needed") != F.col("merged_type"))
+    return misfits.select(*keys, "path").distinct()

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestlake.functions.json_walk import ELEMENT_STEP, ROOT, key_step, opened
+from nestlake.functions.json_walk import (
+    ELEMENT_STEP,
+    EMBEDDED_STEP,
+    ESCAPED_CHARACTER,
+    ROOT,
+    json_leaves,
+    key_step,
+    opened,
+    path_steps,
+)
 from nestlake.functions.names import unique_names
-from nestlake.functions.types import positional, renamed
+from nestlake.functions.types import is_compact, is_opened_text, positional, renamed
 from nestlake.operators.json_read import Fit, is_json_object, starts_object, with_json_object, with_json_records
+from nestlake.operators.relational import collect_bounded
 from nestlake.schemas.inference import (
+    MAX_SCHEMA_PATHS,
+    infer_embedded_types,
     infer_path_types,
     infer_schema,
     object_paths,
@@ -30,6 +43,8 @@ from nestlake.sources.literals import literal_rows
 # The first record is almost always among this many first lines, which can be found without parsing the rest.
 _LEADING_LINES = 100
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def read_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One typed row per record: a line's JSON object, or each object of its top-level array.
@@ -64,16 +79,39 @@ def load_typed_table(
     """
     types = infer_path_types(lines, sample_fraction, seed, widen)
     schema = schema_of_paths(types)
-    records = catalog.store(table, read_records(lines, schema))
-    unseen = [path for path, _ in leaf_types(schema) if path not in types]
-    return leaf_statistics(records, schema).where(~F.col("path").isin(unseen))
+    return _seen_leaf_statistics(catalog.store(table, read_records(lines, schema)), schema, types)
+
+
+def read_embedded_json(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The JSON objects of JSON Lines files under their merged schema, with the JSON that strings hold typed too.
+
+    Such a string becomes a struct of its ``text``, broken or not, and the ``json`` in it.
+    """
+    lines = read_lines(spark, paths)
+    return read_objects(lines, schema_of_paths(infer_embedded_types(lines)))
+
+
+def load_embedded_table(catalog: Catalog, table: str, lines: DataFrame) -> DataFrame:
+    """Store a log as :func:`read_embedded_json` reads it, and return the :func:`leaf_statistics` of the table."""
+    types = infer_embedded_types(lines)
+    schema = schema_of_paths(types)
+    return _seen_leaf_statistics(catalog.store(table, read_objects(lines, schema)), schema, types)
+
+
+def read_by_first_record(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The JSON objects of JSON Lines files under their :func:`first_file_record_schema`."""
+    return read_objects(read_lines(spark, paths), first_file_record_schema(spark, paths))
 
 
-def store_objects(catalog: Catalog, table: str, lines: DataFrame, schema: T.StructType) -> None:
-    """Store the lines that are JSON objects under a schema, less its structs without fields, which hold nothing."""
-    storable = _without_empty_structs(schema)
-    if storable is not None:
-        catalog.replace(table, read_objects(lines, storable))
+def load_by_first_record(catalog: Catalog, table: str, paths: str | Sequence[str]) -> DataFrame:
+    """Store files as :func:`read_by_first_record` reads them, and return the :func:`leaf_statistics` of the table."""
+    schema = _without_empty_structs(first_file_record_schema(catalog.spark, paths)) or T.StructType()
+    return leaf_statistics(store_objects(catalog, table, read_lines(catalog.spark, paths), schema), schema)
+
+
+def store_objects(catalog: Catalog, table: str, lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Store the lines that are JSON objects under a schema, less its structs without fields, and read them back."""
+    return catalog.store(table, read_objects(lines, _without_empty_structs(schema) or T.StructType()))
 
 
 def read_document(spark: SparkSession, document: str | dict, open_embedded: bool = True) -> DataFrame:
@@ -100,6 +138,29 @@ def first_record_schema(lines: DataFrame) -> T.StructType:
     return T.StructType()
 
 
+def first_file_record_schema(spark: SparkSession, paths: str | Sequence[str]) -> T.StructType:
+    """The schema of the files' first JSON object, by file name and then by place in the file.
+
+    Each of its structs also gets a string field for every key that only other objects have in that place.
+    """
+    first = first_record_schema(read_lines(spark, paths, with_places=True))
+    struct_places = [path for path, inner in _places(first) if isinstance(inner, T.StructType)]
+    last_step = F.element_at(path_steps("path"), -1)
+    members = (
+        object_paths(read_lines(spark, paths))
+        .where(F.col("path") != ROOT)
+        .select("path")
+        .distinct()
+        .select("path", F.explode(F.array(last_step)).alias("step"))
+        .select(F.left("path", F.length("path") - F.length("step")).alias("place"), "step")
+        .where(F.col("step").startswith(".") & F.col("place").isin(struct_places))
+    )
+    keys = defaultdict(list)
+    for place, step in collect_bounded(members, MAX_SCHEMA_PATHS, "paths for one schema"):
+        keys[place].append(re.sub(ESCAPED_CHARACTER, r"\1", step[1:]))
+    return _with_text_fields(first, ROOT, keys)
+
+
 def values_kept(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """For each line that is a JSON object, how many of its non-null scalars a schema has ``kept`` and ``lost``.
 
@@ -120,15 +181,14 @@ def values_kept(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return judged.groupBy("line_id").agg(total(F.col("is_kept")).alias("kept"), total(~F.col("is_kept")).alias("lost"))
 
 
-def leaf_types(data_type: T.DataType, path: str = ROOT) -> Iterator[tuple[str, str]]:
-    """The path and type name of every scalar leaf of a type, in order."""
-    if isinstance(data_type, T.StructType):
-        for field in data_type:
-            yield from leaf_types(field.dataType, path + key_step(field.name))
-    elif isinstance(data_type, T.ArrayType):
-        yield from leaf_types(data_type.elementType, path + ELEMENT_STEP)
-    else:
-        yield path, data_type.typeName()
+def leaf_types(schema: T.StructType, *, as_stored: bool = False) -> list[tuple[str, str]]:
+    """The path and type name of every scalar leaf of a type, in order.
+
+    A string that holds JSON has its own path and a ``[json]`` step below it, or ``as_stored`` its two fields.
+    """
+    containers = (T.StructType, T.ArrayType)
+    places = _places(schema, ROOT, as_stored)
+    return [(path, inner.typeName()) for path, inner in places if not isinstance(inner, containers)]
 
 
 def leaf_statistics(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -136,17 +196,66 @@ def leaf_statistics(records: DataFrame, schema: T.StructType) -> DataFrame:
 
     ``value_count`` counts the non-null values, ``total`` sums numbers and ``latest`` is the greatest timestamp.
     """
-    spark = records.sparkSession
-    numbered = [(leaf, *described) for leaf, described in enumerate(leaf_types(schema))]
-    leaves = literal_rows(spark, numbered, "leaf int, path string, data_type string")
-    rows = records.select(F.struct("*").cast(positional(schema)).alias("record"))
-    values = rows.selectExpr(f"inline({_leaf_values('record', schema, iter(range(len(numbered))), 0)})")
-    figures = (
-        values.toDF("leaf", "number", "moment")
-        .groupBy("leaf")
-        .agg(F.count("*").alias("value_count"), F.sum("number").alias("total"), F.max("moment").alias("latest"))
+    leaf_type, leaves, values = (_numbered_values if is_compact(schema) else _walked_values)(records)
+    described = [(leaf, *named) for leaf, named in zip(leaves, leaf_types(schema), strict=True)]
+    figures = values.groupBy("leaf").agg(F.count("*"), F.sum("number"), F.max("moment")).toDF("leaf", "n", "sum", "max")
+    return (
+        literal_rows(records.sparkSession, described, f"leaf {leaf_type}, path string, data_type string")
+        .join(figures, "leaf", "left")
+        .select(
+            "path",
+            "data_type",
+            F.coalesce("n", F.lit(0)).alias("value_count"),
+            F.when(F.col("data_type") != "string", F.col("sum")).alias("total"),
+            F.when(F.col("data_type") == "timestamp", F.col("max")).alias("latest"),
+        )
     )
-    return leaves.join(figures, "leaf", "left").drop("leaf").fillna({"value_count": 0})
+
+
+def _numbered_values(records: DataFrame) -> tuple[str, Sequence, DataFrame]:
+    """The type and list of the leaves' labels, and a row of ``leaf``, ``number`` and ``moment`` per non-null scalar."""
+    numbers = range(len(leaf_types(records.schema)))
+    rows = records.select(F.struct("*").cast(positional(records.schema)).alias("record"))
+    values = rows.selectExpr(f"inline({_leaf_values('record', records.schema, iter(numbers), 0)})")
+    return "int", numbers, values.toDF("leaf", "number", "moment")
+
+
+def _walked_values(records: DataFrame) -> tuple[str, Sequence, DataFrame]:
+    """The same by walking each row as JSON, which takes a plan of one size however large the schema is."""
+    scalars = records.select(F.inline(json_leaves(F.to_json(F.struct("*"), _EXACT_TIMES), positions=False))).dropna()
+    values = scalars.select("path", *[F.col("value").try_cast(kind) for kind in ("double", "timestamp_ltz")])
+    paths = [path for path, _ in leaf_types(records.schema, as_stored=True)]
+    return "string", paths, values.toDF("leaf", "number", "moment")
+
+
+def _seen_leaf_statistics(records: DataFrame, schema: T.StructType, types: Mapping[str, str]) -> DataFrame:
+    unseen = [path for path, _ in leaf_types(schema) if path not in types]
+    return leaf_statistics(records, schema).where(~F.col("path").isin(unseen))
+
+
+def _places(data_type: T.DataType, path: str = ROOT, as_stored: bool = False) -> Iterator[tuple[str, T.DataType]]:
+    """A type and every type inside it with its path, each before those below it."""
+    if is_opened_text(data_type) and not as_stored:
+        yield path, T.StringType()
+        yield from _places(data_type[1].dataType, path + EMBEDDED_STEP)
+        return
+    yield path, data_type
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from _places(field.dataType, path + key_step(field.name), as_stored)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _places(data_type.elementType, path + ELEMENT_STEP, as_stored)
+
+
+def _with_text_fields(data_type: T.DataType, path: str, keys: Mapping[str, Sequence[str]]) -> T.DataType:
+    """Give each struct a string field for those ``keys`` of its path that it lacks."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_text_fields(data_type.elementType, path + ELEMENT_STEP, keys))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    members = {field.name: _with_text_fields(field.dataType, path + key_step(field.name), keys) for field in data_type}
+    members |= {key: T.StringType() for key in sorted(keys.get(path, ())) if key not in members}
+    return T.StructType([T.StructField(*member) for member in members.items()])
 
 
 def _without_empty_structs(data_type: T.DataType) -> T.DataType | None:

@@ -215,7 +215,7 @@ def call_lines():
         {"data": {"conversation_id": "no array"}},
         {"data": [None, 1, [], {}, {"Priority": 1, "priority": None, "É": "upper", "é": "lower", "": "unnamed"}]},
         {"data": [{"priority": 1.0, "recorded": "true", "conversation_id": 7, "division_ids": ["a", 1]}]},
-        {"data": [{"priority": -(2**63), "division_ids": ["a", None], "_batch_day": "x", "${env:HOME}": 1, "a`.b": 1}]},
+        {"data": [{"priority": -(2**63), "division_ids": ["a", None], "_batch": "x", "${env:HOME}": 1, "a`.b": 1}]},
         {"data": [{"conversation_id": "edge", "participants": [7, {"user_id": 7, "sessions": sessions}]}]},
         {"times": times, "a.b": 1, "a": {"b": 2}, "A_B": 3, "back\\": {"[json]": 1}, "new\nline": 1, "_": 1},
         {"hollow": {"inner": {}, "list": [{}]}, "never": [], "grid": [[], [[]]], "deep": deep, "big": 1e22},

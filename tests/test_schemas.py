@@ -15,7 +15,7 @@ from nestlake.operators.flatten import flatten
 from nestlake.plans import json_log
 from nestlake.schemas import drift, evolving, inference, profiling, reading
 from tests import brute_force
-from tests.helpers import bag, frame, log_of, write_folder
+from tests.helpers import EXTREME_MEMBERS, bag, frame, log_of, with_extra, write_folder
 
 KEYS = ["a", "A", "b", "a.b", "[0]", "\\", "", "é"]
 SCALARS = [None, True, 7, 2.5, "text", "2025-06-01 10:00:00", '{"inner": [1]}']
@@ -89,6 +89,36 @@ def test_keys_that_are_data_are_refused_rather_than_collected(spark, monkeypatch
         inference.infer_schema(log_of(spark, *[{f"user-{i}": 1} for i in range(11)]))
 
 
+def test_paths_that_vanish_in_the_merge_do_not_count_against_the_limit(spark, catalog):
+    lines = log_of(spark, {"n": 1, "attrs": None}, {"n": 2, "attrs": {f"user-{i}": i for i in range(101_000)}})
+    figures = reading.load_typed_table(catalog, "records", lines)
+    assert bag(figures) == bag([("$.n", "long", 2, 3, None), ("$.attrs", "string", 1, None, None)])
+
+
+def test_records_beyond_the_limits_of_sparks_parser_are_counted_as_in_the_profile(spark, catalog):
+    members = [EXTREME_MEMBERS[kind].replace("extra", kind) for kind in ("key", "fraction", "string", "nesting")]
+    lines = log_of(spark, {"n": 1, "nesting": None}, *[with_extra({"n": 1}, member) for member in members])
+    profiled = profiling.path_profile(lines).where("data_type NOT IN ('void', 'struct') AND NOT contains(path, '[]')")
+
+    figures = reading.load_typed_table(catalog, "records", lines)
+
+    assert bag(figures.select("path", "value_count")) == bag(profiled.select("path", "value_count"))
+
+
+@pytest.mark.parametrize("depth, width", [(200, 1), (1, 2000)])
+def test_very_deep_and_very_wide_records_are_read(spark, catalog, depth, width):
+    record = {"at": ["2025-06-01 10:00:00.000001", "2025-13-01 10:00:00"], "note": "7"}
+    for _ in range(depth):
+        record = {"inner": record, **{f"n{i}": i for i in range(width)}}
+
+    figures = reading.load_typed_table(catalog, "records", log_of(spark, record, record)).toArrow().to_pylist()
+
+    bottom = "$" + ".inner" * depth
+    expected = [(f"${'.inner' * level}.n{i}", "long", 2, 2 * i, None) for level in range(depth) for i in range(width)]
+    expected += [(f"{bottom}.at[]", "timestamp", 2, None, datetime(2025, 6, 1, 10, 0, 0, 1))]
+    assert bag([row.values() for row in figures]) == bag([*expected, (f"{bottom}.note", "string", 2, None, None)])
+
+
 def test_random_logs_match_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, f"feed-{rng.randrange(150)}", json.dumps(random_json(rng, 4))) for i in range(600)]
@@ -123,8 +153,9 @@ def test_a_sampled_schema_finds_the_common_paths_and_reads_all_records(spark, sn
 
     for path, data_type, value_count in leaves:
         types = Counter(map(brute_force.type_of, values[path]))
-        readable = {"string": types.total(), "double": types["double"] + types["long"]}.get(data_type, types[data_type])
-        assert value_count <= readable if data_type == "timestamp" else value_count == readable, path
+        moments = sum(brute_force.instant_of(value) is not None for value in values[path])
+        readable = {"string": types.total(), "double": types["double"] + types["long"], "timestamp": moments}
+        assert value_count == readable.get(data_type, types[data_type]), path
     for path in (path for path, count in holders.items() if count >= 200):
         assert any(leaf.path.startswith(path) or path.startswith(leaf.path) for leaf in leaves), path
 
@@ -161,6 +192,70 @@ def test_sparks_own_reader_keeps_every_value_of_a_log_without_conflicts(spark, t
     )
 
 
+@pytest.fixture
+def regular_log(spark, sql, tmp_path):
+    """The export files, whose types never conflict, as a snapshot's log; and the records in it."""
+    records = brute_force.records_in(text for text, in sql.sql("SELECT file_text FROM metrics_files").fetchall())
+    log_of(spark, *records, "prose").write.parquet(str(tmp_path / "call_lines.parquet"))
+    return str(tmp_path), records
+
+
+def test_a_whole_log_is_flattened_as_by_brute_force(spark, regular_log):
+    folder, records = regular_log
+    flat = json_log.dynamic_read_flatten(spark, folder)
+    times = {name for name, data_type in flat.dtypes if data_type == "timestamp"}
+    rows = [{"_".join(keys): value for keys, value in row} for r in records for row in brute_force.flat_rows(r)]
+    typed = [row | {name: brute_force.instant_of(row.get(name)) for name in times} for row in rows]
+    expected = [[row.get(name) for name in flat.columns] for row in typed]
+
+    assert times and set().union(*rows) <= set(flat.columns)
+    assert bag([row.values() for row in flat.toArrow().to_pylist()]) == bag(expected)
+
+
+def test_sparks_own_reader_counts_a_whole_log_and_leaves_the_session_alone(spark, regular_log, monkeypatch):
+    folder, records = regular_log
+    values = [node for record in records for node in brute_force.nodes(record)]
+    scalars = Counter(path for path, value in values if value is not None and not isinstance(value, (dict, list)))
+    monkeypatch.setattr(spark.conf, "set", None)
+
+    figures = json_log.json_lines_native_read(spark, folder).where("value_count > 0")
+
+    assert dict(figures.select("path", "value_count").collect()) == scalars
+
+
+def test_the_table_typed_by_the_first_record_holds_every_object_line(spark, catalog, tmp_path, monkeypatch):
+    first = {"n": 1, "s": {"t": None}, "hollow": {}}
+    lines = log_of(spark, "prose", first, {"n": "x", "s": {"t": [2]}, "new": 1}, [{}])
+    lines.write.parquet(str(tmp_path / "call_lines.parquet"))
+    monkeypatch.setattr(json_log, "empty_catalog", lambda _: catalog)
+
+    json_log.first_record_schema_read(spark, str(tmp_path))
+
+    assert bag(catalog.read("call_records")) == bag([(1, (None,)), (None, ("[2]",))])
+
+
+def test_files_are_typed_by_the_first_record_of_the_first_file(spark, tmp_path):
+    early = ["prose", "[1]", '{"n": 1, "legs": [{"x": 1.5}]}', *['{"n": "text"}'] * 3]
+    later = '{"n": 2.5, "legs": [{"x": 2, "y": {}}]}' + " " * 200
+    folder = write_folder(tmp_path, {"b.jsonl": later, "a b.jsonl": "\n".join(early)})
+
+    records = reading.read_by_first_record(spark, folder)
+
+    assert records.schema == struct_type("n bigint, legs array<struct<x double, y string>>")
+    assert bag(records) == {(1, ((1.5, None),)): 1, (None, None): 3, (None, ((2.0, "{}"),)): 1}
+    assert reading.first_file_record_schema(spark, f"{folder}/b.jsonl")["n"].dataType.typeName() == "double"
+
+
+def test_json_in_strings_is_typed_beside_its_text(spark, tmp_path):
+    held = [json.dumps({"n": 1, "origin": json.dumps({"score": 0.5})}), "[1]", '{"n": ', 7, None]
+    folder = write_folder(tmp_path, {"log.jsonl": "\n".join(json.dumps({"custom": value}) for value in held)})
+
+    records = reading.read_embedded_json(spark, folder)
+
+    opened = records.select("custom.text", "custom.json.n", "custom.json.origin.json.score")
+    assert bag(opened) == bag([(held[0], 1, 0.5), *[(text, None, None) for text in ("[1]", '{"n": ', "7", None)]])
+
+
 def test_keys_that_spark_would_misread_get_columns_of_their_own(spark, catalog):
     lines = log_of(spark, {"ID": 1, "id": "x", "s": {"K": 2, "k": 3}, "${x}": 4})
     stored = catalog.store("records", reading.read_records(lines, inference.infer_schema(lines)))
@@ -223,8 +318,9 @@ def test_a_table_gains_columns_without_rewriting_earlier_files(spark, catalog):
     first, second = date(2025, 6, 1), date(2025, 6, 2)
     early_files = append(first, {"Id": 1, "nested": {"x": 1}, "list": [], "later": None})
     append(second, {"id": 2, "later": True})
-    all_files = append(second, {"id": 2, "later": True})
+    append(second, {"id": 2, "later": True})
+    all_files = append(second, {"id": 3})
 
     assert early_files.items() < all_files.items()
-    assert bag(catalog.read("calls").select("id", "later")) == bag([("1", None), ("2", "true")])
-    assert bag(evolving.column_history(catalog, "calls")) == bag([("id", first, 2, 0), ("later", second, 1, 1)])
+    assert bag(catalog.read("calls").select("id", "later")) == bag([("1", None), ("2", "true"), ("3", None)])
+    assert bag(evolving.column_history(catalog, "calls")) == bag([("id", first, 3, 0), ("later", second, 1, 2)])
