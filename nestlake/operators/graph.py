@@ -1,7 +1,7 @@
 """Graph algorithms on ``nodes`` (``node``) and distinct ``edges`` (``source``, ``target``) without self-loops.
 
-Nodes are non-null text. Paths may have any length: the algorithms double their stride along chains instead of walking
-them edge by edge.
+Nodes are non-null text; :func:`connected_components` also takes numbers. Paths may have any length: the algorithms
+double their stride along chains instead of walking them edge by edge.
 
 Progress is written to shared storage as it is made, so a lost executor costs a few steps at most. It is written as
 tables because a checkpoint keeps Spark's size estimate, which every join squares until planning stalls on its digits.
@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.joins import lookup
+from nestlake.operators.joins import lookup, tiled_join
+from nestlake.operators.relational import union_all
 from nestlake.scratch import materialize
 from nestlake.sources.literals import literal_rows
 
@@ -30,12 +31,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that it reaches, with the least number of ``hops``.
 
     Once all paths of up to *k* hops are known, a longer one of up to 2 *k* hops is one of exactly *k* hops followed
-    by a known one.
+    by a known one. The paths through a hub are made in tiles, by many tasks.
     """
     paths, stride = edges.select("source", "target", F.lit(1).alias("hops")), 1
     while not (longest := paths.where(F.col("hops") == stride)).isEmpty():
         onward = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + stride).alias("hops"))
-        longer = longest.select("source", F.col("target").alias("via")).join(onward, "via").drop("via")
+        longer = tiled_join(longest.select("source", F.col("target").alias("via")), onward, "via").drop("via")
         candidates = paths.unionByName(longer.where(F.col("source") != F.col("target")))
         paths = materialize(candidates.groupBy("source", "target").agg(F.min("hops").alias("hops")))
         stride *= 2
@@ -126,18 +127,21 @@ def _settle(edges: DataFrame, labels: DataFrame, best: Aggregate, goes_on: str)
     """Repeat :func:`_advance` for as long as it sets the flag ``goes_on`` anywhere.
 
     In the state, a row with a ``target`` is an open edge of ``label.hops`` steps. A row without one is the best
-    path known so far from its ``source``.
+    path known so far from its ``source``. A node that no open edge touches any more is settled: its row stays where it
+    was last written, and only the others go on.
     """
     state = edges.select("source", "target", _label(1)).unionByName(labels, allowMissingColumns=True)
+    settled = []
     while True:
         advanced = materialize(_advance(state, best))
-        state = advanced.select("source", "target", "label")
         if advanced.where(goes_on).isEmpty():
-            return state
+            return union_all([*settled, advanced]).select(*state.columns)
+        settled.append(advanced.where("settled"))
+        state = advanced.where("NOT settled").select(*state.columns)
 
 
 def _advance(state: DataFrame, best: Aggregate) -> DataFrame:
-    """Pass labels back along the open edges and shorten the edges. Flags tell what ``improved`` or ``closed``.
+    """Pass labels back along the open edges and shorten them. Flags tell what ``improved``, ``closed`` or ``settled``.
 
     An edge closes when its target has no open edge left, and skips a target that has exactly one. So chains
     halve in each iteration, and the number of edges never grows.
@@ -160,9 +164,12 @@ def _advance(state: DataFrame, best: Aggregate) -> DataFrame:
     edges = lookup(state.where(is_open), targets.withColumnRenamed("source", "target"), ["target"])
     passed = edges.select("source", F.inline(F.array(still_open, inherited)), (exits == 0).alias("closed"))
     known = state.where(~is_open).withColumn("known_label", F.col("label"))
-    rows = passed.where(F.col("label").isNotNull()).unionByName(known, allowMissingColumns=True)
-    return rows.groupBy("source", "target").agg(
+    ends = state.where(is_open).select(F.explode(F.array("source", "target")).alias("source"))
+    rows = union_all([passed.where(F.col("label").isNotNull()), known, ends.withColumn("in_use", F.lit(True))])
+    merged = rows.groupBy("source", "target").agg(
         best("label").alias("label"),
         (~is_open & ~best("label").eqNullSafe(best("known_label"))).alias("improved"),
         F.bool_or("closed").alias("closed"),
+        (~is_open & (F.count("in_use") == 0)).alias("settled"),
     )
+    return merged.where(F.col("label").isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from nestlake.functions.text import ascii_lower, fingerprint
 from nestlake.operators.joins import lookup, tiled_join
 from nestlake.operators.relational import repeat_rows
 from nestlake.scratch import checkpoint, materialize
+from nestlake.session import side_by_side
 
 
 def names_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -21,8 +23,12 @@ def names_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     from each, so they meet in an equi-join on those shortened forms and no others need to be compared.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    # Spark sizes a side by its rows before they multiply. Without the hint it could broadcast far too much.
-    candidates = _with_deletions(left, left_name).join(_with_deletions(right, right_name).hint("merge"), "_shortened")
+    forms = side_by_side(left.sparkSession, *[partial(_shortened_forms, side) for side in (left, right)])
+    # Only hashes are multiplied and shuffled. The names join in once the candidates are distinct.
+    candidates = tiled_join(forms[0].toDF("_left", "_form"), forms[1].toDF("_right", "_form"), "_form")
+    candidates = candidates.select("_left", "_right").distinct()
+    for side, key in ((left, "_left"), (right, "_right")):
+        candidates = candidates.join(side.withColumn(key, F.xxhash64(*side.columns)), key)
     distance = F.levenshtein(ascii_lower(left_name), ascii_lower(right_name), threshold=1)
     pairs = candidates.select(left_name, right_name, distance.alias("distance"))
     return pairs.where(F.col("distance") >= 0).distinct()
@@ -87,16 +93,16 @@ def frequent_pairs(sets: DataFrame, min_share: float, min_sets: int = 2) -> Data
     return pairs.select("item_a", "item_b", "together", lift.alias("lift"))
 
 
-def _with_deletions(names: DataFrame, name: str) -> DataFrame:
-    """One row per hash of the lower-cased name with one character deleted, or none."""
+def _shortened_forms(names: DataFrame) -> DataFrame:
+    """The hash of each name, beside the hash of each of its lower-case forms with one character deleted, or none."""
     folded, place = F.col("_folded"), F.col("_place")
     # Deleting any character of a run of equal ones gives the same text, so only the run's last is deleted.
     ends_run = F.substr(folded, place + 1, F.lit(1)) != F.substr(folded, place + 2, F.lit(1))
-    return (
-        names.withColumn("_folded", ascii_lower(name))
+    return materialize(
+        names.select(F.xxhash64(*names.columns).alias("_name"), ascii_lower(*names.columns).alias("_folded"))
         .transform(repeat_rows, F.length(folded) + 1, "_place")
         .where(ends_run | (place == F.length(folded)))
-        .select(name, F.xxhash64(F.concat(F.left(folded, place), F.substr(folded, place + 2))).alias("_shortened"))
+        .select("_name", F.xxhash64(F.concat(F.left(folded, place), F.substr(folded, place + 2))).alias("_form"))
     )
 
 

@@ -4,6 +4,7 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from nestlake.operators import graph
 from tests.brute_force import distances
@@ -36,6 +37,18 @@ def edges(spark):
     return frame(spark, "source string, target string", EDGES)
 
 
+def recorded_results(monkeypatch, name, **options):
+    """A list that gains every result of one of the helpers that the algorithms call."""
+    helper, results = getattr(graph, name), []
+
+    def recording(*arguments):
+        results.append(helper(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(graph, name, recording)
+    return results
+
+
 def test_shortest_paths(edges):
     expected = [(source, target, hops) for source in NODES for target, hops in REACH[source].items() if hops]
     assert bag(graph.shortest_paths(edges)) == bag(expected)
@@ -59,12 +72,24 @@ def test_longest_paths(nodes, edges):
     assert bag(graph.longest_paths(nodes, edges)) == bag(expected)
 
 
-def test_a_deep_graph_without_any_chain_to_skip_along(spark):
+def test_a_deep_graph_without_any_chain_to_skip_along_leaves_settled_nodes_behind(spark, monkeypatch):
     rungs = 32
     ladder = [(f"{a}{i}", f"{b}{i - 1}") for i in range(1, rungs) for a in "lr" for b in "lr"]
     expected = [(f"{side}{i}", i) for i in range(rungs) for side in "lr"]
     nodes = frame(spark, "node string", [node for node, _ in expected])
+    written = recorded_results(monkeypatch, "materialize")
+
     assert bag(graph.longest_paths(nodes, frame(spark, "source string, target string", ladder))) == bag(expected)
+    assert written[4].where("source = 'l0'").isEmpty() and written[-1].count() < 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_paths_through_a_hub_are_made_by_many_tasks(spark, monkeypatch):
+    star = [(f"in{i}", "hub") for i in range(100)] + [("hub", f"out{i}") for i in range(100)]
+    joined = recorded_results(monkeypatch, "tiled_join", tile_rows=10)
+
+    assert graph.shortest_paths(frame(spark, "source string, target string", star)).count() == 100 * 100 + 200
+    assert max(row["count"] for row in joined[0].groupBy(F.spark_partition_id()).count().collect()) < 0.3 * 100 * 100
 
 
 def test_connected_components(nodes, edges):
