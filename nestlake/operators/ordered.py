@@ -49,6 +49,22 @@ def predecessor(frame: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     return scanned.select(*frame.columns, F.coalesce("_in_slice", "_carried").alias(name))
 
 
+def recent_values(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, count: int, name: str
+) -> DataFrame:
+    """Add the non-null ``value`` of the up to ``count`` previous rows of the same key as an array, oldest first."""
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(-count, -1)
+    scanned = _sliced(frame, keys, order).withColumn(name, F.collect_list(value).over(in_slice.rowsBetween(-count, -1)))
+    last_rows = scanned.withColumn("_has_next", F.lead(F.lit(True)).over(in_slice)).where(F.col("_has_next").isNull())
+    tails = F.collect_list(F.array_append(name, value)).over(earlier_slices)
+    carried = last_rows.select(*keys, "_slice", F.flatten(tails).alias("_carried")).where(F.size("_carried") > 0)
+    known = F.coalesce(F.concat("_carried", name), name)
+    # Only a slice's first key can continue from an earlier slice, so this is at most one row per slice.
+    joined = lookup(scanned, F.broadcast(carried), [*keys, "_slice"])
+    return joined.select(*frame.columns, F.reverse(F.slice(F.reverse(known), 1, count)).alias(name))
+
+
 def exact_median(histogram: DataFrame, keys: Sequence[str], value: str, count: str, name: str) -> DataFrame:
     """Each key's median, from one row per key and distinct non-null ``value`` with its ``count``.
 
@@ -68,7 +84,7 @@ def _scan(
     aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
     """Aggregate a key's earlier rows in two parts: ``_in_slice`` and, from earlier slices, ``_carried``."""
-    sliced = checkpoint(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = _sliced(frame, keys, order)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -80,3 +96,7 @@ def _scan(
     scanned = sliced.withColumn("_in_slice", aggregate(value).over(earlier_rows))
     # Only a slice's first key can continue from an earlier slice, so this is at most one row per slice.
     return lookup(scanned, F.broadcast(carried), [*keys, "_slice"])
+
+
+def _sliced(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return checkpoint(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))

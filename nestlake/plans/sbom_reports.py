@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from nestlake.operators.joins import check_join
 from nestlake.operators.relational import domain, preview, union_all
 from nestlake.operators.sketches import frequent_values
-from nestlake.sbom import anomalies, dependencies, licenses, naming
+from nestlake.sbom import advisories, anomalies, dependencies, licenses, naming
 from nestlake.sbom.inhouse import RepositoryGraph, inherited_risk
 from nestlake.sbom.star import LIBRARY
-from nestlake.sbom.usages import flat_usages, usages
-from nestlake.scratch import checkpoint, materialize
+from nestlake.sbom.usages import EXPORT_ORDER, VERSION, flat_usages, usages
+from nestlake.scratch import materialize
+from nestlake.sources.literals import literal_rows
 from nestlake.sources.snapshot import read_table
 
 JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
 
+# Each advisory with its package, the first affected version and the first fixed one.
+ADVISORIES = (
+    ("A1", "webpkg:juloteka-bivi", "5.9.0", "6.5.12"),
+    ("A2", "pyshelf:gadobo-bivega", "0.9.0", "1.2.12"),
+    ("A3", "webpkg:hukemogahuvi-cli", "0.0.0", "5.10.0"),
+)
+
 
 def usage_preview(spark: SparkSession, snapshot: str) -> DataFrame:
     """Five flat usages, with the number of all usages."""
@@ -90,9 +98,15 @@ def approx_frequent_packages(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def unusual_export_detection(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Every export scored against what is normal for its document, with a flag and a reason if it stands out."""
-    traits = checkpoint(anomalies.export_traits(_exports(spark, snapshot)))
-    return anomalies.score_exports(traits, anomalies.learn_norms(traits))
+    """Every export scored against its document's earlier ones, with a flag and a reason if it stands out."""
+    return anomalies.score_exports(anomalies.export_traits(_exports(spark, snapshot)))
+
+
+def advisory_exposure(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The documents that are or were exposed to each advisory, since when, and when they were cleared."""
+    fields = ("name", *EXPORT_ORDER, "packages.name", f"packages.{VERSION}")
+    exports = read_table(spark, snapshot, "sbom_documents", *fields)
+    return advisories.exposure(exports, literal_rows(spark, ADVISORIES, advisories.ADVISORY_SCHEMA))
 
 
 def inhouse_dependency_closure(spark: SparkSession, snapshot: str) -> DataFrame:

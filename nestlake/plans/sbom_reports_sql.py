@@ -158,6 +158,38 @@ GROUP BY a.document_name, b.document_name, a.size, b.size
 HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 """
 
+ADVISORY_EXPOSURE = r"""
+WITH advisories(advisory, package, introduced, fixed) AS (VALUES
+    ('A1', 'webpkg:juloteka-bivi', [5, 9, 0], [6, 5, 12]),
+    ('A2', 'pyshelf:gadobo-bivega', [0, 9, 0], [1, 2, 12]),
+    ('A3', 'webpkg:hukemogahuvi-cli', [0, 0, 0], [5, 10, 0])
+),
+listed AS (
+    SELECT *, list_transform(
+        list_filter(packages, lambda entry: entry.name = package),
+        lambda entry: CASE WHEN regexp_full_match(entry.versionInfo, 'v?\d{1,9}(\.\d{1,9}){0,2}')
+                           THEN string_split(ltrim(entry.versionInfo, 'v') || '.0.0', '.')[:3]::INT[] END
+    ) AS versions
+    FROM sbom_documents, advisories WHERE name IS NOT NULL
+),
+judged AS (
+    SELECT advisory, name AS document_name, created_at,
+           dense_rank() OVER (PARTITION BY advisory, name ORDER BY created_at, export_id) AS place,
+           CASE WHEN len(list_filter(versions, lambda v: v >= introduced AND v < fixed)) > 0 THEN 'affected'
+                WHEN len(list_filter(versions, lambda v: v IS NULL)) > 0 THEN 'unknown'
+                ELSE 'clear' END AS state
+    FROM listed
+)
+SELECT advisory, document_name, arg_max(state, place) AS status,
+       min(created_at) FILTER (state = 'affected') AS first_affected,
+       min(created_at) FILTER (state = 'clear' AND place > last_affected) AS cleared_at
+FROM (
+    SELECT *, max(place) FILTER (state = 'affected') OVER (PARTITION BY advisory, document_name) AS last_affected
+    FROM judged
+)
+GROUP BY advisory, document_name HAVING bool_or(state <> 'clear')
+"""
+
 INHOUSE_DEPENDENCY_CLOSURE = f"""
 WITH RECURSIVE {_GRAPH}, {_REACH}
 SELECT source AS repository, target AS depends_on, hops FROM reach WHERE source <> target

@@ -1,31 +1,35 @@
 """Spotting exports that suggest a broken exporter, before they are loaded.
 
-An export is described by a few traits. What is normal for a trait is learned as its median and interquartile range,
-which the broken exports among the examples hardly move.
+An export is described by a few traits, and judged only by exports that landed before it. What is normal for a trait is
+its median over the document's last few exports, which a broken one among them hardly moves. How much it may vary is
+learnt from those exports too, and shrunk toward the variation of all documents, the more so the fewer they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestlake.functions.arrays import with_sorted
 from nestlake.operators.joins import lookup
+from nestlake.operators.ordered import recent_values
 from nestlake.sbom.licenses import is_unstated
-from nestlake.sbom.usages import LICENSE, VERSION, library_of, used_entries
+from nestlake.sbom.usages import EXPORT_ORDER, LICENSE, VERSION, library_of, used_entries
+from nestlake.scratch import materialize
+
+HISTORY = 7
 
 _SIZE = "size"
 _FAULT_SHARES = ("missing_versions", "missing_licenses", "malformed_names", "repeated_entries")
-
-# With fewer exports than this, a document is compared with all exports instead of with its own.
-_MIN_HISTORY = 3
+_ARRIVAL = ("landed_at", *EXPORT_ORDER)
 
 # The least spread that is assumed, so that a trait that never varied doesn't make every small change an alarm.
-_MIN_SIZE_SPREAD = 0.25
-_MIN_SHARE_SPREAD = 0.1
+_MIN_SPREADS = {_SIZE: 0.25, **dict.fromkeys(_FAULT_SHARES, 0.1)}
 
-_QUARTILE_ACCURACY = 1000
+# The variation of all documents weighs as much as this many of a document's own exports.
+_POOL_WEIGHT = 6
 
 
 def export_traits(documents: DataFrame) -> DataFrame:
@@ -43,45 +47,37 @@ def export_traits(documents: DataFrame) -> DataFrame:
     )
     exports = documents.withColumn("entries", used_entries(documents, [VERSION, LICENSE]))
     return exports.select(
-        "export_id",
         F.col("name").alias("document_name"),
-        "created_at",
+        *_ARRIVAL,
         usages.cast("bigint").alias("usages"),
         F.log1p(usages).alias(_SIZE),
         *[F.try_divide(count, usages).alias(name) for name, count in zip(_FAULT_SHARES, faults)],
     ).distinct()
 
 
-def learn_norms(traits: DataFrame) -> DataFrame:
-    """The quartiles of every trait for each document with enough history. The row without a name covers all."""
-    quartiles = [
-        F.percentile_approx(trait, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias(trait)
-        for trait in (_SIZE, *_FAULT_SHARES)
-    ]
-    own = traits.dropna(subset="document_name").groupBy("document_name").agg(F.count("*").alias("history"), *quartiles)
-    overall = traits.agg(F.count("*").alias("history"), *quartiles)
-    return own.where(F.col("history") >= _MIN_HISTORY).unionByName(overall, allowMissingColumns=True)
-
-
-def score_exports(traits: DataFrame, norms: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_exports(traits: DataFrame, threshold: float = 4.0, history: int = HISTORY) -> DataFrame:
     """Score each export by the trait that lies the most spreads from normal, and flag it from ``threshold`` on.
 
     Size counts in both directions and a fault only when it has grown. In a short list a few faulty entries are a
-    large share, so short lists are given more room.
+    large share, so short lists are given more room. A document's first export, and one without a name, is compared with
+    all exports of earlier days, and scores 0 if there are none. Exports that land later never change a score.
     """
-    norm = F.struct(_SIZE, *_FAULT_SHARES)
-    overall = norms.where(F.col("document_name").isNull()).select(norm).scalar()
-    own = norms.dropna(subset="document_name").select("document_name", norm.alias("own"))
-    compared = lookup(traits, own, ["document_name"]).withColumn("norm", F.coalesce("own", overall))
-
-    def deviation(trait: str, min_spread: Column) -> Column:
-        low, median, high = (F.col("norm")[trait][quartile] for quartile in range(3))
-        return (F.col(trait) - median) / F.greatest(high - low, min_spread)
-
-    growth = deviation(_SIZE, F.lit(_MIN_SIZE_SPREAD))
-    share_spread = F.greatest(F.lit(_MIN_SHARE_SPREAD), F.try_divide(F.lit(1.0), "usages"))
-    scores = {"too_many_packages": growth, "too_few_packages": -growth}
-    scores |= {fault: deviation(fault, share_spread) for fault in _FAULT_SHARES}
+    normed = materialize(_with_own_norms(traits, history))
+    compared = lookup(normed, _pooled_norms(normed), ["day"])
+
+    def deviations(trait: str) -> tuple[Column, Column]:
+        """How many spreads the trait lies above, and below, what is normal."""
+        own, pooled, least = F.col(f"own_{trait}"), F.col(f"pooled_{trait}"), F.lit(_MIN_SPREADS[trait])
+        if trait != _SIZE:
+            least = F.greatest(least, F.try_divide(F.lit(1.0), "usages"))
+        # Twice the typical deviation is about the interquartile range.
+        shrunk = 2 * (own.seen * own.deviation + _POOL_WEIGHT * pooled.deviation) / (own.seen + _POOL_WEIGHT)
+        spread = F.greatest(least, F.coalesce(shrunk, pooled.spread))
+        low, high = F.coalesce(own.low, pooled.mean), F.coalesce(own.high, pooled.mean)
+        return (F.col(trait) - high) / spread, (low - F.col(trait)) / spread
+
+    scores = dict(zip(("too_many_packages", "too_few_packages"), deviations(_SIZE)))
+    scores |= {fault: deviations(fault)[0] for fault in _FAULT_SHARES} | {"none": F.lit(0.0)}
     worst = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("reason")) for name, score in scores.items()])
     unusual = F.col("worst.score") >= threshold
     return compared.withColumn("worst", worst).select(
@@ -89,9 +85,53 @@ def score_exports(traits: DataFrame, norms: DataFrame, threshold: float = 4.0) -
         "document_name",
         "created_at",
         "usages",
-        F.rint(F.expm1(F.col("norm")[_SIZE][1])).cast("bigint").alias("usual_usages"),
-        F.col("own").isNotNull().alias("has_history"),
+        F.rint(F.expm1(F.coalesce("own_size.low", "pooled_size.mean"))).cast("bigint").alias("usual_usages"),
+        (F.col("own_size.seen") > 0).alias("has_history"),
         "worst.score",
         unusual.alias("unusual"),
         F.when(unusual, F.col("worst.reason")).alias("reason"),
     )
+
+
+def _with_own_norms(traits: DataFrame, history: int) -> DataFrame:
+    """Add, per trait, what the document's earlier exports had: the two middle values, and the median deviation."""
+
+    def norm(values: Column) -> Column:
+        seen = F.size(values)
+        low, high = F.get(values, F.shiftright(seen - 1, 1)), F.get(values, F.shiftright(seen, 1))
+        deviations = F.sort_array(F.transform(values, lambda value: F.abs(value - low)))
+        deviation = F.get(deviations, F.shiftright(seen - 1, 1))
+        return F.struct(seen.alias("seen"), low.alias("low"), high.alias("high"), deviation.alias("deviation"))
+
+    named = F.col("document_name").isNotNull()
+    values = F.struct(*[F.when(named, F.col(trait)).alias(trait) for trait in _MIN_SPREADS])
+    norms = {f"own_{trait}": with_sorted(F.array_compact(F.col("earlier")[trait]), norm) for trait in _MIN_SPREADS}
+    return (
+        recent_values(traits, ["document_name"], _ARRIVAL, values, history, "earlier")
+        .withColumns({**norms, "day": F.to_date("landed_at")})
+        .drop("earlier")
+    )
+
+
+def _pooled_norms(normed: DataFrame) -> DataFrame:
+    """For each ``day`` and trait, over all exports of earlier days: mean, spread and deviation from own norms."""
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    measures = {}
+    for trait, least in _MIN_SPREADS.items():
+        deviation = F.abs(F.col(trait) - F.col(f"own_{trait}.low"))
+        # Deviations are clipped, so that broken exports don't widen what counts as normal.
+        clipped = F.when(deviation > 2 * least, 2 * least).otherwise(deviation)
+        measures |= {trait: F.col(trait), f"squared_{trait}": F.col(trait) ** 2, f"deviation_{trait}": clipped}
+    sums = [F.struct(F.sum(of).alias("sum"), F.count(of).alias("n")).alias(name) for name, of in measures.items()]
+    daily = normed.groupBy("day").agg(*sums)
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"{name}.sum").over(earlier_days), F.sum(f"{name}.n").over(earlier_days))
+
+    def pooled(trait: str) -> Column:
+        spread = F.sqrt(F.abs(mean(f"squared_{trait}") - mean(trait) ** 2))
+        deviation = F.coalesce(mean(f"deviation_{trait}"), F.lit(0.0))
+        return F.struct(mean(trait).alias("mean"), spread.alias("spread"), deviation.alias("deviation"))
+
+    # This window sees one row per day.
+    return daily.select("day", *[pooled(trait).alias(f"pooled_{trait}") for trait in _MIN_SPREADS])

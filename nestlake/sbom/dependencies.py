@@ -76,17 +76,23 @@ def changes(documents: DataFrame) -> DataFrame:
     )
 
 
+def version_numbers(version: Column | str) -> Column:
+    """A plain version such as ``v1.10`` as the numbers major, minor and patch; null for any other text."""
+    groups = F.split(F.concat(F.ltrim(version, F.lit("v")), F.lit(".0.0")), r"\.")
+    numbers = F.slice(groups, 1, len(_VERSION_PARTS)).try_cast("array<int>")
+    return F.when(F.regexp_like(version, F.lit(_COMPARABLE_VERSION)), numbers)
+
+
 def outdated(documents: DataFrame) -> DataFrame:
     """The present dependencies that lag behind the newest version of their package in use anywhere.
 
     Only plain versions of up to three numbers are compared. Ranges and pre-releases are left out.
     """
-    groups = F.split(F.concat(F.ltrim("versao_biblioteca", F.lit("v")), F.lit(".0.0")), r"\.")
     comparable = checkpoint(
         current_usages(documents, [VERSION])
         .where(F.col("versao_biblioteca").rlike(_COMPARABLE_VERSION))
         .distinct()
-        .withColumn("used", F.slice(groups, 1, len(_VERSION_PARTS)).try_cast("array<int>"))
+        .withColumn("used", version_numbers("versao_biblioteca"))
     )
     newest = comparable.groupBy("package_name").agg(F.max("used").alias("newest"))
     gap = F.coalesce(*[F.when(F.get("used", i) != F.get("newest", i), part) for i, part in enumerate(_VERSION_PARTS)])

@@ -9,15 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import constant_array
-from nestlake.operators.relational import collect_bounded
 from nestlake.scratch import checkpoint
 from nestlake.sources.literals import literal_rows
 
 # The model: for each cluster, the mean share of each package manager.
 Centres = dict[int, dict[str, float]]
 
-_MAX_MODEL_SIZE = 1_000_000
-
 
 @dataclass(frozen=True)
 class StackClusters:
@@ -89,8 +86,8 @@ def _means(members: DataFrame) -> tuple[Centres, float]:
         members.select("cluster", F.posexplode("profile"))
         .groupBy("cluster", "col.gerenciador_id")
         .agg(F.sum("col.share"), F.sum(F.col("col.share") ** 2), F.count_if(F.col("pos") == 0))
+        .collect()
     )
-    sums = collect_bounded(sums, _MAX_MODEL_SIZE, "combinations of cluster and package manager")
     sizes, centres, error = Counter(), defaultdict(dict), 0.0
     for cluster, *_, repositories in sums:
         sizes[cluster] += repositories

@@ -1,8 +1,10 @@
 """The learned models: against baselines on held-out data, and on small cases whose answer is plain."""
 
+import logging
 import os
+import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import duckdb
 import numpy as np
@@ -19,6 +21,7 @@ from nestlake.sources.snapshot import read_table
 from tests.helpers import bag, frame, sbom
 
 FACT_IDS = "repositorio_id bigint, gerenciador_id bigint, biblioteca_id bigint"
+PACKAGES = [f"web:lib-{i}" for i in range(40)]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +35,8 @@ def facts(larger_snapshot):
     return duckdb.read_parquet(f"{larger_snapshot}/tbl_conformidade_open_source.parquet").fetchall()
 
 
-def test_recommendations_beat_popularity_on_later_loads(spark, larger_snapshot, facts):
+def test_recommendations_beat_popularity_on_later_loads(spark, larger_snapshot, facts, caplog):
+    caplog.set_level(logging.INFO, star_reports.log.name)
     owned, later = defaultdict(set), set()
     for repository, _, library, _, day in facts:
         if repository is not None and library is not None:
@@ -56,6 +60,7 @@ def test_recommendations_beat_popularity_on_later_loads(spark, larger_snapshot,
         assert len({library for library in libraries if library in popularity} - owned[repository]) == 10
     hits = sum((row.repositorio_id, row.biblioteca_id) in later for rows in lists.values() for row in rows)
     assert hits >= 1.2 * len(baseline & later) >= 60
+    assert caplog.records[-1].args == (hits, len(baseline & later))
 
 
 def test_recommendations_prefer_a_repositorys_own_manager_and_run_out_gracefully(spark):
@@ -93,7 +98,8 @@ def test_equal_profiles_share_a_cluster_whose_mean_is_delivered(spark):
     assert bag(clusters.profiles) == bag([(0, 7, 1.0), (1, 7, 0.25), (1, 8, 0.75)])
 
 
-def test_predicted_audio_scores_beat_the_mean_on_later_calls(spark, larger_snapshot):
+def test_predicted_audio_scores_beat_the_mean_on_later_calls(spark, larger_snapshot, caplog):
+    caplog.set_level(logging.INFO, call_reports.log.name)
     calls = duckdb.sql(f"""
         SELECT conversation_id, conversation_start < '2025-06-22', media_stats_min_conversation_mos
         FROM '{larger_snapshot}/call_details.parquet'
@@ -109,6 +115,8 @@ def test_predicted_audio_scores_beat_the_mean_on_later_calls(spark, larger_snaps
     assert all(1 <= row.predicted_mos <= 5 for row in rows)
     predicted, actual = np.array([row[1:] for row in rows if row.actual_mos]).T
     assert np.linalg.norm(predicted - actual) <= 0.7 * np.linalg.norm(mean - actual)
+    errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted, mean)]
+    assert caplog.records[-1].args == pytest.approx((len(actual), *errors))
 
 
 @pytest.mark.parametrize("score, expected", [(None, 3.0), (99.0, 3.0), (4.5, 4.5)])
@@ -118,30 +126,55 @@ def test_without_anything_to_learn_the_forecast_is_a_constant(spark, snapshot, s
     assert {row.predicted_mos for row in forecast_scores(calls, date(2025, 6, 22)).predictions.collect()} == {expected}
 
 
+def scored_exports(spark, documents):
+    """Score documents that land one a day, the first few of them twice, and return the rows in that order."""
+    days = [datetime(2025, 1, 1) + timedelta(days=i) for i in range(len(documents))]
+    rows = [(i, day, day, each["name"], each["packages"]) for i, (day, each) in enumerate(zip(days, documents))]
+    schema = f"export_id bigint, created_at timestamp_ntz, landed_at timestamp_ntz, {DOCUMENT_SCHEMA}"
+    return sorted(anomalies.score_exports(anomalies.export_traits(frame(spark, schema, rows + rows[:3]))).collect())
+
+
+@pytest.mark.usefixtures("as_if_large")
 def test_broken_exports_are_flagged_with_their_fault(spark):
-    packages = [f"web:lib-{i}" for i in range(40)]
     # The faults of a broken exporter are made up for the test.
     faulty = {
         "too_few_packages": {"name": "org/app", "packages": None},
         "too_many_packages": sbom("org/app", *[f"web:more-{i}" for i in range(900)]),
-        "missing_versions": sbom("org/app", *packages, version=None),
-        "missing_licenses": sbom("org/app", *packages, license_text="NOASSERTION"),
-        "malformed_names": sbom("org/app", *[package.replace(":", "") for package in packages]),
-        "repeated_entries": sbom("org/app", *packages[:10] * 4),
+        "missing_versions": sbom("org/app", *PACKAGES, version=None),
+        "missing_licenses": sbom("org/app", *PACKAGES, license_text="NOASSERTION"),
+        "malformed_names": sbom("org/app", *[package.replace(":", "") for package in PACKAGES]),
+        "repeated_entries": sbom("org/app", *PACKAGES[:10] * 4),
     }
-    normal = [sbom("org/app", *packages[: 30 + i % 10]) for i in range(30)]
-    normal += [sbom("org/unlicensed", *packages, license_text=None)] * 4 + [sbom("org/new", *packages)]
-    documents = [*faulty.values(), *normal]
-    rows = [(i, datetime(2025, 1, 1), document["name"], document["packages"]) for i, document in enumerate(documents)]
-    exports = frame(spark, f"export_id bigint, created_at timestamp_ntz, {DOCUMENT_SCHEMA}", rows + rows[:3])
+    before = [sbom("org/unlicensed", *PACKAGES, license_text=None)] * 4
+    before += [sbom("org/app", *PACKAGES[: 30 + i % 10]) for i in range(30)]
+    after = [sbom("org/app", *PACKAGES), sbom("org/new", *PACKAGES)]
+
+    scored = scored_exports(spark, [*before, *faulty.values(), *after])
+
+    assert [row.reason for row in scored] == [*[None] * len(before), *faulty, *[None] * len(after)]
+
+
+def test_an_empty_export_is_flagged_after_a_short_history_and_later_exports_change_no_score(spark):
+    rng = random.Random(0)
+    documents = [sbom(f"org/r{i % 60}", *PACKAGES[: rng.randint(15, 25) + i % 60 // 4]) for i in range(300)]
+    planted = []
+    for history in (1, 2, 3, 4):
+        documents += [sbom(f"org/short-{history}", *PACKAGES[: 10 + i]) for i in range(history)]
+        planted.append(len(documents))
+        documents.append(sbom(f"org/short-{history}"))
+
+    scored = scored_exports(spark, documents)
+    rescored = scored_exports(spark, documents + [sbom("org/short-2"), sbom("org/r0", *PACKAGES * 9)] * 9)
 
-    traits = anomalies.export_traits(exports)
-    scored = anomalies.score_exports(traits, anomalies.learn_norms(traits))
+    assert [row.export_id for row in scored if row.unusual] == planted
+    assert [row.score for row in rescored[: len(scored)]] == pytest.approx([row.score for row in scored])
 
-    assert [row.reason for row in sorted(scored.collect())] == [*faulty, *[None] * len(normal)]
 
+def test_every_export_is_scored_once_and_the_emptied_ones_are_among_the_few_flagged(spark, larger_snapshot):
+    scored = sbom_reports.unusual_export_detection(spark, larger_snapshot).collect()
+    exports = duckdb.sql(f"SELECT DISTINCT export_id FROM '{larger_snapshot}/sbom_documents.parquet'").fetchall()
+    emptied = [row.unusual for row in scored if row.has_history and row.usages == 0 and row.usual_usages >= 10]
 
-def test_every_export_is_scored_once_and_few_are_flagged(spark, snapshot, sql):
-    scored = sbom_reports.unusual_export_detection(spark, snapshot).collect()
-    assert bag([row[:1] for row in scored]) == bag(sql.sql("SELECT DISTINCT export_id FROM sbom_documents").fetchall())
-    assert 0 < sum(row.unusual for row in scored) < 0.15 * len(scored)
+    assert bag([row[:1] for row in scored]) == bag(exports)
+    assert sum(emptied) >= 0.98 * len(emptied) > 100
+    assert sum(row.unusual for row in scored) < 0.1 * len(scored)
