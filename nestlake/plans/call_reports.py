@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.calls import quality, reports
+from nestlake.calls import deliveries, quality, reports
 from nestlake.calls.fetches import FETCH_KEY, LATEST_TABLE, merge_fetches
 from nestlake.functions.arrays import length
 from nestlake.operators.joins import without_numeric_match
 from nestlake.operators.merge import split_batches
-from nestlake.sources.snapshot import empty_catalog, read_table
+from nestlake.session import side_by_side
+from nestlake.sources.files import read_folder
+from nestlake.sources.snapshot import empty_catalog, read_table, through_json_lines, unpack_files
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +26,30 @@ _AUDIO = ("originating_direction", "media_stats_min_conversation_mos", "particip
 
 
 def call_latest_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Each conversation's latest state, after merging the fetches into a stored table day by day."""
+    """Each conversation's latest state, after merging the fetches into a stored table day by day, oldest first."""
     catalog = empty_catalog(spark)
     calls = read_table(spark, snapshot, "call_details")
-    # Any order gives the same table. Newest first, no stored row is ever outranked, so each is written only once.
-    for day in reversed(split_batches(calls, F.to_date("fetched_at")).values() or [calls]):
+    for day in split_batches(calls, F.to_date("fetched_at")).values() or [calls]:
         merge_fetches(catalog, day)
     return catalog.read(LATEST_TABLE).select(
         *FETCH_KEY, "conversation_start", "conversation_end", length("participants").alias("participant_count")
     )
 
 
+def call_sources_load(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each conversation once, after the typed table, the log and the export folder were loaded into one table."""
+    catalog, archive = empty_catalog(spark), read_table(spark, snapshot, "metrics_files")
+    lines, files = side_by_side(
+        spark,
+        lambda: through_json_lines(read_table(spark, snapshot, "call_lines")),
+        lambda: read_folder(spark, unpack_files(archive)),
+    )
+    # Restored files are new to the storage, so the archive tells when they landed.
+    files = files.drop("landed_at").join(archive.select("file_path", "landed_at"), "file_path")
+    deliveries.load_conversations(catalog, read_table(spark, snapshot, "call_details"), lines, files)
+    return deliveries.conversation_overview(catalog)
+
+
 def agent_daily_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each agent's metrics totalled per day, every reading counted once."""
     return reports.agent_daily_metrics(_calls(spark, snapshot, _AGENT, _METRICS))

@@ -19,6 +19,48 @@ SELECT conversation_id, fetched_at, conversation_start, conversation_end,
 FROM {LATEST_FETCHES}
 """
 
+CALL_SOURCES_LOAD = f"""
+WITH replies AS (
+    SELECT *, {elements("content -> 'data'")} AS data FROM (
+        SELECT 'call_lines' AS source, received_at AS arrived_at, line_id, {parsed("line_text")} AS content
+        FROM call_lines
+        UNION ALL BY NAME
+        SELECT 'metrics_files' AS source, landed_at AS arrived_at, file_path, {parsed("file_text")} AS content
+        FROM metrics_files
+    )
+),
+objects AS (
+    SELECT *,
+           flatten(list_transform({elements("c -> 'participants'")}, lambda p: {elements("p -> 'sessions'")})) AS legs
+    FROM (SELECT *, generate_subscripts(data, 1) AS place, unnest(data) AS c FROM replies)
+),
+deliveries AS (
+    SELECT {text_of("c -> 'conversation_id'")} AS conversation_id, source, arrived_at, line_id, file_path, place,
+           {instant_of("(c ->> 'conversation_start')")} AS conversation_start,
+           list_transform({elements("c -> 'division_ids'")}, lambda d: {text_of("d")}) AS division_ids,
+           {double_of("c -> 'media_stats_min_conversation_mos'")} AS media_stats_min_conversation_mos,
+           len(list_filter(legs, lambda s: json_type(s) = 'OBJECT')) AS sessions,
+           list_transform(flatten(list_transform(legs, lambda s: {elements("s -> 'metrics'")})),
+                          lambda m: {long_of("m -> 'value'")}) AS readings,
+           list_transform(flatten(list_transform(legs, lambda s: {elements("s -> 'segments'")})),
+                          lambda g: {instant_of("(g ->> 'segment_end')")}) AS ends
+    FROM objects
+    UNION ALL BY NAME
+    SELECT conversation_id, 'call_details' AS source, fetched_at AS arrived_at, conversation_start, division_ids,
+           media_stats_min_conversation_mos, len(list_filter(legs, lambda s: s IS NOT NULL)) AS sessions,
+           list_transform(flatten(list_transform(legs, lambda s: s.metrics)), lambda m: m.value) AS readings,
+           list_transform(flatten(list_transform(legs, lambda s: s.segments)), lambda g: g.segment_end) AS ends
+    FROM (SELECT *, flatten(list_transform(participants, lambda p: p.sessions)) AS legs FROM call_details)
+)
+SELECT conversation_id, source, arrived_at, count(*) OVER (PARTITION BY conversation_id) AS deliveries,
+       conversation_start, conversation_start::DATE AS call_day, division_ids, media_stats_min_conversation_mos,
+       coalesce(sessions, 0) AS sessions, list_sum(readings)::BIGINT AS metric_total, list_max(ends) AS last_segment_end
+FROM deliveries WHERE conversation_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY conversation_id ORDER BY arrived_at DESC, source DESC, line_id DESC, file_path DESC, place DESC
+) = 1
+"""
+
 AGENT_DAILY_METRICS = f"""
 SELECT user_id, emit_date::DATE AS emit_day, name AS metric_name, count(DISTINCT conversation_id) AS conversations,
        count(*) AS readings, sum(value)::BIGINT AS total, max(value) AS highest, avg(value) AS mean

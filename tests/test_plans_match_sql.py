@@ -39,13 +39,16 @@ def empty_snapshot(snapshot, tmp_path_factory):
     [
         call_reports.call_latest_upsert,
         call_reports.call_quality_model,
+        call_reports.call_sources_load,
         flattening.metrics_files_flatten,
         json_log.dynamic_read_flatten,
         json_log.evolving_table_append,
+        json_log.first_record_file_read,
         json_log.sampled_schema_read,
         sbom_loads.sbom_star_load,
         sbom_reports.approx_frequent_packages,
         sbom_reports.repository_components,
+        sbom_reports.unusual_export_detection,
         star_reports.repository_stack_clusters,
         streams.stream_call_flatten,
     ],

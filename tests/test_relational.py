@@ -3,7 +3,10 @@
 import random
 import statistics
 from collections import Counter
+from datetime import datetime
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 
 from nestlake.operators import relational
 from nestlake.operators.joins import check_join, lookup, tiled_join, without_numeric_match
-from nestlake.operators.merge import merge_latest, split_batches
-from nestlake.operators.ordered import exact_median, number_rows, predecessor, total_before
+from nestlake.operators.merge import BATCH_ID, append_changes, merge_latest, read_changes, split_batches
+from nestlake.operators.ordered import exact_median, number_rows, predecessor, recent_values, total_before
+from nestlake.plans import call_reports
 from nestlake.plans.common_sql import FLAT_COLUMNS, USAGES
 from nestlake.plans.json_log import call_lines_sample
 from nestlake.plans.sbom_reports import usage_preview
+from nestlake.sources.snapshot import read_table
 from tests.helpers import bag, frame
 
 
@@ -139,6 +144,14 @@ def test_merges_end_alike_in_any_order_and_when_replayed(spark, catalog, partiti
     assert bag(catalog.read("t")) == bag([(1, None, "3"), (2, "only", "1"), (None, "x", "2")])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("count", [3, 600])
+def test_recent_values_match_a_window_even_across_several_slices(skewed, count):
+    window = Window.partitionBy("key").orderBy("place").rowsBetween(-count, -1)
+    expected = skewed.withColumn("recent", F.collect_list("value").over(window))
+    assert bag(recent_values(skewed, ["key"], ["place"], F.col("value"), count, "recent")) == bag(expected)
+
+
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, catalog):
     def merge(*rows):
         merge_latest(catalog, "t", frame(spark, "id int, day string", rows), ["id"], ["day"], "day")
@@ -149,3 +162,49 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, catalog):
     assert ["day=2" in path for path in before & after] == [True]
     assert after < merge((2, "0"), (3, "0"))
     assert bag(catalog.read("t")) == bag([(2, "2"), (None, "3"), (3, "0")])
+
+
+def test_a_merge_opens_only_the_partitions_that_share_a_key_with_the_batch(spark, catalog):
+    def merge(*rows):
+        merge_latest(catalog, "t", frame(spark, "id int, day string", rows), ["id"], ["day"], "day")
+
+    catalog.append("t", frame(spark, "id int, day string", [(1, "1"), (2, "2")]), "day")
+    merge((3, "3"))
+    # The damage is made up for the test: reading this file would now fail.
+    (unrelated,) = [path for path in catalog.read("t").inputFiles() if "day=2" in path]
+    Path(urlparse(unrelated).path).write_bytes(b"damaged")
+    merge((1, "4"), (3, "4"))
+
+    assert bag(catalog.read("t").where("day != '2'")) == bag([(1, "4"), (3, "4")])
+
+
+def test_the_daily_upsert_replaces_the_stored_fetch_by_the_next_days(spark, snapshot, tmp_path, monkeypatch):
+    days = [datetime(2025, 6, day) for day in (1, 2, 3)]
+    fetches = read_table(spark, snapshot, "call_details").limit(1).drop("fetched_at")
+    fetches = fetches.withColumn("fetched_at", F.explode(F.lit(list(map(str, days))).cast("array<timestamp_ntz>")))
+    fetches.write.parquet(str(tmp_path / "call_details.parquet"))
+    merge, stored = call_reports.merge_fetches, []
+
+    def watched(catalog, batch):
+        merge(catalog, batch)
+        stored.append([row.fetched_at for row in catalog.read(call_reports.LATEST_TABLE).collect()])
+
+    monkeypatch.setattr(call_reports, "merge_fetches", watched)
+    call_reports.call_latest_upsert(spark, str(tmp_path))
+
+    assert stored == [[day] for day in days]
+
+
+def test_changes_leave_other_keys_files_alone_until_they_are_folded(spark, catalog):
+    def append(batch_id, *keys):
+        changed = frame(spark, "key int, value int", [(key, batch_id) for key in keys])
+        append_changes(catalog, "t", changed, ["key"], batch_id)
+        return set(catalog.read("t").inputFiles())
+
+    files = [append(0, 1, 2, None), *[append(batch_id, 1) for batch_id in range(1, 7)]]
+    assert all(before < after for before, after in zip(files, files[1:]))
+
+    for batch_id, key in [(7, 2), (7, 2), (8, 3), (10, 3)]:
+        append(batch_id, key)
+    assert bag(catalog.read("t").groupBy(BATCH_ID).count()) == bag([("7", 3), ("8", 1), ("10", 1)])
+    assert bag(read_changes(catalog, "t", ["key"])) == bag([(None, 0), (1, 6), (2, 7), (3, 10)])

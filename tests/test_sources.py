@@ -1,15 +1,19 @@
 """Folders of files and catalog tables. The broken files are made up for the tests."""
 
+import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from nestlake.calls.deliveries import CONVERSATION_TABLE, load_conversations
 from nestlake.plans.flattening import metrics_files_flatten
+from nestlake.sources import files as file_sources
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import read_files, read_folder, read_json, write_files
-from nestlake.sources.snapshot import archived_path, unpack_files
+from nestlake.sources.snapshot import read_table, unpack_files
 from tests import brute_force
 from tests.helpers import bag, frame, write_folder
 
@@ -50,22 +54,36 @@ def test_files_are_chosen_by_path_list_or_glob(spark, folder):
 
 
 def test_a_folder_pattern_stays_in_its_folder_and_minds_case(spark, folder):
-    found = read_folder(spark, folder, "data/*.json", include_empty=True)
+    found = read_folder(spark, folder, "data/*.json")
     assert sorted(row.file_path for row in found.collect()) == [f"data/{n}.json" for n in ("a", "b", "cut", "empty")]
 
 
 def test_small_files_share_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    files = read_folder(spark, write_folder(tmp_path, {f"{i}.json": "{}" for i in range(200 * cores)}))
+    files = read_files(spark, write_folder(tmp_path, {f"{i}.json": "{}" for i in range(200 * cores)}))
     assert files.count() == 200 * cores
     assert cores / 2 <= files.rdd.getNumPartitions() <= 2 * cores
 
 
 def test_any_path_and_text_survive_unpacking(spark):
     rows = [("_x/.y.json", "é\r\n"), ("a:b/100%25+ #.gz", "{}"), ("k=v/empty", ""), ("p._COPYING_", "\x00")]
-    folder = unpack_files(frame(spark, "file_path string, file_text string", rows))
-    restored = read_folder(spark, folder, include_empty=True).withColumn("file_path", archived_path("file_path"))
-    assert bag(restored) == bag(rows)
+    archive = frame(spark, "file_path string, file_text string", rows)
+    assert bag(read_folder(spark, unpack_files(archive)).drop("landed_at")) == bag(rows)
+    scanned = read_files(spark, unpack_files(archive, for_spark_scans=True))
+    assert bag(scanned.select("file_text")) == bag([(text,) for _, text in rows if text])
+
+
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sources, "_FOLDERS_PER_TASK", 2)
+    paths = [f"{a}/{b}/{c}/f.json" for a in "_x" for b in "yz" for c in "123"]
+    folder = write_folder(tmp_path, dict.fromkeys([*paths, "x/.f.json.crc"], "{}"))
+    assert sorted(row.file_path for row in read_folder(spark, folder).collect()) == paths
+
+
+def test_files_carry_their_time_of_arrival_in_utc(spark, tmp_path):
+    folder = write_folder(tmp_path, {"a.json": "{}"})
+    os.utime(tmp_path / "a.json", (3600, 3600))
+    assert {read(spark, folder).first().landed_at for read in (read_files, read_folder)} == {datetime(1970, 1, 1, 1)}
 
 
 def test_a_path_cannot_lead_out_of_its_folder(spark, tmp_path):
@@ -86,6 +104,18 @@ def test_flattened_export_files_match_brute_force(spark, snapshot, sql):
     assert filled(actual) == filled(expected)
 
 
+def test_conversations_keep_their_whole_layout_and_a_second_load_changes_nothing(spark, snapshot, catalog):
+    calls, lines, files = (read_table(spark, snapshot, t) for t in ("call_details", "call_lines", "metrics_files"))
+
+    def load():
+        load_conversations(catalog, calls, lines, files)
+        return bag(catalog.read(CONVERSATION_TABLE).select(F.struct("*").cast("string")))
+
+    assert load() == load()
+    assert set(calls.dtypes) <= set(catalog.read(CONVERSATION_TABLE).dtypes)
+    assert "2025-06-03" in catalog.partitions(CONVERSATION_TABLE)
+
+
 def test_appends_match_columns_by_name_and_add_new_ones(spark, catalog):
     catalog.append("t", frame(spark, "id bigint, name string", [(1, "a")]))
     catalog.append("t", frame(spark, "note string, id int", [("new", 2)]))
