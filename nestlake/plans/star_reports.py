@@ -12,7 +12,7 @@ from nestlake.sbom import history, star, upkeep
 from nestlake.sbom.recommendations import count_hits, recommend
 from nestlake.sbom.stacks import cluster_stacks
 from nestlake.sbom.star import FACT_DIMENSIONS, FACT_TABLE, LIBRARY, LOAD_DAY, PARTITION_KEYS
-from nestlake.sbom.usages import VERSION, flat_usages
+from nestlake.sbom.usages import USAGE_FIELDS, VERSION, flat_usages
 from nestlake.scratch import checkpoint
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog, partition_value
@@ -79,6 +79,14 @@ def library_duplicate_merge(spark: SparkSession, snapshot: str) -> DataFrame:
     return upkeep.merge_duplicates(catalog, LIBRARY)
 
 
+def fact_license_backfill(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The fact table after each row was given the id of the license that exports state for its library version."""
+    catalog = copied_catalog(spark, snapshot, PARTITION_KEYS)
+    exports = read_table(spark, snapshot, "sbom_documents", "export_id", *USAGE_FIELDS)
+    upkeep.backfill_licenses(catalog, flat_usages(exports.dropDuplicates(["export_id"])))
+    return catalog.read(FACT_TABLE).withColumn(LOAD_DAY, partition_value(LOAD_DAY))
+
+
 def top_libraries_by_manager(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each package manager's ten libraries that the most repositories use."""
     return history.top_libraries(_facts(spark, snapshot), read_table(spark, snapshot, LIBRARY.table))

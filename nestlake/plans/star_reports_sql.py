@@ -1,6 +1,6 @@
 """What the queries of :mod:`nestlake.plans.star_reports` return, in DuckDB SQL."""
 
-from nestlake.plans.common_sql import USAGES
+from nestlake.plans.common_sql import USAGES, usages_of
 from nestlake.sbom.star import DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE
 
 _FACT_COLUMNS = ("repositorio_id", "gerenciador_id", "biblioteca_id", "versao_biblioteca", "anomesdia")
@@ -90,6 +90,34 @@ FROM (
 WHERE dropped_id <> kept_id
 """
 
+FACT_LICENSE_BACKFILL = f"""
+WITH stated AS (
+    SELECT gerenciador_biblioteca, nome_biblioteca AS library, versao_biblioteca AS version, licenca_biblioteca
+    FROM {usages_of("(SELECT DISTINCT ON (export_id) * FROM sbom_documents)")}
+    WHERE trim(licenca_biblioteca, ' ') NOT IN ('', 'NOASSERTION')
+    GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (
+        PARTITION BY gerenciador_biblioteca, library, version ORDER BY count(*) DESC, licenca_biblioteca
+    ) = 1
+),
+licensed AS (
+    SELECT facts.*, licenca_biblioteca AS nome_licenca
+    FROM {FACT_TABLE} facts
+    LEFT JOIN tbl_gerenciador_biblioteca USING (gerenciador_id)
+    LEFT JOIN tbl_biblioteca USING (biblioteca_id)
+    LEFT JOIN stated ON gerenciador_biblioteca = nome_gerenciador_biblioteca AND library = nome_biblioteca
+                    AND version IS NOT DISTINCT FROM versao_biblioteca
+),
+licenses AS (
+    SELECT nome_licenca, min(licenca_id) AS licenca_id FROM tbl_licenca GROUP BY nome_licenca
+    UNION ALL
+    SELECT nome_licenca, (SELECT coalesce(max(licenca_id), 0) FROM tbl_licenca) + rank() OVER (ORDER BY nome_licenca)
+    FROM (SELECT nome_licenca FROM licensed WHERE nome_licenca IS NOT NULL EXCEPT SELECT nome_licenca FROM tbl_licenca)
+)
+SELECT repositorio_id, gerenciador_id, biblioteca_id, versao_biblioteca, licenca_id, anomesdia
+FROM licensed LEFT JOIN licenses USING (nome_licenca)
+"""
+
 TOP_LIBRARIES_BY_MANAGER = """
 WITH reach AS (
     SELECT gerenciador_id, biblioteca_id, count(DISTINCT repositorio_id) AS repositories,

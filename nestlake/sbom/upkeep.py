@@ -11,7 +11,18 @@ from nestlake.functions.text import check_text
 from nestlake.functions.times import stamped_day
 from nestlake.operators.joins import lookup
 from nestlake.operators.relational import domain, union_all
-from nestlake.sbom.star import DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, LOAD_DAY, Dimension
+from nestlake.sbom.licenses import is_unstated
+from nestlake.sbom.star import (
+    DIMENSIONS,
+    FACT_DIMENSIONS,
+    FACT_TABLE,
+    LIBRARY,
+    LICENSE,
+    LOAD_DAY,
+    MANAGER,
+    Dimension,
+    load_dimension,
+)
 from nestlake.scratch import checkpoint, materialize
 from nestlake.session import concurrently
 from nestlake.sources.catalog import Catalog, in_partition
@@ -122,7 +133,7 @@ def merge_duplicates(catalog: Catalog, dimension: Dimension) -> DataFrame:
         touched = F.coalesce(F.col(LOAD_DAY).isin(days), F.col(LOAD_DAY).isNull())
         moved = facts.where(touched).join(dropped.select(id_column, "kept_id"), id_column, "left")
         moved = moved.withColumn(id_column, F.coalesce("kept_id", id_column)).drop("kept_id")
-        catalog.replace_partitions(FACT_TABLE, moved, LOAD_DAY)
+        catalog.replace_partitions(FACT_TABLE, moved.hint("rebalance", LOAD_DAY), LOAD_DAY)
     if not dropped.isEmpty():
         catalog.replace(dimension.table, members.join(dropped, id_column, "left_anti"))
     totals = moves.groupBy(id_column).agg(F.sum("count").alias("facts_moved"))
@@ -132,3 +143,25 @@ def merge_duplicates(catalog: Catalog, dimension: Dimension) -> DataFrame:
         dimension.name_column,
         F.coalesce("facts_moved", F.lit(0)).alias("facts_moved"),
     )
+
+
+def backfill_licenses(catalog: Catalog, flat_usages: DataFrame) -> None:
+    """Give every fact the id of the license that the usages state most often for its manager, library and version.
+
+    Ties go to the first license by code point, and a fact without a stated license gets null. Licenses that the
+    dimension lacks are appended first, so no fact points at a missing id, and a second run changes nothing.
+    """
+    version, license_name = "versao_biblioteca", LICENSE.usage_column
+    key, names = [MANAGER.id_column, LIBRARY.id_column, version], [MANAGER.usage_column, LIBRARY.usage_column, version]
+    facts = catalog.read(FACT_TABLE).drop(LICENSE.id_column)
+    votes = flat_usages.where(~is_unstated(F.col(license_name))).groupBy(*names, license_name).count()
+    stated = votes.groupBy(*names).agg(F.min(F.struct(-F.col("count"), license_name))[license_name].alias(license_name))
+    for dimension in (MANAGER, LIBRARY):
+        members = catalog.read(dimension.table).withColumnRenamed(dimension.name_column, dimension.usage_column)
+        stated = stated.join(members, dimension.usage_column)
+    chosen = materialize(lookup(stated.select(*key, license_name), facts.select(*key).distinct(), key, "left_semi"))
+    load_dimension(catalog, LICENSE, chosen)
+    licenses = catalog.read(LICENSE.table).groupBy(F.col(LICENSE.name_column).alias(license_name))
+    ids = lookup(chosen, licenses.agg(F.min(LICENSE.id_column).alias(LICENSE.id_column)), [license_name])
+    licensed = lookup(facts, ids.drop(license_name), key)
+    catalog.replace_partitions(FACT_TABLE, licensed.hint("rebalance", LOAD_DAY), LOAD_DAY)

@@ -6,13 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark import TaskContext
 
-from nestlake.sbom import dependencies, stage, star, upkeep
+from nestlake.sbom import advisories, dependencies, stage, star, upkeep
 from nestlake.sbom.jobs import StageJob
 from nestlake.sbom.licenses import policy_findings
 from nestlake.sbom.star import FACT_TABLE, LIBRARY, LICENSE, LOAD_DAY, MANAGER, REPOSITORY
 from nestlake.sbom.usages import flat_usages
 from nestlake.sources.catalog import Catalog
-from tests.helpers import bag, frame, sbom, write_folder
+from nestlake.sources.files import read_folder
+from tests.helpers import EXTREME_MEMBERS, bag, frame, sbom, with_extra, write_folder
 
 FACTS = "repositorio_id bigint, gerenciador_id bigint, biblioteca_id bigint, versao_biblioteca string, anomesdia string"
 EXPORTS = f"export_id bigint, created_at timestamp_ntz, {stage.DOCUMENT_SCHEMA}"
@@ -76,6 +77,70 @@ def test_unusable_files_are_quarantined(catalog, job):
     assert bag(catalog.read(stage.QUARANTINE_TABLE).drop("file_text")) == bag(faults)
 
 
+def test_files_and_folders_that_spark_would_hide_are_read(spark, catalog, tmp_path):
+    paths = ["a.json", "_b.json", ".c.json", "_2025/d.json"]
+    folder = write_folder(tmp_path, dict.fromkeys(paths, sbom("org/app", "web:zeta")))
+
+    assert bag(stage.validate_stage(catalog, folder)) == bag([(path, "ok", 1, 2, 1) for path in paths])
+    assert stage.flatten_stage(spark, folder).count() == 4
+    assert stage.repeated_files(read_folder(spark, folder)).count() == 3
+
+
+def test_files_beyond_the_limits_of_sparks_parser_are_valid_and_give_their_usages(spark, catalog, tmp_path):
+    files = {kind: with_extra(sbom("org/app", f"web:{kind}"), member) for kind, member in EXTREME_MEMBERS.items()}
+    folder = write_folder(tmp_path, files)
+
+    assert bag(stage.validate_stage(catalog, folder)) == bag([(kind, "ok", 1, 2, 1) for kind in files])
+    assert {row.nome_biblioteca for row in stage.flatten_stage(spark, folder).collect()} == set(files)
+
+
+@pytest.mark.parametrize("months_done", [1, 2])
+def test_a_backfill_that_stopped_after_any_month_resumes(spark, catalog, months_done):
+    usages = frame(spark, "nome_biblioteca string, month int", [("z", 1), ("b", 2), ("z", 2), ("y", 2), ("a", 3)])
+    star.backfill_dimension(catalog, LIBRARY, usages.where(f"month <= {months_done}"), "month")
+    with stopping_at("append"):
+        star.backfill_dimension(catalog, LIBRARY, usages, "month")
+
+    star.backfill_dimension(catalog, LIBRARY, usages, "month")
+
+    assert bag(catalog.read(LIBRARY.table)) == bag([(1, "z"), (2, "b"), (3, "y"), (4, "a")])
+
+
+def test_facts_gain_their_license_and_a_second_backfill_changes_nothing(spark, catalog):
+    members = {MANAGER: [(1, "web")], LIBRARY: [(1, "a"), (2, "b"), (3, None)], LICENSE: [(9, "Old"), (4, "Old")]}
+    for dimension, rows in members.items():
+        catalog.append(dimension.table, frame(spark, dimension.schema.toDDL(), rows))
+    facts = [(1, 1, 1, "1.0", "d1"), (1, 1, 1, "1.0", "d1"), (2, 1, 2, None, "d2"), (2, 1, 3, "1.0", "d2")]
+    catalog.append(FACT_TABLE, frame(spark, FACTS, facts), LOAD_DAY)
+    documents = [
+        sbom("o/x", "web:a", "web:a", "web", license_text="Old"),
+        sbom("o/y", "web:a", "web:unused", license_text="Minor"),
+        sbom("o/x", "web:b", version=None, license_text="Tied"),
+        sbom("o/y", "web:b", version=None, license_text="New"),
+    ]
+    usages = flat_usages(exports(spark, *enumerate(documents, 1)))
+
+    upkeep.backfill_licenses(catalog, usages)
+    filled = contents(catalog)
+    upkeep.backfill_licenses(catalog, usages)
+
+    assert filled[FACT_TABLE] == bag([(*fact[:4], found, fact[4]) for fact, found in zip(facts, (4, 4, 10, None))])
+    assert filled[LICENSE.table] == bag([*members[LICENSE], (10, "New")]) and contents(catalog) == filled
+
+
+def test_an_advisory_is_cleared_by_the_first_clear_export_after_the_last_affected(spark):
+    versions = ["1.0", "v1.10", "3", "2.5.0", "^2", "2.0", "2.0"]
+    history = [sbom("o/app", "m:p", version=version) for version in versions]
+    history += [sbom("o/open", "m:p", version="1.9.9"), sbom("o/vague", "m:p", version=None), sbom("o/safe", "m:q")]
+    ranges = frame(spark, advisories.ADVISORY_SCHEMA, [("A", "m:p", "1.2", "2"), ("A", "m:p", "2.5", "3")])
+
+    assert sorted(advisories.exposure(exports(spark, *enumerate(history, 1)), ranges).collect()) == [
+        ("A", "o/app", "clear", datetime(2025, 2, 1), datetime(2025, 6, 1)),
+        ("A", "o/open", "affected", datetime(2025, 8, 1), None),
+        ("A", "o/vague", "unknown", None, None),
+    ]
+
+
 @pytest.mark.parametrize("id_type", ["int", "bigint"])
 def test_new_libraries_continue_the_ids_and_a_second_run_adds_nothing(spark, catalog, job, id_type):
     stored = [(40, "known"), (7, "known"), (9, "unused")]
