@@ -70,7 +70,7 @@ def metric_rows(lines: DataFrame) -> DataFrame:
 
 
 def with_readings(lines: DataFrame) -> DataFrame:
-    """Add the array ``readings``: the metrics of a line's JSON object that have ``name``, ``value`` and ``emit_date``."""
+    """Add the array ``readings``: a JSON object line's metrics that have ``name``, ``value`` and ``emit_date``."""
     fields = ("name", "value", "emit_date")
     schema = pruned(struct_type(METRICS_SCHEMA), [f"data.participants.sessions.metrics.{field}" for field in fields])
     participants = flat_map("readings.data", lambda conversation: conversation.participants)
