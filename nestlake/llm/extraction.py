@@ -34,8 +34,8 @@ _MERGE_GROUPS = 256
 _CONTAINERS = frozenset("article center div form header main section table tbody td tr".split())
 _RUNNING_TEXT = HEADINGS | {TEXT, GROUP, "p"}
 _PLAIN_CONTENT = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-# The share of the varying text that makes an element the article rather than a part of it.
-_DOMINANT_SHARE = 0.6
+# The share of the varying text that makes an element the article rather than a part of it; higher beside its own kind.
+_DOMINANT_SHARE, _DOMINANT_SHARE_AMONG_PEERS = 0.6, 0.8
 # Repeated records, such as teasers and comments, count for this share of their text.
 _RECORD_WEIGHT = 0.1
 
@@ -93,7 +93,7 @@ class Site:
     def __init__(self, wrapper: Term) -> None:
         self.wrapper = wrapper
         self._weights: dict[Term, float] = {}
-        for term in reversed(list(_descendants(wrapper))):
+        for term in reversed(list(wrapper.descendants())):
             self._weights[term] = self.weight(term)
 
     def weight(self, term: Term) -> float:
@@ -136,14 +136,16 @@ class Site:
 
         containers = [part for part in parts if tag_of(part[0].key) in _CONTAINERS and not part[0].repeated]
         declared = [part for part in containers if _holds(part[0], "article", "main")]
-        best = max(declared or containers, key=weight, default=None)
+        best = max(declared or [part for part in containers if not part[1].repeated], key=weight, default=None)
         if best is None:
             return None
         others = [part for part in parts if part is not best and weight(part)]
         if declared and (_holds(best[0], "h1") or not any(map(has_title, others))):
             return best
         continues = any(has_title(part) or tag_of(part[0].key) in _RUNNING_TEXT for part in others)
-        is_dominant = weight(best) > _DOMINANT_SHARE * sum(map(weight, parts))
+        has_peers = any(part[0].key == best[0].key for part in others)
+        share = _DOMINANT_SHARE_AMONG_PEERS if has_peers else _DOMINANT_SHARE
+        is_dominant = weight(best) > share * sum(map(weight, parts))
         return best if is_dominant and (has_title(best) or not continues) else None
 
 
@@ -175,7 +177,7 @@ def _is_menu(term: Term) -> bool:
     """Whether an element other than running text holds several blocks, all of them links."""
     if tag_of(term.key) in _RUNNING_TEXT:
         return False
-    texts = [inner for inner in _descendants(term) if inner.is_text]
+    texts = [inner for inner in term.descendants() if inner.is_text]
     return all(text.key == LINK for text in texts) and sum(len(text.blocks) for text in texts) > 1
 
 
@@ -186,14 +188,6 @@ def _holds(term: Term, *tags: str) -> bool:
     return tag_of(term.key) in tags or any(_holds(child, *tags) for child in term.children or ())
 
 
-def _descendants(term: Term) -> Iterator[Term]:
-    """The term and all terms below it, each before its children."""
-    pending = [term]
-    while pending:
-        yield (term := pending.pop())
-        pending += term.children or ()
-
-
 def _host() -> Column:
     return ascii_lower(F.regexp_extract(valid_text("url"), "://([^/?#]*)", 1)).alias("host")
 

@@ -12,7 +12,7 @@ from html import unescape
 
 OPEN, CLOSE, TEXT, LINK = "open", "close", "#text", "#link"
 
-# A token's kind, and an element's key or a block's text. A key is the tag, then ``.`` and the class without digits.
+# A token's kind, and an element's key or a block's text. A key is the tag, then ``.`` and the first class.
 Token = tuple[str, str]
 
 # Starts the key of an element whose tag, class, id or role says that it is no part of an article.
@@ -29,6 +29,7 @@ _CONTENT_TAGS = frozenset(
     ol option p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _BLOCK_TAGS = HEADINGS | _FURNITURE_TAGS | _CONTENT_TAGS
+_PROSE_TAGS = HEADINGS | {"blockquote", "dd", "figcaption", "li", "p", "pre"}
 _INSIDE_PARAGRAPHS = frozenset("audio button canvas option select svg video".split())
 # The open elements that the start of another one ends.
 _ENDS = {
@@ -61,7 +62,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Classes such as ``has-sidebar`` and ``tag-social`` describe the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
+_WORD_CHARACTER = re.compile(r"\w")
 # Python refuses to convert very long numbers, and no character's number has over seven digits.
 _LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
@@ -90,13 +92,13 @@ class _Stream:
         self._open: list[str] = []
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link = self._has_prose = False
+        self._links, self._in_link, self._has_prose = 0, False, False
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
         self._pieces.append(text)
-        self._has_prose = self._has_prose or bool(text) and not (self._in_link or text.isspace())
+        self._has_prose = self._has_prose or not self._in_link and bool(_WORD_CHARACTER.search(text))
 
     def add_tag(self, tag: str, attributes: str) -> None:
         name = tag.removeprefix("/")
@@ -110,6 +112,7 @@ class _Stream:
                     pass
         elif name == "a":
             self._in_link = "href" in attributes.lower()
+            self._links += self._in_link
         elif name in ("br", "hr"):
             self._pieces.append(" ")
 
@@ -125,7 +128,7 @@ class _Stream:
         while self._open and self._open[-1] in _ENDS.get(name, ()):
             self._close()
         if len(self._open) < _MAX_DEPTH:
-            is_plain = name == "main" or not attributes and name not in _FURNITURE_TAGS
+            is_plain = name == "main" or not attributes and name not in _FURNITURE_TAGS and name != "article"
             self._tokens.append((OPEN, name if is_plain else _key(name, attributes, self._open_counts["article"] > 0)))
         self._open.append(name)
         self._open_counts[name] += 1
@@ -141,9 +144,15 @@ class _Stream:
         return name
 
     def _end_block(self) -> None:
+        """A bare row of links, outside any paragraph, is a menu of its own."""
         if text := " ".join("".join(self._pieces).split()):
-            self._tokens.append((TEXT if self._has_prose else LINK, text))
-        self._pieces, self._has_prose = [], False
+            if self._has_prose or not (self._links or self._in_link):
+                self._tokens.append((TEXT, text))
+            elif self._links < 2 or self._open and self._open[-1] in _PROSE_TAGS:
+                self._tokens.append((LINK, text))
+            else:
+                self._tokens += [(OPEN, f"{FURNITURE}menu"), (LINK, text), (CLOSE, "menu")]
+        self._pieces, self._links, self._has_prose = [], 0, False
 
 
 def _key(name: str, attributes: str, in_article: bool) -> str:
@@ -151,7 +160,7 @@ def _key(name: str, attributes: str, in_article: bool) -> str:
     classes = _DESCRIPTIVE_CLASS.sub("", values.get("class", ""))
     names = f"{classes} {values.get('id', '')} {values.get('role', '')}" if name not in HEADINGS else ""
     marks = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS
-    # An article's own header holds its title.
-    is_furniture = marks - {"header"} if in_article else marks
+    # An article's own header holds its title, and articles inside it are comments on it.
+    is_furniture = marks - {"header"} | {name} & {"article"} if in_article else marks
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return FURNITURE * bool(is_furniture or is_hidden) + ".".join([name, *_DIGITS.sub("", classes).split()[:1]])
+    return FURNITURE * bool(is_furniture or is_hidden) + ".".join([name, *_SERIAL_NUMBER.sub("", classes).split()[:1]])

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import batched, islice
 
 import xxhash
 
@@ -21,7 +22,11 @@ PAGE, GROUP = "page", "group"
 MAX_CHILDREN = 64
 MAX_TERMS = 2048
 
-_MAX_GROUP = 4
+# A repeat has at most so many terms side by side, and stops absorbing others once it has grown to so many in all.
+_MAX_GROUP, _MAX_REPEAT_TERMS = 4, 128
+
+# A few of these in a row are more often the parts of a layout than a list, so it takes more of them to make a repeat.
+_LAYOUT_KEYS, _LAYOUT_REPEATS = ("div", "section", "table", "td", "tr"), 6
 
 
 @dataclass(eq=False)
@@ -46,6 +51,13 @@ class Term:
     def is_text(self) -> bool:
         return self.key in (TEXT, LINK)
 
+    def descendants(self) -> Iterator[Term]:
+        """The term and all terms below it, each before its children."""
+        pending = [self]
+        while pending:
+            yield (term := pending.pop())
+            pending += term.children or ()
+
     def __str__(self) -> str:
         inner = "#any" if self.children is None else "".join(map(str, self.children))
         if self.is_text:
@@ -145,10 +157,22 @@ def _likeness(term: Term, other: Term) -> float:
     return 2 if mine == theirs else 1 + len(mine & theirs) / len(mine | theirs)
 
 
-def _repeats(term: Term, other: Term) -> bool:
+def _alike(term: Term, other: Term) -> bool:
     return term.key == other.key and len(term.children) <= MAX_CHILDREN and _likeness(term, other) > 1.5
 
 
+def _repeats(units: Iterable[Sequence[Term]]) -> list[Term]:
+    """Merge like sequences of terms into one repeated term, or into several where it would grow too large."""
+    merged = []
+    for unit in units:
+        if merged and not any(any(islice(term.descendants(), _MAX_REPEAT_TERMS, None)) for term in merged[-1]):
+            for term, again in zip(merged[-1], unit):
+                generalise(term, again, same_page=True)
+        else:
+            merged.append(unit)
+    return [replace(_group(unit) if len(unit) > 1 else unit[0], repeated=True) for unit in merged]
+
+
 def _folded(terms: list[Term]) -> list[Term]:
     """Fold each run of like terms, or of like sequences of a few terms, into one repeated term."""
     for width in range(1, _MAX_GROUP + 1):
@@ -157,16 +181,14 @@ def _folded(terms: list[Term]) -> list[Term]:
         folded, start = [], 0
         while start < len(terms):
             unit, end = terms[start : start + width], start + width
-            while end + width <= len(terms) and all(map(_repeats, unit, terms[end : end + width])):
-                for term, again in zip(unit, terms[end : end + width]):
-                    generalise(term, again, same_page=True)
+            while end + width <= len(terms) and all(map(_alike, unit, terms[end : end + width])):
                 end += width
-            if end == start + width:
+            if end - start < (_LAYOUT_REPEATS if unit[0].key in _LAYOUT_KEYS else 2) * width:
                 folded.append(terms[start])
                 start += 1
             else:
-                folded.append(_group(unit) if width > 1 else unit[0])
-                folded[-1].repeated, start = True, end
+                folded += _repeats(batched(terms[start:end], width))
+                start = end
         terms = folded
     return terms
 

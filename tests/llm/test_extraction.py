@@ -32,6 +32,10 @@ LAYOUTS = {
         <div class="y"><h3>Replies</h3>{comments}</div></div><div class="u">{other}</div>""",
     "bare": """<div>{menu}</div><div><h2>{title}</h2>{body}</div><div>Printed in the year of the test.</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>The same words on each page.</table>""",
+    "no names": """<div><p>Welcome.</p></div><div><p>{title}</p>{body}</div><div><p>Goodbye.</p></div>""",
+    "columns": """<div class="col-8"><p>{title}</p>{body}</div><div class="col-4"><p>{other}</p></div>""",
+    "nested": """<article><h1>{title}</h1>{body}<div><a href="/">Back</a> | <a href="/next">{other}</a></div>
+        <section><article><p>{other}</p></article></section></article>""",
     "one form": """<form action="/"><div class="menu">{menu}</div><div><h1>{title}</h1>{body}</div></form>""",
 }
 
@@ -117,6 +121,13 @@ def test_the_wrapper_of_an_irregular_site_stays_small_and_loses_nothing():
     assert article_text(pages[-1], site) == " ".join([names[-1]] * 60)
 
 
+def test_a_repeat_whose_members_all_differ_does_not_grow_without_bound():
+    names = ["".join(random.Random(i).choices("klmnop", k=8)) for i in range(400)]
+    page = "".join(f'<div><section><p class="{name}">{name}</section></div>' for name in names)
+    assert max(len(list(repeat.descendants())) for repeat in expression_of(tokenize(page)).children) < 200
+    assert article_text(page) == " ".join(names)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_each_host_gets_its_own_wrapper_from_pages_in_many_tasks(spark):
     made = [(f"http://site{n}.test/{i}", *made_page(layout, i)) for n, layout in enumerate(LAYOUTS) for i in range(15)]
