@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import batched, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 15
 # Tiles that make at most this many pairs are tested in the join, so that chance meetings never reach Python.
 _PAIRS_IN_JOIN = 256
+_MEETINGS_AT_ONCE, _PAIRS_AT_ONCE = 256, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class SimHash:
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
-    tile_size: int = 512
+    tile_size: int = 4096
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.tile_size < 1 or not 0 <= self.max_distance < _BITS:
@@ -150,26 +151,38 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """The near pairs of the tiles that met, reduced to a forest block by block, per meeting, and for many together."""
+
+    def block_forest(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        rows, columns = np.nonzero(np.bitwise_count((ones[:, None] ^ others).view(np.uint64)) <= max_distance)
+        return _stars(np.append(ones, others), np.stack([rows, len(ones) + columns]))
+
+    def forest(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        step = max(_PAIRS_AT_ONCE // len(others), 1)
+        return _merged([block_forest(ones[first : first + step], others) for first in range(0, len(ones), step)])
+
     for batch in batches:
-        links = [np.empty((2, 0), np.int64)]
-        for ones, others in zip(batch["ones"], batch["others"]):
-            # Rooted in the larger tile, the forests of all the pairs that it is in share most of their edges.
-            small, large = sorted([ones.values.to_numpy(), others.values.to_numpy()], key=len)
-            links.append(_spanning_links(large, small, max_distance))
-        sources, targets = np.sort(np.concatenate(links, axis=1), axis=0)
-        yield pa.record_batch({"source": sources, "target": targets}).filter(pa.array(sources != targets))
-
-
-def _spanning_links(ones: np.ndarray, others: np.ndarray, max_distance: int) -> np.ndarray:
-    """Two rows: the fingerprints of two tiles, and the first of ``ones`` that each reaches through their near pairs."""
-    rows, columns = np.nonzero(np.bitwise_count((ones[:, None] ^ others).view(np.uint64)) <= max_distance)
-    roots, other_roots = np.arange(len(ones)), np.full(len(others), len(ones))
-    while not np.array_equal(roots[rows], other_roots[columns]):
-        np.minimum.at(other_roots, columns, roots[rows])
-        np.minimum.at(roots, rows, other_roots[columns])
-        roots = roots[roots]
-    linked = other_roots < len(ones)
-    return np.stack([np.append(ones, others[linked]), ones[np.append(roots, other_roots[linked])]])
+        for meetings in batched(zip(batch["ones"], batch["others"]), _MEETINGS_AT_ONCE):
+            links = _merged([forest(ones.values.to_numpy(), others.values.to_numpy()) for ones, others in meetings])
+            yield pa.record_batch([*links], ["source", "target"])
+
+
+def _merged(forests: list[np.ndarray]) -> np.ndarray:
+    if len(forests) == 1:
+        return forests[0]
+    nodes, ends = np.unique(np.concatenate(forests, axis=1), return_inverse=True)
+    return _stars(nodes, ends.reshape(2, -1))
+
+
+def _stars(nodes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Edges from each component's first node to its others. ``ends`` has an edge per column, as places in ``nodes``."""
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        ends = roots[ends]
+    return np.stack([nodes[roots], nodes])[:, nodes[roots] != nodes]
 
 
 def _signed(bits: int) -> int:
