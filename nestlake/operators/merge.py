@@ -50,9 +50,11 @@ def merge_latest(
     if partition_by is None:
         catalog.replace(table, latest(stored.unionByName(batch), keys, version))
         return
+    ranking = dict.fromkeys([*keys, *version, partition_by])
 
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.select(F.xxhash64(*keys), F.struct(*version), partition_by).toDF("key", "version", "part")
+        newest = latest(rows.select(*ranking), keys, version)
+        return newest.select(F.xxhash64(*keys), F.struct(*version), partition_by).toDF("key", "version", "part")
 
     index, partition = table + INDEX_SUFFIX, F.col(partition_by)
     if not catalog.has(index):
@@ -62,7 +64,7 @@ def merge_latest(
     rows = stored.where(partition.isin(rewritten)).unionByName(batch)
     if unchanged := changes.keys() - rewritten:
         # Their rows only outrank incoming ones, and for that their keys and versions are enough.
-        rivals = stored.where(partition.isin(unchanged)).select(*dict.fromkeys([*keys, *version, partition_by]))
+        rivals = stored.where(partition.isin(unchanged)).select(*ranking)
         rows = rows.unionByName(rivals, allowMissingColumns=True)
     merged = latest(rows, keys, version).where(partition.isin(rewritten)).select(*stored.columns)
     # The index is complete before the rows show. An entry that is early or outdated only costs a look at a partition.
