@@ -10,10 +10,12 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,9 +26,9 @@ Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 8 << 20
-_TABLE_BYTES = 48 << 20
-_PIECES_PER_CALL = 512
+_PORTION_BYTES = 4 << 20
+_TABLE_BYTES, _TABLE_SLOTS = 40 << 20, 6_000_000
+_PIECES_PER_CALL = 64
 
 # The steps under which a text's ids are those of its pieces: they look no further than a word, and add nothing.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -64,6 +66,7 @@ def batch_encoder(
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
             yield batch, *shared.value["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
 
     return encode
 
@@ -77,49 +80,63 @@ class Encoder:
     def __init__(self, definition: str, end_id: int, table_bytes: int = _TABLE_BYTES) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        steps = json.loads(definition) | dict.fromkeys(("truncation", "padding", "post_processor"))
+        self._tokenizer = Tokenizer.from_str(json.dumps(steps))
         self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _works_word_by_word(json.loads(definition))
+        self._by_word = _works_word_by_word(steps)
         self._end_id, self._table_bytes = end_id, table_bytes
-        highest = max(end_id, *self._tokenizer.get_vocab().values())
-        self._list_type = pa.list_(pa.uint16() if highest < 1 << 16 else pa.uint32())
+        self._id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in the narrowest type that holds them, and the offsets that bound each text's ids."""
         data, bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = self._may_cut(data)
         is_cut[bounds] = True
-        if self._by_word:
-            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._ids_of(cut_bytes(data, cuts))
-        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        return np.insert(ids.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+        ids, id_bounds = text_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
+        offsets = id_bounds[np.searchsorted(cuts, bounds)] // self._id_type.itemsize
+        return np.insert(ids.view(self._id_type), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[_word_ends(data)] = self._by_word
+        return is_cut
 
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The bytes of each piece's ids. Its hash slot names the one table entry that may hold them."""
         if self._pieces.nbytes + self._ids.nbytes > self._table_bytes:
             self._forget()
-        known = len(self._pieces)
-        # A dictionary lists values in order of appearance, so the known pieces keep their numbers.
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids = [self._ids]
-        for first in range(known, len(numbered.dictionary), _PIECES_PER_CALL):
-            unseen = numbered.dictionary.slice(first, _PIECES_PER_CALL).cast(pa.string())
-            words = unseen.to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._list_type))
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays(ids)
-        return self._ids.take(numbered.indices[known:])
+        slots = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64) % _TABLE_SLOTS
+        entries = self._entries[slots]
+        unseen = np.flatnonzero(pc.not_equal(self._pieces.take(entries), distinct))
+        entries[unseen] = self._entries[slots[unseen]] = len(self._pieces) + np.arange(len(unseen))
+        self._pieces = pa.concat_arrays([self._pieces, new := distinct.take(unseen)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenized(new)])
+        return self._ids.take(entries)
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], self._list_type)
+        self._entries = np.zeros(_TABLE_SLOTS, np.int32)
+        self._pieces = self._ids = pa.array([b""])
+
+    def _tokenized(self, pieces: pa.Array) -> pa.Array:
+        """The same from the tokenizer. A call costs as much as a word, so pieces that may be cut apart go in as one."""
+        data, bounds = text_bytes(pieces)
+        chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))[bounds]
+        is_break = ~self._may_cut(data)[bounds]
+        is_break[::_PIECES_PER_CALL] = True
+        ids, starts = [], []
+        for first, last in pairwise(np.flatnonzero(is_break)):
+            text, before = data[bounds[first] : bounds[last]].tobytes().decode(), int(chars[first])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            starts += [before + start for start, _ in encoding.offsets]
+        return cut_bytes(np.array(ids, self._id_type), np.searchsorted(starts, chars))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a word surely ends: at a space or line break after a visible character, or a stop or comma after a letter."""
+    """Where a word surely ends: a space or newline after a visible character, or a stop or comma after a letter."""
     places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
     places = places[np.searchsorted(places, 2) :]
     last, lead = data[places - 1], data[places - 2]

@@ -26,8 +26,8 @@ FRAGMENTS = [*" \n\t.,'a1Éß×÷İΣ\xa0\x85\u2003\u0301\x1c漢😀!", "  ", "'
 
 
 @cache
-def encoder(name, table_pieces):
-    return Encoder(Path(vocabulary_file(name)).read_text(encoding="utf-8"), 2, table_pieces)
+def encoder(name, table_bytes):
+    return Encoder(Path(vocabulary_file(name)).read_text(encoding="utf-8"), 2, table_bytes)
 
 
 def encoded(by, texts):
@@ -40,7 +40,7 @@ def encoded(by, texts):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(name, texts):
     # The table is so small that it is also forgotten and filled again many times.
-    assert encoded(encoder(name, 200), texts) == [token_ids(name, text, 2) for text in texts]
+    assert encoded(encoder(name, 5000), texts) == [token_ids(name, text, 2) for text in texts]
 
 
 def test_a_tokenizer_that_adds_to_each_text_is_given_whole_texts():
