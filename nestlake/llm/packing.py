@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nestlake.llm.texts import cut_bytes, portions, text_bytes, valid_text
 from nestlake.llm.tokenizing import ID_TYPE, Encoded, batch_encoder
+from nestlake.session import task_count
 
 # A stretch of one of the sizes to pack: its length, the place of that size in their list, and where in it it starts.
 Part = tuple[int, int, int]
@@ -66,8 +67,8 @@ def pack_documents(
     return (
         texts.mapInArrow(cut, _PIECE)
         .withColumn("draw", F.xxhash64("doc_id", "start", "doc_tokens", "token_ids"))
-        .withColumn("pool", F.pmod("draw", F.lit(pools)))
-        .repartition("pool")
+        .withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
+        .repartitionById(min(pools, task_count(docs.sparkSession)), "pool")
         .sortWithinPartitions("pool", "draw")
         .drop("draw")
         .mapInArrow(place, f"{_PIECE}, sequence_id bigint, offset bigint")
