@@ -4,8 +4,9 @@ Under a uniform permutation, the numbers of rows that go from each part of the i
 multivariate hypergeometric law. So that matrix is drawn first, from the parts' sizes alone. Each part then permutes its
 rows and sends exactly so many to each destination, which permutes what it receives. No global sort is needed.
 
-A destination is a *lane*: a run of slots in a shard. That way no task holds a whole shard, however few shards there
-are. The rows are handled by built-in functions only.
+Every row gets a random *draw*, whose low bits are its part and whose order is the part's permutation. So the parts are
+permuted and cut up on the draws alone, and the rows themselves move only once. A destination is a *lane*: a run of slots
+in a shard. That way no task holds a whole shard, however few shards there are. Only built-in functions touch the rows.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 from nestlake.functions.arrays import constant_array
 from nestlake.functions.names import quoted
 from nestlake.scratch import materialize
+from nestlake.session import task_count
 
-ROWS_PER_PART = 100_000
+ROWS_PER_LANE = 100_000
 
-# These bound the matrix, which is drawn on one machine and broadcast. Beyond them parts grow and their sorts spill.
-_MIN_PARTS, _MAX_PARTS = 256, 2048
-_MAX_CELLS = 1 << 22
+_PARTS = 256
+# These bound the matrix, which is drawn on one machine and broadcast. Beyond them lanes grow and their sorts spill.
+_MIN_LANES, _MAX_LANES = 1024, 16_384
+_MAX_CELLS = _PARTS * _MAX_LANES
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -35,25 +38,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if not 1 <= shards <= _MAX_CELLS:
         raise ValueError(f"the number of shards must lie between 1 and {_MAX_CELLS}, not {shards}")
-    drawn, bucket_sizes = _with_draws(rows, seed)
-    total = int(bucket_sizes.sum())
-    most_parts = min(max(2 * total // ROWS_PER_PART, _MIN_PARTS), _MAX_PARTS, _MAX_CELLS // shards)
-    parts = 1 << most_parts.bit_length() - 1
-    lanes_per_shard = max(parts // shards, 1)
-    lane_sizes = _even_shares(_even_shares(np.array(total), shards), lanes_per_shard)
-    part_sizes = bucket_sizes.reshape(-1, parts).sum(axis=0)
+    drawn, draws = _with_distinct_draws(rows, seed)
+    parts = min(_PARTS, _MAX_CELLS // shards)
+    part = F.pmod("draw", F.lit(parts)).cast("int").alias("part")
+    counted = dict(draws.groupBy(part).count().collect())
+    part_sizes = np.array([counted.get(number, 0) for number in range(parts)], np.int64)
+    lanes_per_shard = max(int(np.clip(part_sizes.sum() // ROWS_PER_LANE, _MIN_LANES, _MAX_LANES)) // shards, 1)
+    lane_sizes = _even_shares(_even_shares(part_sizes.sum(), shards), lanes_per_shard)
     matrix = communication_matrix(part_sizes, lane_sizes.ravel(), np.random.default_rng(seed % 2**64))
 
-    lane_ends = constant_array(matrix.cumsum(axis=1).tolist(), "array<bigint>")
-    quotas = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(lane_ends).alias("part", "lane_ends"))
+    routes = materialize(_routes(draws.select("draw", part), matrix))
+    lane = F.element_at("lanes", _entries_up_to("first_draws", lane_sizes.size, F.col("draw")))
     first_slots = constant_array((lane_sizes.cumsum(axis=1) - lane_sizes).ravel().tolist(), "bigint")
-    in_part = Window.partitionBy("part").orderBy("draw", "tie")
-    in_lane = Window.partitionBy("lane").orderBy(F.xxhash64(F.lit(seed), "part", "rank"), "part", "rank")
+    in_lane = Window.partitionBy("lane").orderBy(F.xxhash64("draw"), "draw")
     placed = (
-        drawn.withColumn("part", F.pmod("draw", F.lit(parts)).cast("int"))
-        .withColumn("rank", F.row_number().over(in_part) - 1)
-        .join(F.broadcast(quotas), "part")
-        .select("row", "part", "rank", _entries_up_to("lane_ends", lane_sizes.size, F.col("rank")).alias("lane"))
+        drawn.select("row", "draw", part)
+        .join(F.broadcast(routes), "part")
+        .select("row", "draw", lane.alias("lane"))
+        .repartitionById(task_count(rows.sparkSession), "lane")
         .withColumn("slot", first_slots[F.col("lane")] + F.row_number().over(in_lane) - 1)
     )
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
@@ -85,31 +87,38 @@ def multivariate_hypergeometric(colours: np.ndarray, draws: int, random: np.rand
     return taken
 
 
-def _with_draws(rows: DataFrame, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """Each ``row`` with a random ``draw`` and a ``tie`` breaker, and the number of rows by the draw's low bits."""
+def _with_distinct_draws(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with a ``draw`` that no other has, and the draws alone."""
     nested = (ArrayType, MapType, StructType, VariantType)
     content = [(F.to_json if isinstance(f.dataType, nested) else F.col)(quoted(f.name)) for f in rows.schema]
-    content += [F.isnull(quoted(name)) for name in rows.columns]
-    draw, tie = F.xxhash64(F.lit(seed), *content).alias("draw"), F.hash(*content).alias("tie")
-    drawn = rows.select(F.struct("*").alias("row"), draw, tie)
-    sizes = _bucket_sizes(drawn)
-    flooded = np.flatnonzero(sizes > 8 * sizes.mean() + 100).tolist()
-    if not flooded:
-        return drawn, sizes
-    # Rows that are equal in every column draw alike. A flood of them is numbered, durably, and draws by number.
-    in_flood = _bucket().isin(flooded)
-    numbered = drawn.where(in_flood).withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
-    drawn = drawn.where(~in_flood).union(materialize(numbered))
-    return drawn, _bucket_sizes(drawn)
-
-
-def _bucket() -> Column:
-    return F.pmod("draw", F.lit(_MAX_PARTS))
-
-
-def _bucket_sizes(drawn: DataFrame) -> np.ndarray:
-    counted = dict(drawn.groupBy(_bucket()).count().collect())
-    return np.array([counted.get(bucket, 0) for bucket in range(_MAX_PARTS)], np.int64)
+    drawn = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *content).alias("draw"))
+    while True:
+        draws = materialize(drawn.groupBy("draw").count())
+        if (repeated := draws.where("count > 1")).isEmpty():
+            return drawn, draws
+        # Equal rows draw alike. They are numbered, durably, and draw again by their number.
+        repeated = materialize(repeated)
+        again = F.xxhash64("draw", F.monotonically_increasing_id())
+        numbered = materialize(drawn.join(repeated, "draw", "left_semi").withColumn("draw", again))
+        drawn = drawn.join(repeated, "draw", "left_anti").unionByName(numbered)
+
+
+def _routes(draws: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """For each ``part``, the ``lanes`` that it sends to and the ``first_draws`` of the runs that they get.
+
+    A part's draws are put in order and cut by its row of the matrix, so the result has at most one entry per cell.
+    """
+    run_ends = constant_array(matrix.cumsum(axis=1).tolist(), "array<bigint>")
+    quotas = draws.sparkSession.range(1, numPartitions=1).select(F.posexplode(run_ends).alias("part", "run_ends"))
+    runs = F.sort_array(F.collect_list(F.struct("first_draw", "lane")))
+    return (
+        draws.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("draw")) - 1)
+        .join(F.broadcast(quotas), "part")
+        .groupBy("part", _entries_up_to("run_ends", matrix.shape[1], F.col("rank")).alias("lane"))
+        .agg(F.min("draw").alias("first_draw"))
+        .groupBy("part")
+        .agg(runs.lane.alias("lanes"), runs.first_draw.alias("first_draws"))
+    )
 
 
 def _even_shares(totals: np.ndarray, count: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nestlake.llm import queries, sharding
+from nestlake.llm import queries
 from nestlake.llm.sharding import communication_matrix, multivariate_hypergeometric, shuffle_into_shards
 from tests.helpers import bag, executed_plan
 from tests.llm.corpus import ODD_DOCS
@@ -63,20 +63,21 @@ def test_only_the_rows_and_the_seed_decide(spark):
     assert (placed & bag(shuffle_into_shards(rows, 7, seed=-1))).total() < 10
 
 
-def test_a_flood_of_equal_rows_is_spread_over_the_parts(spark):
-    rows = spark.range(9000).select(F.greatest("id", F.lit(3000)).alias("id"))
-    assert sharding._with_draws(rows, 0)[1].max() < 30
-    assert_exact_shards(shuffle_into_shards(rows, 4), 4)
+def test_a_flood_of_equal_rows_is_shuffled_like_any_others(spark):
+    placed = shuffle_into_shards(spark.range(9000).select(F.greatest("id", F.lit(2999)).alias("id")), 4)
+    assert_exact_shards(placed, 4)
+    assert all(680 < row["count"] < 820 for row in placed.where("id = 2999").groupBy("shard").count().collect())
 
 
 def test_an_empty_table(no_docs):
     assert shuffle_into_shards(no_docs, 3).count() == 0
 
 
-def test_the_query_places_every_document_without_python_or_a_global_sort(spark, tables):
+def test_the_query_places_every_document_in_one_exchange_without_python(spark, tables):
     placed = queries.hypergeometric_sharding(spark, tables)
     docs = spark.read.parquet(f"{tables}/documents.parquet").collect()
 
     assert_exact_shards(placed, 40)
     assert bag(placed.select("doc_id", "size")) == bag([(doc.doc_id, len(doc.text.encode()) + 16) for doc in docs])
-    assert not re.findall("Python|Arrow|RDD|rangepartitioning|SinglePartition", executed_plan(placed))
+    plan = executed_plan(placed).partition("== Initial Plan ==")[0]
+    assert not re.findall("Python|Arrow|RDD|rangepartitioning|SinglePartition", plan) and plan.count(" Exchange ") == 1
