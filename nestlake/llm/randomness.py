@@ -16,7 +16,6 @@ from nestlake.functions.arrays import bound, constant_array
 # The characters of keys and identifiers, by class. A pair that was seen rarely borrows from its pair of classes.
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(CLASSES)
-ALPHABET_PATTERN = "[A-Za-z0-9+/_-]"
 
 SAMPLES_PER_LABEL = 20_000
 
@@ -66,7 +65,7 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
 
     Spark counts the pairs of characters; only one count per label and pair of the alphabet is collected.
     """
-    pairs = F.explode(F.regexp_extract_all("value", F.lit(f"(?=({ALPHABET_PATTERN}{{2}}))"), 1)).alias("pair")
+    pairs = F.explode(F.regexp_extract_all("value", F.lit(f"(?=([{ALPHABET}]{{2}}))"), 1)).alias("pair")
     counted = samples.select(F.col("is_random").cast("boolean"), pairs).groupBy("is_random", "pair").count().collect()
     random, ordinary = (_chain({pair: n for kind, pair, n in counted if kind is label}) for label in (True, False))
     ratios = [0.0] * _CODES**2

@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import bound, running
-from nestlake.llm.randomness import ALPHABET_PATTERN, RandomnessModel
+from nestlake.llm.randomness import ALPHABET, RandomnessModel
 
 KINDS = ("assign", "access", "hex", "random")
 MARKER = "[REDACTED]"
 
-# A value given to a telling name, an access key id, and a long hexadecimal number. Each ends with its secret, group 1.
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# A value given to a telling name, an access key id, and the digits of a long hexadecimal number. The secret is group 1.
+_SECRET_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*"""
+_ASSIGNED_VALUE = r"""[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS_KEY = "(AKIA[A-Z0-9]{16,})"
-_HEXADECIMAL = "([0-9a-f]{24,})"
-_MIN_ASSIGNED = 6
+_HEX_DIGITS = "0123456789abcdef"
+_MIN_ASSIGNED, _MIN_HEX = 6, 24
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,15 @@ class SecretScanner:
         def looks_random(value: Column) -> Column:
             return value.rlike("[A-Za-z]") & (self.model.score(value) >= self.min_score)
 
+        def is_long(value: Column) -> Column:
+            return F.length(value) >= _MIN_ASSIGNED
+
+        key = f"([{ALPHABET}]{{{self.min_length},}}={{0,2}})"
         found = F.concat(
-            _matches(text, "assign", _ASSIGNMENT, lambda value: F.length(value) >= _MIN_ASSIGNED),
-            _matches(text, "access", _ACCESS_KEY),
-            _matches(text, "hex", _HEXADECIMAL),
-            _matches(text, "random", f"({ALPHABET_PATTERN}{{{self.min_length},}}={{0,2}})", looks_random),
+            _matches(text, "assign", _SECRET_NAME + _ASSIGNED_VALUE, _ASSIGNED_VALUE, is_long),
+            _matches(text, "access", _ACCESS_KEY, _ACCESS_KEY),
+            _matches(text, "hex", f"([{_HEX_DIGITS}]{{{_MIN_HEX},}})", _first_run(_HEX_DIGITS, _MIN_HEX)),
+            _matches(text, "random", key, _first_run(ALPHABET, self.min_length), looks_random),
         )
 
         def without_covered(spans: Column) -> Column:
@@ -86,11 +91,14 @@ class SecretScanner:
         return F.transform(bound(F.sort_array(found), without_covered), lambda span: span.dropFields("rank"))
 
 
-def _matches(text: Column, kind: str, pattern: str, accepts: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The spans of group 1 in the leftmost non-overlapping matches whose group is accepted.
+def _matches(
+    text: Column, kind: str, pattern: str, sign: str, accepts: Callable[[Column], Column] = F.isnotnull
+) -> Column:
+    """The spans of group 1, with which ``pattern`` ends, in its leftmost non-overlapping matches that are accepted.
 
     Spark gives the text of matches but not their places. So each match is taken together with all text since the one
-    before, and the lengths of these stretches add up to where the matches end.
+    before, and the lengths of these stretches add up to where the matches end. ``sign`` is a pattern that any match
+    implies and that is much quicker to rule out.
     """
     rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
 
@@ -105,7 +113,13 @@ def _matches(text: Column, kind: str, pattern: str, accepts: Callable[[Column],
         ends = running(F.transform(stretches, F.length), add)
         return F.filter(F.zip_with(stretches, ends, span), F.isnotnull)
 
-    return bound(F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){pattern}"), 0), placed)
+    searched = F.when(text.rlike(sign), text).otherwise("")
+    return bound(F.regexp_extract_all(searched, F.lit(rf"\G(?s:.*?){pattern}"), 0), placed)
+
+
+def _first_run(characters: str, length: int) -> str:
+    """A pattern for texts with so many of the characters in a row. It passes over each shorter run only once."""
+    return rf"\A(?:[{characters}]{{0,{length - 1}}}+[^{characters}]++)*+[{characters}]{{{length}}}"
 
 
 def _reach(spans: Column) -> Column:
