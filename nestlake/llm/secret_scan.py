@@ -42,7 +42,8 @@ class SecretScanner:
     def redact(self, docs: DataFrame, marker: str = MARKER) -> DataFrame:
         """All rows and columns, with each secret in ``text`` replaced by ``marker``.
 
-        Spans that overlap or touch become one marker. A text without secrets stays as it is, a null one too.
+        The name that a secret is assigned to stays, and secrets that overlap or touch become one marker. A text without
+        secrets stays as it is, a null one too.
         """
         text = F.col("text")
 
@@ -57,14 +58,14 @@ class SecretScanner:
         def redacted(spans: Column) -> Column:
             return F.when(F.size(spans) == 0, text).otherwise(bound(_reach(spans), lambda reach: rebuilt(spans, reach)))
 
-        return docs.withColumn("text", bound(self.spans(text), redacted))
+        return docs.withColumn("text", bound(self.spans(text, with_names=False), redacted))
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, with_names: bool = True) -> Column:
         """The secrets of a whole text as ``kind``, ``start`` and ``end``, in code points from 0 with the end left out.
 
-        A span is the secret itself, without the name that it is assigned to. Spans of one kind don't overlap. They are
-        ordered by start and then as in :data:`KINDS`. A ``random`` span that lies inside another is left out, and
-        numbers without a letter are never random. A null or empty text has no spans.
+        An assignment's span is its whole match, or without ``with_names`` only the value. Spans of one kind don't
+        overlap. They are ordered by start and then as in :data:`KINDS`. A ``random`` span that lies inside another is
+        left out, and numbers without a letter are never random. A null or empty text has no spans.
         """
         text = F.coalesce(text, F.lit(""))
 
@@ -76,7 +77,7 @@ class SecretScanner:
 
         key = f"([{ALPHABET}]{{{self.min_length},}}={{0,2}})"
         found = F.concat(
-            _matches(text, "assign", _SECRET_NAME + _ASSIGNED_VALUE, _ASSIGNED_VALUE, is_long),
+            _matches(text, "assign", _SECRET_NAME + _ASSIGNED_VALUE, _ASSIGNED_VALUE, is_long, with_names),
             _matches(text, "access", _ACCESS_KEY, _ACCESS_KEY),
             _matches(text, "hex", f"([{_HEX_DIGITS}]{{{_MIN_HEX},}})", _first_run(_HEX_DIGITS, _MIN_HEX)),
             _matches(text, "random", key, _first_run(ALPHABET, self.min_length), looks_random),
@@ -92,9 +93,14 @@ class SecretScanner:
 
 
 def _matches(
-    text: Column, kind: str, pattern: str, sign: str, accepts: Callable[[Column], Column] = F.isnotnull
+    text: Column,
+    kind: str,
+    pattern: str,
+    sign: str,
+    accepts: Callable[[Column], Column] = F.isnotnull,
+    whole: bool = False,
 ) -> Column:
-    """The spans of group 1, with which ``pattern`` ends, in its leftmost non-overlapping matches that are accepted.
+    """The leftmost non-overlapping matches whose final group 1 is accepted, as spans of that group or of the ``whole``.
 
     Spark gives the text of matches but not their places. So each match is taken together with all text since the one
     before, and the lengths of these stretches add up to where the matches end. ``sign`` is a pattern that any match
@@ -104,7 +110,7 @@ def _matches(
 
     def span(stretch: Column, end: Column) -> Column:
         def if_accepted(secret: Column) -> Column:
-            start = end - F.length(secret)
+            start = end - F.length(F.regexp_extract(stretch, pattern, 0) if whole else secret)
             return F.when(accepts(secret), F.struct(start.alias("start"), rank, end.alias("end"), name))
 
         return bound(F.regexp_extract(stretch, pattern, 1), if_accepted)

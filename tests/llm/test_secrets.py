@@ -29,7 +29,7 @@ def scanner(spark):
 
 def pattern_spans(text):
     found = [
-        (*match.span(group), kind)
+        (*match.span(), kind)
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
