@@ -59,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     aliases = connected_components(nodes, edges).selectExpr("node AS address", "component AS alias_group")
 
     located = scanned.select("page_id", _address("url").alias("address"))
-    ruled = materialize(_best_rules(located.select("address").union(nodes), rules))
+    # This grows with the pages, and compresses so well that Spark could take it for small.
+    ruled = materialize(_best_rules(located.select("address").union(nodes), rules)).hint("merge")
     all_block = F.every(F.col("verdict") == BLOCK).alias("blocked")
     shared = aliases.join(ruled, "address").groupBy("alias_group").agg(all_block)
     judged = located.join(ruled, "address", "left").join(lookup(aliases, shared, ["alias_group"]), "address", "left")
