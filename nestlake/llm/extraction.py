@@ -80,7 +80,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def article_text(html: str, site: Site | None = None) -> str:
-    """The article of one page. A site on which nothing varies, such as one of copies only, says nothing about it."""
+    """The article of one page. A site whose pages differ only in their furniture says nothing about it."""
     page = expression_of(tokenize(html))
     if site is None or not site.weight(site.wrapper):
         site = Site(page)
@@ -157,8 +157,8 @@ def _parts(match: Match, page: Term) -> list[Match]:
 
 
 def _is_fixed(term: Term, like: Term | None = None) -> bool:
-    """Whether several pages had the same text here, and ``like`` has it too."""
-    return term.literal is not None and term.pages > 1 and (like or term).literal == term.literal
+    """Whether different pages had the same text here, and ``like`` has it too."""
+    return term.literal is not None and term.origin is None and (like or term).literal == term.literal
 
 
 def _is_furniture(term: Term, page: Term) -> bool:

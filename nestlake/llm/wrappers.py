@@ -33,14 +33,16 @@ _LAYOUT_KEYS, _LAYOUT_REPEATS = ("div", "section", "table", "td", "tr"), 6
 class Term:
     """A block of text, an element or a group of terms. An element whose ``children`` is ``None`` holds anything.
 
-    ``literal`` is the hash of a text that was always the same, and ``None`` for a slot. ``pages`` counts the pages that
-    had the term and ``chars`` all their characters under it. In the expression of a single page, ``blocks`` has the
-    texts that a text term stands for, each after its place in the page.
+    ``literal`` is the hash of a text that was always the same, and ``None`` for a slot. ``origin`` is likewise the hash
+    of the page if only copies of one had the term. ``pages`` counts the pages that had it and ``chars`` all their
+    characters under it. In the expression of a single page, ``blocks`` has the texts that a text term stands for, each
+    after its place in the page.
     """
 
     key: str
     children: list[Term] | None
     literal: int | None = None
+    origin: int | None = None
     chars: int = 0
     pages: int = 1
     optional: bool = False
@@ -68,9 +70,9 @@ class Term:
         return f"({inner}){quantifier}" if quantifier else inner
 
 
-def expression_of(tokens: Iterable[Token]) -> Term:
+def expression_of(tokens: Sequence[Token]) -> Term:
     """The expression of one page. Elements without text are left out."""
-    path = [Term(PAGE, [])]
+    path, origin = [Term(PAGE, [])], _hash("".join([value for _, value in tokens]))
     for place, (kind, value) in enumerate(tokens):
         if kind == OPEN:
             path.append(Term(value, []))
@@ -79,7 +81,7 @@ def expression_of(tokens: Iterable[Token]) -> Term:
             term = path.pop()
             term.children = _folded(term.children)
         else:
-            term = Term(kind, [], xxhash.xxh3_64_intdigest(value.encode()), len(value), blocks=[(place, value)])
+            term = Term(kind, [], _hash(value), origin, len(value), blocks=[(place, value)])
         if term.chars:
             path[-1].children.append(term)
             path[-1].chars += term.chars
@@ -91,6 +93,8 @@ def generalise(term: Term, other: Term, same_page: bool = False) -> Term:
     """Widen ``term`` so that it also matches what ``other`` does, and return it. ``other`` is used up."""
     if term.literal != other.literal:
         term.literal = None
+    if term.origin != other.origin:
+        term.origin = None
     term.chars += other.chars
     term.optional |= other.optional
     term.repeated |= other.repeated
@@ -127,7 +131,7 @@ def dumps(wrapper: Term) -> str:
     def fields(term: Term, levels: int) -> list:
         fits = narrow(term) and (levels or not term.children)
         children = [fields(child, levels - 1) for child in term.children] if fits else None
-        return [term.key, children, term.literal, term.chars, term.pages, term.optional, term.repeated]
+        return [term.key, children, term.literal, term.origin, term.chars, term.pages, term.optional, term.repeated]
 
     level, size, depth = [wrapper], 1, 0
     while level := [child for term in filter(narrow, level) for child in term.children]:
@@ -145,6 +149,10 @@ def loads(text: str) -> Term:
     return term(*json.loads(text))
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode())
+
+
 def _keys(terms: Sequence[Term]) -> list:
     return [tuple(_keys(term.children or ())) if term.key == GROUP else term.key for term in terms]
 

@@ -104,6 +104,11 @@ def test_only_the_wrapper_can_tell_unmarked_template_text():
     assert "Tell your friends." in article_text(page) and "Tell your friends." not in article
 
 
+def test_copies_of_a_page_do_not_turn_its_article_into_template():
+    copied, other = '<div class="a"><h1>Title</h1><p>Text</p></div>', '<div class="b"><p>Something else</p></div>'
+    assert article_text(copied, Site(wrapper_of(copied, other, copied))) == "Title Text"
+
+
 @settings(deadline=None, derandomize=True, max_examples=150)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=90), min_size=1, max_size=5))
 def test_no_structure_loses_or_reorders_the_text_of_a_declared_article(bodies):
