@@ -5,8 +5,8 @@ multivariate hypergeometric law. So that matrix is drawn first, from the parts'
 rows and sends exactly so many to each destination, which permutes what it receives. No global sort is needed.
 
 Every row gets a random *draw*, whose low bits are its part and whose order is the part's permutation. So the parts are
-permuted and cut up on the draws alone, and the rows themselves move only once. A destination is a *lane*: a run of slots
-in a shard. That way no task holds a whole shard, however few shards there are. Only built-in functions touch the rows.
+permuted and cut up on the draws alone, and the rows themselves move only once. A destination is a *lane*: a run of
+slots in a shard. So no task holds a whole shard, however few shards there are. Only built-in functions touch the rows.
 """
 
 from __future__ import annotations
@@ -71,19 +71,19 @@ def communication_matrix(supplies: np.ndarray, demands: np.ndarray, random: np.r
     return matrix
 
 
-def multivariate_hypergeometric(colours: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
-    """How many balls of each colour are among ``draws`` taken without replacement, exactly and for any 64-bit counts.
+def multivariate_hypergeometric(colours: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarray:
+    """How many balls of each colour are among the ``wanted`` ones, taken without replacement. Counts may be 64-bit.
 
     NumPy's own sampler stops at a billion balls. Here every ball is picked independently, which gives a uniform subset
-    of about the right size. If it is too large the draw goes on inside it, and otherwise among the balls that are left.
+    of about the right size. If it is too large the choice goes on inside it, and otherwise among the other balls.
     """
     taken = np.zeros_like(colours)
-    while draws:
-        picked = random.binomial(colours, draws / colours.sum())
-        if picked.sum() > draws:
+    while wanted:
+        picked = random.binomial(colours, wanted / colours.sum())
+        if picked.sum() > wanted:
             colours = picked
         else:
-            taken, colours, draws = taken + picked, colours - picked, draws - int(picked.sum())
+            taken, colours, wanted = taken + picked, colours - picked, wanted - int(picked.sum())
     return taken
 
 
