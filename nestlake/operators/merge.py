@@ -56,10 +56,10 @@ def merge_latest(
         newest = latest(rows.select(*ranking), keys, version)
         return newest.select(F.xxhash64(*keys), F.struct(*version), partition_by).toDF("key", "version", "part")
 
-    index, partition = table + INDEX_SUFFIX, F.col(partition_by)
+    index, incoming, partition = table + INDEX_SUFFIX, entries(batch), F.col(partition_by)
     if not catalog.has(index):
         catalog.create(index, entries(stored))
-    changes = _partitions_met(catalog.read(index), entries(batch))
+    changes = _partitions_met(catalog.read(index), incoming)
     rewritten = [value for value in changes if changes[value]]
     rows = stored.where(partition.isin(rewritten)).unionByName(batch)
     if unchanged := changes.keys() - rewritten:
@@ -71,7 +71,7 @@ def merge_latest(
     folders, _ = side_by_side(
         catalog.spark,
         lambda: catalog.write_partitions(table, merged, partition_by, rewritten),
-        lambda: catalog.append(index, entries(batch)),
+        lambda: catalog.append(index, incoming),
     )
     catalog.publish_partitions(table, partition_by, folders)
 
