@@ -21,7 +21,9 @@ def valid_text(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A value that only rows of equal ``doc_id`` and ``text`` share. It sorts by id, with null ids last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    # The fields are nullable, as in a key read from Parquet. Else a join would cast one side and shuffle it again.
+    unnamed, text_hash = F.when(F.isnull("doc_id"), True), F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(unnamed.alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 
 from nestlake.llm import queries
 from nestlake.llm.simhash import SimHash, drop_near_duplicates, fingerprint, near_duplicate_groups, near_links
-from tests.helpers import bag, frame
+from tests.helpers import bag, executed_plan, frame
 from tests.llm.corpus import ODD_DOCS, components, documents, prose
 
 
@@ -82,6 +82,12 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert bag(kept.select("doc_id", "text")) == bag([ODD_DOCS[i] for i in (0, 3, 4, 5, 7, 9, 11, 12)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_are_shuffled_only_once(spark):
+    plan = executed_plan(drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])))
+    assert "hashpartitioning(key" in plan and "hashpartitioning(cast(key" not in plan
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
