@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nestlake.functions.types import pruned
 from nestlake.scratch import scratch_folder
 from nestlake.session import concurrently
+from nestlake.sources import storage
 from nestlake.sources.catalog import Catalog
 from nestlake.sources.files import write_files
 
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, snapshot: str, table: str, *fields: str) ->
     return spark.read.schema(pruned(whole.schema, fields)).parquet(path) if fields else whole
 
 
+def has_table(spark: SparkSession, snapshot: str, table: str) -> bool:
+    """Whether the snapshot holds the table."""
+    return storage.exists(spark, _table_path(snapshot, table))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of a few small files, which may be one row group each, between all cores.
 
