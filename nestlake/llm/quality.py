@@ -2,19 +2,23 @@
 
 Repetitive text compresses far better than prose and encoded or random data far worse. Prose itself compresses better
 the longer it is, so the limits depend on the length. Fixed chunks show junk that the rest of a text would average out.
+The default limits suit prose of any language. Where documents are labelled, :func:`fit_bands` narrows them to a corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.llm.texts import per_text
+from nestlake.operators.joins import lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -31,6 +35,9 @@ PROSE_BANDS = (
     (65536, 0.12, 0.66),
 )
 
+# Limits are fitted to a histogram with so many steps of the ratio for each doubling of the length.
+_RATIO_STEPS = 1000
+
 _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE = b" \t\n\v\f\r"
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
@@ -73,6 +80,57 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     return docs.where(_reason(_measures(rules), rules).isNull())
 
 
+def fit_bands(
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: QualityRules = QualityRules(),
+    good_weight: int = 10,
+    min_good: int = 30,
+    margin: float = 0.02,
+) -> QualityRules:
+    """The ``rules`` with their lower limits raised to where they part the bad documents from the good ones.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 for good, 0 for bad). Each doubling of the length gets the limit that
+    rejects the most bad texts, less ``good_weight`` for every good one, and then gives way by the share ``margin``.
+    Shorter prose compresses worse, so a limit also holds for all shorter texts. Lengths with under ``min_good`` good
+    texts set no limit of their own, and empty tables leave the limits as they are.
+
+    All labelled texts count, each once however many copies it has, and as good if any of its labels says so. Null ids,
+    null labels and empty texts are left out. No text is shuffled, and only the histogram is collected.
+    """
+    cell = per_text(partial(_histogram_cell, level=rules.level), "struct<least bigint, step int>", "text")
+    cells = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), cell.alias("cell"))
+    verdicts = labels.select("doc_id", F.col("quality").cast("boolean").alias("good")).dropna()
+    histogram = (
+        lookup(cells, verdicts.distinct(), ["doc_id"], "inner")
+        .groupBy("text_hash", "cell.least", "cell.step")
+        .agg(F.bool_or("good").alias("good"))
+        .groupBy("least", "step")
+        .agg(F.count_if("good"), F.count_if(~F.col("good")))
+    )
+    limits = {}
+    for least, rows in groupby(sorted(histogram.collect()), key=itemgetter(0)):
+        _, steps, good, bad = zip(*rows)
+        gains = list(accumulate(n_bad - good_weight * n_good for n_good, n_bad in zip(good, bad)))
+        if least and sum(good) >= min_good and max(gains) > 0:
+            limits[least] = (1 - margin) * (steps[gains.index(max(gains))] + 1) / _RATIO_STEPS
+
+    def band(start: int) -> tuple[int, float, float]:
+        _, lowest, highest = max(given for given in rules.bands if given[0] <= start)
+        return start, max([lowest, *[limit for least, limit in limits.items() if least >= start]]), highest
+
+    starts = {*[start for start, _, _ in rules.bands], *limits, *[2 * least for least in limits]}
+    return replace(rules, bands=tuple(map(band, sorted(starts))))
+
+
+def _histogram_cell(text: bytes, level: int) -> tuple[int, int]:
+    """The greatest power of two within a text's length, or 0 if it is empty, and the step of its ratio up to 1."""
+    if not text:
+        return 0, 0
+    size = len(zstandard.ZstdCompressor(level, write_content_size=False).compress(text))
+    return 1 << len(text).bit_length() - 1, min(size * _RATIO_STEPS // len(text), _RATIO_STEPS)
+
+
 def _reason(measures: Column, rules: QualityRules) -> Column:
     """The first rule that a text breaks, or null."""
     lowest, highest = _band(measures.n_bytes, rules)

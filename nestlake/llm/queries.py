@@ -9,7 +9,7 @@ from nestlake.llm.decontamination import find_contamination
 from nestlake.llm.extraction import extract_articles
 from nestlake.llm.license_scan import scan_licenses
 from nestlake.llm.packing import pack_documents
-from nestlake.llm.quality import judge_quality
+from nestlake.llm.quality import QualityRules, fit_bands, judge_quality
 from nestlake.llm.randomness import fit_randomness, labelled_samples
 from nestlake.llm.secret_scan import SecretScanner
 from nestlake.llm.sharding import shuffle_into_shards
@@ -19,7 +19,7 @@ from nestlake.llm.tokenizing import vocabulary_file
 from nestlake.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from nestlake.scratch import scratch_folder
 from nestlake.sources.literals import literal_rows
-from nestlake.sources.snapshot import read_table, spread
+from nestlake.sources.snapshot import has_table, read_table, spread
 
 SHARD_VOCABULARY, SHARD_END_ID = "byte_bpe_50k.json", 2
 PACKING_VOCABULARY, PACKING_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
@@ -45,8 +45,9 @@ def differencing_packing(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Each document's word counts and compression ratio, and whether the quality rules keep it."""
-    return judge_quality(_documents(spark, snapshot))
+    """Each document's word counts and compression ratio, and whether rules fitted to the labels keep it."""
+    docs = _documents(spark, snapshot)
+    return judge_quality(docs, snapshot_rules(docs, snapshot))
 
 
 def spaced_seed_decontamination(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -114,6 +115,14 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
+def snapshot_rules(docs: DataFrame, snapshot: str) -> QualityRules:
+    """Quality rules fitted to these documents by the snapshot's ``labels``, or the general ones if it has none."""
+    spark = docs.sparkSession
+    if not has_table(spark, snapshot, "labels"):
+        return QualityRules()
+    return fit_bands(docs, read_table(spark, snapshot, "labels"))
+
+
 def trained_scanner(docs: DataFrame) -> SecretScanner:
     """A scanner to which the words of these documents are ordinary."""
     return SecretScanner(fit_randomness(labelled_samples(docs)))

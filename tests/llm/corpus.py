@@ -26,6 +26,11 @@ def prose(words, seed=0):
     return "".join(word + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 1, 1])[0] for word in spelt).strip()
 
 
+def padded(words, seed):
+    """Prose with filler after every word, which the general compression limits still let through."""
+    return " ".join(f"{word}#######" for word in prose(words, seed).split())
+
+
 ODD_DOCS = [
     (1, None),
     (2, ""),

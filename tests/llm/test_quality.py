@@ -1,14 +1,15 @@
 """Word counts against brute force, and compression bands on made-up junk."""
 
 import base64
+import os
 import random
 import re
 from collections import Counter
 
 from nestlake.llm import queries
-from nestlake.llm.quality import COUNTS, QualityRules, judge_quality, keep_quality
-from tests.helpers import bag, executed_plan
-from tests.llm.corpus import ODD_DOCS, documents, prose
+from nestlake.llm.quality import COUNTS, QualityRules, fit_bands, judge_quality, keep_quality
+from tests.helpers import bag, executed_plan, frame
+from tests.llm.corpus import ODD_DOCS, documents, padded, prose, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -29,6 +30,15 @@ def noise(words):
     return " ".join(base64.b64encode(rng.randbytes(30)).decode() for _ in range(words))
 
 
+def labels_of(spark, rows):
+    return with_clashing_columns(frame(spark, "doc_id bigint, quality int", list(rows)))
+
+
+def fitted(spark, good, bad):
+    labels = labels_of(spark, enumerate([1] * len(good) + [0] * len(bad)))
+    return fit_bands(documents(spark, enumerate(good + bad)), labels)
+
+
 def reasons(spark, texts, rules=QualityRules()):
     return [row.reason for row in sorted(judge_quality(documents(spark, enumerate(texts)), rules).collect())]
 
@@ -73,3 +83,34 @@ def test_no_document_that_is_labelled_good_falls_outside_the_bands(spark, tables
     good = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1")
     judged = queries.compression_quality(spark, tables).join(good, "doc_id").collect()
     assert judged and all(row.kept or row.base_failed for row in judged)
+
+
+def test_fitted_limits_reject_unseen_junk_and_leave_longer_texts_to_the_general_ones(spark):
+    rules = fitted(spark, [prose(250, seed) for seed in range(40)], [padded(120, seed) for seed in range(10)])
+    unseen = [prose(250, seed=100), padded(150, seed=101), prose(60, seed=102), prose(20_000, seed=103)]
+    assert reasons(spark, unseen) == [None] * 4
+    assert reasons(spark, unseen, rules) == [None, "repetitive", None, None]
+
+
+def test_copies_and_bad_texts_that_compress_like_prose_do_not_move_a_limit(spark):
+    good, bad = [prose(250, seed) for seed in range(40)], [padded(120, seed) for seed in range(10)]
+    assert fitted(spark, good, bad + [prose(200, seed=50)] * 1000 + good[:5]) == fitted(spark, good, bad)
+
+
+def test_too_few_odd_or_no_labels_leave_the_general_limits(spark, odd_docs, no_docs):
+    odd_labels = labels_of(spark, [(1, 0), (2, 0), (6, 0), (6, 1), (6, 1), (7, None), (None, 0), (99, 1)])
+    assert fitted(spark, [prose(250)] * 100, [padded(120, seed=0)]) == QualityRules()
+    for docs, labels in [(odd_docs, odd_labels), (no_docs, odd_labels), (odd_docs, labels_of(spark, []))]:
+        assert fit_bands(docs, labels) == QualityRules()
+
+
+def test_fitted_limits_hold_on_documents_whose_labels_were_held_out(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    rules = fit_bands(docs, labels.where("doc_id % 2 = 0"))
+    held_out = judge_quality(docs, rules).where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+
+    counts = bag(held_out.select("quality", "kept"))
+
+    assert counts[0, False] > 0.4 * (counts[0, False] + counts[0, True])
+    assert counts[1, False] < 0.002 * counts[1, True]
