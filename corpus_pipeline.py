@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from nestlake.llm.decontamination import drop_contaminated
 from nestlake.llm.quality import keep_quality
-from nestlake.llm.queries import trained_scanner, training_pieces
+from nestlake.llm.queries import snapshot_rules, trained_scanner, training_pieces
 from nestlake.llm.simhash import drop_near_duplicates
 from nestlake.scratch import materialize
 from nestlake.sources.snapshot import read_table, spread
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or incompressible. Null and empty texts are too short."""
-    return keep_quality(docs)
+    """Drop documents that are too short, too repetitive or incompressible. Null and empty texts are too short.
+
+    The compression limits are fitted to the snapshot's ``labels``; without that table the general ones hold.
+    """
+    return keep_quality(docs, snapshot_rules(docs, sf_dir))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
