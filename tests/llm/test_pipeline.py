@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import frame
-from tests.llm.corpus import ODD_DOCS, documents, prose, token_ids, unpacked
+from tests.llm.corpus import ODD_DOCS, documents, padded, prose, token_ids, unpacked
 
 ITEM = prose(30, seed=99)
 CORPUS = {
@@ -44,6 +44,17 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, folder, odd_doc
     assert result.dtypes == odd_docs.dtypes and len(result.collect()) == rows
 
 
+def test_the_quality_stage_learns_from_labels_where_the_snapshot_has_them(spark, folder):
+    texts = [prose(250, seed) for seed in range(40)] + [padded(120, seed) for seed in range(10)] + [padded(150, 101)]
+    docs = documents(spark, enumerate(texts))
+    assert corpus_pipeline.quality_rules(spark, docs, folder).count() == 51
+
+    labels = frame(spark, "doc_id bigint, quality int", [(i, int(i < 40)) for i in range(50)])
+    labels.write.parquet(f"{folder}/labels.parquet")
+    kept = {row.doc_id for row in corpus_pipeline.quality_rules(spark, docs, folder).collect()}
+    assert kept >= set(range(40)) and 50 not in kept
+
+
 def test_the_last_stage_packs_odd_rows(spark, folder, odd_docs):
     assert corpus_pipeline.packing(spark, odd_docs, folder).where("start = 0").count() == len(ODD_DOCS)
 
