@@ -26,6 +26,8 @@ _ACCESS_KEY = "(AKIA[A-Z0-9]{16,})"
 _HEX_DIGITS = "0123456789abcdef"
 _MIN_ASSIGNED, _MIN_HEX = 6, 24
 
+_BLOCK_CHARACTERS = 256
+
 
 @dataclass(frozen=True)
 class SecretScanner:
@@ -47,16 +49,20 @@ class SecretScanner:
         """
         text = F.col("text")
 
-        def rebuilt(spans: Column, reach: Column) -> Column:
+        def rebuilt(spans: Column, reach: Column, blocks: Column) -> Column:
             def up_to_marker(span: Column, i: Column) -> Column:
                 covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
-                between = F.substr(text, covered + 1, span.start - covered)
+                between = _excerpt(blocks, covered, span.start)
                 return F.when((i == 0) | (span.start > covered), F.concat(between, F.lit(marker)))
 
-            return F.concat(F.array_join(F.transform(spans, up_to_marker), ""), F.substr(text, F.array_max(reach) + 1))
+            rest = _excerpt(blocks, F.array_max(reach), F.size(blocks) * _BLOCK_CHARACTERS)
+            return F.concat(F.array_join(F.transform(spans, up_to_marker), ""), rest)
 
         def redacted(spans: Column) -> Column:
-            return F.when(F.size(spans) == 0, text).otherwise(bound(_reach(spans), lambda reach: rebuilt(spans, reach)))
+            def from_blocks(blocks: Column) -> Column:
+                return bound(_reach(spans), lambda reach: rebuilt(spans, reach, blocks))
+
+            return F.when(F.size(spans) == 0, text).otherwise(bound(_blocks(text), from_blocks))
 
         return docs.withColumn("text", bound(self.spans(text, with_names=False), redacted))
 
@@ -128,6 +134,17 @@ def _first_run(characters: str, length: int) -> str:
     return rf"\A(?:[{characters}]{{0,{length - 1}}}+[^{characters}]++)*+[{characters}]{{{length}}}"
 
 
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+
+
+def _excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """A text from ``start`` up to ``end``, out of its blocks. ``substr`` would walk all before it each time."""
+    first, last = ((place / _BLOCK_CHARACTERS).cast("int") for place in (start, end))
+    touched = F.array_join(F.transform(F.sequence(first, last), lambda block: F.get(blocks, block)), "")
+    return F.substr(touched, start % _BLOCK_CHARACTERS + 1, end - start)
+
+
 def _reach(spans: Column) -> Column:
     """For each span, the furthest end among it and those before it."""
     return running(spans.end, F.greatest)

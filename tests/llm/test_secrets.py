@@ -89,6 +89,16 @@ def test_redaction_replaces_each_secret_and_nothing_else(spark, scanner):
     assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
 
 
+def test_redaction_of_a_long_text_with_very_many_secrets_at_all_distances(spark, scanner):
+    rng = random.Random(0)
+    gaps = [" " + "".join(rng.choices("é😀\n\r .", k=rng.choice([0, 3, 231, 700]))) for _ in range(20_000)]
+    texts = [["", *gaps, ""], [" " * 232, ""], [" " * 256, "."]]
+
+    redacted = scanner.redact(documents(spark, [(i, ("f" * 24).join(parts)) for i, parts in enumerate(texts)]))
+
+    assert [row.text.split("[REDACTED]") for row in sorted(redacted.collect())] == texts
+
+
 def test_clean_and_odd_rows_pass_unchanged(scanner, odd_docs, no_docs):
     prose_only = odd_docs.where(~F.col("doc_id").eqNullSafe(-8))
     assert bag(scanner.redact(prose_only)) == bag(prose_only)
