@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -45,6 +46,12 @@ _LOCAL_STEPS = (
 
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
+# Characters of three bytes: the blocks that hold all their white space, the comma, stop and wide comma of Chinese and
+# Japanese, and the letters that those follow (hiragana, katakana and ideographs).
+_WIDE_SPACES = ((0x1680, 0x1680), (0x180E, 0x180E), (0x2000, 0x206F), (0x3000, 0x3000), (0xFEFF, 0xFEFF))
+_WIDE_STOPS = ((0x3001, 0x3002), (0xFF0C, 0xFF0C))
+_WIDE_LETTERS = ((0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5))
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -101,7 +108,7 @@ class Encoder:
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_word_ends(data)] = self._by_word
+        is_cut[_word_ends(data)] = is_cut[_wide_word_ends(data)] = self._by_word
         return is_cut
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
@@ -126,12 +133,12 @@ class Encoder:
         chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))[bounds]
         is_break = ~self._may_cut(data)[bounds]
         is_break[::_PIECES_PER_CALL] = True
-        ids, starts = [], []
+        ids, starts = array("I"), array("q")
         for first, last in pairwise(np.flatnonzero(is_break)):
             text, before = data[bounds[first] : bounds[last]].tobytes().decode(), int(chars[first])
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            ids += encoding.ids
-            starts += [before + start for start, _ in encoding.offsets]
+            ids.fromlist(encoding.ids)
+            starts.fromlist([before + start for start, _ in encoding.offsets])
         return cut_bytes(np.array(ids, self._id_type), np.searchsorted(starts, chars))
 
 
@@ -146,6 +153,22 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return places[after_letter | after_visible & (data[places] <= ord(" "))]
 
 
+def _wide_word_ends(data: np.ndarray) -> np.ndarray:
+    """The same after characters of three bytes, so that a long text in an Asian script isn't tokenized in one call."""
+    starts = np.flatnonzero(data >> 4 == 0xE)
+    high, middle, low = (data[starts + step].astype(np.uint16) for step in range(3))
+    codes = high << 12 | (middle & 0x3F) << 6 | low & 0x3F
+
+    def among(ranges: Iterable[tuple[int, int]]) -> np.ndarray:
+        return np.any([(codes >= first) & (codes <= last) for first, last in ranges], axis=0)
+
+    ends = starts + 3
+    following = data.take(ends, mode="clip")
+    is_end = ~among(_WIDE_SPACES) & ((following == ord(" ")) | (following == ord("\n")))
+    is_end[:-1] |= among(_WIDE_LETTERS)[:-1] & among(_WIDE_STOPS)[1:] & (ends[:-1] == starts[1:])
+    return ends[is_end]
+
+
 def _works_word_by_word(definition: dict) -> bool:
     def fits(step: dict, kinds: Iterable[dict]) -> bool:
         return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)

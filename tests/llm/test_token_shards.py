@@ -4,7 +4,9 @@ import json
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import batched
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from tests.llm.corpus import ODD_DOCS, documents, prose, token_ids, unpacked
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*" \n\t.,'a1Éß×÷İΣ\xa0\x85\u2003\u0301\x1c漢😀!", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+# Letters, stops and white space of three bytes, and characters that normalisation joins or takes apart.
+WIDE_FRAGMENTS = [*"  \n\n'sは漢カ한ก。、，！\u3000\u1680\u2028\ufeff\u3099\u0958\u1112\u1161\uf900\u0f73\u1e9e"]
 
 
 @cache
@@ -43,6 +47,30 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(name, texts):
     assert encoded(encoder(name, 5000), texts) == [token_ids(name, text, 2) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+@settings(max_examples=600, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(WIDE_FRAGMENTS), min_size=5, max_size=40).map("".join), min_size=1))
+def test_encoding_asian_scripts_by_pieces_gives_the_ids_of_the_whole_text(name, texts):
+    assert encoded(encoder(name, 5000), texts) == [token_ids(name, text, 2) for text in texts]
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_a_cut_after_any_character_of_three_bytes_keeps_the_ids(name):
+    characters = [chr(code) for code in range(0x800, 0x10000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"{char}  {char}。" for char in some) for some in batched(characters, 500)]
+    assert encoded(encoder(name, 5000), texts) == [token_ids(name, text, 2) for text in texts]
+
+
+@pytest.mark.parametrize("separator", ["。", "，", " ", "\n"])
+def test_a_long_chinese_text_reaches_the_tokenizer_in_short_stretches(monkeypatch, separator):
+    text = separator.join(chr(0x4E00 + i) * 5 for i in range(3000))
+    by = Encoder(Path(vocabulary_file(BYTES)).read_text(encoding="utf-8"), 2)
+    monkeypatch.setattr(by, "_tokenizer", watched := Mock(wraps=by._tokenizer))
+
+    assert encoded(by, [text]) == [token_ids(BYTES, text, 2)]
+    assert max(len(call.args[0]) for call in watched.encode.call_args_list) < 500
+
+
 def test_a_tokenizer_that_adds_to_each_text_is_given_whole_texts():
     definition = json.loads(Path(vocabulary_file(BYTES)).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
