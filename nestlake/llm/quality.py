@@ -7,17 +7,17 @@ The default limits suit prose of any language. Where documents are labelled, :fu
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, count, groupby
 from operator import itemgetter
 
+import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.llm.texts import per_text
+from nestlake.llm.texts import per_text, word_runs
 from nestlake.operators.joins import lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -161,7 +161,8 @@ def _measures(rules: QualityRules) -> Column:
 
 
 def _measure(text: bytes, level: int, chunk_bytes: int) -> dict:
-    words = text.split()
+    # Each word is numbered by the place where it first occurs.
+    words = np.fromiter(map({}.setdefault, chain.from_iterable(word_runs(text)), count()), np.int32)
     lines = [line for line in text.split(b"\n") if line.strip()]
     compress = zstandard.ZstdCompressor(level, write_content_size=False).compress
     # The last chunk ends with the text and may overlap the one before, so that all have the same length.
@@ -179,10 +180,14 @@ def _measure(text: bytes, level: int, chunk_bytes: int) -> dict:
     }
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return len({start + step for start in starts for step in range(3)})
+def _repeated_words(words: np.ndarray) -> int:
+    """Sorting brings equal windows side by side. A window's first two words share one number."""
+    pairs, thirds = words[:-2].astype(np.int64) << 32 | words[1:-1], words[2:]
+    order = np.lexsort((thirds, pairs))
+    pairs, thirds = pairs[order], thirds[order]
+    like_next = (pairs[:-1] == pairs[1:]) & (thirds[:-1] == thirds[1:])
+    starts = np.concatenate([order[:-1][like_next], order[1:][like_next]])
+    covered = np.zeros(len(words), bool)
+    for step in range(3):
+        covered[starts + step] = True
+    return int(np.count_nonzero(covered))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_RUN_BYTES = 1 << 20
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def valid_text(text: Column | str) -> Column:
     """The text, empty if it is null, with a replacement character for any byte that isn't UTF-8."""
@@ -41,6 +45,15 @@ def per_text(measure: Callable[[bytes], Any], result_type: str, text: Column | s
     return F.arrow_udf(measure_batch, result_type)(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def word_runs(text: bytes) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, about a megabyte at a time. A list of all takes ten times the text."""
+    start = 0
+    while space := _WHITE_SPACE.search(text, start + _RUN_BYTES):
+        yield text[start : space.start()].split()
+        start = space.end()
+    yield text[start:].split()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts one after the other, and the offsets from 0 that bound each text."""
     is_large = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
