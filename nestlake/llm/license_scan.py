@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.llm.license_terms import evaluate, restriction_of
-from nestlake.llm.texts import per_text
+from nestlake.llm.texts import per_text, word_runs
 
 # Notices that are reported wherever they stand, even inside a longer one, and their labels.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -120,16 +120,16 @@ class _Scanner:
         automaton = ahocorasick.Automaton()
         for kind, phrases in self._phrases.items():
             for phrase, label in phrases.items():
-                words = phrase.encode().translate(_FOLDING).split()
-                automaton.add_word(_spaced(words), (len(words), kind, label, restriction_of(label)))
+                spaced = _spaced(phrase.encode().translate(_FOLDING))
+                automaton.add_word(spaced, (spaced.count(" ") - 1, kind, label, restriction_of(label)))
         automaton.make_automaton()
         return automaton
 
     def scan(self, text: bytes) -> tuple[int, list[tuple]]:
         folded = text.translate(_FOLDING)
-        words = folded.split()
+        spaced = _spaced(folded)
         findings, covered, word_starts = [], 0, None
-        for first, end, kind, label, restriction in sorted(self._hits(words), key=lambda hit: (hit[0], -hit[1])):
+        for first, end, kind, label, restriction in sorted(self._hits(spaced), key=lambda hit: (hit[0], -hit[1])):
             if kind == "tag":
                 word_starts = _word_starts(folded) if word_starts is None else word_starts
                 if tag := _TAG.match(text, word_starts[first]):
@@ -137,20 +137,20 @@ class _Scanner:
             elif kind == "base" or first >= covered:
                 findings.append((first, kind, [label], restriction))
                 covered = max(covered, end)
-        return len(words), findings
+        return spaced.count(" ") - 1, findings
 
-    def _hits(self, words: list[bytes]) -> Iterator[tuple]:
+    def _hits(self, spaced: str) -> Iterator[tuple]:
         """The first word, the word after the last, and the meaning of every match."""
-        spaced, place, words_passed = _spaced(words), 0, 0
+        place, words_passed = 0, 0
         for closing_space, (length, *meaning) in self._automaton.iter(spaced):
             words_passed += spaced.count(" ", place, closing_space)
             place = closing_space
             yield words_passed - length, words_passed, *meaning
 
 
-def _spaced(words: list[bytes]) -> str:
+def _spaced(folded: bytes) -> str:
     """Words with one space around each, so that a phrase can only match whole words. Each byte is one character."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    return b" ".join([b"", *[b" ".join(words) for words in word_runs(folded) if words], b""]).decode("latin-1")
 
 
 def _word_starts(folded: bytes) -> np.ndarray:
@@ -159,8 +159,10 @@ def _word_starts(folded: bytes) -> np.ndarray:
 
 
 def _tag_terms(text: bytes, start: int) -> tuple[list[str], float]:
+    """An expression ends at the next tag at the latest, so no part of a text is parsed twice."""
+    following = _TAG.search(text, start)
     try:
-        terms = evaluate(text, start)
+        terms = evaluate(text[start : following and following.start()])
     except ValueError:
         return [INVALID_TAG], 1.0
     return sorted(terms.labels), terms.restriction

@@ -48,14 +48,14 @@ def restriction_of(label: str) -> float:
     return RESTRICTIONS[max(families, key=len)] if families else UNKNOWN_RESTRICTION
 
 
-def evaluate(text: bytes, start: int = 0) -> Terms:
-    """Evaluate the expression that begins at ``start``, or raise ``ValueError``.
+def evaluate(text: bytes) -> Terms:
+    """Evaluate the expression that the text begins with, or raise ``ValueError``.
 
     ``WITH`` binds tighter than ``AND``, and that tighter than ``OR``; case doesn't matter. ``OR`` takes the milder side
     and ``AND`` the stricter. The expression ends with its line, or at the first thing that can't continue it.
     """
     labels, operands = set(), []
-    for token in to_postfix(_tokens(text, start)):
+    for token in to_postfix(_tokens(text)):
         if token not in _PRECEDENCE:
             labels.add(label := label_of(token))
             operands.append((label, restriction_of(label)))
@@ -97,7 +97,8 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
     return output + waiting[::-1]
 
 
-def _tokens(text: bytes, place: int) -> Iterator[str]:
+def _tokens(text: bytes) -> Iterator[str]:
+    place = 0
     while match := _TOKEN.match(text, place):
         yield match[1].decode().lower()
         place = match.end()

@@ -46,6 +46,12 @@ def test_base_phrases_match_brute_force(spark, odd_docs):
     assert all(set(row.base_labels) <= set(row.labels) and 0 <= row.score <= 1 for row in scanned.collect())
 
 
+def test_tags_that_run_into_each_other_are_each_parsed_up_to_the_next(spark):
+    text = "SPDX-License-Identifier:MIT OR " * 20_000 + "ISC"
+    (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
+    assert [finding.labels for finding in row.findings] == [["invalid-expression"]] * 19_999 + [["isc", "mit"]]
+
+
 def test_notices_and_tags_add_labels_and_a_score(spark):
     cases = {
         None: ([], 0.0),
