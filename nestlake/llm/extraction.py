@@ -2,7 +2,8 @@
 
 The wrapper tells template from content: text that is fixed across a host's pages is template, and the article is the
 element whose slots hold most of the text that varies. What the markup itself declares, such as ``<article>``, ``<nav>``
-or ``class="ad"``, is taken at its word, which also serves hosts with a single page.
+or ``class="ad"``, is taken at its word, which also serves hosts with a single page. Where a host has more rare
+parts than a wrapper holds, the fixed texts among them are found by counting over all its pages.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import lru_cache, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +21,27 @@ from pyspark.sql import functions as F
 from nestlake.functions.text import ascii_lower
 from nestlake.llm.html_tokens import FURNITURE, HEADINGS, LINK, TEXT, tag_of, tokenize
 from nestlake.llm.texts import portions, valid_text
-from nestlake.llm.wrappers import GROUP, Term, align, dumps, expression_of, generalise, loads
+from nestlake.llm.wrappers import (
+    GROUP,
+    PARTIAL_ENDING,
+    Term,
+    align,
+    dumps,
+    expression_of,
+    generalise,
+    loads,
+    texts_by_path,
+)
 from nestlake.scratch import materialize
 
 # A term of a page's own expression, and the term of the host's wrapper that it matches.
 Match = tuple[Term, Term]
 
 _WRAPPERS = "host string, wrapper string"
+_TEXT_COLUMNS = ("page", "path", "literal", "origin", "place")
 _PORTION_BYTES = 16 << 20
 _WRAPPERS_AT_ONCE = 256
-# A host's partial wrappers are merged in this many groups first, so no task gets all those of a hot host.
+# The tasks' wrappers of a host are merged in this many groups first, so no task gets all those of a hot host.
 _MERGE_GROUPS = 256
 
 _CONTAINERS = frozenset("article center div form header main section table tbody td tr".split())
@@ -43,26 +56,39 @@ _RECORD_WEIGHT = 0.1
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url`` and the article's ``text``, its blocks joined by one space.
 
-    ``wrappers`` comes from :func:`infer_wrappers`, by default over these pages. A page whose host has none, or any part
-    of a page that the wrapper doesn't know, is judged on its own. Null, empty and text-free HTML gives an empty text;
-    broken and very long HTML is read to its end. Pages are shuffled only if the wrappers are too large to broadcast.
+    ``wrappers`` comes from :func:`infer_wrappers`, by default over these pages. For a host whose wrapper is partial,
+    fixed texts are also counted over these pages. Otherwise a page whose host has no wrapper, or any part of a page
+    that the wrapper doesn't know, is judged on its own. Null, empty and text-free HTML gives an empty text; broken and
+    very long HTML is read to its end. Pages are shuffled only if what was learnt is too large to broadcast.
     """
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages))
 
-    def extract(htmls: pa.Array, known: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, known: pa.Array, counted: pa.Array) -> pa.Array:
         site = lru_cache(_WRAPPERS_AT_ONCE)(lambda wrapper: Site(loads(wrapper)) if wrapper else None)
-        texts = [article_text(html.as_py(), site(wrapper.as_py())) for html, wrapper in zip(htmls, known)]
+        texts = [
+            article_text(html.as_py(), site(wrapper.as_py()), places.as_py() or ())
+            for html, wrapper, places in zip(htmls, known, counted)
+        ]
         return pa.array(texts, pa.string())
 
-    matched = pages.select("page_id", "url", "html", _host()).join(wrappers.select("host", "wrapper"), "host", "left")
-    return matched.select("page_id", "url", F.arrow_udf(extract, "string")(valid_text("html"), "wrapper").alias("text"))
+    pages = pages.select("page_id", "url", valid_text("html").alias("html"), _host())
+    matched = pages.join(wrappers.select("host", "wrapper"), "host", "left")
+    irregular = wrappers.where(F.col("wrapper").endswith(PARTIAL_ENDING)).select("host")
+    if irregular.isEmpty():
+        matched = matched.withColumn("places", F.lit(None).cast("array<bigint>"))
+    else:
+        page = F.xxhash64("host", "html")
+        fixed = _fixed_places(pages.join(irregular, "host", "left_semi").withColumn("page", page))
+        matched = matched.withColumn("page", page).join(fixed, "page", "left")
+    return matched.select("page_id", "url", F.arrow_udf(extract, "string")("html", "wrapper", "places").alias("text"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with the ``wrapper`` of all its pages, as JSON. Pages without a host teach nothing.
 
-    Every task aligns the pages that it reads, so only partial wrappers of bounded size are shuffled, never HTML.
+    Every task aligns the pages that it reads, so only wrappers are shuffled, never HTML. A wrapper holds what most
+    pages have and a bounded number of rare terms, so it doesn't grow with the number of pages.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +105,18 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return wrappers
 
 
-def article_text(html: str, site: Site | None = None) -> str:
-    """The article of one page. A site whose pages differ only in their furniture says nothing about it."""
+def article_text(html: str, site: Site | None = None, fixed_places: Iterable[int] = ()) -> str:
+    """The article of one page. A site whose pages differ only in their furniture says nothing about it.
+
+    ``fixed_places`` are those of the page's texts that are known to be fixed, even if the wrapper lacks them.
+    """
     page = expression_of(tokenize(html))
     if site is None or not site.weight(site.wrapper):
         site = Site(page)
+    elif places := set(fixed_places):
+        for term in page.descendants():
+            if term.is_text and term.blocks[0][0] in places:
+                term.origin = None
     return " ".join(text for _, text in sorted(site.article_blocks(page)))
 
 
@@ -100,11 +133,11 @@ class Site:
         """The characters of varying text under a term, outside links and furniture, per page that has the term."""
         if term in self._weights:
             return self._weights[term]
-        if term.key == LINK or _is_fixed(term) or _is_furniture(term, self.wrapper):
+        if term.key == LINK or term.is_fixed or _is_furniture(term, self.wrapper):
             return 0
-        if term.is_text or term.children is None:
+        if term.is_text:
             return term.chars / term.pages
-        total = sum(self.weight(child) * child.pages for child in term.children) / term.pages
+        total = (term.loose_chars + sum(self.weight(child) * child.pages for child in term.children)) / term.pages
         is_record = term.repeated and tag_of(term.key) in ("article", "div", "li", "tr") and len(term.children) > 1
         return total * _RECORD_WEIGHT if is_record else total
 
@@ -121,7 +154,7 @@ class Site:
             drops_fixed = varies and not (is_declared and parent[0].key in _PLAIN_CONTENT)
             for own, learnt in _parts(parent, page):
                 if own.is_text:
-                    yield from () if drops_fixed and _is_fixed(learnt, like=own) else own.blocks
+                    yield from () if drops_fixed and _is_template(own, learnt) else own.blocks
                 elif not _is_menu(own):
                     pending.append((own, learnt))
 
@@ -152,13 +185,34 @@ class Site:
 def _parts(match: Match, page: Term) -> list[Match]:
     """The children of a page's term, but for furniture. One that the wrapper lacks stands for itself."""
     own, learnt = match
-    pairs = align(own.children, learnt.children or ())
+    pairs = align(own.children, learnt.children)
     return [(child, known or child) for child, known in pairs if child and not _is_furniture(child, page)]
 
 
-def _is_fixed(term: Term, like: Term | None = None) -> bool:
-    """Whether different pages had the same text here, and ``like`` has it too."""
-    return term.literal is not None and term.origin is None and (like or term).literal == term.literal
+def _is_template(own: Term, learnt: Term) -> bool:
+    """Whether different pages had the same text here, and this page has it too."""
+    return own.literal == learnt.literal and (learnt.is_fixed or own.is_fixed)
+
+
+def _fixed_places(pages: DataFrame) -> DataFrame:
+    """The ``places`` in each ``page`` of the texts that different pages have, and all that have a text at that path."""
+
+    def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "html", _PORTION_BYTES):
+            found = []
+            for page, (host, html) in zip(batch["page"].to_numpy().view(np.uint64), _rows([batch.select([0, 1])])):
+                texts = texts_by_path(expression_of(tokenize(html)), host)
+                rows = [(page, path, text.literal or 0, text.origin, text.blocks[0][0]) for path, text in texts]
+                found.append(np.array(rows, np.uint64).reshape(-1, len(_TEXT_COLUMNS)))
+            yield pa.record_batch(dict(zip(_TEXT_COLUMNS, np.concatenate(found).view(np.int64).T)))
+
+    schema = ", ".join(f"{name} bigint" for name in _TEXT_COLUMNS)
+    texts = materialize(pages.select("host", "html", "page").mapInArrow(list_texts, schema))
+    literals, support = texts.where("literal != 0"), F.count_distinct("origin").alias("support")
+    shared = literals.groupBy("path", "literal").agg(support).where("support > 1")
+    fixed = materialize(shared.join(texts.groupBy("path").agg(support), ["path", "support"], "left_semi"))
+    found = literals.join(fixed, ["path", "literal"], "left_semi")
+    return materialize(found.groupBy("page").agg(F.collect_set("place").alias("places")))
 
 
 def _is_furniture(term: Term, page: Term) -> bool:
@@ -167,7 +221,7 @@ def _is_furniture(term: Term, page: Term) -> bool:
         return False
 
     def holds(*tags: str) -> bool:
-        return any(_holds(child, *tags) for child in term.children or ())
+        return any(_holds(child, *tags) for child in term.children)
 
     may_wrap = tag_of(term.key) in ("article", "div", "form") and 2 * term.chars > page.chars
     return not (holds("main") or may_wrap and holds("h1"))
@@ -185,7 +239,7 @@ def _holds(term: Term, *tags: str) -> bool:
     """Whether the term is or holds a single element with one of the tags, outside furniture and repeats."""
     if term.repeated or term.key.startswith(FURNITURE):
         return False
-    return tag_of(term.key) in tags or any(_holds(child, *tags) for child in term.children or ())
+    return tag_of(term.key) in tags or any(_holds(child, *tags) for child in term.children)
 
 
 def _host() -> Column:

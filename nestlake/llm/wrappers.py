@@ -8,20 +8,28 @@ with it generalises it: texts that differ become a slot, and tokens that one sid
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import batched, islice
 
+import numpy as np
 import xxhash
 
-from nestlake.llm.html_tokens import CLOSE, LINK, OPEN, TEXT, Token
+from nestlake.llm.html_tokens import CLOSE, FURNITURE, LINK, OPEN, TEXT, Token
 
 PAGE, GROUP = "page", "group"
 
-# Where a site is too irregular for these limits, an element's content becomes one free slot. No text is lost by that.
+# An element holds so many rare children, and a written wrapper so many rare terms: those that at most half the pages
+# have. Beyond that the rarest give way and the wrapper is marked as partial. What most pages have always stays.
 MAX_CHILDREN = 64
 MAX_TERMS = 2048
 
+# How the JSON of a partial wrapper ends.
+PARTIAL_ENDING = ",true]"
+
+# Alignments with a larger table are halved first, which saves memory and finds as good a one.
+_TABLE_CELLS = 1 << 12
+
 # A repeat has at most so many terms side by side, and stops absorbing others once it has grown to so many in all.
 _MAX_GROUP, _MAX_REPEAT_TERMS = 4, 128
 
@@ -31,37 +39,45 @@ _LAYOUT_KEYS, _LAYOUT_REPEATS = ("div", "section", "table", "td", "tr"), 6
 
 @dataclass(eq=False)
 class Term:
-    """A block of text, an element or a group of terms. An element whose ``children`` is ``None`` holds anything.
+    """A block of text, an element or a group of terms.
 
     ``literal`` is the hash of a text that was always the same, and ``None`` for a slot. ``origin`` is likewise the hash
     of the page if only copies of one had the term. ``pages`` counts the pages that had it and ``chars`` all their
     characters under it. In the expression of a single page, ``blocks`` has the texts that a text term stands for, each
-    after its place in the page.
+    after its place in the page. ``partial`` says that rare terms somewhere below gave way, and ``loose_chars`` counts
+    the plain text of the term's own children that did.
     """
 
     key: str
-    children: list[Term] | None
+    children: list[Term]
     literal: int | None = None
     origin: int | None = None
     chars: int = 0
     pages: int = 1
     optional: bool = False
     repeated: bool = False
+    loose_chars: int = 0
+    partial: bool = False
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     @property
     def is_text(self) -> bool:
         return self.key in (TEXT, LINK)
 
+    @property
+    def is_fixed(self) -> bool:
+        """Whether different pages had the same text here."""
+        return self.literal is not None and self.origin is None
+
     def descendants(self) -> Iterator[Term]:
         """The term and all terms below it, each before its children."""
         pending = [self]
         while pending:
             yield (term := pending.pop())
-            pending += term.children or ()
+            pending += term.children
 
     def __str__(self) -> str:
-        inner = "#any" if self.children is None else "".join(map(str, self.children))
+        inner = "".join(map(str, self.children))
         if self.is_text:
             inner = self.key if self.literal is None else "#fixed"
         elif self.key not in (PAGE, GROUP):
@@ -96,20 +112,25 @@ def generalise(term: Term, other: Term, same_page: bool = False) -> Term:
     if term.origin != other.origin:
         term.origin = None
     term.chars += other.chars
+    term.loose_chars += other.loose_chars
+    term.partial |= other.partial
     term.optional |= other.optional
     term.repeated |= other.repeated
     if same_page:
         term.blocks += other.blocks
     else:
         term.pages += other.pages
-    if term.children is None or other.children is None:
-        term.children = None
-    elif term.children or other.children:
+    if term.children or other.children:
         merged = []
         for mine, theirs in align(term.children, other.children):
             merged.append(generalise(mine, theirs, same_page) if mine and theirs else mine or theirs)
             merged[-1].optional |= not (mine and theirs)
-        term.children = merged if same_page or len(merged) <= MAX_CHILDREN else None
+            term.partial |= merged[-1].partial
+        term.children = merged
+        if len(merged) > MAX_CHILDREN and (surplus := _surplus(merged, term.pages, MAX_CHILDREN)):
+            term.children = [child for child in merged if child not in surplus]
+            term.loose_chars += sum(map(_plain_chars, surplus))
+            term.partial = True
     return term
 
 
@@ -117,51 +138,86 @@ def align(left: Sequence[Term], right: Sequence[Term]) -> Iterable[tuple[Term |
     """Both sequences in order, with terms that correspond side by side and the others beside ``None``."""
     if _keys(left) == _keys(right):
         return zip(left, right)
-    if len(left) * len(right) > 4 * MAX_CHILDREN**2:
-        return [*[(term, None) for term in left], *[(None, term) for term in right]]
-    return _best_alignment(_grouped_like(left, right), _grouped_like(right, left))
+    if len(left) + len(right) > MAX_CHILDREN:
+        # Among so many terms, structure alone fits in many ways, so the texts that both sides have serve as anchors.
+        mine, theirs = ({_first_text(term) for term in side if term.key != GROUP} for side in (left, right))
+        anchors = mine & theirs - {None}
+        return _long_alignment(_grouped_like(left, right, anchors), _grouped_like(right, left, anchors))
+    left, right = _grouped_like(left, right), _grouped_like(right, left)
+    return _best_alignment(left, right, [[_likeness(mine, theirs) for theirs in right] for mine in left])
 
 
 def dumps(wrapper: Term) -> str:
-    """A wrapper as JSON of bounded size: below the deepest level that fits :data:`MAX_TERMS`, anything matches."""
+    """A wrapper as JSON, with all the terms that most pages have and at most :data:`MAX_TERMS` others."""
+    surplus = _surplus(wrapper.descendants(), wrapper.pages, MAX_TERMS)
 
-    def narrow(term: Term) -> bool:
-        return term.children is not None and len(term.children) <= MAX_CHILDREN
+    def fields(term: Term) -> list:
+        children = [fields(child) for child in term.children if child not in surplus]
+        loose_chars = term.loose_chars + sum(_plain_chars(child) for child in term.children if child in surplus)
+        partial = term.partial or len(children) < len(term.children) or any(child[-1] for child in children)
+        learnt = [term.literal, term.origin, term.chars, term.pages, term.optional, term.repeated]
+        return [term.key, children, *learnt, loose_chars, partial]
 
-    def fields(term: Term, levels: int) -> list:
-        fits = narrow(term) and (levels or not term.children)
-        children = [fields(child, levels - 1) for child in term.children] if fits else None
-        return [term.key, children, term.literal, term.origin, term.chars, term.pages, term.optional, term.repeated]
-
-    level, size, depth = [wrapper], 1, 0
-    while level := [child for term in filter(narrow, level) for child in term.children]:
-        size += len(level)
-        depth += size <= MAX_TERMS
-    return json.dumps(fields(wrapper, depth), separators=(",", ":"))
+    return json.dumps(fields(wrapper), separators=(",", ":"))
 
 
 def loads(text: str) -> Term:
     """The wrapper that :func:`dumps` wrote."""
 
-    def term(key: str, children: list | None, *rest) -> Term:
-        return Term(key, children and [term(*child) for child in children], *rest)
+    def term(key: str, children: list, *rest) -> Term:
+        return Term(key, [term(*child) for child in children or ()], *rest)
 
     return term(*json.loads(text))
 
 
+def texts_by_path(page: Term, host: str) -> Iterator[tuple[int, Term]]:
+    """Each text term of a page, after a hash of the host and of the keys that lead to it."""
+    pending = [(_hash(host), page)]
+    while pending:
+        path, term = pending.pop()
+        if term.key != GROUP:
+            path = xxhash.xxh3_64_intdigest(term.key.encode(), path)
+        if term.is_text:
+            yield path, term
+        pending += [(path, child) for child in term.children]
+
+
+def _surplus(terms: Iterable[Term], pages: int, room: int) -> set[Term]:
+    """The rare terms that find no room. Those with fixed text come first, then those that more pages have."""
+    rare = [term for term in terms if 2 * term.pages <= pages]
+    if len(rare) <= room:
+        return set()
+    ranks = {term: (any(inner.is_fixed for inner in term.descendants()), term.pages) for term in rare}
+    too_low = sorted(ranks.values(), reverse=True)[room]
+    return {term for term in rare if ranks[term] <= too_low}
+
+
+def _plain_chars(term: Term) -> int:
+    """The characters of varying text under a term, outside links and furniture."""
+    if term.key == LINK or term.key.startswith(FURNITURE) or term.is_fixed:
+        return 0
+    return term.chars if term.is_text else term.loose_chars + sum(map(_plain_chars, term.children))
+
+
+def _first_text(term: Term) -> int | None:
+    while term.children:
+        term = term.children[0]
+    return term.literal
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode())
 
 
 def _keys(terms: Sequence[Term]) -> list:
-    return [tuple(_keys(term.children or ())) if term.key == GROUP else term.key for term in terms]
+    return [tuple(_keys(term.children)) if term.key == GROUP else term.key for term in terms]
 
 
 def _likeness(term: Term, other: Term) -> float:
     """0 for terms that can't correspond; otherwise 1, plus the share of kinds of children that they have in common."""
     if term.key != other.key or term.key == GROUP and _keys([term]) != _keys([other]):
         return 0
-    mine, theirs = {child.key for child in term.children or ()}, {child.key for child in other.children or ()}
+    mine, theirs = {child.key for child in term.children}, {child.key for child in other.children}
     return 2 if mine == theirs else 1 + len(mine & theirs) / len(mine | theirs)
 
 
@@ -205,21 +261,55 @@ def _group(terms: Sequence[Term]) -> Term:
     return Term(GROUP, list(terms), chars=sum(term.chars for term in terms), pages=max(term.pages for term in terms))
 
 
-def _grouped_like(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Term]:
-    """Where ``others`` has a group, make a group of each single occurrence of its sequence in ``terms``."""
+def _grouped_like(terms: Sequence[Term], others: Sequence[Term], anchors: Collection[int] = ()) -> Sequence[Term]:
+    """Where ``others`` has a group, group each single occurrence of its sequence in ``terms`` that has no anchor."""
     for unit in dict.fromkeys(key for key in _keys(others) if key and isinstance(key, tuple)):
         keys, grouped, start = _keys(terms), [], 0
         while start < len(terms):
             found = tuple(keys[start : start + len(unit)]) == unit
+            found = found and not any(_first_text(term) in anchors for term in terms[start : start + len(unit)])
             grouped.append(_group(terms[start : start + len(unit)]) if found else terms[start])
             start += len(unit) if found else 1
         terms = grouped
     return terms
 
 
-def _best_alignment(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """The alignment with the greatest sum of likeness, by dynamic programming over the suffixes."""
-    gains = [[_likeness(mine, theirs) for theirs in right] for mine in left]
+def _long_alignment(left: Sequence[Term], right: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+    """The best alignment of sequences of any length, in linear memory (Hirschberg, 1975)."""
+    if len(left) < 2 or len(left) * len(right) <= _TABLE_CELLS:
+        yield from _best_alignment(left, right, [row.tolist() for row in _anchored_gains(left, right)])
+        return
+    head, tail = left[: len(left) // 2], left[len(left) // 2 :]
+    cut = np.argmax(_prefix_scores(head, right) + _prefix_scores(tail[::-1], right[::-1])[::-1])
+    yield from _long_alignment(head, right[:cut])
+    yield from _long_alignment(tail, right[cut:])
+
+
+def _prefix_scores(left: Sequence[Term], right: Sequence[Term]) -> np.ndarray:
+    """The greatest sum of gains that ``left`` reaches with each prefix of ``right``."""
+    scores = np.zeros(len(right) + 1)
+    for gains in _anchored_gains(left, right):
+        scores[1:] = np.maximum.accumulate(np.maximum(scores[1:], scores[:-1] + gains))
+    return scores
+
+
+def _anchored_gains(left: Sequence[Term], right: Sequence[Term]) -> Iterator[np.ndarray]:
+    """The likeness of each left term to all right ones, doubled where both begin with the same text."""
+    kinds, numbers = {}, np.zeros(len(right), int)
+    for place, term in enumerate(right):
+        numbers[place], _ = kinds.setdefault((term.key, *_keys(term.children)), (len(kinds), term))
+    texts = np.array([_first_text(term) or 0 for term in right], np.uint64)
+    for mine in left:
+        gains = np.array([_likeness(mine, theirs) for _, theirs in kinds.values()], float)[numbers]
+        if text := _first_text(mine):
+            gains[texts == text] *= 2
+        yield gains
+
+
+def _best_alignment(
+    left: Sequence[Term], right: Sequence[Term], gains: list[list[float]]
+) -> Iterator[tuple[Term | None, Term | None]]:
+    """The alignment with the greatest sum of gains, by dynamic programming over the suffixes."""
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in reversed(range(len(left))):
         for j in reversed(range(len(right))):

@@ -55,6 +55,13 @@ def made_page(layout, number):
     return page, " ".join([title, *blocks])
 
 
+def mixed_blocks(count, seed):
+    """The HTML and the text of a run of blocks too irregular to fold."""
+    rng, blocks = random.Random(seed), [f"block {i} of article {seed}" for i in range(count)]
+    forms = ["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>"]
+    return "".join(rng.choice(forms).format(block) for block in blocks), " ".join(blocks)
+
+
 def wrapper_of(*pages):
     return loads(dumps(reduce(generalise, [expression_of(tokenize(page)) for page in pages])))
 
@@ -126,6 +133,46 @@ def test_the_wrapper_of_an_irregular_site_stays_small_and_loses_nothing():
     assert article_text(pages[-1], site) == " ".join([names[-1]] * 60)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("place, blocks", [(0, 200), (1, 200), (10, 3000), (20, 200)])
+def test_one_very_long_page_changes_no_other_pages_text(layout, place, blocks):
+    made, (body, text) = [made_page(layout, number) for number in range(20)], mixed_blocks(blocks, seed=0)
+    page = LAYOUTS[layout].format(title="Long", body=body, menu=MENU, comments="", other="aside")
+    made.insert(place, (page, f"Long {text}"))
+    site = Site(wrapper_of(*[page for page, _ in made]))
+    assert [article_text(page, site) for page, _ in made] == [article for _, article in made]
+
+
+def test_long_pages_that_were_learnt_apart_share_their_template():
+    made = [mixed_blocks(2000, seed) for seed in range(3)]
+    pages = [f'<div>{body}<div class="t">Tell your friends.</div></div>' for body, _ in made]
+    site = Site(loads(dumps(reduce(generalise, map(wrapper_of, pages)))))
+    assert [article_text(page, site) for page in pages] == [text for _, text in made]
+
+
+def test_a_fixed_line_is_not_mistaken_for_a_like_block_of_a_long_page():
+    made = [(f"<p>text {i}</p>", f"text {i}") for i in range(5)]
+    body, text = mixed_blocks(300, seed=0)
+    made.append((f"{body}<h3>End</h3>", f"{text} End"))
+    pages = [f"<div>{body}<h2>Tell your friends.</h2></div>" for body, _ in made]
+    site = Site(wrapper_of(*pages))
+    assert [article_text(page, site) for page in pages] == [text for _, text in made]
+
+
+def test_fixed_texts_that_find_no_room_in_the_wrapper_are_counted(spark):
+    names = [a + b + c for a in "kl" for b in "opqrstuvwx" for c in "klmnopqrst"]
+    made = [
+        (i, "http://a.test/", f'<div><h1>Title {i}</h1><p>Text {i}</p><p class="{name}">Notice {name}</p></div>')
+        for i, name in enumerate(names * 2)
+    ]
+    copied = (400, "http://a.test/", '<div><h1>Title 400</h1><p class="zzz">Text 400</p></div>')
+    pages = frame(spark, PAGES, [*made, copied, copied]).repartition(3)
+
+    assert loads(infer_wrappers(pages).first().wrapper).partial
+    expected = [(i, f"Title {i} Text {i}") for i in [*range(401), 400]]
+    assert bag(extract_articles(pages).drop("url")) == bag(expected)
+
+
 def test_a_repeat_whose_members_all_differ_does_not_grow_without_bound():
     names = ["".join(random.Random(i).choices("klmnop", k=8)) for i in range(400)]
     page = "".join(f'<div><section><p class="{name}">{name}</section></div>' for name in names)
