@@ -27,8 +27,15 @@ from nestlake.scratch import materialize
 
 # Wherever 3 of 16 words are replaced, one of these masks fits among the other 13 (Kucherov, Noé and Roytberg, 2005).
 MASKS = ("#######", "###-#-###", "###--#--###", "##---#-#--###")
+# The same for short items: wherever 1 of 8 words or 2 of 11 are replaced, one of these fits among the others.
+SHORT_MASKS = ("###-###", "#####-#", "#--#####", "###-#--##")
 
 _NOT_WORD_CHARACTERS = r"[^\pL\pN\pM]+"
+# A character, with its marks, of a script that puts no spaces between words.
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\pM*"
+)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PORTION_BYTES = 8 << 20
 _SEEDS_AT_ONCE = 1 << 15
@@ -42,14 +49,16 @@ _MAX_FILTER_CELLS = 1 << 22
 class Overlap:
     """What counts as a leak: ``min_matches`` equal words among ``window`` aligned ones.
 
-    An item of fewer than ``min_matches`` words must appear whole. One of fewer than ``min_item_words`` could appear by
-    chance and marks nothing. The default masks miss no such overlap; other limits need masks of their own.
+    An item shorter than the window needs the same share of its words, rounded up, and is also sought with
+    ``short_masks``. One of fewer than ``min_item_words`` could appear by chance and marks nothing. The default masks
+    miss no such overlap; other limits need masks of their own.
     """
 
     masks: tuple[str, ...] = MASKS
     window: int = 16
     min_matches: int = 13
     min_item_words: int = 8
+    short_masks: tuple[str, ...] = SHORT_MASKS
 
     def __post_init__(self) -> None:
         if max(map(len, self.masks)) > self.window or self.lead + self.window > 63:
@@ -58,7 +67,7 @@ class Overlap:
     @property
     def lead(self) -> int:
         """How many words before a hit a window that holds it may start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, self.masks + self.short_masks))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -66,8 +75,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     ``benchmark`` has ``item_id`` and ``text``. The evidence is the smallest ``item_id`` found, the ``first_word`` (from
     0) at which a verified seed starts, and the ``matched_words`` of the best window. Words are split at white space and
-    compared in lower case without punctuation. Null and empty texts match nothing on either side, and an empty
-    benchmark leaves all documents clean. Rows that share an id are judged by their own texts, which are searched whole.
+    compared in lower case without punctuation. In scripts without spaces, such as Chinese, Japanese and Thai, each
+    character with its marks is a word. Null and empty texts match nothing on either side, and an empty benchmark
+    leaves all documents clean. Rows that share an id are judged by their own texts, which are searched whole.
     """
     judged = docs.select(document_key().alias("key")).join(_leaks(docs, benchmark, overlap), "key", "left")
     contaminated = F.col("matched_words").isNotNull().alias("contaminated")
@@ -81,16 +91,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The evidence by document ``key``. It is written out, so that Spark broadcasts it only if it proves small."""
+    all_masks = overlap.masks + overlap.short_masks
+    needed = F.ceil(F.least("n_words", F.lit(overlap.window)) * overlap.min_matches / overlap.window)
+    is_short = F.col("needed") < overlap.min_matches
     # Items that share a passage count once, so boilerplate in a benchmark doesn't multiply the hits.
     probes = materialize(
-        _seeds(benchmark, F.col("item_id"), overlap, outside=1)
+        _seeds(benchmark, F.col("item_id"), overlap, all_masks, outside=1, screen=None)
         .where(F.col("n_words") >= overlap.min_item_words)
-        .withColumns({"item_context": F.col("context"), "needed": F.least("n_words", F.lit(overlap.min_matches))})
+        .withColumns({"item_context": F.col("context"), "needed": needed})
+        .where(is_short | (F.col("mask") < len(overlap.masks)))
         .groupBy("seed", "item_context", "needed")
         .agg(F.min("key").alias("item_id"))
     )
     screen = docs.sparkSession.sparkContext.broadcast(_bloom_filter(probes))
-    hits = _seeds(docs, document_key(), overlap, outside=0, screen=screen).join(probes, "seed")
+    masks = overlap.masks if probes.where(is_short).isEmpty() else all_masks
+    hits = _seeds(docs, document_key(), overlap, masks, outside=0, screen=screen).join(probes, "seed")
     verified = hits.withColumn("matched_words", _best_window(overlap)).where("matched_words >= needed")
     return materialize(
         verified.groupBy("key").agg(
@@ -109,32 +124,35 @@ def _best_window(overlap: Overlap) -> Column:
     return F.array_max(bound(pattern, lambda bits: F.array(*[F.bit_count(bits.bitwiseAND(w)) for w in windows])))
 
 
-def _seeds(rows: DataFrame, key: Column, overlap: Overlap, outside: int, screen: Broadcast | None = None) -> DataFrame:
-    """One row per text, mask and ``position`` whose ``seed`` passes the ``screen``, with the word hashes around it.
+def _seeds(
+    rows: DataFrame, key: Column, overlap: Overlap, masks: tuple[str, ...], outside: int, screen: Broadcast | None
+) -> DataFrame:
+    """One row per text, ``mask`` and ``position`` whose ``seed`` passes the ``screen``, with the word hashes around it.
 
     Places in the ``context`` that lie beyond the text hold ``outside``, which must differ between the two sides.
     """
 
     def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.arange(-overlap.lead, overlap.window)
+        steps, spans = np.arange(-overlap.lead, overlap.window), np.array([len(mask) for mask in masks])
         for batch in portions(batches, "text", _PORTION_BYTES):
             words, bounds = _word_hashes(batch["text"])
-            for places, seeds, spans in _masked_hashes(words, overlap.masks, screen and screen.value):
+            for places, seeds, numbers in _masked_hashes(words, masks, screen and screen.value):
                 owners = np.searchsorted(bounds, places, side="right") - 1
                 first, end, around = bounds[owners], bounds[owners + 1], places[:, None] + steps
                 inside = (around >= first[:, None]) & (around < end[:, None])
                 context = np.where(inside, words.take(around, mode="clip").astype(np.int32), outside).ravel()
                 columns = {
                     "key": batch["key"].take(owners),
+                    "mask": numbers,
                     "position": places - first,
                     "n_words": end - first,
                     "seed": seeds.view(np.int64),
                     "context": pa.FixedSizeListArray.from_arrays(context, len(steps)).cast(pa.list_(pa.int32())),
                 }
-                yield pa.record_batch(columns).filter(pa.array(places + spans <= end))
+                yield pa.record_batch(columns).filter(pa.array(places + spans[numbers] <= end))
 
     texts = rows.select(key.alias("key"), valid_text("text").alias("text"))
-    found = StructType.fromDDL("position bigint, n_words bigint, seed bigint, context array<int>")
+    found = StructType.fromDDL("mask bigint, position bigint, n_words bigint, seed bigint, context array<int>")
     return texts.mapInArrow(list_seeds, StructType([texts.schema["key"], *found]))
 
 
@@ -143,15 +161,18 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.utf8_split_whitespace(texts)
     spellings = split.values.dictionary_encode()
     normal = pc.replace_substring_regex(pc.utf8_lower(spellings.dictionary), _NOT_WORD_CHARACTERS, "")
-    encoded = normal.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))[spellings.indices.to_numpy()]
+    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(normal, _UNSPACED_CHARACTER, r" \0 "))
+    words = pieces.values.dictionary_encode()
+    encoded = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    spelt = pa.ListArray.from_arrays(pieces.offsets, distinct[words.indices.to_numpy()]).take(spellings.indices)
+    hashes, bounds = spelt.values.to_numpy(), spelt.offsets.to_numpy()[split.offsets.to_numpy()]
     blanks = np.flatnonzero(hashes == xxhash.xxh3_64_intdigest(b""))
-    bounds = split.offsets.to_numpy()
     return np.delete(hashes, blanks), bounds - np.searchsorted(blanks, bounds)
 
 
 def _masked_hashes(words: np.ndarray, masks: tuple[str, ...], cells: np.ndarray | None) -> Iterator[list[np.ndarray]]:
-    """The start, seed and length of each placing of a mask that passes the filter, a bounded number at a time."""
+    """The start, seed and mask number of each placing of a mask that passes the filter, a bounded lot at a time."""
     for start in range(0, len(words), _SEEDS_AT_ONCE):
         found = []
         for number, mask in enumerate(masks):
@@ -161,7 +182,7 @@ def _masked_hashes(words: np.ndarray, masks: tuple[str, ...], cells: np.ndarray
                 seeds *= _MULTIPLIER
                 seeds += words[start + step : start + step + count]
             passed = np.arange(count) if cells is None else _passing(seeds, cells)
-            found.append((start + passed, seeds[passed], np.full(len(passed), len(mask))))
+            found.append((start + passed, seeds[passed], np.full(len(passed), number)))
         yield [np.concatenate(column) for column in zip(*found)]
 
 

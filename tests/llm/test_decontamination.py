@@ -26,7 +26,7 @@ def best_overlap(text, item):
     for shift in range(-len(wanted), len(words)):
         same = [0 <= shift + i < len(words) and words[shift + i] == word for i, word in enumerate(wanted)]
         best = max(best, *[sum(same[start : start + 16]) for start in range(len(same))])
-    return best if len(wanted) >= 8 and best >= min(13, len(wanted)) else None
+    return best if len(wanted) >= 8 and 16 * best >= 13 * min(16, len(wanted)) else None
 
 
 def test_the_masks_miss_no_placing_of_the_allowed_substitutions():
@@ -40,6 +40,33 @@ def test_the_masks_miss_no_placing_of_the_allowed_substitutions():
         assert any(placing.isdisjoint(replaced) for placing in placings)
 
 
+def test_short_items_are_found_wherever_their_share_of_words_is_replaced(spark):
+    allowed = {8: 1, 9: 1, 10: 1, 11: 2, 12: 2, 13: 2, 14: 2, 15: 2}
+    items = [[f"item{size}word{i}" for i in range(size)] for size in allowed]
+    cases = [
+        (" ".join("other" if i in replaced else word for i, word in enumerate(item)), count <= allowed[len(item)])
+        for item in items
+        for count in range(allowed[len(item)] + 2)
+        for replaced in combinations(range(len(item)), count)
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, benchmark_of(spark, *map(" ".join, items))).select("doc_id", "contaminated")
+    assert dict(found.collect()) == dict(enumerate(leaks for _, leaks in cases))
+
+
+def test_items_in_scripts_without_spaces_are_found_by_their_characters(spark):
+    items = [
+        "小明有五个苹果，他给了妹妹两个，请问他现在还剩下几个？",
+        "きのうスーパーでりんごをみっつかいましたがいくらでしたか",
+        "แม่ซื้อมะม่วงมาห้าลูกแล้วแบ่งให้น้องสองลูกจะเหลือกี่ลูก",
+    ]
+    texts = [f"Quiz题目：{copy}答案" for item in items for copy in (item, f"{item[:12]}某{item[13:]}")]
+    docs = documents(spark, enumerate([*texts, items[0][::-1], items[0][:10]]))
+    found = sorted(find_contamination(docs, benchmark_of(spark, *items)).collect())
+    assert [row.item_id for row in found] == [0, 0, 1, 1, 2, 2, None, None]
+    assert [(row.first_word, row.matched_words) for row in found[:6:2]] == [(3, 16)] * 3
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("filter_cells", [1, 1 << 22])
 def test_damaged_and_partial_passages_match_brute_force(spark, monkeypatch, filter_cells):
@@ -60,7 +87,7 @@ def test_damaged_and_partial_passages_match_brute_force(spark, monkeypatch, filt
     found = find_contamination(documents(spark, enumerate(texts)), benchmark_of(spark, *items))
 
     assert bag(found.drop("first_word")) == bag(expected)
-    assert {row[3] for row in expected} == {None, 8, 12, 13, 14, 15, 16}
+    assert {row[3] for row in expected} == {None, 7, 8, 10, 11, 12, 13, 14, 15, 16}
 
 
 def test_case_punctuation_and_spacing_do_not_hide_a_passage(spark):
