@@ -167,7 +167,7 @@ def _measure(text: bytes, level: int, chunk_bytes: int) -> dict:
     compress = zstandard.ZstdCompressor(level, write_content_size=False).compress
     # The last chunk ends with the text and may overlap the one before, so that all have the same length.
     last = len(text) - chunk_bytes
-    starts = [*range(0, last, chunk_bytes), last] if last >= chunk_bytes else []
+    starts = [*range(0, last, chunk_bytes), last] if last > 0 else []
     return {
         "n_words": len(words),
         "word_chars": len(text.translate(None, _WHITE_SPACE + _UTF8_CONTINUATIONS)),

@@ -65,6 +65,14 @@ def test_junk_that_passes_the_word_rules_falls_outside_the_bands(spark):
     assert reasons(spark, texts) == ["repetitive", "incompressible", "bad_chunks", "bad_chunks", None]
 
 
+def test_a_half_junk_text_under_two_chunks_long_is_judged_by_its_chunks(spark):
+    # The listing is junk made up for the test.
+    listing = " ".join(f"row-{i}-of-a-generated-listing-without-any-content" for i in range(30))
+    plain = prose(600).encode("ascii", "ignore").decode()
+    texts = [plain[: size - 1024] + listing[:1024] for size in (1900, 2047, 2048)]
+    assert reasons(spark, [*texts, plain[:1025], plain[:2047]]) == ["bad_chunks"] * 3 + [None] * 2
+
+
 def test_the_band_depends_on_the_length(spark):
     rules = QualityRules(bands=((0, 0.0, 2.0), (2000, 0.9, 2.0)))
     assert reasons(spark, [prose(200), prose(400)], rules) == [None, "repetitive"]
