@@ -6,17 +6,21 @@ type becomes null and leaves its neighbours alone. Keys are case-sensitive, and
 
 Spark's parser also rejects valid JSON that is very deep or has a very long key, string or number. So each text that it
 rejects gets a second, exact parse in Python. A declared value that Spark can't hold even then raises an error.
+JSON held in strings is opened by Spark too, and a text gets the second parse if Spark rejects such a string in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestlake.functions.arrays import bound
 from nestlake.functions.json_conform import Fit, conformed_json, written_keys
 from nestlake.functions.times import instant_sql, utc_wall_time_sql
 from nestlake.functions.types import inner_types, is_compact, is_opened_text, positional, renamed, struct_type
@@ -25,6 +29,7 @@ from nestlake.functions.types import inner_types, is_compact, is_opened_text, po
 # whole JSON value exactly if the mark comes out second. The mark is random, so that no text can imitate it.
 _END_MARK = uuid4().hex
 _VALUE, _AFTER_VALUE = "$[0]", "$[1]"
+_OPENS_CONTAINER = r"\A[ \t\r\n]*[{\[]"
 
 _TIMES = (T.TimestampType, T.TimestampNTZType)
 _WHOLE_NUMBER = "= 'BIGINT'"
@@ -101,13 +106,33 @@ def _with_value(
         return F.from_json(conformed, renamed(data_type, written_keys), _WITHOUT_LIMITS).cast(data_type)
 
     text = F.col(text) if isinstance(text, str) else text
-    if not is_compact(data_type) or any(is_opened_text(inner) for level in inner_types(data_type) for inner in level):
+    if not is_compact(data_type):
         return _with_once(frame, into, typed(conformed_json(text, data_type, fit)))
     accepted = _is_whole(F.col(into))
     frame = _with_once(frame, into, _enclosed(text)).withColumn("_rejected", F.when(~accepted, text))
     frame = _with_typed(frame, into, F.when(accepted, from_variant(_raw_type(data_type, fit))), data_type, fit)
+    if _opens_text(data_type):
+        doubtful = bound(F.col(into).cast(positional(data_type)), lambda value: _holds_rejected(value, data_type))
+        frame = frame.withColumn("_rejected", F.when(doubtful, text).otherwise(F.col("_rejected")))
     second_reading = typed(conformed_json(F.col("_rejected"), data_type, fit))
-    return _with_once(frame, into, F.coalesce(into, second_reading)).drop("_rejected")
+    return _with_once(frame, into, F.coalesce(second_reading, into)).drop("_rejected")
+
+
+def _opens_text(data_type: T.DataType) -> bool:
+    return any(is_opened_text(inner) for level in inner_types(data_type) for inner in level)
+
+
+def _holds_rejected(value: Column, data_type: T.DataType) -> Column:
+    """Whether a typed value, its fields named by position, has a string to be opened that Spark's parser rejects."""
+    if isinstance(data_type, T.ArrayType):
+        return F.exists(value, lambda item: _holds_rejected(item, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return _holds_rejected(F.map_values(value), T.ArrayType(data_type.valueType))
+    found = [_holds_rejected(value[f"_{i}"], f.dataType) for i, f in enumerate(data_type) if _opens_text(f.dataType)]
+    if is_opened_text(data_type):
+        text, content = value["_0"], value["_1"]
+        found.append(content.isNull() & text.rlike(_OPENS_CONTAINER) & ~_is_whole(_enclosed(text)))
+    return reduce(or_, found)
 
 
 def _cast(enclosed: str, raw_type: T.DataType) -> Column:
@@ -138,6 +163,8 @@ def _with_typed(frame: DataFrame, name: str, raw: Column, data_type: T.DataType,
 
 def _raw_type(data_type: T.DataType, fit: Fit) -> T.DataType:
     """The type that a variant is first cast to. Scalars stay variants where their JSON type must be checked."""
+    if is_opened_text(data_type):
+        return T.VariantType()
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(f.name, _raw_type(f.dataType, fit)) for f in data_type])
     if isinstance(data_type, T.ArrayType):
@@ -151,6 +178,8 @@ def _raw_type(data_type: T.DataType, fit: Fit) -> T.DataType:
 def _conversion(raw: str, data_type: T.DataType, fit: Fit, depth: int) -> str:
     if _raw_type(data_type, fit) == data_type:
         return raw
+    if is_opened_text(data_type):
+        return _opening(raw, data_type["json"].dataType, fit, depth)
     item = f"_item{depth}"
     if isinstance(data_type, T.StructType):
         fields = [_conversion(f"{raw}._{i}", f.dataType, fit, depth) for i, f in enumerate(data_type)]
@@ -158,7 +187,8 @@ def _conversion(raw: str, data_type: T.DataType, fit: Fit, depth: int) -> str:
     if isinstance(data_type, T.ArrayType):
         element = _conversion(item, data_type.elementType, fit, depth + 1)
         converted = f"transform({raw}, {item} -> {element})"
-        if fit is not Fit.WHOLE_ARRAYS or _raw_type(data_type.elementType, fit) != T.VariantType():
+        is_checked = _raw_type(data_type.elementType, fit) == T.VariantType()
+        if fit is not Fit.WHOLE_ARRAYS or not is_checked or is_opened_text(data_type.elementType):
             return converted
         all_fit = f"forall({raw}, {item} -> is_variant_null({item}) OR {element} IS NOT NULL)"
         return f"CASE WHEN {all_fit} THEN {converted} END"
@@ -173,6 +203,22 @@ def _conversion(raw: str, data_type: T.DataType, fit: Fit, depth: int) -> str:
     return f"CASE WHEN {fits} THEN try_cast({raw} AS {data_type.simpleString()}) END"
 
 
+def _opening(raw: str, content_type: T.DataType, fit: Fit, depth: int) -> str:
+    """SQL for a variant's text and, if it is a string that holds a JSON object or array, that content."""
+    raw_type, enclosed, item = _raw_type(content_type, fit), f"_enclosed{depth}", f"_item{depth}"
+    string = _conversion(raw, T.StringType(), Fit.EXACT, depth)
+    text = f"try_cast({raw} AS string)" if fit is Fit.LENIENT else string
+    candidate = f"CASE WHEN {string} RLIKE r'{_OPENS_CONTAINER}' THEN {text} END"
+    parsed = f"""try_parse_json(concat('[', {candidate}, ',"{_END_MARK}"]'))"""
+    # In hexadecimal, the type is safe in SQL text whatever the data's keys.
+    value = f"try_variant_get({enclosed}, '{_VALUE}', CAST(X'{raw_type.json().encode().hex()}' AS string))"
+    is_whole = f"try_variant_get({enclosed}, '{_AFTER_VALUE}', 'string') = '{_END_MARK}'"
+    whole_value = f"CASE WHEN {is_whole} THEN CAST({value} AS {positional(raw_type).simpleString()}) END"
+    raw_content = f"transform(array({parsed}), {enclosed} -> {whole_value})"
+    content = f"transform({raw_content}, {item} -> {_conversion(item, content_type, fit, depth + 1)})[0]"
+    return f"CASE WHEN {raw} IS NOT NULL AND NOT is_variant_null({raw}) THEN struct({text}, {content}) END"
+
+
 def _fitting_variants(data_type: T.DataType) -> str:
     if isinstance(data_type, T.NumericType):
         return _WHOLE_NUMBER if isinstance(data_type, T.IntegralType) else _ANY_NUMBER

@@ -7,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nestlake.calls.log import UNREADABLE_TABLE, read_conversations
 from nestlake.functions import json_parse
 from nestlake.functions.json_walk import json_paths
+from nestlake.functions.types import opened_text
 from nestlake.operators import json_read
 from nestlake.operators.json_read import Fit, is_json, split_arrays, with_json_object, with_json_records
 from tests.brute_force import INVALID, parsed
@@ -73,6 +75,35 @@ def test_python_is_handed_only_the_texts_that_the_jvm_rejects(spark, monkeypatch
     assert bag(records.select("record.seen")) == {(None,): 2, ("{broken",): 1}
 
 
+def test_python_is_handed_only_the_texts_with_embedded_json_that_the_jvm_rejects(spark, monkeypatch):
+    monkeypatch.setattr(json_read, "conformed_json", lambda text, *_: F.when(text.isNotNull(), '{"seen": true}'))
+    schema = T.StructType().add("seen", "boolean").add("held", opened_text(T.StructType().add("n", "long")))
+    lines = log_of(spark, *[{"held": held} for held in ('{"n": 1}', "[1]", "prose", {"n": 2}, "{broken")])
+    records = with_json_object(lines, "line_text", schema, "record")
+    assert bag(records.select("record.seen", "record.held.json.n")) == {(None, 1): 1, (None, None): 3, (True, None): 1}
+
+
+@pytest.mark.parametrize("fit", Fit)
+def test_both_parsers_open_the_same_embedded_json(spark, monkeypatch, fit):
+    inner = T.StructType().add("it's `${n}`", "long").add("again", opened_text(T.ArrayType(T.DoubleType())))
+    held = opened_text(inner)
+    schema = T.StructType().add("one", held).add("list", T.ArrayType(held)).add("map", T.MapType(T.StringType(), held))
+    contents = [{"it's `${n}`": n, "again": again} for n in (1, "1") for again in ("[1, 2.5]", '[1, "x"]', "[1", [1])]
+    values = [*map(json.dumps, contents), *TEXTS, None, 7, contents[0], '{"again": 1, "again": "[3]"}']
+    values += [with_extra(contents[0], member) for member in EXTREME_MEMBERS.values()]
+    values.append(json.dumps({"again": '[4, {"k": 1, "k": 2}]'}))
+    lines = log_of(spark, *[line for v in values for line in ({"one": v}, {"list": [v, None]}, {"map": {"k": v}})])
+
+    def records():
+        typed = with_json_object(lines, "line_text", schema, "record", fit)
+        assert typed.schema["record"].dataType == schema
+        return bag(typed.select("line_id", F.col("record").cast("string")))
+
+    by_jvm = records()
+    monkeypatch.setattr(json_read, "is_compact", lambda _: False)
+    assert records() == by_jvm
+
+
 def test_json_beyond_the_limits_of_sparks_parser_is_still_read(spark):
     texts = [with_extra({"n": 1}, member) for member in EXTREME_MEMBERS.values()]
     lines = log_of(spark, *texts, *[text[:-1] for text in texts])
