@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -40,10 +40,12 @@ _NAME_OF_CLASS = {dict: "struct", list: "array", bool: "boolean", int: "long", f
 _TYPE_NUMBERS = {name: number for number, name in enumerate(TYPE_NAMES)}
 _TIMESTAMP = re.compile(TIMESTAMP_SHAPE)
 _OPENS_CONTAINER = re.compile(r"[ \t\r\n]*[{\[]")
+# What a walk finds takes many times the memory of the text, so no more text than this is walked at a time.
+_PORTION_BYTES = 1 << 20
 
 
 class _Path(dict):
-    """A path that remembers the paths below it, so that a batch spells out each of them only once.
+    """A path that remembers the paths below it, so that a portion spells out each of them only once.
 
     A step is an object's key, or else a tuple that holds the step's text. ``number`` is the path's place in ``texts``.
     """
@@ -65,22 +67,22 @@ def json_paths(text: Column | str, *, open_embedded: bool = False) -> Column:
     """
     type_count = len(TYPE_NAMES)
 
+    def visit(path: _Path, value: Any, found: dict[int, int]) -> None:
+        name = type_name(value)
+        pair = path.number * type_count + _TYPE_NUMBERS[name]
+        found[pair] = found[pair] + 1 if pair in found else 1
+        if name == "struct":
+            for key, member in value.items():
+                visit(path[key], member, found)
+        elif name == "array":
+            for element in value:
+                visit(path[(ELEMENT_STEP,)], element, found)
+        elif open_embedded and name == "string" and (content := opened(value)) is not value:
+            visit(path[(EMBEDDED_STEP,)], content, found)
+
     def count_paths(texts: pa.Array) -> pa.Array:
         root, pairs, counts = _Path(ROOT, []), [], []
 
-        def visit(path: _Path, value: Any, found: dict[int, int]) -> None:
-            name = type_name(value)
-            pair = path.number * type_count + _TYPE_NUMBERS[name]
-            found[pair] = found[pair] + 1 if pair in found else 1
-            if name == "struct":
-                for key, member in value.items():
-                    visit(path[key], member, found)
-            elif name == "array":
-                for element in value:
-                    visit(path[(ELEMENT_STEP,)], element, found)
-            elif open_embedded and name == "string" and (content := opened(value)) is not value:
-                visit(path[(EMBEDDED_STEP,)], content, found)
-
         def add(document: Any) -> int:
             visit(root, document, found := {})
             pairs.extend(ordered := sorted(found))
@@ -96,7 +98,7 @@ def json_paths(text: Column | str, *, open_embedded: bool = False) -> Column:
             value_count=pa.array(counts, pa.int64()),
         )
 
-    return F.arrow_udf(count_paths, "array<struct<path string, data_type string, value_count bigint>>")(text)
+    return _by_portion(count_paths, "array<struct<path string, data_type string, value_count bigint>>", text)
 
 
 def json_leaves(text: Column | str, *, positions: bool = True) -> Column:
@@ -106,25 +108,27 @@ def json_leaves(text: Column | str, *, positions: bool = True) -> Column:
     array steps are ``[0]``, ``[1]`` and so on. Text that isn't valid JSON gives null.
     """
 
+    # A nested function that calls itself is a reference cycle. Lists that it enclosed would pile up in the worker
+    # until a full garbage collection, so they are passed in.
+    def visit(path: _Path, value: Any, paths: list[int], is_text: list[bool], values: list[str | None]) -> None:
+        kind = type(value)
+        if kind is dict:
+            for key, member in value.items():
+                visit(path[key], member, paths, is_text, values)
+        elif kind is list:
+            for position, element in enumerate(value):
+                visit(path[(f"[{position}]" if positions else ELEMENT_STEP,)], element, paths, is_text, values)
+        else:
+            paths.append(path.number)
+            is_text.append(kind is str)
+            values.append(value if kind is str or value is None else str(value).lower())
+
     def list_leaves(texts: pa.Array) -> pa.Array:
         root, paths, is_text, values = _Path(ROOT, []), [], [], []
 
-        def visit(path: _Path, value: Any) -> None:
-            kind = type(value)
-            if kind is dict:
-                for key, member in value.items():
-                    visit(path[key], member)
-            elif kind is list:
-                for position, element in enumerate(value):
-                    visit(path[(f"[{position}]" if positions else ELEMENT_STEP,)], element)
-            else:
-                paths.append(path.number)
-                is_text.append(kind is str)
-                values.append(value if kind is str or value is None else str(value).lower())
-
         def add(document: Any) -> int:
             before = len(paths)
-            visit(root, document)
+            visit(root, document, paths, is_text, values)
             return len(paths) - before
 
         return _lists(
@@ -134,7 +138,7 @@ def json_leaves(text: Column | str, *, positions: bool = True) -> Column:
             value=text_array(values),
         )
 
-    return F.arrow_udf(list_leaves, "array<struct<path string, is_text boolean, value string>>")(text)
+    return _by_portion(list_leaves, "array<struct<path string, is_text boolean, value string>>", text)
 
 
 def path_steps(path: Column | str) -> Column:
@@ -187,6 +191,24 @@ def text_array(texts: Sequence[str | None]) -> pa.Array:
         return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
 
+def _by_portion(walk: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+    """``walk`` applied to one portion of the texts after the other. Each result goes to Spark as soon as it is made."""
+
+    def walk_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(walk, _portions(texts))
+
+    return F.arrow_udf(walk_batches, result_type)(text)
+
+
+def _portions(texts: pa.Array) -> list[pa.Array]:
+    """A batch as consecutive slices, each of at most :data:`_PORTION_BYTES` or else of one whole text."""
+    if texts.nbytes <= _PORTION_BYTES or len(texts) <= 1:
+        return [texts]
+    half = len(texts) // 2
+    return _portions(texts[:half]) + _portions(texts[half:])
+
+
 def _lists(sizes: list[int | None], **fields: pa.Array) -> pa.Array:
     """Cut columns into consecutive lists of structs. A size of ``None`` gives a null list."""
     offsets = np.cumsum([0, *[size or 0 for size in sizes]], dtype=np.int32)
